@@ -16,6 +16,9 @@ TYPES = [role.event_type for role in ROLES]
 _NUMBERS = ("kapacita_mistnosti", "plan_obsazeni", "obsazeni", "pocet_vyuc_hodin")
 _UNKNOWN = -1
 
+# A smaller leaf would learn the quirks of single courses, and overstate its confidence.
+_MIN_LEAF_ROWS = 30
+
 
 def is_labelled() -> Column:
     return F.col(EVENT_TYPE).isin(TYPES)
@@ -43,10 +46,14 @@ class EventTypeModel:
             .groupBy(_measurements().alias("measurements"), label.alias("label"))
             .count()
         )
-        if examples.isEmpty():
+        rows = examples.agg(F.sum("count")).first()[0]
+        if not rows:
             return cls(None)
         learner = DecisionTreeClassifier(
-            weightCol="count", maxDepth=max_depth, minWeightFractionPerNode=0.002, seed=0
+            weightCol="count",
+            maxDepth=max_depth,
+            minWeightFractionPerNode=min(_MIN_LEAF_ROWS / rows, 0.25),
+            seed=0,
         )
         return cls(learner.fit(examples.withColumn("features", array_to_vector("measurements"))))
 

@@ -10,7 +10,12 @@ from rosterlens.functions.lists import id_set, or_empty, sorted_set
 from rosterlens.functions.numbers import id_list
 from rosterlens.functions.text import blank_to_null, name_list
 from rosterlens.operators.joins import split_join
-from rosterlens.operators.normalize import keyed_like_courses, least_records, scheduled_courses
+from rosterlens.operators.normalize import (
+    course_keys,
+    keyed_like_courses,
+    least_records,
+    scheduled_courses,
+)
 from rosterlens.schema import (
     COURSE_KEY,
     EVENT_TEACHERS,
@@ -160,20 +165,17 @@ def syllabus_corrections(courses: DataFrame, timetable: DataFrame) -> DataFrame:
             F.bool_or(~F.col("in_syllabus")).alias("scheduled"),
         )
     )
+    listed_roles = by_role(course_keys(courses), ROLES)
     staffed_roles = (
         event_assignments(timetable)
         .where(present("idno"))
-        .select(*ROLE_KEY, F.lit(True).alias("staffed"))
+        .selectExpr(*ROLE_KEY, "true AS staffed")
         .distinct()
     )
-    correction = (
-        F.when(~F.col("declared"), "add")
-        .when(F.col("staffed") & ~F.col("scheduled"), "remove")
-        .otherwise("keep")
-    )
-    return split_join(teachers, staffed_roles, ROLE_KEY, "left").select(
-        *ASSIGNMENT_KEY, correction.alias("correction")
-    )
+    roles = listed_roles.join(staffed_roles, list(ROLE_KEY), "left")
+    correction = """CASE WHEN NOT declared THEN 'add'
+                         WHEN staffed AND NOT scheduled THEN 'remove' ELSE 'keep' END AS correction"""
+    return split_join(teachers, roles, ROLE_KEY).selectExpr(*ASSIGNMENT_KEY, correction)
 
 
 def guarantors_not_in_timetable(courses: DataFrame, timetable: DataFrame) -> DataFrame:
