@@ -38,6 +38,14 @@ def filled(*names: str) -> Column:
     return F.expr(" AND ".join(tests))
 
 
+def once(value: Column) -> Column:
+    """The value as a generator's output, which is computed once per row.
+
+    The optimizer copies an ordinary expression into every filter and lambda that uses it.
+    """
+    return F.explode(F.array(value))
+
+
 def choose(selector: str, choices: Mapping[str, str]) -> Column:
     """The SQL expression filed under the value of the ``selector`` column; else null."""
     cases = " ".join(f"WHEN {literal(value)} THEN {sql}" for value, sql in choices.items())
@@ -51,5 +59,9 @@ def recode(name: str, codes: Mapping[str, str]) -> Column:
 
 def labels_where(conditions: Mapping[str, str]) -> Column:
     """The labels whose SQL condition is true, in the given order."""
-    labels = ", ".join(f"IF({sql}, {literal(label)}, NULL)" for label, sql in conditions.items())
-    return F.expr(f"array_except(array({labels}), array(CAST(NULL AS STRING)))")
+    return F.expr(labels_where_sql(conditions))
+
+
+def labels_where_sql(conditions: Mapping[str, str]) -> str:
+    labels = (f"IF({sql}, array({literal(label)}), array())" for label, sql in conditions.items())
+    return f"concat({', '.join(['CAST(array() AS ARRAY<STRING>)', *labels])})"

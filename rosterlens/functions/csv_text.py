@@ -50,9 +50,14 @@ def field_positions(names: str, wanted: Iterable[str]) -> Column:
     return F.expr(f"transform({text_array(wanted)}, header -> {position})")
 
 
-def raw_fields(record: str) -> Column:
-    """The fields of a record, still in their quotes."""
-    return F.expr(_fields(quoted(record)))
+def raw_fields(record: str, width: str) -> Column:
+    """The ``width`` fields of a record, still in their quotes.
+
+    A plain split is tried first. It is right unless it leaves a semicolon over, a quoted one.
+    """
+    pieces = f"array(split({quoted(record)}, ';'))"
+    checked = f"IF(size(pieces) = {quoted(width)}, pieces, {_fields(quoted(record))})"
+    return F.expr(f"transform({pieces}, pieces -> {checked})[0]")
 
 
 def field_values(fields: str, positions: str) -> Column:

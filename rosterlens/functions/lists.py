@@ -28,6 +28,11 @@ def id_set(ids: ColumnOrName) -> Column:
     return F.sort_array(F.array_except(or_empty(ids), F.expr("array(NULL)")))
 
 
+def id_set_sql(ids: str) -> str:
+    """``id_set`` of an SQL expression, as SQL."""
+    return f"sort_array(array_except(coalesce({ids}, array()), array(NULL)))"
+
+
 def joined(name: str, separator: str = ",") -> Column:
     """A list as text, without its null elements. A null list stays null."""
     return F.expr(f"array_join(CAST({quoted(name)} AS ARRAY<STRING>), {literal(separator)})")

@@ -1,19 +1,43 @@
-"""Lenient reading of the integers and integer lists that the service delivers as text."""
+"""Lenient reading of the integers and integer lists that the service delivers as text.
+
+Patterns make all decisions and a single cast follows. That keeps the generated code short: a
+catalogue record has eight lists, and the JVM does not compile methods over 8,000 bytes.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rosterlens.functions.columns import literal, quoted
 
-_PADDED_INTEGER = r"\p{IsWhite_Space}*+([+-]?[0-9]++)\p{IsWhite_Space}*+"
+
+def _up_to(bound: int) -> str:
+    """A pattern for the numbers from 0 to the bound: shorter, lower in some digit, or equal."""
+    digits = str(bound)
+    lower = (
+        rf"{digits[:at]}[0-{int(digit) - 1}]\d{{{len(digits) - at - 1}}}"
+        for at, digit in enumerate(digits)
+        if digit != "0"
+    )
+    return "|".join([rf"\d{{1,{len(digits) - 1}}}", *lower, digits])
+
+
+_PADDING = r"\p{IsWhite_Space}*+"
+_PADDED_INTEGER = rf"{_PADDING}([+-]?\d++){_PADDING}"
+_BIGINT = rf"(?:[+-]?0*(?:{_up_to(2**63 - 1)})|-0*{2**63})"
+
+_DIGITS = literal(r"\A\d++\z")
 _INTEGER = literal(rf"\A{_PADDED_INTEGER}\z")
+_CLEAN_LIST = literal(r"\A\d{1,18}+(?:, ?\d{1,18}+)*+\z")
+_BIGINT_TOKEN = literal(rf"(?<![^,]){_PADDING}{_BIGINT}{_PADDING}(?![^,])")
 _TOKEN = literal(rf"(?<![^,])(?:{_PADDED_INTEGER}(?![^,])|[^,]++)")
-_CLEAN_LIST = literal(r"\A[0-9]{1,18}+(?:, ?[0-9]{1,18}+)*+\z")
 
 
 def integer(name: str) -> Column:
     """A sign and ASCII digits within 64 bits, with any white space around them; else null."""
-    return F.expr(f"try_cast(nullif(regexp_extract({quoted(name)}, {_INTEGER}), '') AS BIGINT)")
+    text = quoted(name)
+    digits = f"""CASE WHEN {text} RLIKE {_DIGITS} THEN {text}
+                      WHEN {text} RLIKE {_INTEGER} THEN regexp_extract({text}, {_INTEGER}) END"""
+    return F.expr(f"try_cast({digits} AS BIGINT)")
 
 
 def headcount(name: str) -> Column:
@@ -26,16 +50,14 @@ def id_list(name: str) -> Column:
     """Comma-separated integers as an array, in order and with repeats.
 
     A junk token becomes a null element, so ``7, x`` is ``[7, null]``. A list without any integer
-    is null. Clean and empty lists, which are nearly all, skip the token-by-token repair.
+    is null. Clean lists, which are nearly all, skip the token-by-token repair.
     """
-    text = quoted(name)
-    repaired = _split_integers(f"regexp_replace({text}, {_TOKEN}, '$1')")
-    return F.expr(
-        f"""CASE WHEN {text} RLIKE {_CLEAN_LIST} THEN {_split_integers(text)}
-                 WHEN {text} RLIKE '[0-9]' AND array_max({repaired}) IS NOT NULL THEN {repaired}
-            END"""
-    )
+    return F.expr(id_list_sql(quoted(name)))
 
 
-def _split_integers(sql: str) -> str:
-    return f"try_cast(split({sql}, ',') AS ARRAY<BIGINT>)"
+def id_list_sql(text: str) -> str:
+    """``id_list`` of an SQL expression, as SQL."""
+    repaired = f"regexp_replace({text}, {_TOKEN}, '$1')"
+    tokens = f"""CASE WHEN {text} RLIKE {_CLEAN_LIST} THEN {text}
+                      WHEN {text} RLIKE {_BIGINT_TOKEN} THEN {repaired} END"""
+    return f"try_cast(split({tokens}, ',') AS ARRAY<BIGINT>)"

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.functions.columns import labels_where, present
+from rosterlens.functions.columns import labels_where, once, present, text_array
 from rosterlens.functions.dates import is_year
-from rosterlens.functions.lists import id_set, joined
-from rosterlens.functions.numbers import id_list
+from rosterlens.functions.lists import id_set, id_set_sql, joined
+from rosterlens.functions.numbers import id_list, id_list_sql
 from rosterlens.operators.joins import split_join
 from rosterlens.operators.normalize import least_records
 from rosterlens.operators.staff import ASSIGNMENT_KEY, ROLE_KEY
@@ -26,23 +26,29 @@ _STAFF_FLAGS = {"guarantor": "garant", **{role.name: role.names for role in ROLE
 
 
 def _parameters(records: DataFrame, columns: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
-    """Each course's ``parameters`` as a struct. Lists become sets, so spelling does not count."""
-    lists = {*STAFF_LISTS.values(), *QUANTITIES}
-    values = (id_set(id_list(name)).alias(name) if name in lists else name for name in columns)
+    """The raw texts of each course's ``parameters``, as an array."""
     return least_records(records, columns, scope).select(
-        *scope, *COURSE_KEY, F.struct(*values).alias("parameters")
+        *scope, *COURSE_KEY, F.array(*columns).alias("parameters")
     )
 
 
 def _changed_columns(before: str, after: str, columns: Sequence[str]) -> Column:
-    """The fields in which two structs differ, joined by commas; null if none or no struct."""
-    changed = labels_where({name: f"NOT {before}.{name} <=> {after}.{name}" for name in columns})
-    return F.when(F.col(before) != F.col(after), F.array_join(changed, ","))
+    """The columns in which two arrays of parameters differ, joined by commas; null without both.
+
+    Lists are compared as sets, so that spelling does not count, and only if their texts differ.
+    """
+    old, new = f"{before}[at]", f"{after}[at]"
+    is_list = f"array_contains({text_array([*STAFF_LISTS.values(), *QUANTITIES])}, name)"
+    same_set = f"{id_set_sql(id_list_sql(old))} = {id_set_sql(id_list_sql(new))}"
+    same = f"{old} <=> {new} OR ({is_list} AND {same_set})"
+    changed = F.expr(f"array_join(filter({text_array(columns)}, (name, at) -> NOT ({same})), ',')")
+    return once(F.when(present(before, after), changed))
 
 
 def course_revisions(courses: DataFrame) -> DataFrame:
     """The courses ``added``, ``removed`` or ``changed`` since the academic year before."""
-    revision = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
+    revision = """CASE WHEN old IS NULL THEN 'added'
+                       WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS revision"""
     return (
         in_year_pairs(_parameters(courses, PARAMETERS), courses)
         .groupBy(*COURSE_KEY)
@@ -50,12 +56,9 @@ def course_revisions(courses: DataFrame) -> DataFrame:
             F.expr("max(IF(is_later, NULL, parameters)) AS old"),
             F.expr("max(IF(is_later, parameters, NULL)) AS new"),
         )
-        .where("NOT old <=> new")
-        .select(
-            *COURSE_KEY,
-            F.expr(revision).alias("revision"),
-            _changed_columns("old", "new", PARAMETERS).alias("changed_columns"),
-        )
+        .withColumn("changed_columns", _changed_columns("old", "new", PARAMETERS))
+        .where("NOT changed_columns <=> ''")
+        .selectExpr(*COURSE_KEY, revision, "changed_columns")
     )
 
 
@@ -68,7 +71,7 @@ def accreditation_changes(branch_courses: DataFrame, courses: DataFrame) -> Data
     * ``withdrawn``: accredited, but gone from the catalogue;
     * ``dropped``: accredited and still offered, but no longer planned;
     * ``recategorised``: planned in another category;
-    * ``revised``: still planned, with the title, guarantors or hours in ``changed_columns`` changed.
+    * ``revised``: still planned, with another title, guarantors or hours (``changed_columns``).
     """
     plans = branch_courses.where(present(*COURSE_KEY) & is_year("rok"))
     periods = (
@@ -95,21 +98,22 @@ def accreditation_changes(branch_courses: DataFrame, courses: DataFrame) -> Data
         "withdrawn": "accredited IS NOT NULL AND parameters IS NULL",
         "dropped": "NOT planned AND parameters IS NOT NULL",
         "recategorised": "upper(accredited_category) <> upper(category)",
-        "revised": "planned AND accredited <> parameters",
+        "revised": "planned AND changed <> ''",
     }
     changed = _changed_columns("accredited", "parameters", ACCREDITED_PARAMETERS)
     return (
         split_join(planned, accredited, ["obor_idno", "accredited_rok", *COURSE_KEY[1:]], "left")
         .transform(split_join, _parameters(courses, ACCREDITED_PARAMETERS), COURSE_KEY, "left")
+        .withColumn("changed", changed)
         .withColumn("drift", F.explode(labels_where(drifts)))
-        .select(
+        .selectExpr(
             "obor_idno",
             "accredited_rok",
             *COURSE_KEY,
             "drift",
             "accredited_category",
             "category",
-            F.when(F.col("drift") == "revised", changed).alias("changed_columns"),
+            "IF(drift = 'revised', changed, NULL) AS changed_columns",
         )
     )
 
@@ -126,8 +130,9 @@ def _staff_sets(courses: DataFrame) -> DataFrame:
 
 def conflicting_records(courses: DataFrame) -> DataFrame:
     """The roles on whose staff a course's records disagree, and the teachers in dispute."""
+    repeated = courses.groupBy(*COURSE_KEY).count().where("count > 1")
     return (
-        _staff_sets(courses)
+        _staff_sets(split_join(courses, repeated, COURSE_KEY))
         .distinct()
         .selectExpr(*ROLE_KEY, "posexplode_outer(staff) AS (place, idno)")
         .groupBy(*ASSIGNMENT_KEY)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from rosterlens.functions.columns import as_column, labels_where, present, quoted
+from rosterlens.functions.columns import as_column, labels_where, once, present, quoted
 from rosterlens.functions.lists import joined
 from rosterlens.functions.numbers import id_list, integer
 from rosterlens.functions.text import blank_to_null
@@ -85,18 +85,16 @@ def align_types(batch: DataFrame, types: Mapping[str, str]) -> tuple[DataFrame,
     value that does not convert: unchanged, with the guilty columns named in ``unreadable``.
     """
     changing = {name: have for name, have in batch.dtypes if types.get(name, have) != have}
-    attempt = {name: f"_typed_{number}" for number, name in enumerate(changing)}
-    lost = {
-        name: f"{attempt[name]} IS NULL AND CAST({quoted(name)} AS STRING) <> ''"
-        for name in changing
-    }
-    tried = batch.withColumns(
-        {attempt[name]: _converted(name, have, types[name]) for name, have in changing.items()}
-    ).withColumn("unreadable", labels_where(lost))
-    typed = (f"{attempt.get(name, quoted(name))} AS {quoted(name)}" for name in batch.columns)
+    attempts = (_converted(name, have, types[name]).alias(name) for name, have in changing.items())
+    tried = batch.withColumn("_typed", once(F.struct(*attempts)))
+    typed = {name: f"_typed.{quoted(name)}" for name in changing}
+    unreadable = labels_where(
+        {name: f"{sql} IS NULL AND string({quoted(name)}) <> ''" for name, sql in typed.items()}
+    )
+    converts = F.size(unreadable) == 0
     return (
-        tried.where("size(unreadable) = 0").selectExpr(*typed),
-        tried.where("size(unreadable) > 0").drop(*attempt.values()),
+        tried.where(converts).selectExpr(*(typed.get(c, quoted(c)) for c in batch.columns)),
+        tried.where(~converts).withColumn("unreadable", unreadable).drop("_typed"),
     )
 
 

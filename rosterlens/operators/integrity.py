@@ -3,22 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.functions.columns import present
+from rosterlens.functions.columns import once, present
 from rosterlens.functions.dates import academic_year, calendar_date, year_label
 from rosterlens.functions.lists import or_empty
 from rosterlens.functions.numbers import id_list, integer
 from rosterlens.functions.text import canonical_code
-from rosterlens.operators.joins import split_join
+from rosterlens.operators.joins import split_join, without_match
 from rosterlens.operators.normalize import course_keys
 from rosterlens.schema import EVENT_COURSE_KEY, EVENT_TEACHERS, STAFF_LISTS
-from rosterlens.storage.scratch import checkpoint
+from rosterlens.storage.scratch import materialize
 
 
 def orphan_events(courses: DataFrame, timetable: DataFrame) -> DataFrame:
     """The timetable's course keys that match no course: why, and which code was probably meant."""
     offered = course_keys(courses).withColumnRenamed("zkratka", "predmet")
     used = timetable.groupBy(*EVENT_COURSE_KEY).agg(F.count("*").alias("event_rows"))
-    orphans = checkpoint(used.join(offered, list(EVENT_COURSE_KEY), "left_anti"))
+    orphans = materialize(without_match(used, offered, EVENT_COURSE_KEY))
     elsewhere = offered.selectExpr("rok", "predmet", "true AS elsewhere").distinct()
     reason = (
         F.when(~present(*EVENT_COURSE_KEY), "missing_key")
@@ -39,9 +39,15 @@ def _nearest_codes(orphans: DataFrame, offered: DataFrame) -> DataFrame:
     however many codes the department has.
     """
     outline = ["rok", "katedra", "edits", "head", "tail"]
-    codes = _outlines(offered).groupBy(*outline).agg(F.min("predmet").alias("code"))
+    sought = _outlines(orphans)
+    codes = (
+        _outlines(offered)
+        .join(sought.select(*outline).distinct(), outline)
+        .groupBy(*outline)
+        .agg(F.min("predmet").alias("code"))
+    )
     return (
-        split_join(_outlines(orphans), codes, outline)
+        split_join(sought, codes, outline)
         .groupBy(*EVENT_COURSE_KEY)
         .agg(F.expr("min(struct(edits, code)).code AS suggestion"))
     )
@@ -81,7 +87,7 @@ def unknown_teachers(courses: DataFrame, timetable: DataFrame, teachers: DataFra
             F.expr("count_if(in_catalogue) AS course_rows"),
             F.expr("count_if(NOT in_catalogue) AS event_rows"),
         )
-        .join(teachers.selectExpr("ucit_idno AS idno"), "idno", "left_anti")
+        .transform(without_match, teachers.selectExpr("ucit_idno AS idno"), ["idno"])
     )
 
 
@@ -90,8 +96,7 @@ def events_outside_academic_year(timetable: DataFrame) -> DataFrame:
     event = ["roak_idno", *EVENT_COURSE_KEY]
     return (
         timetable.unpivot(event, ["datum_od", "datum_do"], "date_column", "event_date")
-        # As a generator's output, the date is parsed once instead of again inside the filter.
-        .withColumn("event_date", F.explode(F.array(calendar_date("event_date"))))
+        .withColumn("event_date", once(calendar_date("event_date")))
         .withColumn("academic_year", academic_year("event_date"))
         .where(F.col("academic_year") != integer("rok"))
         .distinct()

@@ -25,6 +25,16 @@ def split_join(
     )
 
 
+def without_match(groups: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The aggregated ``groups`` whose key is not among the distinct ``keys``.
+
+    Spark may move an anti join below the aggregation, where a hot key still has all its rows. An
+    outer join stays above it, and reuses its shuffle.
+    """
+    marked = keys.selectExpr(*map(quoted, on), "true AS _matched")
+    return groups.join(marked, list(on), "left").where("_matched IS NULL").drop("_matched")
+
+
 def attach_teacher_names(
     rows: DataFrame, teachers: DataFrame | None, id_column: str = "idno"
 ) -> DataFrame:

@@ -69,21 +69,24 @@ def _by_teacher(timetable: DataFrame) -> DataFrame:
     return timetable.withColumn("idno", F.explode(id_list(EVENT_TEACHERS))).where(present("idno"))
 
 
-def _stretches(bookings: DataFrame, owner: Sequence[str], shared_days_only: bool) -> DataFrame:
+def _stretches(bookings: DataFrame, owner: Sequence[str], clashing_only: bool) -> DataFrame:
     """Cuts bookings wherever another of the same owner and run starts or ends.
 
     Two bookings then overlap exactly if they share a stretch, from ``since`` ``until``. A day has
-    1,440 minutes, which bounds the cuts collected for an owner. ``crowd`` counts the run's bookings.
+    1,440 minutes, which bounds the cuts collected for an owner. ``crowd`` counts a run's bookings.
+    ``clashing_only`` skips the runs in which no two bookings share a week or no two a half hour.
     """
     bookings, run = checkpoint(bookings), [*owner, "origin"]
+    half_hours = "shiftleft(1L, int((ends + 29) DIV 30)) - shiftleft(1L, int(starts DIV 30))"
+    shared = (f"sum(bit_count({m})) > bit_count(bit_or({m}))" for m in ("weeks", half_hours))
     cuts = bookings.groupBy(*run).agg(
         F.expr("sort_array(array_union(collect_set(starts), collect_set(ends))) AS cuts"),
-        F.expr("sum(bit_count(weeks)) > bit_count(bit_or(weeks)) AS shares_a_day"),
+        F.expr(f"{' AND '.join(shared)} AS may_clash"),
         F.expr("count(*) AS crowd"),
     )
     covered = "sequence(int(array_position(cuts, starts)), int(array_position(cuts, ends)) - 1)"
     return (
-        split_join(bookings, cuts.where("shares_a_day") if shared_days_only else cuts, run)
+        split_join(bookings, cuts.where("may_clash") if clashing_only else cuts, run)
         .selectExpr("*", f"explode({covered}) AS cut")
         .selectExpr(*bookings.columns, "crowd", "cuts[cut - 1] AS since", "cuts[cut] AS until")
     )
@@ -96,7 +99,7 @@ def teaching_load(timetable: DataFrame) -> DataFrame:
     )
     teacher = ["rok", "idno"]
     return (
-        _stretches(meeting_weeks(_by_teacher(teaching), teacher), teacher, shared_days_only=False)
+        _stretches(meeting_weeks(_by_teacher(teaching), teacher), teacher, clashing_only=False)
         .groupBy(*teacher, "origin", "since", "until")
         .agg(F.bit_or("weeks").alias("weeks"))
         .groupBy(*teacher, "origin")
@@ -116,7 +119,7 @@ def teacher_clashes(timetable: DataFrame) -> DataFrame:
     """
     bookings = meeting_weeks(_by_teacher(timetable), ["idno", *ROOM])
     return (
-        _stretches(bookings, ["idno"], shared_days_only=True)
+        _stretches(bookings, ["idno"], clashing_only=True)
         .selectExpr("*", f"explode(sequence(0, {_WEEKS - 1})) AS week")
         .where("bit_get(weeks, week) = 1")
         .groupBy("idno", F.expr("date_from_unix_date(origin + 7 * week) AS meeting_day"), "since")
@@ -137,7 +140,7 @@ def room_clashes(timetable: DataFrame, bookings_per_task: int = BOOKINGS_PER_TAS
     party = "IF(grup_idno <> '', 'group ' || grup_idno, 'event ' || roak_idno) AS party"
     events = timetable.where(filled("roak_idno", *ROOM)).selectExpr("*", party)
     bookings = meeting_weeks(events, [*ROOM, "party", "roak_idno"])
-    running = checkpoint(_stretches(bookings, ROOM, shared_days_only=True))
+    running = checkpoint(_stretches(bookings, ROOM, clashing_only=True))
 
     moment, salts = [*ROOM, "origin", "since"], f"ceil(crowd / {bookings_per_task})"
     starting = running.where("starts = since").selectExpr(

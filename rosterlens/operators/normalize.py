@@ -35,12 +35,28 @@ def normalize_courses(courses: DataFrame) -> DataFrame:
     the values of its three quantities.
     """
     require_columns(courses, (*COURSE_KEY, *_COURSE_LISTS), "courses")
-    records = parse_id_lists(courses, _COURSE_LISTS)
-    for quantity in QUANTITIES:
-        records = records.withColumn(quantity, F.explode_outer(quantity))
+    records = _parse_lists(courses, _COURSE_LISTS)
     return records.withColumn("identifier", course_identifier("katedra", "zkratka"))
 
 
+def flag_records(courses: DataFrame, flags: str) -> DataFrame:
+    """The normalised records, once for each row that the SQL generator ``flags`` yields for them.
+
+    Few records are flagged, so the lists that the generator does not read are parsed after it.
+    """
+    require_columns(courses, (*COURSE_KEY, *_COURSE_LISTS), "courses")
+    read = [name for name in _COURSE_LISTS if name in flags]
+    flagged = _parse_lists(courses, read).selectExpr("*", flags)
+    return _parse_lists(flagged, [name for name in _COURSE_LISTS if name not in read])
+
+
+def _parse_lists(courses: DataFrame, columns: Sequence[str]) -> DataFrame:
+    records = parse_id_lists(courses, columns)
+    for quantity in (name for name in columns if name in QUANTITIES):
+        records = records.withColumn(quantity, F.explode_outer(quantity))
+    return records
+
+
 def normalize_timetable(timetable: DataFrame) -> DataFrame:
     """Parses teacher IDs, renames the code to ``zkratka``, adds ``identifier``, drops the term."""
     require_columns(timetable, (*EVENT_COURSE_KEY, EVENT_TYPE, *_EVENT_LISTS), "timetable")

@@ -23,14 +23,10 @@ def newer_than(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """The rows greater by ``order`` than all ``stored`` rows of their key; null equals null."""
-    whole_key, version = F.struct(*key).alias("_key"), F.struct(*order)
-    held = stored.groupBy(whole_key).agg(F.max(version).alias("_held"))
-    return (
-        rows.select("*", whole_key)
-        .join(held, "_key", "left")
-        .where(F.isnull("_held") | (version > F.col("_held")))
-        .drop("_key", "_held")
-    )
+    whole_key, version = F.struct(*key), F.struct(*order)
+    held = stored.select(whole_key.alias("_key"), version.alias("_version"))
+    outdated = (whole_key == F.col("_key")) & (version <= F.col("_version"))
+    return rows.join(held, outdated, "left_anti")
 
 
 def preview(rows: DataFrame, group: str, order: Sequence[str], size: int) -> DataFrame:

@@ -1,30 +1,40 @@
 """Summaries that show whether pulled data is complete and plausible."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.functions.columns import filled, literal, present, quoted
+from rosterlens.functions.columns import filled, literal, once, present, quoted
 from rosterlens.functions.numbers import id_list, integer
-from rosterlens.operators.frames import text_columns
+from rosterlens.operators.frames import text_columns, union_all
 from rosterlens.schema import EVENT_TEACHERS, EVENT_TYPE, ROLES
 
 # 2^14 registers estimate a distinct count with a standard error below 1%.
 _SKETCH_BITS = 14
 # Quantiles are off by at most one in this many rows.
 _QUANTILE_ACCURACY = 1_000
+_COLUMNS_PER_PASS = 30
 
 
 def null_profile(rows: DataFrame) -> DataFrame:
-    """Per column, how many of the rows are null and how many hold empty text, in one scan."""
+    """Per column, how many of the rows are null and how many hold empty text.
+
+    Each column is read once. Spark generates no code for very wide aggregations, so the columns
+    are counted in groups, side by side.
+    """
     texts = text_columns(rows)
-    counts = ", ".join(
-        f"""struct({literal(name)} AS column_name,
-                   count(*) AS total_rows,
-                   count(*) - count({quoted(name)}) AS null_rows,
-                   count_if({f"{quoted(name)} = ''" if name in texts else "false"}) AS empty_rows)"""
-        for name in rows.columns
-    )
-    return rows.selectExpr(f"array({counts}) AS counts").selectExpr("inline(counts)")
+
+    def counts(name: str) -> str:
+        column = quoted(name)
+        empty = f"count(*) FILTER (WHERE {column} = '')" if name in texts else "0L"
+        return f"""struct({literal(name)} AS column_name, count(*) AS total_rows,
+                          count(*) - count({column}) AS null_rows, {empty} AS empty_rows)"""
+
+    return union_all(
+        rows.selectExpr(f"array({', '.join(map(counts, group))}) AS counts")
+        for group in batched(rows.columns, _COLUMNS_PER_PASS)
+    ).selectExpr("inline(counts)")
 
 
 def event_types(timetable: DataFrame) -> DataFrame:
@@ -58,11 +68,11 @@ def approx_distinct_profile(timetable: DataFrame) -> DataFrame:
 
 def approx_occupancy_quantiles(timetable: DataFrame) -> DataFrame:
     """Per year and event type, quantiles of students per seat and the number of overfull events."""
-    quantiles = F.percentile_approx(F.expr("students / seats"), [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
+    occupancy = F.expr("students / seats")
+    quantiles = F.percentile_approx(occupancy, [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     return (
-        timetable.withColumns(
-            {"students": integer("obsazeni"), "seats": integer("kapacita_mistnosti")}
-        )
+        timetable.withColumn("students", once(integer("obsazeni")))
+        .withColumn("seats", once(integer("kapacita_mistnosti")))
         .where("students >= 0 AND seats > 0")
         .groupBy("rok", EVENT_TYPE)
         .agg(

@@ -6,9 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.functions.columns import filled
+from rosterlens.functions.columns import filled, present
 from rosterlens.functions.dates import academic_year, year_label
 from rosterlens.functions.identity import primary_user_name
+from rosterlens.functions.numbers import integer
 from rosterlens.operators.ordering import newest
 from rosterlens.schema import REPORT_FORMATS, SEARCH_TYPES
 
@@ -28,12 +29,15 @@ def new_request(
 ) -> DataFrame:
     """A request made now, laid out like a submitted form. A lone target may be given bare."""
     targets = [targets] if isinstance(targets, str | int) else targets
-    form = spark.createDataFrame(
-        [(request_id, search_type, [str(t) for t in targets], year, file_format, wishes)],
-        """request_id bigint, search_type string, search_target array<string>, rok int,
-           file_format string, wishes array<string>""",
+    return spark.range(1, numPartitions=1).select(
+        F.lit(request_id).cast("bigint").alias("request_id"),
+        F.lit(datetime.now().isoformat()).cast("timestamp_ntz").alias("requested_at"),
+        F.lit(search_type).cast("string").alias("search_type"),
+        F.lit([str(target) for target in targets]).cast("array<string>").alias("search_target"),
+        F.lit(year).cast("int").alias("rok"),
+        F.lit(file_format).cast("string").alias("file_format"),
+        F.lit(None if wishes is None else list(wishes)).cast("array<string>").alias("wishes"),
     )
-    return form.withColumn("requested_at", F.lit(datetime.now().isoformat()).cast("timestamp_ntz"))
 
 
 def with_year(requests: DataFrame) -> DataFrame:
@@ -67,10 +71,14 @@ def latest_requests(validated: DataFrame) -> DataFrame:
     return newest(validated.where("problem IS NULL"), MAILBOX, REQUEST_ORDER)
 
 
-def scope_requests(requests: DataFrame, search_type: str) -> DataFrame:
-    """The requests of one search type as ``(request_id, rok, targets)``, with the year as text."""
-    return (
-        with_year(requests.where(F.col("search_type") == search_type))
-        .selectExpr("request_id", "CAST(rok AS STRING) AS rok", "search_target AS targets")
-        .distinct()
+def request_targets(requests: DataFrame, search_type: str, name: str) -> DataFrame:
+    """Each target of the search type's requests, under ``name``, with the year as text."""
+    return with_year(requests.where(F.col("search_type") == search_type)).selectExpr(
+        "request_id", "CAST(rok AS STRING) AS rok", f"explode(search_target) AS {name}"
     )
+
+
+def numeric_targets(requests: DataFrame, search_type: str, name: str) -> DataFrame:
+    """The distinct ``request_targets`` that read as integers."""
+    targets = request_targets(requests, search_type, name)
+    return targets.withColumn(name, integer(name)).where(present(name)).distinct()

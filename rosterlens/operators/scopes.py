@@ -1,8 +1,8 @@
 """Selects what each audit request covers: departments, faculties, teachers or study programmes.
 
-All requests of a kind are served together. They come as ``(request_id, rok, targets)``, one row
-each, and the selected rows go out once per request that covers them, tagged with its ID. Repeated
-source rows are kept, but repeated targets and links never multiply them.
+Requests are laid out like submitted forms, and all of them are served together. The selected rows
+go out once per request that covers them, tagged with its ID. Repeated source rows are kept, but
+repeated requests, targets and links never multiply them.
 """
 
 from collections.abc import Sequence
@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.columns import present
-from rosterlens.functions.numbers import id_list, integer
+from rosterlens.functions.numbers import id_list
 from rosterlens.operators.frames import union_all
 from rosterlens.operators.joins import split_join
+from rosterlens.operators.requests import numeric_targets, request_targets
 from rosterlens.operators.workplaces import DEPARTMENT_KIND, list_workplaces
 from rosterlens.schema import (
     COURSE_KEY,
@@ -23,6 +24,7 @@ from rosterlens.schema import (
     EVENT_TEACHERS,
     FACULTY,
     PROGRAMME,
+    SEARCH_TYPES,
     TEACHER,
 )
 from rosterlens.sources.tables import Tables
@@ -40,42 +42,36 @@ class Scoped(NamedTuple):
     courses: DataFrame
     timetable: DataFrame
 
-    @classmethod
-    def union(cls, parts: Sequence["Scoped"]) -> "Scoped":
-        return cls(*map(union_all, zip(*parts)))
 
-
-def select_scope(search_type: str, requests: DataFrame, tables: Tables) -> Scoped:
-    """The rows that the requests of one search type cover."""
-    if search_type == TEACHER:
-        return scope_teachers(requests, tables.teacher_courses, tables.courses, tables.timetable)
-    if search_type == PROGRAMME:
-        return scope_programmes(requests, tables.branches, tables.branch_courses, tables.timetable)
-    departments = requested_departments(search_type, requests, tables)
-    return scope_departments(departments, tables.courses, tables.timetable)
-
-
-def _targets(requests: DataFrame, name: str) -> DataFrame:
-    return requests.selectExpr(*SCOPE, "rok", f"explode(array_distinct(targets)) AS {name}")
-
-
-def _numeric_targets(requests: DataFrame, name: str) -> DataFrame:
-    return _targets(requests, name).withColumn(name, integer(name)).where(present(name)).distinct()
-
-
-def requested_departments(search_type: str, requests: DataFrame, tables: Tables) -> DataFrame:
+def select_scopes(requests: DataFrame, search_types: Sequence[str], tables: Tables) -> Scoped:
+    """The rows that the requests of the search types cover. Opens only the tables that it needs."""
+    if not search_types or not set(search_types) <= set(SEARCH_TYPES):
+        raise ValueError(f"Cannot select {search_types}; choose one or more of {SEARCH_TYPES}")
+    parts = []
+    if DEPARTMENT in search_types or FACULTY in search_types:
+        departments = requested_departments(requests, search_types, tables)
+        parts.append(scope_departments(departments, tables.courses, tables.timetable))
+    if TEACHER in search_types:
+        links = tables.teacher_courses
+        parts.append(scope_teachers(requests, links, tables.courses, tables.timetable))
+    if PROGRAMME in search_types:
+        plans = tables.branch_courses
+        parts.append(scope_programmes(requests, tables.branches, plans, tables.timetable))
+    return Scoped(*map(union_all, zip(*parts)))
+
+
+def requested_departments(
+    requests: DataFrame, search_types: Sequence[str], tables: Tables
+) -> DataFrame:
     """Each request's distinct departments: those it names, or those right under its faculties."""
-    if search_type == DEPARTMENT:
-        return _targets(requests, "katedra")
-    if search_type != FACULTY:
-        raise ValueError(f"{search_type!r} is not a search type that selects departments")
-    faculties = _targets(requests, "nadrazene_pracoviste")
-    departments = list_workplaces(tables.workplaces, DEPARTMENT_KIND)
-    return (
-        split_join(faculties, departments, ["nadrazene_pracoviste"])
-        .selectExpr(*SCOPE, "rok", "zkratka AS katedra")
-        .distinct()
-    )
+    parts = []
+    if DEPARTMENT in search_types:
+        parts.append(request_targets(requests, DEPARTMENT, "katedra"))
+    if FACULTY in search_types:
+        faculties = request_targets(requests, FACULTY, "fakulta")
+        below = list_workplaces(tables.workplaces, DEPARTMENT_KIND).toDF("katedra", "fakulta")
+        parts.append(split_join(faculties, below, ["fakulta"]).drop("fakulta"))
+    return union_all(parts).distinct()
 
 
 def scope_departments(departments: DataFrame, courses: DataFrame, timetable: DataFrame) -> Scoped:
@@ -89,9 +85,9 @@ def scope_teachers(
 ) -> Scoped:
     """The full records of the teachers' courses, and only the teachers' own events."""
     teacher = ["rok", "ucit_idno"]
-    teachers = _numeric_targets(requests, "ucit_idno")
-    links = teacher_courses.select(*COURSE_KEY, "ucit_idno").distinct()
-    their_courses = split_join(links, teachers, teacher).select(*SCOPE, *COURSE_KEY).distinct()
+    teachers = numeric_targets(requests, TEACHER, "ucit_idno")
+    links = split_join(teacher_courses, teachers, teacher)
+    their_courses = links.select(*SCOPE, *COURSE_KEY).distinct()
 
     # Events are matched by their whole list, so one shared by two chosen teachers comes once.
     staffing = ["rok", EVENT_TEACHERS]
@@ -141,7 +137,7 @@ def scope_programmes(
     """The programmes' ``common_courses``, and the events in any of their departments with any of
     their codes."""
     plans = _audited_plans(branch_courses)
-    programmes = _numeric_targets(requests, "stpr_idno")
+    programmes = numeric_targets(requests, PROGRAMME, "stpr_idno")
     codes = split_join(_common_codes(branches, plans), programmes, ["rok", "stpr_idno"])
     courses = materialize(
         split_join(plans, codes, ["obor_idno", "rok", "zkratka"]).drop(

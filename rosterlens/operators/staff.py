@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.functions.columns import choose, labels_where, present, recode
-from rosterlens.functions.lists import id_set, or_empty, sorted_set
+from rosterlens.functions.columns import choose, labels_where, present, recode, text_array
+from rosterlens.functions.lists import id_set, or_empty
 from rosterlens.functions.numbers import id_list
 from rosterlens.functions.text import blank_to_null, name_list
 from rosterlens.operators.joins import split_join
@@ -30,22 +30,38 @@ ROLE_KEY = (*COURSE_KEY, "role")
 ASSIGNMENT_KEY = (*ROLE_KEY, "idno")
 
 
-def by_role(records: DataFrame, roles: Sequence[Role], *parts: str) -> DataFrame:
-    """Repeats each record per ``role``, with that role's ``names``, ``ids`` or ``quantity``."""
-    own = {part: choose("role", {r.name: getattr(r, part) for r in roles}) for part in parts}
-    return records.withColumn("role", F.explode(F.lit([r.name for r in roles]))).withColumns(own)
+def of_role(roles: Sequence[Role], part: str) -> Column:
+    """The ``names``, ``ids`` or ``quantity`` column that belongs to the row's ``role``."""
+    return choose("role", {role.name: getattr(role, part) for role in roles})
 
 
-def declared_staff(
+def per_role(records: DataFrame, roles: Sequence[Role] = ROLES) -> DataFrame:
+    """Repeats each row for every ``role``."""
+    return records.selectExpr("*", f"explode({text_array(role.name for role in roles)}) AS role")
+
+
+def syllabi(
     courses: DataFrame, roles: Sequence[Role] = ROLES, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per course and role: the title, the role's ``names`` text and ``declared`` IDs."""
+    """One row per course, with its title and the roles' raw names and IDs."""
     columns = ["nazev", *(name for role in roles for name in (role.names, role.ids))]
-    return by_role(least_records(courses, columns, scope), roles, "names", "ids").select(
-        *scope, *ROLE_KEY, "nazev", "names", id_list("ids").alias("declared")
+    return least_records(courses, columns, scope)
+
+
+def with_declared(rows: DataFrame, roles: Sequence[Role] = ROLES) -> DataFrame:
+    """Narrows the columns of ``syllabi`` to the ``names`` and ``declared`` IDs of the row's role."""
+    return (
+        rows.withColumns({"names": of_role(roles, "names"), "ids": of_role(roles, "ids")})
+        .withColumn("declared", id_list("ids"))
+        .drop("ids", *(name for role in roles for name in (role.names, role.ids)))
     )
 
 
+def declared_staff(courses: DataFrame) -> DataFrame:
+    """One row per course and role: the title, the role's ``names`` text and ``declared`` IDs."""
+    return with_declared(per_role(syllabi(courses)))
+
+
 def event_assignments(
     timetable: DataFrame, roles: Sequence[Role] = ROLES, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -66,16 +82,39 @@ def event_assignments(
     )
 
 
-def scheduled_teacher_sets(assignments: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Per course and role with events, their distinct teachers as ``scheduled``, ascending."""
-    return assignments.groupBy(*scope, *ROLE_KEY).agg(sorted_set("idno").alias("scheduled"))
+def declared_and_scheduled(
+    courses: DataFrame,
+    timetable: DataFrame,
+    roles: Sequence[Role] = ROLES,
+    scope: Sequence[str] = (),
+) -> DataFrame:
+    """``declared_staff`` with the role's ``scheduled`` teachers, ascending; null without events.
+
+    Both sides shrink to one row per course before they meet. A course's set grows with its
+    distinct teachers, not with its events, and is only built for results that have to show it.
+    """
+    key = [*scope, *COURSE_KEY]
+    sets = (
+        f"""IF(bool_or(role = '{role.name}'),
+               sort_array(collect_set(idno) FILTER (WHERE role = '{role.name}')),
+               NULL) AS {role.name}"""
+        for role in roles
+    )
+    scheduled = event_assignments(timetable, roles, scope).groupBy(*key).agg(*map(F.expr, sets))
+    return (
+        syllabi(courses, roles, scope)
+        .join(scheduled, key, "left")
+        .transform(per_role, roles)
+        .transform(with_declared, roles)
+        .withColumn("scheduled", of_role(roles, "name"))
+        .drop(*(role.name for role in roles))
+    )
 
 
 def course_staff(courses: DataFrame, timetable: DataFrame) -> DataFrame:
-    """Each role's declared teachers beside its scheduled ones, which are null without events."""
-    scheduled = scheduled_teacher_sets(event_assignments(timetable))
+    """Each role's declared teachers beside its scheduled ones, and whether they are the same."""
     same = id_set("declared") == or_empty("scheduled")
-    return split_join(declared_staff(courses), scheduled, ROLE_KEY, "left").select(
+    return declared_and_scheduled(courses, timetable).select(
         *ROLE_KEY, "declared", "scheduled", same.alias("same_teachers")
     )
 
@@ -118,7 +157,8 @@ def idle_teachers(courses: DataFrame, timetable: DataFrame) -> DataFrame:
 def staff_in_unused_role(courses: DataFrame, timetable: DataFrame) -> DataFrame:
     """Teachers whom a record of a scheduled course declares for a role with zero hours."""
     unused = (
-        by_role(courses, ROLES, "ids", "quantity")
+        per_role(courses)
+        .withColumns({part: of_role(ROLES, part) for part in ("ids", "quantity")})
         .where(id_set(id_list("quantity")) == F.expr("array(0L)"))
         .select(*ROLE_KEY, F.explode(id_list("ids")).alias("idno"))
         .where(present("idno"))
@@ -165,17 +205,21 @@ def syllabus_corrections(courses: DataFrame, timetable: DataFrame) -> DataFrame:
             F.bool_or(~F.col("in_syllabus")).alias("scheduled"),
         )
     )
-    listed_roles = by_role(course_keys(courses), ROLES)
     staffed_roles = (
         event_assignments(timetable)
         .where(present("idno"))
-        .selectExpr(*ROLE_KEY, "true AS staffed")
-        .distinct()
+        .groupBy(*COURSE_KEY)
+        .agg(*(F.expr(f"bool_or(role = '{role.name}') AS {role.name}") for role in ROLES))
+    )
+    listed = course_keys(courses).join(staffed_roles, list(COURSE_KEY), "left")
+    correction = (
+        F.when(~F.col("declared"), "add")
+        .when(of_role(ROLES, "name") & ~F.col("scheduled"), "remove")
+        .otherwise("keep")
+    )
+    return split_join(teachers, listed, COURSE_KEY).select(
+        *ASSIGNMENT_KEY, correction.alias("correction")
     )
-    roles = listed_roles.join(staffed_roles, list(ROLE_KEY), "left")
-    correction = """CASE WHEN NOT declared THEN 'add'
-                         WHEN staffed AND NOT scheduled THEN 'remove' ELSE 'keep' END AS correction"""
-    return split_join(teachers, roles, ROLE_KEY).selectExpr(*ASSIGNMENT_KEY, correction)
 
 
 def guarantors_not_in_timetable(courses: DataFrame, timetable: DataFrame) -> DataFrame:

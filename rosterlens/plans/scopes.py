@@ -8,11 +8,12 @@ one) instead of the submitted requests, under the request ID 0.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlens.operators.joins import attach_teacher_names
 from rosterlens.operators.normalize import keyed_like_courses
-from rosterlens.operators.requests import new_request, scope_requests
-from rosterlens.operators.scopes import SCOPE, select_scope
+from rosterlens.operators.requests import new_request
+from rosterlens.operators.scopes import SCOPE, select_scopes
 from rosterlens.rules.scoped import request_findings
 from rosterlens.schema import COURSE_KEY, DEPARTMENT, FACULTY, PROGRAMME, TEACHER
 from rosterlens.sources.tables import Tables
@@ -22,7 +23,7 @@ from rosterlens.storage.table import StoredTable
 
 def _covered_rows(spark: SparkSession, data_dir: str, search_type: str) -> DataFrame:
     tables = Tables.stored(spark, data_dir)
-    scoped = select_scope(search_type, scope_requests(tables.audit_requests, search_type), tables)
+    scoped = select_scopes(tables.audit_requests, [search_type], tables)
     shown = [*COURSE_KEY, "semestr", "nazev"]
     courses = scoped.courses.selectExpr(*SCOPE, "'courses' AS source_table", *shown)
     events = keyed_like_courses(scoped.timetable).selectExpr(
@@ -46,11 +47,11 @@ def _audit(
     else:
         requests = new_request(spark, search_type, targets, year)
     findings = request_findings(requests, search_type, tables)
-    audited = scope_requests(requests, search_type)
+    audited = requests.where(F.col("search_type") == search_type).select(*SCOPE).distinct()
 
     table = StoredTable(spark, f"{output_dir}/request_findings", SCOPE)
     table.merge(attach_teacher_names(findings.drop("rok"), tables.teachers), cleared=audited)
-    return table.read().join(audited, list(SCOPE), "left_semi")
+    return table.last_change()
 
 
 def scope_department(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,19 +6,14 @@ from rosterlens.sources.tables import Tables, table_path
 from rosterlens.storage.scratch import fresh_folder
 from rosterlens.streaming.job import StreamJob, table_stream
 from rosterlens.streaming.responses import DepartmentAudits, PullHealth
-from rosterlens.streaming.timetable import (
-    EVENT_VERSION,
-    AbsentTeachers,
-    LatestEvents,
-    UndeclaredTeachers,
-)
+from rosterlens.streaming.timetable import AbsentTeachers, LatestEvents, UndeclaredTeachers
 
 BATCHES = 3
 
 
 def _catch_up(job: StreamJob, data_dir: str, table: str, batches: int) -> DataFrame:
-    source = table_path(data_dir, table)
-    return job.catch_up(table_stream(job.spark, source, f"{job.folder}/landing", batches))
+    source, landing = table_path(data_dir, table), f"{job.folder}/landing"
+    return job.catch_up(table_stream(job.spark, source, job.columns, landing, batches))
 
 
 def _folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -30,7 +25,7 @@ def stream_timetable_upsert(
 ) -> DataFrame:
     """The latest version of each event, from timetable rows that arrive late and repeated."""
     job = LatestEvents(spark, _folder(spark, output_dir, "latest_events"))
-    return _catch_up(job, data_dir, "timetable", batches).select("roak_idno", *EVENT_VERSION)
+    return _catch_up(job, data_dir, "timetable", batches)
 
 
 def stream_not_in_syllabus(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.functions.columns import choose
 from rosterlens.operators.frames import require_columns, union_all
-from rosterlens.operators.staff import declared_staff, event_assignments
+from rosterlens.operators.staff import event_assignments, syllabi
 from rosterlens.rules import records, staffing
 from rosterlens.rules.rule import FINDING_KEY, Rule
 from rosterlens.schema import (
@@ -57,7 +57,7 @@ class Reports(Mapping[str, DataFrame]):
 
     def materialized(self) -> "Reports":
         """The same reports, computed once however many of them are then read."""
-        stored = materialize_all(*self._families.values())
+        stored = materialize_all(*self._families.values(), partition_by="rule")
         return Reports(dict(zip(self._families, stored)), self._scope)
 
     def united(self, *columns: str, **per_rule: Callable[[Rule], str]) -> DataFrame:
@@ -142,15 +142,12 @@ def course_level_problems(
     if on_records:
         broken = records.findings(courses, timetable, on_records, scope)
         found.append(broken.withColumn("katedra_right", F.col("katedra")))
-    if roles := staffing.roles_of(without_events + not_in_syllabus):
+    if on_staffing := without_events + not_in_syllabus:
+        roles = staffing.roles_of(on_staffing)
         assignments = event_assignments(timetable, roles, scope).distinct()
-        staff = declared_staff(courses, roles, scope)
-        compared = staffing.against_syllabus(assignments, staff, scope)
-        if without_events:
-            absent = staffing.attendance(compared, without_events, scope).where("NOT teaches")
-            found.append(absent.withColumn("katedra_right", F.col("katedra")))
-        if not_in_syllabus:
-            found.append(staffing.undeclared_teachers(compared, not_in_syllabus))
+        declared = syllabi(courses, roles, scope)
+        compared = staffing.against_syllabus(assignments, declared, roles, scope)
+        found.append(staffing.suspects(compared, on_staffing, scope).where("NOT cleared"))
     return union_all(rows.select(*scope, *FINDING_KEY, "katedra_right") for rows in found)
 
 

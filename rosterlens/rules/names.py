@@ -9,12 +9,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.functions.columns import labels_where, present
+from rosterlens.functions.columns import labels_where, labels_where_sql, present
 from rosterlens.functions.lists import or_empty
 from rosterlens.functions.numbers import id_list, integer
 from rosterlens.operators.frames import digest, unique_key_rows
 from rosterlens.operators.joins import split_join
-from rosterlens.operators.normalize import keyed_like_courses, normalize_courses, scheduled_courses
+from rosterlens.operators.normalize import flag_records, keyed_like_courses, scheduled_courses
 from rosterlens.rules.records import is_taught
 from rosterlens.schema import (
     COURSE_PROSE,
@@ -51,7 +51,7 @@ EXPORT_RULES = {
 
 def _failing(courses: DataFrame, timetable: DataFrame, checks: Mapping[str, str]) -> DataFrame:
     """The distinct scheduled records, once per ``check_name`` whose condition they meet."""
-    failing = normalize_courses(courses).withColumn("check_name", F.explode(labels_where(checks)))
+    failing = flag_records(courses, f"explode({labels_where_sql(checks)}) AS check_name")
     return scheduled_courses(digest(failing, COURSE_PROSE), timetable).drop(*COURSE_PROSE)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.functions.lists import is_member_sql
 from rosterlens.operators.frames import digest, flatten_arrays
-from rosterlens.operators.normalize import normalize_courses, scheduled_courses
+from rosterlens.operators.normalize import flag_records, scheduled_courses
 from rosterlens.rules.rule import Rule
 from rosterlens.schema import (
     COURSE_KEY,
@@ -99,7 +99,7 @@ def _broken(courses: DataFrame, rules: Sequence[RecordRule]) -> DataFrame:
         for rule in rules
     )
     breaches = f"filter(array({verdicts}), verdict -> size(verdict.offenders) > 0)"
-    return normalize_courses(courses).drop("identifier").selectExpr("*", f"inline({breaches})")
+    return flag_records(courses, f"inline({breaches})")
 
 
 def findings(

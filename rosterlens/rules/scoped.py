@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame
 from rosterlens.operators.frames import digest, require_columns
 from rosterlens.operators.joins import split_join
 from rosterlens.operators.normalize import course_keys
-from rosterlens.operators.requests import scope_requests
 from rosterlens.operators.scopes import (
     SCOPE,
-    Scoped,
     requested_departments,
     scope_departments,
-    select_scope,
+    select_scopes,
 )
 from rosterlens.rules import audit
 from rosterlens.schema import COURSE_PROSE, DEPARTMENT, FACULTY
@@ -24,19 +22,26 @@ from rosterlens.storage.scratch import materialize, materialize_all
 def request_findings(requests: DataFrame, search_type: str, tables: Tables) -> DataFrame:
     """The findings of every request of the search type, with its ``request_id``."""
     if search_type in (DEPARTMENT, FACULTY):
-        chosen = scope_requests(requests, search_type)
-        return _department_findings(requested_departments(search_type, chosen, tables), tables)
-    scoped = _scoped_rows(requests, [search_type], tables, audit.AUDITED_EVENT_COLUMNS)
-    narrow = scoped.courses.selectExpr(*SCOPE, *audit.AUDITED_COURSE_COLUMNS)
-    return audit.find_problems(*materialize_all(narrow, scoped.timetable), scope=SCOPE)
+        return _department_findings(requested_departments(requests, [search_type], tables), tables)
+    scoped = select_scopes(requests, [search_type], tables)
+    courses, timetable = materialize_all(
+        _narrowed(scoped.courses, audit.AUDITED_COURSE_COLUMNS, "courses"),
+        _narrowed(scoped.timetable, audit.AUDITED_EVENT_COLUMNS, "timetable"),
+    )
+    return audit.find_problems(courses, timetable, scope=SCOPE)
 
 
 def request_reports(
     requests: DataFrame, search_types: Sequence[str], tables: Tables
 ) -> audit.Reports:
     """The thirteen reports of every request of the search types, with its ``request_id``."""
-    scoped = _scoped_rows(requests, search_types, tables, audit.REPORTED_EVENT_COLUMNS)
-    return audit.run_audit(*materialize_all(*scoped), tables.teachers, scope=SCOPE)
+    scoped = select_scopes(requests, search_types, tables)
+    require_columns(scoped.courses, audit.AUDITED_COURSE_COLUMNS, "courses")
+    courses, timetable = materialize_all(
+        digest(scoped.courses, COURSE_PROSE).distinct(),
+        _narrowed(scoped.timetable, audit.REPORTED_EVENT_COLUMNS, "timetable"),
+    )
+    return audit.run_audit(courses, timetable, tables.teachers, scope=SCOPE)
 
 
 def _department_findings(departments: DataFrame, tables: Tables) -> DataFrame:
@@ -50,20 +55,7 @@ def _department_findings(departments: DataFrame, tables: Tables) -> DataFrame:
     return audit.settle(split_join(problems, departments, key), offered, SCOPE)
 
 
-def _scoped_rows(
-    requests: DataFrame, search_types: Sequence[str], tables: Tables, event_columns: Sequence[str]
-) -> Scoped:
-    """Selects the scopes from tables cut down to what the rules can tell apart."""
-
-    def condensed(name: str) -> DataFrame:
-        rows = getattr(tables, name)
-        if name == "timetable":
-            require_columns(rows, event_columns, name)
-            return rows.selectExpr(*event_columns).distinct()
-        if name in ("courses", "branch_courses"):
-            require_columns(rows, audit.AUDITED_COURSE_COLUMNS, name)
-            return digest(rows, COURSE_PROSE).distinct()
-        return rows
-
-    compact = Tables(condensed)
-    return Scoped.union([select_scope(t, scope_requests(requests, t), compact) for t in search_types])
+def _narrowed(rows: DataFrame, columns: Sequence[str], table: str) -> DataFrame:
+    """Each request's rows as far as the rules can tell them apart."""
+    require_columns(rows, columns, table)
+    return rows.selectExpr(*SCOPE, *columns).distinct()

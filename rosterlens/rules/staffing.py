@@ -7,17 +7,17 @@ course's timetable does not reach the join with the catalogue.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.functions.columns import present, recode
-from rosterlens.functions.lists import is_member, joined
+from rosterlens.functions.columns import once, present, recode
+from rosterlens.functions.lists import is_member, is_member_sql, joined, or_empty
 from rosterlens.operators.joins import attach_teacher_names, split_join
 from rosterlens.operators.staff import (
-    ROLE_KEY,
-    declared_staff,
+    declared_and_scheduled,
     event_assignments,
-    scheduled_teacher_sets,
+    syllabi,
+    with_declared,
 )
 from rosterlens.rules.rule import Rule
 from rosterlens.schema import (
@@ -80,40 +80,47 @@ def roles_of(rules: Sequence[StaffingRule]) -> list[Role]:
     return [role for role in ROLES if any(rule.role == role for rule in rules)]
 
 
-def _under_rules(rows: DataFrame, rules: Sequence[StaffingRule]) -> DataFrame:
-    """Names the ``rule`` of each row's role, and drops the roles that none of the rules covers."""
-    names = {rule.role.name: rule.name for rule in rules}
-    covered = rows if len(names) == len(ROLES) else rows.where(F.col("role").isin(*names))
-    return covered.withColumn("rule", recode("role", names))
+def _rule_of_role(rules: Sequence[StaffingRule]) -> Column:
+    return recode("role", {rule.role.name: rule.name for rule in rules})
 
 
 def against_syllabus(
-    assignments: DataFrame, staff: DataFrame, scope: Sequence[str] = (), how: str = "left"
+    assignments: DataFrame,
+    course_syllabi: DataFrame,
+    roles: Sequence[Role] = ROLES,
+    scope: Sequence[str] = (),
 ) -> DataFrame:
-    """Puts ``declared_staff`` beside each assignment; ``katedra_right`` is null for no course."""
-    syllabus = staff.withColumn("katedra_right", F.col("katedra"))
-    return split_join(assignments, syllabus, [*scope, *ROLE_KEY], how)
+    """Adds the role's ``declared`` staff to each assignment. No course, no ``katedra_right``."""
+    found = course_syllabi.selectExpr("*", "katedra AS katedra_right")
+    return with_declared(split_join(assignments, found, [*scope, *COURSE_KEY], "left"), roles)
 
 
-def attendance(
-    compared: DataFrame, rules: Sequence[WithoutEventsRule], keep: Sequence[str] = ()
+def suspects(
+    compared: DataFrame, rules: Sequence[StaffingRule], scope: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per distinct declared ``idno``, saying whether the teacher ``teaches`` the role.
+    """One row per ``rule``, course and teacher that it examines, and whether they are ``cleared``.
 
-    A junk token is a null ``idno`` and never teaches. ``keep`` names further columns to group by.
+    An assignment is evidence about its own teacher, who should be declared, and about every
+    declared teacher, one of whom it clears. A junk token is a null ``idno`` and is never cleared.
     """
+    own = F.col("place") == 0
+    rule = F.when(own, _rule_of_role(NOT_IN_SYLLABUS)).otherwise(_rule_of_role(WITHOUT_EVENTS))
+    backed = is_member_sql("declared", "idno")
     return (
-        compared.withColumnRenamed("idno", "assigned")
-        .withColumn("idno", F.explode(F.array_distinct("declared")))
-        .groupBy(*keep, *ROLE_KEY, "idno")
-        .agg(F.expr("bool_or((assigned = idno) IS TRUE) AS teaches"))
-        .transform(_under_rules, rules)
+        compared.withColumn("declared", once(or_empty("declared")))
+        .selectExpr("*", "posexplode(concat(array(idno), declared)) AS (place, suspect)")
+        .where(f"place > 0 OR NOT {backed}")
+        .groupBy(*scope, *COURSE_KEY, "katedra_right", "suspect", rule.alias("rule"))
+        .agg(F.expr("bool_or(place > 0 AND (suspect = idno) IS TRUE) AS cleared"))
+        .where(F.col("rule").isin(*(rule.name for rule in rules)))
+        .withColumnRenamed("suspect", "idno")
     )
 
 
-def undeclared_teachers(compared: DataFrame, rules: Sequence[NotInSyllabusRule]) -> DataFrame:
+def undeclared_teachers(compared: DataFrame) -> DataFrame:
     """The assignments that the syllabus does not back, including those without a course."""
-    return compared.where(~is_member("declared", "idno")).transform(_under_rules, rules)
+    undeclared = compared.where(~is_member("declared", "idno"))
+    return undeclared.withColumn("rule", _rule_of_role(NOT_IN_SYLLABUS))
 
 
 def drop_misfiled(rows: DataFrame, courses: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -141,20 +148,15 @@ def without_events_rows(
     include_unscheduled: bool,
 ) -> DataFrame:
     """One row per course, role and absent teacher, with the role's real teachers in ``idno``."""
-    roles, role_key = roles_of(rules), [*scope, *ROLE_KEY]
-    assignments = event_assignments(timetable, roles, scope).where(present(*COURSE_KEY)).distinct()
-    staff = declared_staff(courses, roles, scope)
-    compared = against_syllabus(
-        assignments, staff, scope, "right" if include_unscheduled else "inner"
-    )
-    absent = attendance(compared, rules, [*scope, "names", "declared"]).where("NOT teaches")
-    rows = split_join(absent, scheduled_teacher_sets(assignments, scope), role_key, "left").select(
+    staff = declared_and_scheduled(courses, timetable, roles_of(rules), scope)
+    scheduled = or_empty("scheduled") if include_unscheduled else "scheduled"
+    rows = staff.select(
         *scope,
-        "rule",
+        _rule_of_role(rules).alias("rule"),
         *COURSE_KEY,
         "names",
         joined("declared").alias("declared"),
-        F.col("idno").alias("ucitele_bez_hodin"),
+        F.explode(F.array_except("declared", scheduled)).alias("ucitele_bez_hodin"),
         F.coalesce(joined("scheduled"), F.lit("")).alias("idno"),
     )
     return attach_teacher_names(rows, teachers, "ucitele_bez_hodin")
@@ -171,8 +173,8 @@ def not_in_syllabus_rows(
     roles = roles_of(rules)
     slots = event_assignments(timetable, roles, [*scope, EVENT_TYPE, *EVENT_SLOT]).distinct()
     rows = (
-        against_syllabus(slots, declared_staff(courses, roles, scope), scope)
-        .transform(undeclared_teachers, rules)
+        against_syllabus(slots, syllabi(courses, roles, scope), roles, scope)
+        .transform(undeclared_teachers)
         .transform(drop_misfiled, courses, scope)
         .withColumn("declared", joined("declared", ", "))
     )

@@ -7,7 +7,7 @@ from rosterlens.functions.columns import present
 from rosterlens.functions.lists import sorted_set
 from rosterlens.functions.text import course_identifier
 from rosterlens.operators.frames import union_all
-from rosterlens.operators.joins import split_join
+from rosterlens.operators.joins import split_join, without_match
 from rosterlens.operators.normalize import course_keys, least_records, scheduled_courses
 from rosterlens.operators.ordering import rank_by_count
 from rosterlens.operators.workplaces import department_faculties
@@ -26,7 +26,7 @@ def clean_courses(courses: DataFrame, findings: DataFrame) -> DataFrame:
     flagged = findings.select(*COURSE_KEY).distinct()
     return (
         least_records(courses, ["nazev"])
-        .join(flagged, list(COURSE_KEY), "left_anti")
+        .transform(without_match, flagged, COURSE_KEY)
         .withColumn("identifier", course_identifier("katedra", "zkratka"))
     )
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from rosterlens.functions.columns import quoted
 from rosterlens.functions.windows1250 import CARRIER_ENCODING, can_hold, to_carrier
 from rosterlens.operators.frames import text_columns
 from rosterlens.sources.csv_files import DIALECT
@@ -34,7 +35,10 @@ def write_windows_csv(
     """
     texts = text_columns(rows)
     fits = can_hold(*texts)
-    fitting = rows.where(fits).orderBy(sorted_by) if sorted_by else rows.where(fits)
+    fitting = rows.where(fits)
+    if sorted_by:
+        # The other columns let Spark cut the rows of one much repeated value into several ranges.
+        fitting = fitting.orderBy(*map(quoted, dict.fromkeys([sorted_by, *rows.columns])))
     encoded = fitting.withColumns({name: to_carrier(name) for name in texts})
     write_csv(encoded, path, ";", CARRIER_ENCODING)
     write_csv(rows.where(~fits), quarantine_path, ";")

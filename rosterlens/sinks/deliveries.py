@@ -20,6 +20,8 @@ from rosterlens.storage.scratch import checkpoint, materialize
 from rosterlens.storage.table import StoredTable
 from rosterlens.storage.versions import VersionedFolder
 
+_REPORT = ["request_id", "rule"]
+
 
 class Deliveries:
     """Report files, and a ledger of the current ones for each user and format.
@@ -48,17 +50,17 @@ class Deliveries:
             return
 
         due = _due_reports(requests)
-        files = due.selectExpr("request_id", "rule", "file", "report_format AS extension")
+        files = due.selectExpr(*_REPORT, "file", "report_format AS extension")
         lines = report_lines(request_reports(requests, search_types, tables), "request_id")
-        lines = checkpoint(_quarantine_unencodable(split_join(lines, files, ["request_id", "rule"])))
+        lines = checkpoint(_quarantine_unencodable(split_join(lines, files, _REPORT)))
         with self._files.publish() as folder:
             always = files.withColumn("layout", F.col("rule"))
             written = write_files(lines, folder, REPORT_HEADERS, always)
 
-        delivered = written.groupBy("request_id", "rule").agg(
+        delivered = written.groupBy(*_REPORT).agg(
             F.sum("rows").alias("report_rows"), F.sort_array(F.collect_list("path")).alias("paths")
         )
-        self._ledger.merge(due.drop("file").join(delivered, ["request_id", "rule"]))
+        self._ledger.merge(due.drop("file").join(delivered, _REPORT))
 
 
 def _due_reports(requests: DataFrame) -> DataFrame:
@@ -79,7 +81,7 @@ def _quarantine_unencodable(lines: DataFrame) -> DataFrame:
     foreign = (F.col("extension") == WINDOWS_CSV) & ~can_hold("record")
     return lines.withColumns(
         {
-            "file": F.when(foreign, F.concat("file", F.lit(".quarantine"))).otherwise(F.col("file")),
+            "file": F.concat_ws(".", "file", F.when(foreign, "quarantine")),
             "extension": F.when(foreign, UTF8_CSV).otherwise(F.col("extension")),
         }
     )

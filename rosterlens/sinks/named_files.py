@@ -15,24 +15,29 @@ from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rosterlens.functions.columns import quoted
+from rosterlens.operators.joins import split_join
 from rosterlens.operators.ordering import number_rows
 from rosterlens.session import ship_with_tasks
 from rosterlens.sinks.xlsx import MAX_SHEET_ROWS, write_sheet
+from rosterlens.storage.files import open_storage
 from rosterlens.storage.scratch import checkpoint
 
 XLSX = "xlsx"
 WINDOWS_CSV = "csv"
 UTF8_CSV = "utf8.csv"
 
+_LINE_ORDER = ("sort_key", "record")
 _ROWS_PER_TASK = 500_000
 _FILES_PER_TASK = 2_000
 
+# Records of this size may make a sheet that outgrows the 2 GiB of a plain zip entry.
+_ZIP64_RECORD_BYTES = 2**28
+
 
 def record_sql(columns: Iterable[str]) -> str:
     """SQL that packs columns or aliased expressions into a ``record``."""
@@ -54,33 +59,48 @@ def write_files(
 
     ``lines`` is read more than once. Returns the description, ``path`` and ``rows`` of each file.
     """
-    sizes = lines.groupBy("file").count()
     if always is not None:
-        sizes = sizes.unionByName(always.selectExpr("file", "0L AS count"))
-    files, rows, longest = sizes.selectExpr("count(*)", "sum(count)", "max(count)").fillna(0).first()
+        lines = lines.unionByName(always, allowMissingColumns=True)
+    sizes = lines.groupBy("file").agg(
+        F.expr("count(record) AS rows"), F.expr("sum(octet_length(record)) AS bytes")
+    )
+    totals = sizes.selectExpr("count(*)", "sum(rows)", "max(rows)", "max(bytes)")
+    files, rows, most_rows, most_bytes = (total or 0 for total in totals.first())
     cores = lines.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, files), files // _FILES_PER_TASK, rows // _ROWS_PER_TASK + 1)
-
-    order = ["sort_key", "record"]
-    if longest > max_rows:
-        numbered = number_rows(lines, "file", order, tasks)
-        parts = numbered.selectExpr(*lines.columns, f"(row_no - 1) DIV {max_rows} + 1 AS part")
+    if most_rows > max_rows:
+        parts = _in_parts(split_join(lines, sizes.drop("bytes"), ["file"]), max_rows, tasks)
     else:
         parts = lines.selectExpr("*", "1L AS part")
-    if always is not None:
-        parts = parts.unionByName(always.selectExpr("*", "1L AS part"), allowMissingColumns=True)
 
-    written = lines.drop(*order).selectExpr("*", "'' AS path", "0L AS rows").schema
-    write = partial(_write_task, folder=folder, headers=headers, written=to_arrow_schema(written))
+    written = lines.drop(*_LINE_ORDER).selectExpr("*", "'' AS path", "0L AS rows").schema
+    write = partial(
+        _write_task,
+        folder=folder,
+        headers=headers,
+        written=to_arrow_schema(written),
+        zip64=most_bytes > _ZIP64_RECORD_BYTES,
+    )
     ship_with_tasks()
     return checkpoint(
         parts.repartition(tasks, "file", "part")
-        .sortWithinPartitions("file", "part", *order)
+        .sortWithinPartitions("file", "part", *_LINE_ORDER)
         .drop("sort_key")
         .mapInArrow(write, written)
     )
 
 
+def _in_parts(lines: DataFrame, max_rows: int, tasks: int) -> DataFrame:
+    """Swaps the number of ``rows`` in each line's file for the ``part`` that the line falls in."""
+    too_long = (F.col("rows") > max_rows) & F.isnotnull("record")
+    numbered = number_rows(lines.where(too_long), "file", _LINE_ORDER, tasks)
+    return (
+        numbered.selectExpr(*lines.columns, f"(row_no - 1) DIV {max_rows} + 1 AS part")
+        .unionByName(lines.where(~too_long).selectExpr("*", "1L AS part"))
+        .drop("rows")
+    )
+
+
 def write_workbooks(
     rows: DataFrame,
     folder: str,
@@ -104,11 +124,12 @@ def _write_task(
     folder: str,
     headers: Mapping[str, Sequence[str]],
     written: pa.Schema,
+    zip64: bool,
 ) -> Iterator[pa.RecordBatch]:
     """A file gets its name only once it is complete, and a repeated task writes the same file."""
-    storage, root = _open_storage(folder)
+    storage, root = open_storage(folder)
     writers = {
-        XLSX: write_sheet,
+        XLSX: partial(write_sheet, zip64=zip64),
         WINDOWS_CSV: partial(_write_csv, encoding="cp1250"),
         UTF8_CSV: partial(_write_csv, encoding="utf-8"),
     }
@@ -133,13 +154,6 @@ def _write_task(
     yield pa.RecordBatch.from_pylist(files, written)
 
 
-def _open_storage(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a folder named the way Hadoop names it."""
-    if folder.startswith(("/", "file:")):
-        return fs.LocalFileSystem(), re.sub("^file:/+", "/", folder)
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
-
-
 def _write_csv(
     stream: BinaryIO, header: Sequence[str], rows: Iterable[Sequence], encoding: str
 ) -> int:

@@ -16,9 +16,9 @@ from rosterlens.session import concurrently
 from rosterlens.sinks.csv_files import write_windows_csv
 from rosterlens.sinks.named_files import XLSX, record_sql, write_files, write_workbooks
 from rosterlens.sinks.xlsx import MAX_SHEET_ROWS
-from rosterlens.sources.csv_files import read_text_csv, read_windows_csv
-from rosterlens.sources.workbooks import scan_workbooks, workbook_files
-from rosterlens.storage.scratch import checkpoint
+from rosterlens.sources.csv_files import csv_lengths
+from rosterlens.sources.workbooks import sheet_length
+from rosterlens.storage.scratch import checkpoint, materialize
 from rosterlens.storage.versions import VersionedFolder
 
 REPORT_HEADERS = {name: rule.columns for name, rule in RULES.items()}
@@ -60,18 +60,23 @@ def report_lines(reports: Reports, *columns: str) -> DataFrame:
 def write_csv_reports(reports: Reports, folder: str) -> DataFrame:
     """Writes a windows-1250 CSV folder per rule; returns the rows found in it and in quarantine."""
 
-    def deliver(rule: Rule) -> tuple[str, str, int, int]:
+    def deliver(rule: Rule) -> None:
         path, quarantine = f"{folder}/{rule.stem}", f"{folder}/quarantine/{rule.stem}"
         write_windows_csv(stored[rule.name], path, quarantine, rule.sorted_by)
-        written = read_windows_csv(spark, path, rule.columns)
-        quarantined = read_text_csv(spark, quarantine, ";", rule.columns)
-        return rule.name, rule.stem, written.count(), quarantined.count()
 
     stored = reports.materialized()
-    spark = stored.spark
-    counts = concurrently(spark, (partial(deliver, RULES[name]) for name in stored))
-    return spark.createDataFrame(
-        counts, "rule string, report string, rows_written bigint, rows_quarantined bigint"
+    concurrently(stored.spark, (partial(deliver, RULES[name]) for name in stored))
+
+    quarantined = "split_part(path, '/', -3) = 'quarantine'"
+    rule = recode("report", {rule.stem: name for name, rule in RULES.items()})
+    return checkpoint(
+        csv_lengths(stored.spark, folder, ";")
+        .groupBy(F.expr("split_part(path, '/', -2) AS report"))
+        .agg(
+            F.expr(f"sum(IF({quarantined}, 0, rows)) AS rows_written"),
+            F.expr(f"sum(IF({quarantined}, rows, 0)) AS rows_quarantined"),
+        )
+        .select(rule.alias("rule"), "*")
     )
 
 
@@ -80,17 +85,10 @@ def write_department_workbooks(
 ) -> DataFrame:
     """Writes ``<stem>/<department>.xlsx``; returns the rows and workbooks found for each group."""
     file = F.concat_ws("/", report_stem(), unique_file_label("katedra"))
-    lines = report_lines(reports.materialized(), "katedra")
-    lines = lines.withColumns({"file": file, "extension": F.lit(XLSX)})
-    written = write_files(lines, folder, REPORT_HEADERS, max_rows=max_rows)
-
-    found = (
-        scan_workbooks(workbook_files(reports.spark, folder).select("path", "file_bytes"), [])
-        .groupBy("path")
-        .agg(F.count("row_no").alias("found"))
-    )
-    return (
-        written.join(found, "path")
+    lines = report_lines(reports, "katedra").withColumns({"file": file, "extension": F.lit(XLSX)})
+    return checkpoint(
+        write_files(materialize(lines), folder, REPORT_HEADERS, max_rows=max_rows)
+        .withColumn("found", sheet_length("path", folder))
         .groupBy("rule", "katedra", "file")
         .agg(F.sum("found").alias("rows_written"), F.count("*").alias("workbooks"))
         .withColumn("path", F.concat(F.lit(f"{folder}/"), "file", F.lit(f".{XLSX}")))

@@ -41,19 +41,22 @@ _PARTS = {
 }
 
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
-_NEEDS_ESCAPE = re.compile(r"[&<>\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9a-fA-F]{4})")
+_NEEDS_ESCAPE = re.compile(r"[&<>\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9a-fA-F]{4})")
 
 
-def write_sheet(stream: BinaryIO, header: Sequence[str], rows: Iterable[Sequence]) -> int:
+def write_sheet(
+    stream: BinaryIO, header: Sequence[str], rows: Iterable[Sequence], zip64: bool = False
+) -> int:
     """Writes the workbook and returns its number of data rows.
 
-    Text is always a string cell, never a formula or a number, and null is an absent cell.
+    Text is always a string cell, never a formula or a number, and null is an absent cell. A sheet
+    of more than 2 GiB needs ``zip64``, which older spreadsheet programs cannot open.
     """
     letters = [_column_letters(number) for number in range(1, len(header) + 1)]
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as package:
         for name, content in _PARTS.items():
             package.writestr(name, _XML + content)
-        with package.open("xl/worksheets/sheet1.xml", "w") as sheet:
+        with package.open("xl/worksheets/sheet1.xml", "w", force_zip64=zip64) as sheet:
             sheet.write(f'{_XML}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
             for chunk in batched(enumerate(chain([header], rows), 1), 1_000):
                 sheet.write("".join(_row(number, letters, row) for number, row in chunk).encode())
@@ -67,11 +70,13 @@ def _column_letters(number: int) -> str:
 
 
 def _row(number: int, letters: Sequence[str], values: Sequence) -> str:
-    cells = (_cell(f"{at}{number}", value) for at, value in zip(letters, values) if value is not None)
+    cells = (_cell(f"{column}{number}", value) for column, value in zip(letters, values))
     return f'<row r="{number}">{"".join(cells)}</row>'
 
 
-def _cell(address: str, value: str | int | float | bool) -> str:
+def _cell(address: str, value: str | int | float | bool | None) -> str:
+    if value is None:
+        return ""
     if isinstance(value, bool):
         return f'<c r="{address}" t="b"><v>{value:d}</v></c>'
     if not isinstance(value, str) and abs(value) < _MAX_EXACT_NUMBER:

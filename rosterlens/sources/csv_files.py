@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rosterlens.functions.columns import quoted
@@ -57,3 +58,17 @@ def read_windows_csv(spark: SparkSession, paths: Paths, columns: Sequence[str])
     """Semicolon-separated windows-1250 reports, every column as text."""
     rows = _reader(spark, ";").csv(paths, schema=_all_text(columns), encoding=CARRIER_ENCODING)
     return rows.withColumns({name: from_carrier(name) for name in columns})
+
+
+def csv_lengths(spark: SparkSession, folder: str, separator: str) -> DataFrame:
+    """The ``path`` of every CSV file under a folder, and the ``rows`` found after its header."""
+    records = _reader(spark, separator).csv(
+        folder,
+        schema="first_field string",
+        header=False,
+        mode="PERMISSIVE",
+        encoding=CARRIER_ENCODING,
+        recursiveFileLookup=True,
+    )
+    path = F.expr("_metadata.file_path AS path")
+    return records.groupBy(path).agg(F.expr("count(*) - 1 AS rows"))

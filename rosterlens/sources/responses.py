@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions import csv_text
+from rosterlens.functions.columns import once
 from rosterlens.operators.frames import require_columns
 from rosterlens.operators.ordering import newest
 from rosterlens.schema import REQUIRED_HEADERS, column_name, service_headers
@@ -16,6 +17,7 @@ from rosterlens.storage.scratch import materialize
 # What was asked for, and what makes one answer to it newer than another.
 PULL_KEY = ("service", "katedra", "rok")
 PULL_ORDER = ("fetched_at", "response_id")
+RESPONSE_COLUMNS = (*PULL_KEY, *PULL_ORDER, "http_status", "body")
 
 # The records of longer bodies are dealt out to other tasks before their fields are parsed.
 LONG_BODY_RECORDS = 50_000
@@ -53,20 +55,22 @@ def parse_bodies(answers: DataFrame, headers: Sequence[str], rebalance: bool = F
     """
     kept = [name for name in answers.columns if name != "body"]
     records = (
-        answers.withColumn("_names", csv_text.header_names("body"))
-        .withColumn("_positions", csv_text.field_positions("_names", headers))
+        answers.withColumn("_names", once(csv_text.header_names("body")))
+        .withColumns(
+            {"_positions": csv_text.field_positions("_names", headers), "_width": F.size("_names")}
+        )
         .select(
             *kept,
             "_positions",
+            "_width",
             F.posexplode(csv_text.raw_records("body")).alias("record_no", "_record"),
         )
     )
     values = F.when(F.col("record_no") > 0, csv_text.field_values("_fields", "_positions"))
     return (
         (records.hint("rebalance") if rebalance else records)
-        .withColumn("_fields", csv_text.raw_fields("_record"))
-        # As a generator's output, a record is parsed once instead of again inside every filter.
-        .withColumn("_values", F.explode(F.array(values)))
+        .withColumn("_fields", csv_text.raw_fields("_record", "_width"))
+        .withColumn("_values", once(values))
         .selectExpr(
             *kept,
             "bigint(record_no) AS record_no",
@@ -79,7 +83,7 @@ class CheckedResponses:
     """Stored responses, validated once. Choosing among them moves no bodies around."""
 
     def __init__(self, responses: DataFrame):
-        require_columns(responses, (*PULL_KEY, *PULL_ORDER, "http_status", "body"), "responses")
+        require_columns(responses, RESPONSE_COLUMNS, "responses")
         self._bodies = responses.select("response_id", "body")
         self._verdicts = materialize(
             with_verdicts(spread(responses)).withColumn(

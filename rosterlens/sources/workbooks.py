@@ -5,7 +5,7 @@ from functools import partial
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
@@ -16,6 +16,7 @@ from rosterlens.operators.ordering import newest
 from rosterlens.schema import COURSE_HEADERS, SERVICE_HEADERS, TIMETABLE_HEADERS, column_name
 from rosterlens.session import ship_with_tasks, spread
 from rosterlens.sources.xlsx import UNREADABLE, first_sheet
+from rosterlens.storage.files import open_storage
 from rosterlens.storage.scratch import materialize
 
 _ROWS_PER_BATCH = 10_000
@@ -38,6 +39,26 @@ def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sheet_length(path: str, folder: str) -> Column:
+    """The rows under the header of the workbook in the folder that a ``path`` column names.
+
+    Tasks open the files themselves, so a folder of millions of workbooks is never listed.
+    """
+
+    @F.arrow_udf("bigint")
+    def lengths(paths: pa.Array) -> pa.Array:
+        storage, root = open_storage(folder)
+
+        def length(name: str) -> int:
+            with storage.open_input_stream(root + name.removeprefix(folder)) as stream:
+                return sum(row_no > 1 for row_no, _ in first_sheet(stream.read()))
+
+        return pa.array(map(length, paths.to_pylist()), pa.int64())
+
+    ship_with_tasks()
+    return lengths(path)
+
+
 def scan_workbooks(files: DataFrame, headers: Sequence[str]) -> DataFrame:
     """Replaces the ``file_bytes`` of each workbook by the rows under its first sheet's header row.
 
@@ -86,7 +107,7 @@ def _records(content: bytes, columns: dict[str, str]) -> Iterator[dict]:
         if row_no == 1:
             headers = cells
             places = {header: place for place, header in reversed(cells.items())}
-            wanted = {place: columns[header] for header, place in places.items() if header in columns}
+            wanted = {places[header]: name for header, name in columns.items() if header in places}
         else:
             record = {"row_no": row_no, "filled_cells": len(cells), "other_cells": []}
             for place, text in cells.items():

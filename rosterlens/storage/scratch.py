@@ -33,17 +33,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, reader: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table, which another session may be the ``reader`` of.
 
-    Readers can then skip columns, and the optimizer learns the true size instead of an estimate
-    that every join of a loop would multiply.
+    Readers can then skip columns and partitions, and the optimizer learns the true size instead of
+    an estimate that every join would multiply.
     """
     path = fresh_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
-def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+def materialize_all(*tables: DataFrame, partition_by: str | None = None) -> list[DataFrame]:
     """``materialize`` for several tables side by side."""
-    return concurrently(tables[0].sparkSession, (partial(materialize, rows) for rows in tables))
+    writes = (partial(materialize, rows, partition_by=partition_by) for rows in tables)
+    return concurrently(tables[0].sparkSession, writes)

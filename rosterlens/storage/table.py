@@ -1,16 +1,18 @@
 """Parquet tables that jobs replace, append to or merge into, each time all or nothing."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterlens.functions.dates import is_year
+from rosterlens.operators.frames import union_all
 from rosterlens.operators.joins import split_join
 from rosterlens.operators.ordering import newer_than
 from rosterlens.session import concurrently
+from rosterlens.storage.scratch import materialize
 from rosterlens.storage.versions import VersionedFolder
 
 MAX_SEGMENTS = 12
@@ -39,18 +41,20 @@ class StoredTable:
 
     def read(self, year: int | None = None) -> DataFrame:
         """The rows as of now, of one ``year`` or of all. Later changes do not affect the result."""
-        record = self._versions.record()
-        if record is None:
-            raise FileNotFoundError(f"No table has been published in {self._versions.path}")
+        record = self._versions.current_record()
         base, *changes = self._segments(record)
         if year is not None and record["by_year"]:
             base = base.where(F.col("_year") == str(year))
-        rows = reduce(DataFrame.unionByName, changes, base).where("_live")
+        rows = union_all([base, *changes])
         if changes and record["key"]:
-            rows = _without_hidden(rows, reduce(DataFrame.unionByName, changes), record["key"])
+            rows = _without_hidden(rows, union_all(changes), record["key"])
         if year is not None:
             rows = rows.where(F.col("rok") == str(year))
-        return rows.drop("_segment", "_live", "_year")
+        return _live(rows)
+
+    def last_change(self) -> DataFrame:
+        """The rows that the latest ``replace`` or ``merge`` stored."""
+        return _live(self._segments(self._versions.current_record())[-1])
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Makes the rows the whole table, and returns them as stored."""
@@ -85,9 +89,17 @@ class StoredTable:
     def merge_newer(
         self, rows: DataFrame, order: Sequence[str], batch_id: int | None = None
     ) -> None:
-        """Merges those of the rows, one per key, that are greater by ``order`` than the stored."""
-        if self.exists():
-            rows = newer_than(rows, self.read(), self._key, order)
+        """Merges those of the rows, one per key, that beat every stored version by ``order``.
+
+        The rows are written down first. Spark then knows their size, and if they are few it
+        broadcasts their keys to the scan of the table instead of shuffling the table.
+        """
+        if record := self._versions.record():
+            rows, whole_key = materialize(rows), F.struct(*self._key)
+            rivals = _live(union_all(self._segments(record))).join(
+                rows.select(whole_key.alias("_key")), whole_key == F.col("_key"), "left_semi"
+            )
+            rows = newer_than(rows, rivals, self._key, order)
         self.merge(rows, batch_id=batch_id)
 
     def _publish(self, segment: DataFrame, earlier: list[str], batch_id: int | None) -> None:
@@ -122,6 +134,11 @@ def replace_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
     )
 
 
+def _live(rows: DataFrame) -> DataFrame:
+    """Leaves out the markers of cleared keys, and the table's own columns."""
+    return rows.where("_live").drop("_segment", "_live", "_year")
+
+
 def _without_hidden(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Drops the rows whose key a later segment holds. Only the changes are aggregated."""
     whole_key = F.struct(*key).alias("_key")

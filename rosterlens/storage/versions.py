@@ -37,12 +37,16 @@ class VersionedFolder:
         finally:
             stream.close()
 
-    def current(self) -> str:
-        """The folder that holds the current version."""
+    def current_record(self) -> dict[str, Any]:
+        """The ``record``; raises ``FileNotFoundError`` before the first version."""
         record = self.record()
         if record is None:
             raise FileNotFoundError(f"Nothing has been published in {self.path}")
-        return f"{self.path}/{record['folder']}"
+        return record
+
+    def current(self) -> str:
+        """The folder that holds the current version."""
+        return f"{self.path}/{self.current_record()['folder']}"
 
     @contextmanager
     def publish(self, **notes: Any) -> Iterator[str]:

@@ -1,11 +1,13 @@
 """What the streaming jobs share: their life cycle, and a stored table as their source."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rosterlens.operators.frames import require_columns
 from rosterlens.storage.versions import VersionedFolder
 
 
@@ -16,9 +18,11 @@ class StreamJob(ABC):
     that they took in, so that every batch counts exactly once.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str]):
         self.spark = spark
         self.folder = folder
+        # Spark cannot see which columns ``store`` uses, and would read all of them.
+        self.columns = columns
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job. An aggregation passes on only the groups that changed."""
@@ -34,8 +38,9 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Starts the job with a trigger such as ``processingTime="1 minute"``."""
+        require_columns(stream, self.columns, "The stream")
         return (
-            self.prepare(stream)
+            self.prepare(stream.selectExpr(*self.columns))
             .writeStream.foreachBatch(self.store)
             .outputMode("update")
             .trigger(**trigger)
@@ -48,14 +53,16 @@ class StreamJob(ABC):
         return self.result()
 
 
-def table_stream(spark: SparkSession, path: str, landing_dir: str, batches: int) -> DataFrame:
-    """A Parquet table as a stream that delivers its present rows in about ``batches`` batches.
+def table_stream(
+    spark: SparkSession, path: str, columns: Sequence[str], landing_dir: str, batches: int
+) -> DataFrame:
+    """Columns of a Parquet table as a stream that delivers its rows in about ``batches`` batches.
 
     A folder with enough files is followed in place, including files added later. A stream cannot
     take part of a file, so any other table is first dealt into files under ``landing_dir``. The
     choice is remembered there, because a restarted job must find the same files.
     """
-    table = spark.read.parquet(path)
+    table = spark.read.parquet(path).selectExpr(*columns)
     landing = VersionedFolder(spark, landing_dir)
     if landing.record() is None:
         in_place = len(table.inputFiles()) >= max(batches, 2)

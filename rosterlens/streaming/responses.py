@@ -9,8 +9,14 @@ from rosterlens.operators.ordering import newest
 from rosterlens.rules.audit import AUDITED_COURSE_COLUMNS, AUDITED_EVENT_COLUMNS, find_problems
 from rosterlens.schema import COURSE_SERVICE, SERVICE_HEADERS, TIMETABLE_SERVICE, service_headers
 from rosterlens.session import concurrently
-from rosterlens.sources.responses import PULL_KEY, PULL_ORDER, parse_bodies, with_verdicts
-from rosterlens.storage.scratch import checkpoint
+from rosterlens.sources.responses import (
+    PULL_KEY,
+    PULL_ORDER,
+    RESPONSE_COLUMNS,
+    parse_bodies,
+    with_verdicts,
+)
+from rosterlens.storage.scratch import checkpoint, materialize_all
 from rosterlens.storage.table import StoredTable
 from rosterlens.streaming.job import StreamJob
 
@@ -25,7 +31,7 @@ class PullHealth(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, window: str = "6 hours"):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, RESPONSE_COLUMNS)
         self.window = window
         self.counts = StoredTable(spark, f"{folder}/window_counts", ["window_start", "service"])
 
@@ -55,7 +61,7 @@ class DepartmentAudits(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, RESPONSE_COLUMNS)
         self.pulls = StoredTable(spark, f"{folder}/pulls", PULL_KEY)
         self.findings = StoredTable(spark, f"{folder}/findings", _DEPARTMENT_YEAR)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
@@ -90,9 +96,9 @@ class DepartmentAudits(StreamJob):
             bodies = pulls.where(F.col("service") == service).selectExpr(
                 *_DEPARTMENT_YEAR, "katedra AS department", "body"
             )
-            return checkpoint(parse_bodies(bodies, service_headers(service, fields)))
+            return parse_bodies(bodies, service_headers(service, fields), rebalance=True)
 
-        courses, timetable = concurrently(self.spark, (partial(records, s) for s in _AUDITED))
+        courses, timetable = materialize_all(*map(records, _AUDITED))
         return find_problems(courses, timetable, scope=["department"]).drop("department")
 
     def result(self) -> DataFrame:

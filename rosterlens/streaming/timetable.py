@@ -1,5 +1,6 @@
 """Jobs over a stream of raw timetable rows."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from rosterlens.functions.columns import filled
 from rosterlens.operators.ordering import newest
-from rosterlens.operators.staff import ASSIGNMENT_KEY, declared_staff, event_assignments
+from rosterlens.operators.staff import ASSIGNMENT_KEY, event_assignments, syllabi
 from rosterlens.rules import staffing
+from rosterlens.rules.audit import AUDITED_EVENT_COLUMNS
 from rosterlens.rules.rule import FINDING_KEY
 from rosterlens.schema import EVENT_COURSE_KEY, EVENT_TEACHERS, EVENT_TYPE
 from rosterlens.session import concurrently
@@ -29,10 +31,13 @@ EVENT_VERSION = (
 
 
 class LatestEvents(StreamJob):
-    """Keeps the latest version of every event, and quarantines rows without an event ID."""
+    """Keeps the latest version of every event, and quarantines rows without an event ID.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    Both tables hold the ID, the ``EVENT_VERSION`` and the ``other_columns`` asked for.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, other_columns: Sequence[str] = ()):
+        super().__init__(spark, folder, ["roak_idno", *EVENT_VERSION, *other_columns])
         self.events = StoredTable(spark, f"{folder}/events", ["roak_idno"])
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
 
@@ -55,8 +60,8 @@ class _SyllabusWatch(StreamJob):
     """Checks events against the catalogue as it is when the job starts."""
 
     def __init__(self, spark: SparkSession, folder: str, courses: DataFrame):
-        super().__init__(spark, folder)
-        self.staff = materialize(declared_staff(courses).drop("nazev", "names"))
+        super().__init__(spark, folder, [*AUDITED_EVENT_COLUMNS, "fetched_at"])
+        self.syllabi = materialize(syllabi(courses))
         self.findings = StoredTable(spark, f"{folder}/findings", FINDING_KEY)
 
 
@@ -78,9 +83,9 @@ class UndeclaredTeachers(_SyllabusWatch):
         # A stateful stream's own session has adaptive execution, and with it skew handling, off.
         totals = materialize(batch, self.spark)
         found = (
-            staffing.against_syllabus(totals, self.staff)
-            .transform(staffing.undeclared_teachers, staffing.NOT_IN_SYLLABUS)
-            .transform(staffing.drop_misfiled, self.staff)
+            staffing.against_syllabus(totals, self.syllabi)
+            .transform(staffing.undeclared_teachers)
+            .transform(staffing.drop_misfiled, self.syllabi)
             .selectExpr(*FINDING_KEY, "event_rows", "first_seen")
         )
         self.findings.merge(found, batch_id=batch_id)
@@ -92,14 +97,14 @@ class UndeclaredTeachers(_SyllabusWatch):
 class AbsentTeachers(_SyllabusWatch):
     """Keeps the declared teachers who have no event yet in a role that has some.
 
-    A withdrawn finding stays in the table, marked ``teaches``, so that later events of colleagues
+    A withdrawn finding stays in the table, marked ``cleared``, so that later events of colleagues
     cannot open it again.
     """
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        compared = staffing.against_syllabus(event_assignments(batch).distinct(), self.staff)
-        seen = staffing.attendance(compared, staffing.WITHOUT_EVENTS)
-        self.findings.merge_newer(seen.selectExpr(*FINDING_KEY, "teaches"), ["teaches"], batch_id)
+        compared = staffing.against_syllabus(event_assignments(batch).distinct(), self.syllabi)
+        seen = staffing.suspects(compared, staffing.WITHOUT_EVENTS)
+        self.findings.merge_newer(seen.selectExpr(*FINDING_KEY, "cleared"), ["cleared"], batch_id)
 
     def result(self) -> DataFrame:
-        return self.findings.read().where("NOT teaches").drop("teaches")
+        return self.findings.read().where("NOT cleared").drop("cleared")
