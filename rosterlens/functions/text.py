@@ -29,6 +29,11 @@ def name_list(names: ColumnOrName) -> Column:
     return F.split(F.btrim(F.trim(names), F.lit("'")), "', '")
 
 
+def words(text: ColumnOrName) -> Column:
+    """The runs of letters in a text, with their accents."""
+    return F.regexp_extract_all(text, F.lit(r"([\p{L}\p{M}]+)"))
+
+
 def blank_to_null(text: ColumnOrName) -> Column:
     """Null for text of length zero. White space is kept."""
     return F.nullif(as_column(text), F.lit(""))

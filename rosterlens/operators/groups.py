@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.columns import filled, present
+from rosterlens.functions.lists import id_set
 from rosterlens.functions.numbers import id_list
 from rosterlens.operators.graphs import connected_groups
-from rosterlens.schema import EVENT_COURSE_KEY, EVENT_TEACHERS
+from rosterlens.operators.normalize import keyed_like_courses
+from rosterlens.operators.staff import per_role, syllabi, with_declared
+from rosterlens.schema import COURSE_KEY, EVENT_COURSE_KEY, EVENT_TEACHERS
 
 
 def jointly_taught_courses(timetable: DataFrame) -> DataFrame:
@@ -26,6 +29,31 @@ def jointly_taught_courses(timetable: DataFrame) -> DataFrame:
     )
 
 
+def joint_syllabus_conflicts(courses: DataFrame, timetable: DataFrame) -> DataFrame:
+    """The roles for which the courses of a jointly taught group declare different sets of teachers.
+
+    ``courses`` counts the group's courses that declare anybody for the role, and ``agreeing`` those
+    that share the most common of the ``variants``.
+    """
+    group_role = ["rok", "lead_katedra", "lead_predmet", "role"]
+    return (
+        keyed_like_courses(jointly_taught_courses(timetable))
+        .join(syllabi(courses), list(COURSE_KEY))
+        .transform(per_role)
+        .transform(with_declared)
+        .groupBy(*group_role, id_set("declared").alias("staff"))
+        .count()
+        .where("size(staff) > 0")
+        .groupBy(*group_role)
+        .agg(
+            F.sum("count").alias("courses"),
+            F.count("*").alias("variants"),
+            F.max("count").alias("agreeing"),
+        )
+        .where("variants > 1")
+    )
+
+
 def shared_staff_groups(timetable: DataFrame) -> DataFrame:
     """Each year's teachers, grouped by shared courses under the least ID of the group."""
     memberships = (

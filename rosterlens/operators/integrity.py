@@ -10,7 +10,8 @@ from rosterlens.functions.numbers import id_list, integer
 from rosterlens.functions.text import canonical_code
 from rosterlens.operators.joins import split_join, without_match
 from rosterlens.operators.normalize import course_keys
-from rosterlens.schema import EVENT_COURSE_KEY, EVENT_TEACHERS, STAFF_LISTS
+from rosterlens.operators.staff import declared_staff, event_assignments
+from rosterlens.schema import COURSE_KEY, EVENT_COURSE_KEY, EVENT_TEACHERS, STAFF_LISTS
 from rosterlens.storage.scratch import materialize
 
 
@@ -71,6 +72,35 @@ def _outlines(keys: DataFrame) -> DataFrame:
     )
 
 
+def misfiled_events(courses: DataFrame, timetable: DataFrame) -> DataFrame:
+    """For the timetable's course keys that match no course, the department probably meant.
+
+    A teacher of the events votes for a department if it is the only one that declares them for
+    that code and role. The most ``votes`` win, and then the least department.
+    """
+    duty = ["rok", "zkratka", "role", "idno"]
+    homes = (
+        declared_staff(courses)
+        .withColumn("idno", F.explode_outer("declared"))
+        .groupBy(*duty)
+        .agg(F.min("katedra").alias("home"), F.max("katedra").alias("other_home"))
+        .where("home = other_home")
+    )
+    listed = course_keys(courses).selectExpr("*", "true AS listed")
+    return (
+        split_join(event_assignments(timetable).distinct(), listed, COURSE_KEY, "left")
+        .where("listed IS NULL")
+        .transform(split_join, homes, duty)
+        .groupBy(*COURSE_KEY, "home")
+        .agg(F.count_distinct("idno").alias("votes"))
+        .groupBy("rok", "katedra", F.col("zkratka").alias("predmet"))
+        .agg(
+            F.expr("min(struct(-votes, home)).home AS suggested_katedra"),
+            F.max("votes").alias("votes"),
+        )
+    )
+
+
 def unknown_teachers(courses: DataFrame, timetable: DataFrame, teachers: DataFrame) -> DataFrame:
     """The IDs missing from the directory, with the number of rows of each table that use them."""
 

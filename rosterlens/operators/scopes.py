@@ -18,6 +18,7 @@ from rosterlens.operators.joins import split_join
 from rosterlens.operators.requests import numeric_targets, request_targets
 from rosterlens.operators.workplaces import DEPARTMENT_KIND, list_workplaces
 from rosterlens.schema import (
+    AUDITED_CATEGORY,
     COURSE_KEY,
     DEPARTMENT,
     EVENT_COURSE_KEY,
@@ -32,9 +33,6 @@ from rosterlens.storage.scratch import materialize
 
 SCOPE = ("request_id",)
 
-# The category of a study plan's courses that a programme's audit covers.
-AUDITED_CATEGORY = "B"
-
 
 class Scoped(NamedTuple):
     """The catalogue and timetable rows of some requests, each with its ``request_id``."""

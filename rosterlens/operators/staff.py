@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rosterlens.functions.columns import choose, labels_where, present, recode, text_array
 from rosterlens.functions.lists import id_set, or_empty
 from rosterlens.functions.numbers import id_list
-from rosterlens.functions.text import blank_to_null, name_list
-from rosterlens.operators.joins import split_join
+from rosterlens.functions.text import blank_to_null, name_list, words
+from rosterlens.operators.joins import attach_teacher_names, split_join
 from rosterlens.operators.normalize import (
     course_keys,
     keyed_like_courses,
@@ -22,6 +22,7 @@ from rosterlens.schema import (
     EVENT_TYPE,
     GUARANTORS,
     LECTURER,
+    QUANTITIES,
     ROLES,
     Role,
 )
@@ -49,7 +50,7 @@ def syllabi(
 
 
 def with_declared(rows: DataFrame, roles: Sequence[Role] = ROLES) -> DataFrame:
-    """Narrows the columns of ``syllabi`` to the ``names`` and ``declared`` IDs of the row's role."""
+    """Narrows the ``syllabi`` columns to the ``names`` and ``declared`` IDs of the row's role."""
     return (
         rows.withColumns({"names": of_role(roles, "names"), "ids": of_role(roles, "ids")})
         .withColumn("declared", id_list("ids"))
@@ -141,6 +142,20 @@ def staff_pairs(courses: DataFrame) -> DataFrame:
     )
 
 
+def misnamed_staff(courses: DataFrame, teachers: DataFrame) -> DataFrame:
+    """The ``staff_pairs`` whose name lacks a word of the directory's name for that ID.
+
+    The directory writes ``Surname Given, degrees``, so word order and degrees do not count.
+    """
+    pairs = staff_pairs(courses).withColumnRenamed("jmena", "syllabus_name")
+    lacking = F.array_except(words(F.substring_index("jmena", ",", 1)), words("syllabus_name"))
+    return (
+        attach_teacher_names(pairs, teachers)
+        .where(F.size(lacking) > 0)
+        .selectExpr(*ROLE_KEY, "list_position", "idno", "syllabus_name", "jmena AS directory_name")
+    )
+
+
 def idle_teachers(courses: DataFrame, timetable: DataFrame) -> DataFrame:
     """Declared teachers who have no typed event in any course of that year."""
     busy = (
@@ -166,6 +181,26 @@ def staff_in_unused_role(courses: DataFrame, timetable: DataFrame) -> DataFrame:
     return scheduled_courses(unused, timetable)
 
 
+def hours_against_events(courses: DataFrame, timetable: DataFrame) -> DataFrame:
+    """Roles of scheduled courses that have hours but ``no_events``, or events but ``no_hours``.
+
+    A role whose hours cannot be read has neither problem.
+    """
+    counts = (f"count_if({EVENT_TYPE} = '{role.event_type}') AS {role.name}" for role in ROLES)
+    scheduled = keyed_like_courses(timetable).groupBy(*COURSE_KEY).agg(*map(F.expr, counts))
+    problems = {
+        "no_events": "event_rows = 0 AND size(hours) > 0 AND hours <> array(0L)",
+        "no_hours": "event_rows > 0 AND hours = array(0L)",
+    }
+    return (
+        per_role(least_records(courses, QUANTITIES).join(scheduled, list(COURSE_KEY)))
+        .withColumns({"quantity": of_role(ROLES, "quantity"), "event_rows": of_role(ROLES, "name")})
+        .withColumn("hours", id_set(id_list("quantity")))
+        .withColumn("problem", F.explode(labels_where(problems)))
+        .select(*ROLE_KEY, "problem", "quantity", "event_rows")
+    )
+
+
 def _mentions(courses: DataFrame, timetable: DataFrame) -> DataFrame:
     """Every mention of a teacher in a course's role, ``in_syllabus`` or else in the timetable.
 

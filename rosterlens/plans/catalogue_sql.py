@@ -22,7 +22,9 @@ def _differs(name: str) -> str | None:
     return None
 
 
-_CHANGED = ", ".join(f"CASE WHEN {_differs(n)} THEN '{n}' END" for n in COURSE_COLUMNS if _differs(n))
+_CHANGED = ", ".join(
+    f"CASE WHEN {_differs(name)} THEN '{name}' END" for name in COURSE_COLUMNS if _differs(name)
+)
 
 COURSE_REVISIONS = over_whole_tables(
     YEAR_PAIRS,
@@ -39,12 +41,14 @@ COURSE_REVISIONS = over_whole_tables(
 
 COMMON_COURSE_CLAUSES = """
     planned AS (
-        FROM branch_courses WHERE vyznam_predmetu = 'B' AND rok IS NOT NULL AND zkratka IS NOT NULL),
+        FROM branch_courses
+        WHERE vyznam_predmetu = 'B' AND rok IS NOT NULL AND zkratka IS NOT NULL),
     common_course AS (
         SELECT own.stpr_idno, p.* FROM planned p JOIN branches own USING (obor_idno)
         WHERE NOT EXISTS (
             FROM branches other
-            WHERE other.stpr_idno = own.stpr_idno AND (other.obor_idno < own.obor_idno OR NOT EXISTS (
+            WHERE other.stpr_idno = own.stpr_idno
+              AND (other.obor_idno < own.obor_idno OR NOT EXISTS (
                 FROM planned q
                 WHERE q.obor_idno = other.obor_idno AND q.rok = p.rok AND q.zkratka = p.zkratka))))
 """

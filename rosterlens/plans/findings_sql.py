@@ -68,7 +68,8 @@ FINDINGS_YEAR_OVER_YEAR = over_whole_tables(
     """,
     """
     SELECT later AS rok, katedra, rule, count(*) FILTER (fate = 'new') AS new_findings,
-           count(*) FILTER (fate = 'kept') AS persisting, count(*) FILTER (fate = 'gone') AS resolved
+           count(*) FILTER (fate = 'kept') AS persisting,
+           count(*) FILTER (fate = 'gone') AS resolved
     FROM (SELECT *, 'new' AS fate FROM (FROM this_year EXCEPT FROM last_year)
           UNION ALL SELECT *, 'kept' FROM (FROM this_year INTERSECT FROM last_year)
           UNION ALL SELECT *, 'gone' FROM (FROM last_year EXCEPT FROM this_year))

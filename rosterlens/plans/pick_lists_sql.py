@@ -16,7 +16,8 @@ WORKPLACE_PICK_LIST = """
     SELECT DISTINCT typ_pracoviste, zkratka,
            CASE WHEN typ_pracoviste = 'F' THEN (
                SELECT coalesce(string_agg(DISTINCT d.zkratka, ',' ORDER BY d.zkratka), '')
-               FROM workplaces d WHERE d.typ_pracoviste = 'K' AND d.nadrazene_pracoviste = w.zkratka)
+               FROM workplaces d
+               WHERE d.typ_pracoviste = 'K' AND d.nadrazene_pracoviste = w.zkratka)
            END AS departments
     FROM workplaces w WHERE typ_pracoviste IN ('F', 'K')
 """

@@ -37,6 +37,12 @@ def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.orphan_events(tables.courses, tables.timetable)
 
 
+def misfiled_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The department to which events filed under a wrong one belong, judged by their teachers."""
+    tables = Tables.stored(spark, data_dir)
+    return integrity.misfiled_events(tables.courses, tables.timetable)
+
+
 def unknown_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teacher IDs that are in use but not in the directory, and so have no name in reports."""
     tables = Tables.stored(spark, data_dir)

@@ -63,6 +63,20 @@ ORPHAN_EVENTS = over_whole_tables(
     """,
 )
 
+MISFILED_EVENTS = over_whole_tables(
+    """vote AS (
+        SELECT rok, e.katedra, predmet, typ_akce_zkr, idno, min(s.katedra) AS suggested_katedra
+        FROM (FROM event_teacher ANTI JOIN least_record USING (rok, katedra, zkratka)) e
+        JOIN syllabus s USING (rok, zkratka, typ_akce_zkr)
+        WHERE list_contains(declared, idno) GROUP BY ALL HAVING count(DISTINCT s.katedra) = 1)""",
+    """
+    SELECT rok, katedra, predmet, suggested_katedra, count(DISTINCT idno) AS votes
+    FROM vote GROUP BY rok, katedra, predmet, suggested_katedra
+    QUALIFY row_number() OVER (
+        PARTITION BY rok, katedra, predmet ORDER BY votes DESC, suggested_katedra) = 1
+    """,
+)
+
 UNKNOWN_TEACHERS = over_whole_tables(f"""
     SELECT idno, count(*) FILTER (source = 'courses') AS course_rows,
            count(*) FILTER (source = 'timetable') AS event_rows

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from rosterlens.operators.requests import latest_requests, new_request, validate_requests, with_user
 from rosterlens.sinks.deliveries import Deliveries
+from rosterlens.sources.live import ServiceTables
+from rosterlens.sources.service import Transport
 from rosterlens.sources.tables import Tables
 from rosterlens.storage.scratch import checkpoint, fresh_folder
 from rosterlens.storage.table import StoredTable
@@ -41,7 +43,7 @@ def run_audit_requests(
 
 def audit(
     spark: SparkSession,
-    tables: Tables,
+    source: Tables | Transport,
     output_dir: str,
     search_type: str,
     targets: str | int | Iterable[str | int],
@@ -52,6 +54,7 @@ def audit(
 ) -> DataFrame:
     """Audits one scope right now and writes the user's thirteen reports; returns where they are.
 
+    The ``source`` is stored tables, or a transport with which to pull the scope from the service.
     Raises ``ValueError`` if the request is invalid.
     """
     request_id = time.time_ns() // 1_000
@@ -60,6 +63,7 @@ def audit(
     if problem := request.first()["problem"]:
         raise ValueError(f"The request has no valid {problem}")
 
+    tables = source if isinstance(source, Tables) else ServiceTables(request, source)
     deliveries = Deliveries(spark, output_dir)
     deliveries.serve(request, tables, [search_type])
     delivered = deliveries.current().where(F.col("request_id") == request_id)

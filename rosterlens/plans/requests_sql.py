@@ -12,7 +12,8 @@ _VALIDATED = f"""
                    -> '$.userInfo[0].userName') AS name
         FROM audit_requests),
     validated AS (
-        SELECT *, CASE WHEN json_type(name) = 'VARCHAR' THEN nullif(name ->> '$', '') END AS user_name,
+        SELECT *,
+               CASE WHEN json_type(name) = 'VARCHAR' THEN nullif(name ->> '$', '') END AS user_name,
                CASE WHEN coalesce(search_type, '')
                          NOT IN ('Katedra', 'Fakulta', 'Učitel', 'Studijní program')
                     THEN 'search_type'
@@ -36,7 +37,8 @@ RUN_AUDIT_REQUESTS = query(
     """served AS (
         FROM validated WHERE problem IS NULL
         QUALIFY row_number() OVER (
-            PARTITION BY user_name, report_format ORDER BY requested_at DESC, request_id DESC) = 1)""",
+            PARTITION BY user_name, report_format
+            ORDER BY requested_at DESC, request_id DESC) = 1)""",
     scoped_tables("request_id IN (SELECT request_id FROM served)"),
     COURSES_AND_EVENTS,
     RULE_CLAUSES,

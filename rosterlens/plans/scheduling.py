@@ -29,6 +29,12 @@ def jointly_taught_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.jointly_taught_courses(Tables.stored(spark, data_dir).timetable)
 
 
+def joint_syllabus_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of jointly taught courses whose syllabi disagree on who teaches them."""
+    tables = Tables.stored(spark, data_dir)
+    return groups.joint_syllabus_conflicts(tables.courses, tables.timetable)
+
+
 def shared_staff_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of teachers linked by shared courses. Auditing a whole group misses no colleague."""
     return groups.shared_staff_groups(Tables.stored(spark, data_dir).timetable)

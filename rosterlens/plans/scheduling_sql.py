@@ -1,6 +1,6 @@
 """DuckDB SQL for the jobs in ``scheduling``. It lists every meeting day and compares all pairs."""
 
-from rosterlens.plans.common_sql import calendar_date, over_whole_tables, teacher_name
+from rosterlens.plans.common_sql import calendar_date, id_set, over_whole_tables, teacher_name
 
 
 def _minute(text: str) -> str:
@@ -83,6 +83,18 @@ JOINTLY_TAUGHT_COURSES = over_whole_tables(
     """,
 )
 
+JOINT_SYLLABUS_CONFLICTS = over_whole_tables(
+    f"""variant AS (
+        SELECT rok, lead_katedra, lead_predmet, role, {id_set("declared")}, count(*) AS copies
+        FROM (SELECT *, predmet AS zkratka FROM ({JOINTLY_TAUGHT_COURSES}))
+        JOIN syllabus USING (rok, katedra, zkratka) WHERE declared IS NOT NULL GROUP BY ALL)""",
+    """
+    SELECT rok, lead_katedra, lead_predmet, role, CAST(sum(copies) AS BIGINT) AS courses,
+           count(*) AS variants, max(copies) AS agreeing
+    FROM variant GROUP BY ALL HAVING variants > 1
+    """,
+)
+
 SHARED_STAFF_GROUPS = over_whole_tables(
     _reachable("idno", "[katedra, predmet]", "idno IS NOT NULL"),
     """SELECT rok, member AS idno, min(other) AS group_id, count(*) AS group_size

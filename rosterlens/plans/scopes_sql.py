@@ -49,13 +49,15 @@ def scoped_tables(requests: str) -> str:
         UNION ALL
         SELECT audit, t.* EXCLUDE (event_no) FROM numbered_event t
         JOIN (SELECT DISTINCT audit, event_no
-              FROM (SELECT event_no, rok, unnest({id_list("vsichni_ucitele_ucit_idno")}) AS ucit_idno
+              FROM (SELECT event_no, rok,
+                           unnest({id_list("vsichni_ucitele_ucit_idno")}) AS ucit_idno
                     FROM numbered_event)
               JOIN chosen_teacher USING (rok, ucit_idno)) USING (event_no)
         UNION ALL
         SELECT audit, t.* FROM timetable t
         JOIN (SELECT DISTINCT audit, rok, katedra FROM programme_course) USING (rok, katedra)
-        JOIN (SELECT DISTINCT audit, zkratka AS predmet FROM programme_course) USING (audit, predmet))
+        JOIN (SELECT DISTINCT audit, zkratka AS predmet FROM programme_course)
+             USING (audit, predmet))
     """
 
 
@@ -67,7 +69,8 @@ def _covered_rows(search_type: str) -> str:
                NULL AS roak_idno
         FROM audit_courses
         UNION ALL
-        SELECT audit, 'timetable', rok, katedra, predmet, semestr, nazev, roak_idno FROM audit_events
+        SELECT audit, 'timetable', rok, katedra, predmet, semestr, nazev, roak_idno
+        FROM audit_events
         """,
     )
 
@@ -77,7 +80,8 @@ def _findings(search_type: str) -> str:
         scoped_tables(f"search_type = '{search_type}'"),
         COURSES_AND_EVENTS,
         RULE_CLAUSES,
-        f"""SELECT audit AS request_id, rule, katedra, zkratka, idno, {teacher_name("idno")} AS jmena
+        f"""SELECT audit AS request_id, rule, katedra, zkratka, idno,
+                   {teacher_name("idno")} AS jmena
             FROM finding""",
     )
 

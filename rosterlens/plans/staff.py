@@ -20,6 +20,12 @@ def staff_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff.staff_pairs(Tables.stored(spark, data_dir).courses).drop("nazev", "repeated")
 
 
+def misnamed_staff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared IDs that stand beside someone else's name, so that findings may blame either."""
+    tables = Tables.stored(spark, data_dir)
+    return staff.misnamed_staff(tables.courses, tables.teachers)
+
+
 def idle_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared teachers who teach nothing at all that year, and may have left."""
     tables = Tables.stored(spark, data_dir)
@@ -32,6 +38,12 @@ def staff_in_unused_role(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff.staff_in_unused_role(tables.courses, tables.timetable)
 
 
+def hours_against_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teaching that a syllabus promises and the timetable lacks, or the reverse."""
+    tables = Tables.stored(spark, data_dir)
+    return staff.hours_against_events(tables.courses, tables.timetable)
+
+
 def teacher_duty_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each teacher and course, the kinds of event they should teach and those they do."""
     tables = Tables.stored(spark, data_dir)

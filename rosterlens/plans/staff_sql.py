@@ -41,6 +41,16 @@ COURSE_STAFF = over_whole_tables(
 
 STAFF_PAIRS = over_whole_tables(STAFF_PAIR_CLAUSE, "SELECT * EXCLUDE (nazev) FROM staff_pair")
 
+MISNAMED_STAFF = over_whole_tables(
+    STAFF_PAIR_CLAUSE,
+    rf"""
+    SELECT {KEY}, role, list_position, idno, jmena AS syllabus_name, t.nazev AS directory_name
+    FROM staff_pair JOIN teachers t ON t.ucit_idno = idno
+    WHERE NOT list_has_all(regexp_extract_all(jmena, '[\pL\pM]+'),
+                           regexp_extract_all(split_part(t.nazev, ',', 1), '[\pL\pM]+'))
+    """,
+)
+
 IDLE_TEACHERS = over_whole_tables(STAFF_PAIR_CLAUSE, idle_teachers_given("true"))
 
 _UNUSED = union_all(
@@ -52,6 +62,19 @@ STAFF_IN_UNUSED_ROLE = over_whole_tables(
     f"SELECT DISTINCT * FROM ({_UNUSED}) SEMI JOIN event USING ({KEY}) WHERE idno IS NOT NULL"
 )
 
+_HOURS = union_all(
+    f"""SELECT {KEY}, '{role.name}' AS role, {role.quantity} AS quantity,
+               count(*) FILTER (typ_akce_zkr = '{role.event_type}') AS event_rows
+        FROM least_record JOIN event USING ({KEY}) GROUP BY ALL"""
+    for role in ROLES
+)
+HOURS_AGAINST_EVENTS = over_whole_tables(f"""
+    SELECT {KEY}, role, CASE WHEN event_rows = 0 THEN 'no_events' ELSE 'no_hours' END AS problem,
+           quantity, event_rows
+    FROM (SELECT *, {id_list("quantity")} AS hours FROM ({_HOURS}))
+    WHERE (list_min(hours) = 0 AND list_max(hours) = 0) = (event_rows > 0)
+""")
+
 _DUTIES = ", ".join(
     f"bool_or(role = '{role.name}' AND {holds(staff, 'idno')}) AS {verb}_{role.activity}"
     for verb, staff in {"needs": "declared", "has": "scheduled"}.items()

@@ -34,7 +34,8 @@ STREAM_STAFF_WITHOUT_EVENTS = over_whole_tables(
     RULE_CLAUSES, f"SELECT rule, {KEY}, idno FROM finding WHERE rule LIKE '%without_events'"
 )
 
-_AS_ASKED = "[asked_katedra, asked_rok] AS audit, * REPLACE (asked_katedra AS katedra, asked_rok AS rok)"
+_AS_ASKED = """[asked_katedra, asked_rok] AS audit,
+               * REPLACE (asked_katedra AS katedra, asked_rok AS rok)"""
 STREAM_DEPARTMENT_AUDIT = query(
     RESPONSE_CLAUSES,
     f"""
@@ -53,7 +54,8 @@ STREAM_DEPARTMENT_AUDIT = query(
 STREAM_PULL_HEALTH = query(
     RESPONSE_CLAUSES,
     """
-    SELECT time_bucket(INTERVAL 6 HOURS, fetched_at) AS window_start, service, count(*) AS responses,
+    SELECT time_bucket(INTERVAL 6 HOURS, fetched_at) AS window_start, service,
+           count(*) AS responses,
            count(*) FILTER (http_status IS DISTINCT FROM 200) AS http_errors,
            count(*) FILTER (http_status = 200 AND verdict <> 'ok') AS silent_failures
     FROM checked GROUP BY ALL

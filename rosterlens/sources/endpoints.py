@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from rosterlens.schema import (
+    AUDITED_CATEGORY,
     COURSE_HEADERS,
     COURSE_SERVICE,
     REQUIRED_HEADERS,
@@ -62,7 +63,7 @@ ENDPOINTS = {
         "/predmety/getPredmetyByOborFullInfo",
         "oborIdno",
         COURSE_HEADERS,
-        fixed={"vyznamPredmetu": "B"},
+        fixed={"vyznamPredmetu": AUDITED_CATEGORY},
     ),
     "branches": Endpoint(
         "/programy/getOboryStudijnihoProgramu", "stprIdno", ("oborIdno",), required=("oborIdno",)

@@ -84,7 +84,8 @@ class HttpTransport:
 
     def _request(self, service: str, target: str, rok: str | None) -> urllib.request.Request:
         endpoint = ENDPOINTS[service]
-        query = urllib.parse.urlencode(endpoint.query(target, rok, self.lang) | dict(self.parameters))
+        parameters = {**endpoint.query(target, rok, self.lang), **self.parameters}
+        query = urllib.parse.urlencode(parameters)
         request = urllib.request.Request(f"{self.base_url.rstrip('/')}{endpoint.path}?{query}")
         # Credentials must not follow a redirect to another host.
         if self.cookies:
@@ -145,7 +146,7 @@ class Pull:
         return self.outcomes().where("outcome <> 'ok'").drop("records")
 
     def require_complete(self) -> "Pull":
-        """Raises unless every request was answered: an audit of partial data blames the innocent."""
+        """Raises unless every request was answered, since partial data gives false findings."""
         if (failure := self.failures().first()) is not None:
             raise PullFailedError(f"No usable answer to {failure.asDict()}")
         return self
@@ -154,4 +155,5 @@ class Pull:
         """All records of a service's usable answers as text, with the ``target`` asked about."""
         usable = self._answers.where((F.col("service") == service) & (F.col("verdict") == "ok"))
         bodies = usable.select("target", "response_id", "body")
-        return parse_bodies(bodies, ENDPOINTS[service].headers, rebalance=True).where("record_no > 0")
+        records = parse_bodies(bodies, ENDPOINTS[service].headers, rebalance=True)
+        return records.where("record_no > 0")

@@ -58,5 +58,5 @@ class PulledTable:
         self._table.merge(records)
 
     def read(self, year: int | None = None) -> DataFrame:
-        """The records, with the ``response_id``, ``fetched_at`` and ``record_no`` of pulled ones."""
+        """The records. Pulled ones have a ``response_id``, ``fetched_at`` and ``record_no``."""
         return self._table.read(year).where("NOT record_no <=> 0").drop(*_KEY)

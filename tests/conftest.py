@@ -13,8 +13,11 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # The tests are over before the JVM's optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Timestamps have no zone, so no result may move with the session's.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -36,8 +39,13 @@ def medium_dir():
 
 
 @pytest.fixture(scope="session")
-def messy_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
+def messy():
+    return messy_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory, messy):
+    return write_tables(tmp_path_factory.mktemp("messy"), **messy)
 
 
 @pytest.fixture(scope="session")

@@ -12,13 +12,14 @@ from tests.support import at, csv_body, sign_in, workbook
 
 YEARS = ["2023", "2024"], ["2021", "2022", "02024", " 2024", "", "x/..", None]
 DEPARTMENTS = ["KA", "KB", "KČ", "KD"], ["ka", "KA/0", "KA ", "", "../K", None]
+FACULTIES = ["F1", "F2"], ["U", "", None]
 CODES = (
     ["0101", "101", "AB", "ABC", "AČC", "B1", "B2", "C1", "C2", "D1", "D2", "E"],
     ["ab", " AB ", "0/101", "AC", "ačc", "BA", "Ａ", "𝛑", "ZZZ", "", None],
 )
 TEACHERS = (
     ["1", "2", "3", "4", "5", "10", "4294967301"],
-    ["+3", "-4", "007", " 2", "3\t", " 5\u0085", "x", "", " ", "2.0", "1;2", "٣", "1 2"]
+    ["+3", "-4", "007", "\u00a02", "3\t", "\u20285\u0085", "x", "", " ", "2.0", "1;2", "٣", "1 2"]
     + ["9223372036854775807", "9223372036854775808", "-9223372036854775808", "0" * 25 + "1"],
 )
 HOURS = ["0", "0", "1", "2"], ["1,5", "2,2", "0,0", "0,x", "0,5", " 2 ", "1.5", "-1", "", None]
@@ -29,9 +30,10 @@ NAMES = (
 )
 TEXTS = (
     ["Úvod", "Žluťoučký kůň"],
-    ['a "b"; c', "=1+1", "x\ny", "x\r\ny\r", " pad ", '"', "\\", "𝛑 → ∞", "é", "<&>", "", None],
+    ['a "b"; c', "=1+1", "x\ny", "x\r\ny\r", " pad ", '"', "\\"]
+    + ["𝛑 → ∞", "e\u0301", "<&>", "", None],
 )
-TYPES = ["Př", "Cv", "Se"], ["Zk", "PŘ", "Cv ", "Př", "", None]
+TYPES = ["Př", "Cv", "Se"], ["Zk", "PŘ", "Cv ", "Pr\u030c", "", None]
 FIRST_DATES = (
     ["2.10.2023", "9.10.2023", "23.9.2024", "30.09.2024", "1.10.2024"],
     ["31.7.2024", "1.8.2024", "29.2.2023", "29.12.1969", " 2.10.2023", "2024-9-23", "", None],
@@ -50,7 +52,7 @@ BROKEN_SIGN_INS = [
     "",
     "%%%",
     sign_in("ann")[:20],
-    sign_in("anne").rstrip("="),
+    sign_in("ann").removesuffix("="),
     *(sign_in(name) for name in ["", None, 7, ["ann"], {"a": 1}]),
     *(
         base64.b64encode(document).decode()
@@ -119,7 +121,9 @@ class Messy(Random):
             "budova": self.pick((["A"], ["B", "", None])),
             "mistnost": self.pick((["1.01", "2.01"], ["", None])),
             "grup_idno": self.pick((["", None], [str(self.randrange(12))])),
-            **{n: self.pick(HEADCOUNTS) for n in ("kapacita_mistnosti", "plan_obsazeni", "obsazeni")},
+            "kapacita_mistnosti": self.pick(HEADCOUNTS),
+            "plan_obsazeni": self.pick(HEADCOUNTS),
+            "obsazeni": self.pick(HEADCOUNTS),
             "fetched_at": at(self.randrange(3)),
         }
 
@@ -137,8 +141,8 @@ class Messy(Random):
     def body(self, service):
         body = csv_body(*self.records(service), self.choice(["\n", "\r\n", "\n\r\n"]))
         cut = body[: self.randrange(len(body))]
-        sound = [body, body.rstrip("\r\n"), "﻿" + body, "﻿\n" + body]
-        broken = [cut, cut, body + "x\n", body + '"', "<html>", "a;a", "﻿\r\n", "", None]
+        sound = [body, body.rstrip("\r\n"), "\ufeff" + body, "\ufeff\n" + body]
+        broken = [cut, cut, body + "x\n", body + '"', "<html>", "a;a", "\ufeff\r\n", "", None]
         return self.pick((sound, broken))
 
     def response(self, response_id):
@@ -174,13 +178,13 @@ class Messy(Random):
 
     def request(self, request_id):
         search_type = self.choice(SEARCH_TYPES)
-        targets = dict(zip(SEARCH_TYPES, [DEPARTMENTS, (["F1", "F2"], ["U", "", None]), TEACHERS]))
+        targets = {"Katedra": DEPARTMENTS, "Fakulta": FACULTIES}.get(search_type, TEACHERS)
         user = sign_in(self.pick(([f"user{self.randrange(25)}"], ["../x", "Šárka λ", "a" * 300])))
         return {
             "request_id": request_id,
             "requested_at": at(24 * self.choice([-32, -31, 0, 0, 5])),
             "search_type": self.pick(([search_type], [search_type, "katedra", "", None])),
-            "search_target": self.pick(([self.some(targets.get(search_type, TEACHERS), 4)], [None])),
+            "search_target": self.pick(([self.some(targets, 4)], [None])),
             "rok": self.pick(([2023, 2024, None], [1999, 2**31 - 1])),
             "file_format": self.pick((["CSV", ".xlsx.", None], [" csv", "pdf", "", "..csv"])),
             "wishes": self.pick(([self.some((list(RULES), ["x", None]), 5)], [None])),
@@ -221,11 +225,15 @@ def messy_tables(seed):
     return {
         "courses": courses,
         "timetable": random.events(450),
-        "teachers": [{"ucit_idno": n, "nazev": random.pick(TEXTS)} for n in (1, 2, 3, 5, 2**32 + 5)],
+        "teachers": [
+            {"ucit_idno": idno, "nazev": random.pick(TEXTS)} for idno in (1, 2, 3, 5, 2**32 + 5)
+        ],
         "workplaces": random.workplaces(),
         "programmes": [random.programme(stpr_idno) for stpr_idno in range(2, 30)],
         "branches": [{"obor_idno": obor, "stpr_idno": stpr} for obor, stpr in branches.items()],
-        "branch_courses": [row for obor in [*branches, 9] for row in random.study_plan(obor, courses)],
+        "branch_courses": [
+            row for obor in [*branches, 9] for row in random.study_plan(obor, courses)
+        ],
         "teacher_courses": random.with_copies([random.teacher_course() for _ in range(200)]),
         "audit_requests": random.with_copies([random.request(number) for number in range(90)]),
         "responses": [random.response(number) for number in random.sample(range(100), 60)],

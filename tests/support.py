@@ -3,8 +3,10 @@
 import base64
 import io
 import json
+import re
 import zipfile
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from xml.sax.saxutils import escape
@@ -146,14 +148,16 @@ def workbook(rows, shared=False):
 
 def raw_workbook(sheet_data, shared_strings=""):
     schemas = "http://schemas.openxmlformats.org"
-    main, kinds = f"{schemas}/spreadsheetml/2006/main", f"{schemas}/officeDocument/2006/relationships"
+    main = f"{schemas}/spreadsheetml/2006/main"
+    kinds = f"{schemas}/officeDocument/2006/relationships"
+    linking = f"{schemas}/package/2006/relationships"
 
     def links(**targets):
         items = "".join(
             f'<Relationship Id="{name}" Type="{kinds}/{kind}" Target="{target}"/>'
             for name, (kind, target) in targets.items()
         )
-        return f'<Relationships xmlns="{schemas}/package/2006/relationships">{items}</Relationships>'
+        return f'<Relationships xmlns="{linking}">{items}</Relationships>'
 
     def sheet(data):
         return f'<worksheet xmlns="{main}"><sheetData>{data}</sheetData></worksheet>'
@@ -202,6 +206,43 @@ def bag(rows):
     return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in rows)
 
 
+def read_integer(text):
+    """What ``integer`` should make of a text, in plain Python."""
+    found = re.fullmatch(r"[^\S\x1c-\x1f]*([+-]?[0-9]+)[^\S\x1c-\x1f]*", text or "")
+    return int(found[1]) if found and -(2**63) <= int(found[1]) < 2**63 else None
+
+
+def read_ids(text):
+    """What ``id_list`` should make of a text, in plain Python."""
+    ids = [read_integer(token) for token in (text or "").split(",")]
+    return ids if any(idno is not None for idno in ids) else None
+
+
+def read_id_set(text):
+    return set(read_ids(text) or []) - {None}
+
+
+def local(path):
+    """A path as the library reports it, for Python's file functions."""
+    return Path(path.removeprefix("file:"))
+
+
+@contextmanager
+def settings(spark, values):
+    """Session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_sql(sql, data_dir):
     """The column names and rows of DuckDB SQL over the raw tables in a folder."""
     with duckdb.connect() as connection:
