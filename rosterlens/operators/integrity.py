@@ -10,7 +10,7 @@ from rosterlens.functions.numbers import id_list, integer
 from rosterlens.functions.text import canonical_code
 from rosterlens.operators.joins import split_join, without_match
 from rosterlens.operators.normalize import course_keys
-from rosterlens.operators.staff import declared_staff, event_assignments
+from rosterlens.operators.staff import declared_assignments, event_assignments
 from rosterlens.schema import COURSE_KEY, EVENT_COURSE_KEY, EVENT_TEACHERS, STAFF_LISTS
 from rosterlens.storage.scratch import materialize
 
@@ -80,8 +80,7 @@ def misfiled_events(courses: DataFrame, timetable: DataFrame) -> DataFrame:
     """
     duty = ["rok", "zkratka", "role", "idno"]
     homes = (
-        declared_staff(courses)
-        .withColumn("idno", F.explode_outer("declared"))
+        declared_assignments(courses)
         .groupBy(*duty)
         .agg(F.min("katedra").alias("home"), F.max("katedra").alias("other_home"))
         .where("home = other_home")

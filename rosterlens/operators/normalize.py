@@ -85,9 +85,9 @@ def dated_events(timetable: DataFrame) -> DataFrame:
     return timetable.where(filled("datum_od"))
 
 
-def course_keys(courses: DataFrame) -> DataFrame:
+def course_keys(courses: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Every course once. A record with a null year, department or code belongs to no course."""
-    return courses.where(present(*COURSE_KEY)).select(*COURSE_KEY).distinct()
+    return courses.where(present(*COURSE_KEY)).select(*scope, *COURSE_KEY).distinct()
 
 
 def scheduled_courses(

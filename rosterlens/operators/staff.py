@@ -63,6 +63,17 @@ def declared_staff(courses: DataFrame) -> DataFrame:
     return with_declared(per_role(syllabi(courses)))
 
 
+def declared_assignments(
+    courses: DataFrame, roles: Sequence[Role] = ROLES, scope: Sequence[str] = ()
+) -> DataFrame:
+    """One row per course, role and element of its list. ``idno`` is null for a junk token."""
+    return (
+        per_role(syllabi(courses, roles, scope), roles)
+        .withColumn("ids", of_role(roles, "ids"))
+        .select(*scope, *ROLE_KEY, F.explode(id_list("ids")).alias("idno"))
+    )
+
+
 def event_assignments(
     timetable: DataFrame, roles: Sequence[Role] = ROLES, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -83,6 +94,32 @@ def event_assignments(
     )
 
 
+def compare_assignments(declared: DataFrame, scheduled: DataFrame) -> DataFrame:
+    """Each assignment of either side once, with the flags ``declared`` and ``scheduled``.
+
+    Grouping compares the sides without a join, and spreads a large course by teacher.
+    """
+    return (
+        declared.selectExpr("*", "true AS in_syllabus")
+        .unionByName(scheduled.selectExpr("*", "false AS in_syllabus"))
+        .groupBy(*declared.columns)
+        .agg(
+            F.expr("bool_or(in_syllabus) AS declared"),
+            F.expr("bool_or(NOT in_syllabus) AS scheduled"),
+        )
+    )
+
+
+def event_counts(timetable: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Per course key of the timetable, its ``events``, and each role's under the role's name."""
+    counts = (f"count_if({EVENT_TYPE} = '{role.event_type}') AS {role.name}" for role in ROLES)
+    return (
+        keyed_like_courses(timetable)
+        .groupBy(*scope, *COURSE_KEY)
+        .agg(F.expr("count(*) AS events"), *map(F.expr, counts))
+    )
+
+
 def declared_and_scheduled(
     courses: DataFrame,
     timetable: DataFrame,
@@ -186,14 +223,13 @@ def hours_against_events(courses: DataFrame, timetable: DataFrame) -> DataFrame:
 
     A role whose hours cannot be read has neither problem.
     """
-    counts = (f"count_if({EVENT_TYPE} = '{role.event_type}') AS {role.name}" for role in ROLES)
-    scheduled = keyed_like_courses(timetable).groupBy(*COURSE_KEY).agg(*map(F.expr, counts))
+    scheduled = least_records(courses, QUANTITIES).join(event_counts(timetable), list(COURSE_KEY))
     problems = {
         "no_events": "event_rows = 0 AND size(hours) > 0 AND hours <> array(0L)",
         "no_hours": "event_rows > 0 AND hours = array(0L)",
     }
     return (
-        per_role(least_records(courses, QUANTITIES).join(scheduled, list(COURSE_KEY)))
+        per_role(scheduled)
         .withColumns({"quantity": of_role(ROLES, "quantity"), "event_rows": of_role(ROLES, "name")})
         .withColumn("hours", id_set(id_list("quantity")))
         .withColumn("problem", F.explode(labels_where(problems)))
@@ -201,25 +237,16 @@ def hours_against_events(courses: DataFrame, timetable: DataFrame) -> DataFrame:
     )
 
 
-def _mentions(courses: DataFrame, timetable: DataFrame) -> DataFrame:
-    """Every mention of a teacher in a course's role, ``in_syllabus`` or else in the timetable.
-
-    Grouping these compares the two sides without a join, and spreads a large course by teacher.
-    """
-    declared = declared_staff(courses).select(
-        *ROLE_KEY, F.explode_outer("declared").alias("idno"), F.lit(True).alias("in_syllabus")
-    )
-    scheduled = event_assignments(timetable).withColumn("in_syllabus", F.lit(False))
-    return declared.unionByName(scheduled).where(present(*COURSE_KEY, "idno"))
-
-
 def duty_matrix(courses: DataFrame, timetable: DataFrame) -> DataFrame:
     """Per course and declared teacher, the kinds of event that they need and that they have."""
-    needs = {f"needs_{role.activity}": f"role = '{role.name}' AND in_syllabus" for role in ROLES}
-    has = {f"has_{role.activity}": f"role = '{role.name}' AND NOT in_syllabus" for role in ROLES}
+    needs = {f"needs_{role.activity}": f"role = '{role.name}' AND needed" for role in ROLES}
+    has = {f"has_{role.activity}": f"role = '{role.name}' AND NOT needed" for role in ROLES}
     unmet = " OR ".join(f"({need} AND NOT {met})" for need, met in zip(needs, has))
     return (
-        _mentions(courses, timetable)
+        declared_assignments(courses)
+        .selectExpr("*", "true AS needed")
+        .unionByName(event_assignments(timetable).selectExpr("*", "false AS needed"))
+        .where(present("idno"))
         .groupBy(*COURSE_KEY, "idno")
         .agg(*(F.expr(f"bool_or({flag}) AS {name}") for name, flag in (needs | has).items()))
         .where(" OR ".join(needs))
@@ -232,14 +259,7 @@ def syllabus_corrections(courses: DataFrame, timetable: DataFrame) -> DataFrame:
 
     Nobody is removed from a role for which the timetable names no teacher at all.
     """
-    teachers = (
-        _mentions(courses, timetable)
-        .groupBy(*ASSIGNMENT_KEY)
-        .agg(
-            F.bool_or("in_syllabus").alias("declared"),
-            F.bool_or(~F.col("in_syllabus")).alias("scheduled"),
-        )
-    )
+    compared = compare_assignments(declared_assignments(courses), event_assignments(timetable))
     staffed_roles = (
         event_assignments(timetable)
         .where(present("idno"))
@@ -252,34 +272,27 @@ def syllabus_corrections(courses: DataFrame, timetable: DataFrame) -> DataFrame:
         .when(of_role(ROLES, "name") & ~F.col("scheduled"), "remove")
         .otherwise("keep")
     )
-    return split_join(teachers, listed, COURSE_KEY).select(
+    return split_join(compared.where(present("idno")), listed, COURSE_KEY).select(
         *ASSIGNMENT_KEY, correction.alias("correction")
     )
 
 
 def guarantors_not_in_timetable(courses: DataFrame, timetable: DataFrame) -> DataFrame:
     """Guarantors who teach none of their course's events, or give none of its lectures."""
-    guarantors = least_records(courses, [GUARANTORS]).select(
-        *COURSE_KEY, F.explode(id_set(id_list(GUARANTORS))).alias("idno")
-    )
-    teaching = (
+    teachers = (
         keyed_like_courses(timetable)
-        .select(
-            *COURSE_KEY,
-            F.col(EVENT_TYPE).eqNullSafe(LECTURER.event_type).alias("is_lecture"),
-            F.explode_outer(id_list(EVENT_TEACHERS)).alias("teacher"),
-        )
-        .distinct()
+        .withColumn("idno", F.explode(id_list(EVENT_TEACHERS)))
+        .groupBy(*COURSE_KEY, "idno")
+        .agg(F.expr(f"bool_or({EVENT_TYPE} <=> '{LECTURER.event_type}') AS lectures"))
     )
-    own, lecture = F.col("teacher").eqNullSafe(F.col("idno")), F.col("is_lecture")
-    problems = {"not_teaching": "NOT teaches", "not_lecturing": "has_lectures AND NOT lectures"}
+    problems = {
+        "not_teaching": "lectures IS NULL",
+        "not_lecturing": f"{LECTURER.name} > 0 AND lectures IS NOT TRUE",
+    }
     return (
-        split_join(teaching, guarantors, COURSE_KEY)
-        .groupBy(*COURSE_KEY, "idno")
-        .agg(
-            F.bool_or(own).alias("teaches"),
-            F.bool_or(lecture).alias("has_lectures"),
-            F.bool_or(own & lecture).alias("lectures"),
-        )
+        least_records(courses, [GUARANTORS])
+        .join(event_counts(timetable), list(COURSE_KEY))
+        .withColumn("idno", F.explode(id_set(id_list(GUARANTORS))))
+        .join(teachers, [*COURSE_KEY, "idno"], "left")
         .select(*COURSE_KEY, "idno", F.explode(labels_where(problems)).alias("problem"))
     )

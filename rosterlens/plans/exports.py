@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.rules.audit import run_audit
 from rosterlens.rules.dated import DATED_RULES, dated_findings
+from rosterlens.rules.rule import FINDING_KEY
 from rosterlens.rules.summaries import course_verdicts
 from rosterlens.schema import EVENT_TEACHERS, GUARANTORS
 from rosterlens.session import concurrently
@@ -15,7 +16,7 @@ from rosterlens.sinks.named_files import write_workbooks
 from rosterlens.sinks.reports import write_csv_reports, write_department_workbooks
 from rosterlens.sources.csv_files import read_text_csv
 from rosterlens.sources.tables import Tables
-from rosterlens.storage.scratch import checkpoint, fresh_folder
+from rosterlens.storage.scratch import checkpoint, fresh_folder, materialize
 from rosterlens.storage.versions import VersionedFolder
 
 
@@ -46,12 +47,13 @@ def dated_audit_with_clean_list(
     """
     output_dir = output_dir or fresh_folder(spark, "dated_audit")
     tables = Tables.stored(spark, data_dir)
-    findings = checkpoint(dated_findings(tables.courses, tables.timetable).hint("rebalance"))
+    findings = materialize(dated_findings(tables.courses, tables.timetable), partition_by="rule")
     verdicts = checkpoint(course_verdicts(tables.courses, findings))
     clean = verdicts.where("clean").drop("broken_rules", "clean")
 
     with VersionedFolder(spark, f"{output_dir}/dated_audit").publish() as folder:
-        as_csv = {rule: findings.where(F.col("rule") == rule) for rule in DATED_RULES}
+        in_order = findings.select(*FINDING_KEY)
+        as_csv = {rule: in_order.where(F.col("rule") == rule) for rule in DATED_RULES}
         as_csv["bez_problemu"] = clean
         writes = (partial(write_csv, rows, f"{folder}/{name}") for name, rows in as_csv.items())
         concurrently(spark, [partial(write_workbooks, clean, folder, "bez_problemu"), *writes])

@@ -10,13 +10,16 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.functions.columns import choose
+from rosterlens.functions.columns import choose, present
 from rosterlens.operators.frames import require_columns, union_all
-from rosterlens.operators.staff import event_assignments, syllabi
+from rosterlens.operators.joins import split_join
+from rosterlens.operators.normalize import course_keys
+from rosterlens.operators.staff import event_counts
 from rosterlens.rules import records, staffing
 from rosterlens.rules.rule import FINDING_KEY, Rule
 from rosterlens.schema import (
     COURSE_COLUMNS,
+    COURSE_KEY,
     EVENT_COURSE_KEY,
     EVENT_SLOT,
     EVENT_TEACHERS,
@@ -138,17 +141,20 @@ def course_level_problems(
     require_columns(courses, AUDITED_COURSE_COLUMNS, "courses")
     require_columns(timetable, AUDITED_EVENT_COLUMNS, "timetable")
     on_records, without_events, not_in_syllabus = _chosen(rules)
-    found = []
+    offences = []
     if on_records:
-        broken = records.findings(courses, timetable, on_records, scope)
-        found.append(broken.withColumn("katedra_right", F.col("katedra")))
+        offences.append(records.offences(courses, on_records, scope))
     if on_staffing := without_events + not_in_syllabus:
-        roles = staffing.roles_of(on_staffing)
-        assignments = event_assignments(timetable, roles, scope).distinct()
-        declared = syllabi(courses, roles, scope)
-        compared = staffing.against_syllabus(assignments, declared, roles, scope)
-        found.append(staffing.suspects(compared, on_staffing, scope).where("NOT cleared"))
-    return union_all(rows.select(*scope, *FINDING_KEY, "katedra_right") for rows in found)
+        offences.append(staffing.offences(courses, timetable, on_staffing, scope))
+
+    key = [*scope, *COURSE_KEY]
+    listed = course_keys(courses, scope).selectExpr("*", "true AS listed")
+    scheduled = event_counts(timetable, scope).join(listed, key, "left")
+    premise = choose("rule", {name: rule.premise for name, rule in RULES.items()})
+    # A key with a null in it joins nothing, but can only have come from an event.
+    applies = (premise > 0) | ~present(*COURSE_KEY)
+    problems = split_join(union_all(offences), scheduled, key, "left").where(applies)
+    return problems.select(*scope, *FINDING_KEY, "listed")
 
 
 def settle(problems: DataFrame, courses: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from rosterlens.operators.frames import union_all
-from rosterlens.operators.normalize import dated_events
+from rosterlens.operators.normalize import dated_events, scheduled_courses
 from rosterlens.operators.staff import idle_teachers
 from rosterlens.rules import records, staffing
 from rosterlens.rules.audit import find_problems
@@ -29,7 +29,7 @@ def dated_findings(courses: DataFrame, timetable: DataFrame) -> DataFrame:
     return union_all(
         [
             find_problems(courses, dated, _NOT_IN_SYLLABUS),
-            records.findings(courses, timetable, records.RULES, scope=()),
+            scheduled_courses(records.offences(courses, records.RULES, scope=()), timetable),
             idle.selectExpr("'idle_' || role AS rule", *COURSE_KEY, "idno"),
         ]
     )

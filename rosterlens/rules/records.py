@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlens.functions.columns import present
 from rosterlens.functions.lists import is_member_sql
 from rosterlens.operators.frames import digest, flatten_arrays
 from rosterlens.operators.normalize import flag_records, scheduled_courses
@@ -102,14 +103,10 @@ def _broken(courses: DataFrame, rules: Sequence[RecordRule]) -> DataFrame:
     return flag_records(courses, f"inline({breaches})")
 
 
-def findings(
-    courses: DataFrame, timetable: DataFrame, rules: Sequence[RecordRule], scope: Sequence[str]
-) -> DataFrame:
-    """One row per rule, scheduled course and offender."""
-    offences = _broken(courses, rules).selectExpr(
-        *scope, "rule", *COURSE_KEY, "explode(offenders) AS idno"
-    )
-    return scheduled_courses(offences, timetable, scope)
+def offences(courses: DataFrame, rules: Sequence[RecordRule], scope: Sequence[str]) -> DataFrame:
+    """One row per rule, course and offender, whether or not the course is scheduled."""
+    broken = _broken(courses.where(present(*COURSE_KEY)), rules)
+    return broken.selectExpr(*scope, "rule", *COURSE_KEY, "explode(offenders) AS idno").distinct()
 
 
 def report_rows(

@@ -16,6 +16,11 @@ class Rule:
     stem: str
     columns: tuple[str, ...]
 
+    @property
+    def premise(self) -> str:
+        """The column of ``event_counts`` that must be above 0 for the rule to apply to a course."""
+        return "events"
+
     @property
     def sorted_by(self) -> str | None:
         """The column by which the written report is sorted, if it is."""

@@ -1,20 +1,23 @@
 """The six rules that compare a role's declared teachers with the teachers of its events.
 
 Events are first reduced to distinct assignments of a teacher to a course's role, so the size of a
-course's timetable does not reach the join with the catalogue.
+course's timetable does not reach any join. A junk token is a null teacher, who matches nobody.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.functions.columns import once, present, recode
-from rosterlens.functions.lists import is_member, is_member_sql, joined, or_empty
+from rosterlens.functions.columns import labels_where, present, recode
+from rosterlens.functions.lists import is_member, joined, or_empty
 from rosterlens.operators.joins import attach_teacher_names, split_join
 from rosterlens.operators.staff import (
+    compare_assignments,
     declared_and_scheduled,
+    declared_assignments,
     event_assignments,
     syllabi,
     with_declared,
@@ -34,7 +37,14 @@ from rosterlens.schema import (
 
 @dataclass(frozen=True)
 class StaffingRule(Rule):
+    """An assignment of the ``role`` breaks the rule if it is on that ``side`` alone."""
+
     role: Role
+    side: ClassVar[str]
+
+    @property
+    def premise(self) -> str:
+        return self.role.name
 
     def layout(self) -> list[str]:
         sources = {self.role.names: "names", self.role.ids: "declared"}
@@ -44,6 +54,8 @@ class StaffingRule(Rule):
 class WithoutEventsRule(StaffingRule):
     """A declared teacher teaches none of the role's events."""
 
+    side = "declared"
+
     @classmethod
     def of(cls, role: Role, stem: str) -> "WithoutEventsRule":
         columns = (*COURSE_KEY, role.names, role.ids, "idno", "ucitele_bez_hodin", "jmena")
@@ -53,6 +65,8 @@ class WithoutEventsRule(StaffingRule):
 class NotInSyllabusRule(StaffingRule):
     """An event is unstaffed, or its teacher is not declared for the role."""
 
+    side = "scheduled"
+
     @classmethod
     def of(cls, role: Role, stem: str) -> "NotInSyllabusRule":
         event = ("katedra", "zkratka", "idno", EVENT_TYPE, "rok", *EVENT_SLOT)
@@ -80,51 +94,45 @@ def roles_of(rules: Sequence[StaffingRule]) -> list[Role]:
     return [role for role in ROLES if any(rule.role == role for rule in rules)]
 
 
-def _rule_of_role(rules: Sequence[StaffingRule]) -> Column:
+def rule_of_role(rules: Sequence[StaffingRule]) -> Column:
     return recode("role", {rule.role.name: rule.name for rule in rules})
 
 
-def against_syllabus(
+def offences(
+    courses: DataFrame, timetable: DataFrame, rules: Sequence[StaffingRule], scope: Sequence[str]
+) -> DataFrame:
+    """One row per rule, course and teacher at fault, whether or not the rule's premise holds."""
+    roles = roles_of(rules)
+    broken = {rule.name: f"role = '{rule.role.name}' AND {rule.side}" for rule in rules}
+    return (
+        declared_assignments(courses, roles, scope)
+        .transform(compare_assignments, event_assignments(timetable, roles, scope))
+        .where("declared <> scheduled OR idno IS NULL")
+        .select(*scope, F.explode(labels_where(broken)).alias("rule"), *COURSE_KEY, "idno")
+    )
+
+
+def undeclared_teachers(
     assignments: DataFrame,
     course_syllabi: DataFrame,
     roles: Sequence[Role] = ROLES,
     scope: Sequence[str] = (),
 ) -> DataFrame:
-    """Adds the role's ``declared`` staff to each assignment. No course, no ``katedra_right``."""
-    found = course_syllabi.selectExpr("*", "katedra AS katedra_right")
-    return with_declared(split_join(assignments, found, [*scope, *COURSE_KEY], "left"), roles)
-
-
-def suspects(
-    compared: DataFrame, rules: Sequence[StaffingRule], scope: Sequence[str] = ()
-) -> DataFrame:
-    """One row per ``rule``, course and teacher that it examines, and whether they are ``cleared``.
+    """The assignments that no syllabus backs, with their ``rule`` and the role's declared staff.
 
-    An assignment is evidence about its own teacher, who should be declared, and about every
-    declared teacher, one of whom it clears. A junk token is a null ``idno`` and is never cleared.
+    ``listed`` is null where the catalogue has no such course.
     """
-    own = F.col("place") == 0
-    rule = F.when(own, _rule_of_role(NOT_IN_SYLLABUS)).otherwise(_rule_of_role(WITHOUT_EVENTS))
-    backed = is_member_sql("declared", "idno")
+    listed = course_syllabi.selectExpr("*", "true AS listed")
     return (
-        compared.withColumn("declared", once(or_empty("declared")))
-        .selectExpr("*", "posexplode(concat(array(idno), declared)) AS (place, suspect)")
-        .where(f"place > 0 OR NOT {backed}")
-        .groupBy(*scope, *COURSE_KEY, "katedra_right", "suspect", rule.alias("rule"))
-        .agg(F.expr("bool_or(place > 0 AND (suspect = idno) IS TRUE) AS cleared"))
-        .where(F.col("rule").isin(*(rule.name for rule in rules)))
-        .withColumnRenamed("suspect", "idno")
+        split_join(assignments, listed, [*scope, *COURSE_KEY], "left")
+        .transform(with_declared, roles)
+        .where(~is_member("declared", "idno"))
+        .withColumn("rule", rule_of_role(NOT_IN_SYLLABUS))
     )
 
 
-def undeclared_teachers(compared: DataFrame) -> DataFrame:
-    """The assignments that the syllabus does not back, including those without a course."""
-    undeclared = compared.where(~is_member("declared", "idno"))
-    return undeclared.withColumn("rule", _rule_of_role(NOT_IN_SYLLABUS))
-
-
 def drop_misfiled(rows: DataFrame, courses: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Drops the rows without a course whose code another department offers in that year.
+    """Drops the rows that are not ``listed`` but whose code another department offers that year.
 
     Such an event is filed under the wrong department, which says nothing about its teachers.
     """
@@ -134,7 +142,7 @@ def drop_misfiled(rows: DataFrame, courses: DataFrame, scope: Sequence[str] = ()
     )
     return (
         split_join(rows, offered, code, "left")
-        .where("katedra_right IS NOT NULL OR offered IS NULL")
+        .where("listed OR offered IS NULL")
         .drop("offered")
     )
 
@@ -152,7 +160,7 @@ def without_events_rows(
     scheduled = or_empty("scheduled") if include_unscheduled else "scheduled"
     rows = staff.select(
         *scope,
-        _rule_of_role(rules).alias("rule"),
+        rule_of_role(rules).alias("rule"),
         *COURSE_KEY,
         "names",
         joined("declared").alias("declared"),
@@ -173,9 +181,9 @@ def not_in_syllabus_rows(
     roles = roles_of(rules)
     slots = event_assignments(timetable, roles, [*scope, EVENT_TYPE, *EVENT_SLOT]).distinct()
     rows = (
-        against_syllabus(slots, syllabi(courses, roles, scope), roles, scope)
-        .transform(undeclared_teachers)
+        undeclared_teachers(slots, syllabi(courses, roles, scope), roles, scope)
         .transform(drop_misfiled, courses, scope)
         .withColumn("declared", joined("declared", ", "))
+        .withColumn("katedra_right", F.expr("IF(listed, katedra, NULL)"))
     )
     return attach_teacher_names(rows, teachers)

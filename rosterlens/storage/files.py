@@ -1,8 +1,19 @@
-"""Access to shared storage from inside a Python task."""
+"""Direct access to shared storage: through Hadoop in a job, through Arrow in a Python task."""
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+
+def hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+def hadoop_storage(spark: SparkSession, path: str) -> JavaObject:
+    """The file system that Spark itself uses for a path, with the cluster's credentials."""
+    return hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 def open_storage(folder: str) -> tuple[fs.FileSystem, str]:

@@ -2,11 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlens.session import concurrently
+from rosterlens.storage.files import hadoop_path, hadoop_storage
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,20 +36,40 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(
-    rows: DataFrame, reader: SparkSession | None = None, partition_by: str | None = None
-) -> DataFrame:
-    """Like ``checkpoint``, but as a Parquet table, which another session may be the ``reader`` of.
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table.
 
     Readers can then skip columns and partitions, and the optimizer learns the true size instead of
     an estimate that every join would multiply.
     """
-    path = fresh_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(path, partitionBy=partition_by)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    return _written(rows, fresh_folder(rows.sparkSession, "scratch"), partition_by)
 
 
 def materialize_all(*tables: DataFrame, partition_by: str | None = None) -> list[DataFrame]:
     """``materialize`` for several tables side by side."""
-    writes = (partial(materialize, rows, partition_by=partition_by) for rows in tables)
+    writes = (partial(materialize, rows, partition_by) for rows in tables)
     return concurrently(tables[0].sparkSession, writes)
+
+
+@contextmanager
+def materialized_briefly(spark: SparkSession, *tables: DataFrame) -> Iterator[list[DataFrame]]:
+    """``materialize_all`` for the length of a block, so that a stream's batches leave no files.
+
+    The tables are read back in the given session, whichever they came from.
+    """
+    own_folder = fresh_folder(spark, "batch")
+    writes = (
+        partial(_written, rows, f"{own_folder}/{number}", reader=spark)
+        for number, rows in enumerate(tables)
+    )
+    try:
+        yield concurrently(spark, writes)
+    finally:
+        hadoop_storage(spark, own_folder).delete(hadoop_path(spark, own_folder), True)
+
+
+def _written(
+    rows: DataFrame, path: str, partition_by: str | None = None, reader: SparkSession | None = None
+) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)

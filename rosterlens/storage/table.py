@@ -12,7 +12,7 @@ from rosterlens.operators.frames import union_all
 from rosterlens.operators.joins import split_join
 from rosterlens.operators.ordering import newer_than
 from rosterlens.session import concurrently
-from rosterlens.storage.scratch import materialize
+from rosterlens.storage.scratch import materialized_briefly
 from rosterlens.storage.versions import VersionedFolder
 
 MAX_SEGMENTS = 12
@@ -94,13 +94,15 @@ class StoredTable:
         The rows are written down first. Spark then knows their size, and if they are few it
         broadcasts their keys to the scan of the table instead of shuffling the table.
         """
-        if record := self._versions.record():
-            rows, whole_key = materialize(rows), F.struct(*self._key)
-            rivals = _live(union_all(self._segments(record))).join(
-                rows.select(whole_key.alias("_key")), whole_key == F.col("_key"), "left_semi"
-            )
-            rows = newer_than(rows, rivals, self._key, order)
-        self.merge(rows, batch_id=batch_id)
+        record = self._versions.record()
+        if record is None:
+            self.merge(rows, batch_id=batch_id)
+            return
+        stored, whole_key = _live(union_all(self._segments(record))), F.struct(*self._key)
+        with materialized_briefly(self._spark, rows) as [offered]:
+            keys = offered.select(whole_key.alias("_key"))
+            rivals = stored.join(keys, whole_key == F.col("_key"), "left_semi")
+            self.merge(newer_than(offered, rivals, self._key, order), batch_id=batch_id)
 
     def _publish(self, segment: DataFrame, earlier: list[str], batch_id: int | None) -> None:
         if self._by_year:

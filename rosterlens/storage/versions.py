@@ -4,10 +4,13 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from rosterlens.storage.files import hadoop_path, hadoop_storage
+
 
 class VersionedFolder:
     """An output location whose content is replaced by publishing a new version of it.
@@ -21,9 +24,8 @@ class VersionedFolder:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop_path = partial(hadoop_path, spark)
+        self._files = hadoop_storage(spark, path)
         self.path = self._files.makeQualified(self._hadoop_path(path)).toString()
 
     def record(self) -> dict[str, Any] | None:

@@ -16,7 +16,7 @@ from rosterlens.sources.responses import (
     parse_bodies,
     with_verdicts,
 )
-from rosterlens.storage.scratch import checkpoint, materialize_all
+from rosterlens.storage.scratch import materialized_briefly
 from rosterlens.storage.table import StoredTable
 from rosterlens.streaming.job import StreamJob
 
@@ -67,30 +67,38 @@ class DepartmentAudits(StreamJob):
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        checked = checkpoint(with_verdicts(batch).drop("records"))
+        with materialized_briefly(self.spark, with_verdicts(batch).drop("records")) as [checked]:
+            self._keep(checked, batch_id)
+        with materialized_briefly(self.spark, self._due_pulls(batch_id)) as [due]:
+            self._audit(due, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.findings.read()
+
+    def _keep(self, checked: DataFrame, batch_id: int) -> None:
         rejected = checked.where("verdict <> 'ok'")
         usable = checked.where((F.col("verdict") == "ok") & F.col("service").isin(*SERVICE_HEADERS))
-        arrived = newest(usable.selectExpr(*PULL_KEY, *PULL_ORDER, "body"), PULL_KEY, PULL_ORDER)
-        arrived = arrived.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        arrived = usable.selectExpr(*PULL_KEY, *PULL_ORDER, "body", f"{batch_id}L AS batch_id")
+        latest = newest(arrived, PULL_KEY, PULL_ORDER)
         concurrently(
             self.spark,
             [
                 partial(self.quarantine.merge, rejected, batch_id=batch_id),
-                partial(self.pulls.merge_newer, arrived, PULL_ORDER, batch_id),
+                partial(self.pulls.merge_newer, latest, PULL_ORDER, batch_id),
             ],
         )
 
-        # Read from the table, so that a batch repeated after a stop finds the same changes.
+    def _due_pulls(self, batch_id: int) -> DataFrame:
+        """Both pulls of the department years that the batch changed, even if it is repeated."""
         pulls = self.pulls.read()
         changed = (
             pulls.groupBy(*_DEPARTMENT_YEAR)
             .agg(F.expr(f"count(*) = {len(_AUDITED)} AND max(batch_id) = {batch_id} AS due"))
             .where("due")
         )
-        due = checkpoint(pulls.join(changed, _DEPARTMENT_YEAR, "left_semi"))
-        self.findings.merge(self._audit(due), cleared=due, batch_id=batch_id)
+        return pulls.join(changed, _DEPARTMENT_YEAR, "left_semi")
 
-    def _audit(self, pulls: DataFrame) -> DataFrame:
+    def _audit(self, pulls: DataFrame, batch_id: int) -> None:
         def records(service: str) -> DataFrame:
             fields = [name for name in _AUDITED[service] if name not in _DEPARTMENT_YEAR]
             bodies = pulls.where(F.col("service") == service).selectExpr(
@@ -98,8 +106,6 @@ class DepartmentAudits(StreamJob):
             )
             return parse_bodies(bodies, service_headers(service, fields), rebalance=True)
 
-        courses, timetable = materialize_all(*map(records, _AUDITED))
-        return find_problems(courses, timetable, scope=["department"]).drop("department")
-
-    def result(self) -> DataFrame:
-        return self.findings.read()
+        with materialized_briefly(self.spark, *map(records, _AUDITED)) as [courses, timetable]:
+            found = find_problems(courses, timetable, scope=["department"]).drop("department")
+            self.findings.merge(found, cleared=pulls, batch_id=batch_id)

@@ -7,14 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.functions.columns import filled
+from rosterlens.operators.joins import split_join
 from rosterlens.operators.ordering import newest
-from rosterlens.operators.staff import ASSIGNMENT_KEY, event_assignments, syllabi
+from rosterlens.operators.staff import (
+    ASSIGNMENT_KEY,
+    ROLE_KEY,
+    compare_assignments,
+    declared_assignments,
+    event_assignments,
+    syllabi,
+)
 from rosterlens.rules import staffing
 from rosterlens.rules.audit import AUDITED_EVENT_COLUMNS
 from rosterlens.rules.rule import FINDING_KEY
 from rosterlens.schema import EVENT_COURSE_KEY, EVENT_TEACHERS, EVENT_TYPE
 from rosterlens.session import concurrently
-from rosterlens.storage.scratch import materialize
+from rosterlens.storage.scratch import materialized_briefly
 from rosterlens.storage.table import StoredTable
 from rosterlens.streaming.job import StreamJob
 
@@ -56,22 +64,18 @@ class LatestEvents(StreamJob):
         return self.events.read()
 
 
-class _SyllabusWatch(StreamJob):
-    """Checks events against the catalogue as it is when the job starts."""
-
-    def __init__(self, spark: SparkSession, folder: str, courses: DataFrame):
-        super().__init__(spark, folder, [*AUDITED_EVENT_COLUMNS, "fetched_at"])
-        self.syllabi = materialize(syllabi(courses))
-        self.findings = StoredTable(spark, f"{folder}/findings", FINDING_KEY)
-
-
-class UndeclaredTeachers(_SyllabusWatch):
+class UndeclaredTeachers(StreamJob):
     """Keeps the teachers who are not in the syllabus, with how often and since when.
 
     Spark's state holds running totals per course, role and teacher. Only the totals that a batch
-    changes are checked against the catalogue.
+    changes are checked against the catalogue, as it was when the job started.
     """
 
+    def __init__(self, spark: SparkSession, folder: str, courses: DataFrame):
+        super().__init__(spark, folder, [*AUDITED_EVENT_COLUMNS, "fetched_at"])
+        self.syllabi = StoredTable(spark, f"{folder}/syllabi").replace(syllabi(courses))
+        self.findings = StoredTable(spark, f"{folder}/findings", FINDING_KEY)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             event_assignments(stream, keep=["fetched_at"])
@@ -81,30 +85,41 @@ class UndeclaredTeachers(_SyllabusWatch):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # A stateful stream's own session has adaptive execution, and with it skew handling, off.
-        totals = materialize(batch, self.spark)
-        found = (
-            staffing.against_syllabus(totals, self.syllabi)
-            .transform(staffing.undeclared_teachers)
-            .transform(staffing.drop_misfiled, self.syllabi)
-            .selectExpr(*FINDING_KEY, "event_rows", "first_seen")
-        )
-        self.findings.merge(found, batch_id=batch_id)
+        with materialized_briefly(self.spark, batch) as [totals]:
+            found = (
+                staffing.undeclared_teachers(totals, self.syllabi)
+                .transform(staffing.drop_misfiled, self.syllabi)
+                .selectExpr(*FINDING_KEY, "event_rows", "first_seen")
+            )
+            self.findings.merge(found, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.findings.read()
 
 
-class AbsentTeachers(_SyllabusWatch):
+class AbsentTeachers(StreamJob):
     """Keeps the declared teachers who have no event yet in a role that has some.
 
-    A withdrawn finding stays in the table, marked ``cleared``, so that later events of colleagues
-    cannot open it again.
+    The catalogue counts as it was when the job started. A withdrawn finding stays in the table,
+    marked ``teaches``, so that later events of colleagues cannot open it again.
     """
 
+    def __init__(self, spark: SparkSession, folder: str, courses: DataFrame):
+        super().__init__(spark, folder, AUDITED_EVENT_COLUMNS)
+        declared = declared_assignments(courses)
+        self.declared = StoredTable(spark, f"{folder}/declared").replace(declared)
+        self.findings = StoredTable(spark, f"{folder}/findings", FINDING_KEY)
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        compared = staffing.against_syllabus(event_assignments(batch).distinct(), self.syllabi)
-        seen = staffing.suspects(compared, staffing.WITHOUT_EVENTS)
-        self.findings.merge_newer(seen.selectExpr(*FINDING_KEY, "cleared"), ["cleared"], batch_id)
+        arrived = event_assignments(batch)
+        seen = (
+            split_join(self.declared, arrived.select(*ROLE_KEY).distinct(), ROLE_KEY)
+            .transform(compare_assignments, arrived)
+            .where("declared")
+            .withColumn("rule", staffing.rule_of_role(staffing.WITHOUT_EVENTS))
+            .selectExpr(*FINDING_KEY, "scheduled AND idno IS NOT NULL AS teaches")
+        )
+        self.findings.merge_newer(seen, ["teaches"], batch_id)
 
     def result(self) -> DataFrame:
-        return self.findings.read().where("NOT cleared").drop("cleared")
+        return self.findings.read().where("NOT teaches").drop("teaches")
