@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from rosterlens.functions.columns import present
 from rosterlens.functions.lists import id_set, is_member, or_empty
 from rosterlens.functions.numbers import id_list, integer
+from rosterlens.operators.assignments import ASSIGNMENT_KEY, ROLE_KEY, event_assignments
 from rosterlens.operators.joins import split_join
 from rosterlens.operators.normalize import least_records
-from rosterlens.operators.staff import ASSIGNMENT_KEY, ROLE_KEY, event_assignments
 from rosterlens.schema import COURSE_KEY, GUARANTORS, QUANTITIES, ROLES, STAFF_LISTS
 from rosterlens.storage.scratch import checkpoint
 

@@ -9,9 +9,9 @@ from rosterlens.functions.columns import labels_where, once, present, text_array
 from rosterlens.functions.dates import is_year
 from rosterlens.functions.lists import id_set, id_set_sql, joined
 from rosterlens.functions.numbers import id_list, id_list_sql
+from rosterlens.operators.assignments import ASSIGNMENT_KEY, ROLE_KEY
 from rosterlens.operators.joins import split_join
 from rosterlens.operators.normalize import least_records
-from rosterlens.operators.staff import ASSIGNMENT_KEY, ROLE_KEY
 from rosterlens.operators.years import in_year_pairs
 from rosterlens.schema import COURSE_KEY, GUARANTORS, QUANTITIES, ROLES, STAFF_LISTS
 

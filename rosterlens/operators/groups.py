@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from rosterlens.functions.columns import filled, present
 from rosterlens.functions.lists import id_set
 from rosterlens.functions.numbers import id_list
+from rosterlens.operators.assignments import per_role, syllabi, with_declared
 from rosterlens.operators.graphs import connected_groups
 from rosterlens.operators.normalize import keyed_like_courses
-from rosterlens.operators.staff import per_role, syllabi, with_declared
 from rosterlens.schema import COURSE_KEY, EVENT_COURSE_KEY, EVENT_TEACHERS
 
 

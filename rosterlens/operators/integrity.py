@@ -8,9 +8,9 @@ from rosterlens.functions.dates import academic_year, calendar_date, year_label
 from rosterlens.functions.lists import or_empty
 from rosterlens.functions.numbers import id_list, integer
 from rosterlens.functions.text import canonical_code
+from rosterlens.operators.assignments import declared_assignments, event_assignments
 from rosterlens.operators.joins import split_join, without_match
 from rosterlens.operators.normalize import course_keys
-from rosterlens.operators.staff import declared_assignments, event_assignments
 from rosterlens.schema import COURSE_KEY, EVENT_COURSE_KEY, EVENT_TEACHERS, STAFF_LISTS
 from rosterlens.storage.scratch import materialize
 

@@ -3,6 +3,9 @@
 Requests are laid out like submitted forms, and all of them are served together. The selected rows
 go out once per request that covers them, tagged with its ID. Repeated source rows are kept, but
 repeated requests, targets and links never multiply them.
+
+The keys that the requests cover are written down before they meet a large table. Spark then knows
+their true size, and for a few requests filters the table where it lies instead of shuffling it.
 """
 
 from collections.abc import Sequence
@@ -29,7 +32,7 @@ from rosterlens.schema import (
     TEACHER,
 )
 from rosterlens.sources.tables import Tables
-from rosterlens.storage.scratch import materialize
+from rosterlens.storage.scratch import materialize, materialize_all
 
 SCOPE = ("request_id",)
 
@@ -69,7 +72,7 @@ def requested_departments(
         faculties = request_targets(requests, FACULTY, "fakulta")
         below = list_workplaces(tables.workplaces, DEPARTMENT_KIND).toDF("katedra", "fakulta")
         parts.append(split_join(faculties, below, ["fakulta"]).drop("fakulta"))
-    return union_all(parts).distinct()
+    return materialize(union_all(parts).distinct())
 
 
 def scope_departments(departments: DataFrame, courses: DataFrame, timetable: DataFrame) -> Scoped:
@@ -84,9 +87,6 @@ def scope_teachers(
     """The full records of the teachers' courses, and only the teachers' own events."""
     teacher = ["rok", "ucit_idno"]
     teachers = numeric_targets(requests, TEACHER, "ucit_idno")
-    links = split_join(teacher_courses, teachers, teacher)
-    their_courses = links.select(*SCOPE, *COURSE_KEY).distinct()
-
     # Events are matched by their whole list, so one shared by two chosen teachers comes once.
     staffing = ["rok", EVENT_TEACHERS]
     members = (
@@ -94,7 +94,10 @@ def scope_teachers(
         .distinct()
         .withColumn("ucit_idno", F.explode(id_list(EVENT_TEACHERS)))
     )
-    their_lists = split_join(members, teachers, teacher).select(*SCOPE, *staffing).distinct()
+    their_courses, their_lists = materialize_all(
+        split_join(teacher_courses, teachers, teacher).select(*SCOPE, *COURSE_KEY).distinct(),
+        split_join(members, teachers, teacher).select(*SCOPE, *staffing).distinct(),
+    )
     return Scoped(
         split_join(courses, their_courses, COURSE_KEY), split_join(timetable, their_lists, staffing)
     )
@@ -132,8 +135,7 @@ def common_courses(branches: DataFrame, branch_courses: DataFrame) -> DataFrame:
 def scope_programmes(
     requests: DataFrame, branches: DataFrame, branch_courses: DataFrame, timetable: DataFrame
 ) -> Scoped:
-    """The programmes' ``common_courses``, and the events in any of their departments with any of
-    their codes."""
+    """The programmes' ``common_courses``, and events with such a department and such a code."""
     plans = _audited_plans(branch_courses)
     programmes = numeric_targets(requests, PROGRAMME, "stpr_idno")
     codes = split_join(_common_codes(branches, plans), programmes, ["rok", "stpr_idno"])
@@ -142,7 +144,7 @@ def scope_programmes(
             "stpr_idno", "obor_idno", "vyznam_predmetu"
         )
     )
-    covered = _scheduled_combinations(courses, timetable)
+    covered = materialize(_scheduled_combinations(courses, timetable))
     return Scoped(courses, split_join(timetable, covered, EVENT_COURSE_KEY))
 
 

@@ -23,39 +23,39 @@ def list_workplaces(workplaces: DataFrame, kind: str, parents: Collection[str] =
 
 def workplace_pick_list(workplaces: DataFrame) -> DataFrame:
     """Every faculty and department, a faculty with the ``departments`` that it expands to."""
-    units = (
-        workplaces.where(F.col("typ_pracoviste").isin(FACULTY_KIND, DEPARTMENT_KIND))
-        .select("typ_pracoviste", "zkratka")
-        .distinct()
-    )
     children = (
-        list_workplaces(workplaces, DEPARTMENT_KIND)
-        .groupBy("nadrazene_pracoviste")
-        .agg(sorted_set("zkratka").alias("children"))
-        .withColumnRenamed("nadrazene_pracoviste", "zkratka")
+        _faculty_links(workplaces)
+        .groupBy(F.lit(FACULTY_KIND).alias("typ_pracoviste"), F.col("fakulta").alias("zkratka"))
+        .agg(sorted_set("katedra").alias("children"))
     )
+    unit = ["typ_pracoviste", "zkratka"]
     departments = F.when(F.col("typ_pracoviste") == FACULTY_KIND, F.concat_ws(",", "children"))
-    return split_join(units, children, ["zkratka"], "left").select(
-        "typ_pracoviste", "zkratka", departments.alias("departments")
+    return (
+        workplaces.where(F.col("typ_pracoviste").isin(FACULTY_KIND, DEPARTMENT_KIND))
+        .select(unit)
+        .distinct()
+        .join(children, unit, "left")
+        .select(*unit, departments.alias("departments"))
     )
 
 
 def department_faculties(workplaces: DataFrame) -> DataFrame:
     """``(katedra, fakulta)`` for departments right under a faculty; the least of several wins."""
+    return _faculty_links(workplaces).groupBy("katedra").agg(F.min("fakulta").alias("fakulta"))
+
+
+def _faculty_links(workplaces: DataFrame) -> DataFrame:
     faculties = list_workplaces(workplaces, FACULTY_KIND).selectExpr("zkratka AS fakulta")
     departments = list_workplaces(workplaces, DEPARTMENT_KIND).toDF("katedra", "fakulta")
-    return (
-        split_join(departments, faculties, ["fakulta"], "left_semi")
-        .groupBy("katedra")
-        .agg(F.min("fakulta").alias("fakulta"))
-    )
+    return split_join(departments, faculties.distinct(), ["fakulta"])
 
 
 def subtree_totals(workplaces: DataFrame, amounts: DataFrame, amount: str) -> DataFrame:
     """Per unit, the ``units`` and ``depth`` of its subtree and the subtree's total ``amount``.
 
     ``amounts`` has one row per ``katedra``. A unit with two parents or on a cycle counts once in
-    every subtree that reaches it, so totals cannot just be passed up from child to parent.
+    every subtree that reaches it, so totals cannot just be passed up from child to parent. Each
+    unit is instead listed under all units above it, which costs as many rows as it lies deep.
     """
     units = workplaces.selectExpr("zkratka AS source").distinct()
     steps = workplaces.selectExpr("nadrazene_pracoviste AS source", "zkratka AS target")

@@ -29,7 +29,7 @@ from rosterlens.sources.responses import CheckedResponses
 from rosterlens.sources.service import MAX_CONCURRENT_REQUESTS, Pull, StoredAnswers, Transport
 from rosterlens.sources.tables import Tables
 from rosterlens.storage.pulled import PulledTable
-from rosterlens.storage.scratch import checkpoint, fresh_folder, materialize_all
+from rosterlens.storage.scratch import checkpoint, fresh_folder, materialize, materialize_all
 from rosterlens.storage.table import StoredTable, replace_tables
 
 _HEADCOUNTS = ("kapacita_mistnosti", "plan_obsazeni", "obsazeni")
@@ -141,4 +141,5 @@ def pull_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = Tables.stored(spark, data_dir).responses
     responses = CheckedResponses(answers.where(F.col("service") == TIMETABLE_SERVICE))
     headers = service_headers(TIMETABLE_SERVICE, ["roak_idno", EVENT_TEACHERS])
-    return pulls.pull_changes(responses.parse(pulls.pull_pairs(responses.usable()), headers))
+    pairs = materialize(pulls.pull_pairs(responses.usable()))
+    return pulls.pull_changes(responses.parse(pairs, headers))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlens.operators import staff
+from rosterlens.operators.assignments import ASSIGNMENT_KEY
 from rosterlens.operators.joins import attach_teacher_names
 from rosterlens.sources.tables import Tables
 from rosterlens.storage.scratch import checkpoint, fresh_folder
@@ -69,7 +70,7 @@ def syllabus_corrections(
     tables = Tables.stored(spark, data_dir)
     corrections = checkpoint(staff.syllabus_corrections(tables.courses, tables.timetable))
 
-    key = list(staff.ASSIGNMENT_KEY)
+    key = list(ASSIGNMENT_KEY)
     table = StoredTable(spark, f"{output_dir}/staff", key)
     if not table.exists():
         table.replace(corrections.where("correction <> 'add'").select(key))

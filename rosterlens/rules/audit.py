@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.functions.columns import choose, present
+from rosterlens.operators.assignments import event_counts
 from rosterlens.operators.frames import require_columns, union_all
 from rosterlens.operators.joins import split_join
 from rosterlens.operators.normalize import course_keys
-from rosterlens.operators.staff import event_counts
 from rosterlens.rules import records, staffing
 from rosterlens.rules.rule import FINDING_KEY, Rule
 from rosterlens.schema import (

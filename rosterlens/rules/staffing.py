@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.functions.columns import labels_where, present, recode
 from rosterlens.functions.lists import is_member, joined, or_empty
-from rosterlens.operators.joins import attach_teacher_names, split_join
-from rosterlens.operators.staff import (
+from rosterlens.operators.assignments import (
     compare_assignments,
     declared_and_scheduled,
     declared_assignments,
@@ -22,6 +21,7 @@ from rosterlens.operators.staff import (
     syllabi,
     with_declared,
 )
+from rosterlens.operators.joins import attach_teacher_names, split_join
 from rosterlens.rules.rule import Rule
 from rosterlens.schema import (
     COURSE_KEY,
@@ -91,10 +91,12 @@ NOT_IN_SYLLABUS = (
 
 
 def roles_of(rules: Sequence[StaffingRule]) -> list[Role]:
+    """The roles that the rules cover, each once."""
     return [role for role in ROLES if any(rule.role == role for rule in rules)]
 
 
 def rule_of_role(rules: Sequence[StaffingRule]) -> Column:
+    """The name of the rule, among those of one kind, that covers the row's ``role``."""
     return recode("role", {rule.role.name: rule.name for rule in rules})
 
 
@@ -137,14 +139,9 @@ def drop_misfiled(rows: DataFrame, courses: DataFrame, scope: Sequence[str] = ()
     Such an event is filed under the wrong department, which says nothing about its teachers.
     """
     code = [*scope, "rok", "zkratka"]
-    offered = (
-        courses.where(present(*COURSE_KEY)).select(*code, F.lit(True).alias("offered")).distinct()
-    )
-    return (
-        split_join(rows, offered, code, "left")
-        .where("listed OR offered IS NULL")
-        .drop("offered")
-    )
+    offered = courses.where(present(*COURSE_KEY)).selectExpr(*code, "true AS offered").distinct()
+    kept = split_join(rows, offered, code, "left").where("listed OR offered IS NULL")
+    return kept.drop("offered")
 
 
 def without_events_rows(

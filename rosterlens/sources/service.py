@@ -43,7 +43,8 @@ class StoredAnswers:
         answers = self._responses.join(latest, "response_id", "left_semi").selectExpr(
             "service", "katedra AS target", "rok", "response_id", "http_status", "body"
         )
-        return requests.join(answers, list(REQUEST), "left")
+        # Spark underestimates long texts, and must not broadcast the bodies.
+        return requests.join(answers.hint("merge"), list(REQUEST), "left")
 
 
 @dataclass(frozen=True)

@@ -87,6 +87,10 @@ def _value(cell: ElementTree.Element, shared: list[str]) -> str | None:
 
 def _text(string: ElementTree.Element) -> str:
     """A plain or formatted string, without its phonetic hints."""
-    pieces = (node for part in string if not part.tag.endswith("}rPh") for node in part.iter())
-    text = "".join(node.text or "" for node in pieces if node.tag.endswith("}t"))
+    text = ""
+    for part in string:
+        if part.tag.endswith("}t"):
+            text += part.text or ""
+        elif part.tag.endswith("}r"):
+            text += part.findtext("{*}t", "")
     return _ESCAPED_CHARACTER.sub(lambda m: chr(int(m[1], 16)), text) if "_x" in text else text

@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.functions.columns import filled
-from rosterlens.operators.joins import split_join
-from rosterlens.operators.ordering import newest
-from rosterlens.operators.staff import (
+from rosterlens.operators.assignments import (
     ASSIGNMENT_KEY,
     ROLE_KEY,
     compare_assignments,
@@ -17,6 +15,8 @@ from rosterlens.operators.staff import (
     event_assignments,
     syllabi,
 )
+from rosterlens.operators.joins import split_join
+from rosterlens.operators.ordering import newest
 from rosterlens.rules import staffing
 from rosterlens.rules.audit import AUDITED_EVENT_COLUMNS
 from rosterlens.rules.rule import FINDING_KEY
