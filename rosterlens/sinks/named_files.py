@@ -24,7 +24,7 @@ from rosterlens.operators.joins import split_join
 from rosterlens.operators.ordering import number_rows
 from rosterlens.session import ship_with_tasks
 from rosterlens.sinks.xlsx import MAX_SHEET_ROWS, write_sheet
-from rosterlens.storage.files import open_storage
+from rosterlens.storage.files import open_storage, qualified
 from rosterlens.storage.scratch import checkpoint
 
 XLSX = "xlsx"
@@ -76,7 +76,7 @@ def write_files(
     written = lines.drop(*_LINE_ORDER).selectExpr("*", "'' AS path", "0L AS rows").schema
     write = partial(
         _write_task,
-        folder=folder,
+        folder=qualified(lines.sparkSession, folder),
         headers=headers,
         written=to_arrow_schema(written),
         zip64=most_bytes > _ZIP64_RECORD_BYTES,

@@ -88,7 +88,7 @@ def write_department_workbooks(
     lines = report_lines(reports, "katedra").withColumns({"file": file, "extension": F.lit(XLSX)})
     return checkpoint(
         write_files(materialize(lines), folder, REPORT_HEADERS, max_rows=max_rows)
-        .withColumn("found", sheet_length("path", folder))
+        .withColumn("found", sheet_length("path"))
         .groupBy("rule", "katedra", "file")
         .agg(F.sum("found").alias("rows_written"), F.count("*").alias("workbooks"))
         .withColumn("path", F.concat(F.lit(f"{folder}/"), "file", F.lit(f".{XLSX}")))

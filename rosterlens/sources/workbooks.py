@@ -1,7 +1,7 @@
 """XLSX workbooks as a table. Executors decode the files, whether these are rows or in a folder."""
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import cache, partial
 from itertools import batched
 
 import pyarrow as pa
@@ -39,18 +39,20 @@ def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def sheet_length(path: str, folder: str) -> Column:
-    """The rows under the header of the workbook in the folder that a ``path`` column names.
+def sheet_length(path: str) -> Column:
+    """The rows under the header of the workbook whose qualified path is in the column.
 
     Tasks open the files themselves, so a folder of millions of workbooks is never listed.
     """
 
     @F.arrow_udf("bigint")
     def lengths(paths: pa.Array) -> pa.Array:
-        storage, root = open_storage(folder)
+        open_folder = cache(open_storage)
 
-        def length(name: str) -> int:
-            with storage.open_input_stream(root + name.removeprefix(folder)) as stream:
+        def length(file: str) -> int:
+            folder, _, name = file.rpartition("/")
+            storage, root = open_folder(folder)
+            with storage.open_input_stream(f"{root}/{name}") as stream:
                 return sum(row_no > 1 for row_no, _ in first_sheet(stream.read()))
 
         return pa.array(map(length, paths.to_pylist()), pa.int64())

@@ -16,8 +16,13 @@ def hadoop_storage(spark: SparkSession, path: str) -> JavaObject:
     return hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, so that it means the same on every machine."""
+    return hadoop_storage(spark, path).makeQualified(hadoop_path(spark, path)).toString()
+
+
 def open_storage(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a folder named the way Hadoop names it."""
-    if folder.startswith(("/", "file:")):
+    """Arrow's file system and path for a ``qualified`` folder."""
+    if folder.startswith("file:"):
         return fs.LocalFileSystem(), re.sub("^file:/+", "/", folder)
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))

@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from rosterlens.storage.files import hadoop_path, hadoop_storage
+from rosterlens.storage.files import hadoop_path, hadoop_storage, qualified
 
 
 class VersionedFolder:
@@ -26,7 +26,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = partial(hadoop_path, spark)
         self._files = hadoop_storage(spark, path)
-        self.path = self._files.makeQualified(self._hadoop_path(path)).toString()
+        self.path = qualified(spark, path)
 
     def record(self) -> dict[str, Any] | None:
         """What was noted about the current version, or None before the first one."""
