@@ -9,6 +9,7 @@ their true size, and for a few requests filters the table where it lies instead
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -31,6 +32,7 @@ from rosterlens.schema import (
     SEARCH_TYPES,
     TEACHER,
 )
+from rosterlens.session import concurrently
 from rosterlens.sources.tables import Tables
 from rosterlens.storage.scratch import materialize, materialize_all
 
@@ -48,16 +50,18 @@ def select_scopes(requests: DataFrame, search_types: Sequence[str], tables: Tabl
     """The rows that the requests of the search types cover. Opens only the tables that it needs."""
     if not search_types or not set(search_types) <= set(SEARCH_TYPES):
         raise ValueError(f"Cannot select {search_types}; choose one or more of {SEARCH_TYPES}")
-    parts = []
+    selections = []
     if DEPARTMENT in search_types or FACULTY in search_types:
         departments = requested_departments(requests, search_types, tables)
-        parts.append(scope_departments(departments, tables.courses, tables.timetable))
+        selections.append(partial(scope_departments, departments, tables.courses))
     if TEACHER in search_types:
-        links = tables.teacher_courses
-        parts.append(scope_teachers(requests, links, tables.courses, tables.timetable))
+        selections.append(partial(scope_teachers, requests, tables.teacher_courses, tables.courses))
     if PROGRAMME in search_types:
         plans = tables.branch_courses
-        parts.append(scope_programmes(requests, tables.branches, plans, tables.timetable))
+        selections.append(partial(scope_programmes, requests, tables.branches, plans))
+    parts = concurrently(
+        requests.sparkSession, [partial(select, tables.timetable) for select in selections]
+    )
     return Scoped(*map(union_all, zip(*parts)))
 
 

@@ -1,8 +1,11 @@
 """DuckDB SQL for the jobs in ``catalogue``."""
 
+from collections.abc import Iterable
+
 from rosterlens.plans.common_sql import (
     HAS_KEY,
     KEY,
+    RECORD_ORDER,
     YEAR_PAIRS,
     id_list,
     id_set,
@@ -22,9 +25,11 @@ def _differs(name: str) -> str | None:
     return None
 
 
-_CHANGED = ", ".join(
-    f"CASE WHEN {_differs(name)} THEN '{name}' END" for name in COURSE_COLUMNS if _differs(name)
-)
+def _changed(columns: Iterable[str]) -> str:
+    """The compared ones of the columns in which the records ``a`` and ``b`` differ."""
+    labels = (f"CASE WHEN {_differs(name)} THEN '{name}' END" for name in columns if _differs(name))
+    return f"concat_ws(',', {', '.join(labels)})"
+
 
 COURSE_REVISIONS = over_whole_tables(
     YEAR_PAIRS,
@@ -32,13 +37,51 @@ COURSE_REVISIONS = over_whole_tables(
     SELECT later AS rok, katedra, zkratka,
            CASE WHEN a.rok IS NULL THEN 'added' WHEN b.rok IS NULL THEN 'removed'
                 ELSE 'changed' END AS revision,
-           CASE WHEN a.rok < b.rok THEN concat_ws(',', {_CHANGED}) END AS changed_columns
+           CASE WHEN a.rok < b.rok THEN {_changed(COURSE_COLUMNS)} END AS changed_columns
     FROM (FROM least_record JOIN year_pair ON rok = earlier) a
     FULL JOIN (FROM least_record JOIN year_pair ON rok = later) b USING (later, katedra, zkratka)
     WHERE changed_columns IS DISTINCT FROM ''
     """,
 )
 
+_UNSTAFFED_COLUMNS = [name for name in COURSE_COLUMNS if name not in (role.ids for role in ROLES)]
+
+ACCREDITATION_CHANGES = over_whole_tables(
+    f"""
+    plan_record AS (
+        SELECT *, min(vyznam_predmetu) OVER (PARTITION BY obor_idno, {KEY}) AS category,
+               min(rok) OVER (PARTITION BY obor_idno) AS accredited_rok,
+               max(rok) OVER (PARTITION BY obor_idno) AS newest_rok
+        FROM branch_courses WHERE {HAS_KEY} AND regexp_full_match(rok, '[0-9]{{4}}')
+        QUALIFY row_number() OVER (PARTITION BY obor_idno, {KEY} ORDER BY {RECORD_ORDER}) = 1),
+    compared AS (
+        SELECT obor_idno, accredited_rok, newest_rok AS rok, katedra, zkratka,
+               a.rok IS NOT NULL AS accredited, newest.rok IS NOT NULL AS planned,
+               b.rok IS NOT NULL AS offered, a.category AS accredited_category, newest.category,
+               {_changed(_UNSTAFFED_COLUMNS)} AS changed
+        FROM (FROM plan_record WHERE rok = accredited_rok) a
+        FULL JOIN (FROM plan_record WHERE rok = newest_rok) newest
+             USING (obor_idno, accredited_rok, newest_rok, katedra, zkratka)
+        LEFT JOIN (SELECT *, rok AS newest_rok FROM least_record) b
+             USING (newest_rok, katedra, zkratka)
+        WHERE accredited_rok < newest_rok),
+    drifted AS (
+        SELECT *, 'added' AS drift FROM compared WHERE NOT accredited
+        UNION ALL SELECT *, 'withdrawn' FROM compared WHERE accredited AND NOT offered
+        UNION ALL SELECT *, 'dropped' FROM compared WHERE offered AND NOT planned
+        UNION ALL SELECT *, 'recategorised' FROM compared
+                  WHERE upper(accredited_category) <> upper(category)
+        UNION ALL SELECT *, 'revised' FROM compared
+                  WHERE accredited AND planned AND offered AND changed <> '')
+    """,
+    f"""
+    SELECT stpr_idno, kod, nazev AS programme, fakulta, obor_idno, accredited_rok, {KEY}, drift,
+           accredited_category, category,
+           CASE WHEN drift = 'revised' THEN changed END AS changed_columns
+    FROM drifted JOIN branches USING (obor_idno) LEFT JOIN programmes USING (stpr_idno)
+    """,
+)
+
 COMMON_COURSE_CLAUSES = """
     planned AS (
         FROM branch_courses

@@ -6,6 +6,7 @@ from rosterlens.schema import COURSE_COLUMNS, QUANTITIES, ROLES, STAFF_LISTS
 
 KEY = "rok, katedra, zkratka"
 HAS_KEY = "rok IS NOT NULL AND katedra IS NOT NULL AND zkratka IS NOT NULL"
+RECORD_ORDER = ", ".join(f"{name} NULLS FIRST" for name in COURSE_COLUMNS)
 WHITE_SPACE = r"[\s\x0B\x85\p{Z}]"
 
 
@@ -87,9 +88,7 @@ COURSES_AND_EVENTS = f"""
     scheduled_record AS (SELECT DISTINCT * FROM record SEMI JOIN event USING (audit, {KEY})),
     least_record AS (
         SELECT * FROM audit_courses WHERE {HAS_KEY}
-        QUALIFY row_number() OVER (
-            PARTITION BY audit, {KEY}
-            ORDER BY {", ".join(f"{name} NULLS FIRST" for name in COURSE_COLUMNS)}) = 1),
+        QUALIFY row_number() OVER (PARTITION BY audit, {KEY} ORDER BY {RECORD_ORDER}) = 1),
     syllabus AS ({_SYLLABI})
 """
 

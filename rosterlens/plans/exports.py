@@ -19,6 +19,12 @@ from rosterlens.sources.tables import Tables
 from rosterlens.storage.scratch import checkpoint, fresh_folder, materialize
 from rosterlens.storage.versions import VersionedFolder
 
+# The file stem of the list of courses without findings.
+CLEAN_LIST = "bez_problemu"
+
+# One task writes each workbook, so that list continues in further ones well before a sheet is full.
+_CLEAN_LIST_ROWS = 100_000
+
 
 def full_audit_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publishes a windows-1250 CSV report for each rule, and counts the rows read back."""
@@ -54,9 +60,10 @@ def dated_audit_with_clean_list(
     with VersionedFolder(spark, f"{output_dir}/dated_audit").publish() as folder:
         in_order = findings.select(*FINDING_KEY)
         as_csv = {rule: in_order.where(F.col("rule") == rule) for rule in DATED_RULES}
-        as_csv["bez_problemu"] = clean
+        as_csv[CLEAN_LIST] = clean
         writes = (partial(write_csv, rows, f"{folder}/{name}") for name, rows in as_csv.items())
-        concurrently(spark, [partial(write_workbooks, clean, folder, "bez_problemu"), *writes])
+        as_xlsx = partial(write_workbooks, clean, folder, CLEAN_LIST, max_rows=_CLEAN_LIST_ROWS)
+        concurrently(spark, [as_xlsx, *writes])
     return verdicts
 
 

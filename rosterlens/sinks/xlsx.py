@@ -3,7 +3,8 @@
 import re
 import zipfile
 from collections.abc import Iterable, Sequence
-from itertools import batched, chain
+from functools import lru_cache
+from itertools import batched, chain, starmap
 from typing import BinaryIO
 
 # A sheet has 2^20 rows, and the header takes one.
@@ -53,13 +54,24 @@ def write_sheet(
     of more than 2 GiB needs ``zip64``, which older spreadsheet programs cannot open.
     """
     letters = [_column_letters(number) for number in range(1, len(header) + 1)]
+    # Most values of a report recur from row to row.
+    cell_end = lru_cache(maxsize=4_096, typed=True)(_cell_end)
+
+    def row_xml(number: int, values: Sequence) -> str:
+        cells = [
+            f'<c r="{column}{number}"{cell_end(value)}'
+            for column, value in zip(letters, values)
+            if value is not None
+        ]
+        return f'<row r="{number}">{"".join(cells)}</row>'
+
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as package:
         for name, content in _PARTS.items():
             package.writestr(name, _XML + content)
         with package.open("xl/worksheets/sheet1.xml", "w", force_zip64=zip64) as sheet:
             sheet.write(f'{_XML}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
             for chunk in batched(enumerate(chain([header], rows), 1), 1_000):
-                sheet.write("".join(_row(number, letters, row) for number, row in chunk).encode())
+                sheet.write("".join(starmap(row_xml, chunk)).encode())
             sheet.write(b"</sheetData></worksheet>")
     last_row_number, _ = chunk[-1]
     return last_row_number - 1
@@ -69,17 +81,11 @@ def _column_letters(number: int) -> str:
     return _column_letters((number - 1) // 26) + chr(65 + (number - 1) % 26) if number else ""
 
 
-def _row(number: int, letters: Sequence[str], values: Sequence) -> str:
-    cells = (_cell(f"{column}{number}", value) for column, value in zip(letters, values))
-    return f'<row r="{number}">{"".join(cells)}</row>'
-
-
-def _cell(address: str, value: str | int | float | bool | None) -> str:
-    if value is None:
-        return ""
+def _cell_end(value: str | int | float | bool) -> str:
+    """The XML of a cell after its address."""
     if isinstance(value, bool):
-        return f'<c r="{address}" t="b"><v>{value:d}</v></c>'
+        return f' t="b"><v>{value:d}</v></c>'
     if not isinstance(value, str) and abs(value) < _MAX_EXACT_NUMBER:
-        return f'<c r="{address}"><v>{value}</v></c>'
+        return f"><v>{value}</v></c>"
     text = _NEEDS_ESCAPE.sub(lambda m: _ENTITIES.get(m[0], f"_x{ord(m[0]):04X}_"), str(value))
-    return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+    return f' t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'

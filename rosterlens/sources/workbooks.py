@@ -15,7 +15,7 @@ from rosterlens.operators.joins import split_join
 from rosterlens.operators.ordering import newest
 from rosterlens.schema import COURSE_HEADERS, SERVICE_HEADERS, TIMETABLE_HEADERS, column_name
 from rosterlens.session import ship_with_tasks, spread
-from rosterlens.sources.xlsx import UNREADABLE, first_sheet
+from rosterlens.sources.xlsx import UNREADABLE, first_sheet, row_count
 from rosterlens.storage.files import open_storage
 from rosterlens.storage.scratch import materialize
 
@@ -53,7 +53,7 @@ def sheet_length(path: str) -> Column:
             folder, _, name = file.rpartition("/")
             storage, root = open_folder(folder)
             with storage.open_input_stream(f"{root}/{name}") as stream:
-                return sum(row_no > 1 for row_no, _ in first_sheet(stream.read()))
+                return row_count(stream.read()) - 1
 
         return pa.array(map(length, paths.to_pylist()), pa.int64())
 

@@ -8,6 +8,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 # What a file that is no valid workbook can raise while it is being read.
 UNREADABLE = (
@@ -22,6 +23,7 @@ UNREADABLE = (
     ValueError,
 )
 
+_ROW = "http://schemas.openxmlformats.org/spreadsheetml/2006/main row"
 _ESCAPED_CHARACTER = re.compile(r"_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
 
 
@@ -31,13 +33,8 @@ def first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
     Numbers come as their stored digits. Empty cells are left out.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as package:
-        book = _related_parts(package, "")["officeDocument"]
-        parts = _related_parts(package, book)
-        tab = ElementTree.fromstring(package.read(book)).findall("{*}sheets/{*}sheet")[0]
-        sheet = parts[{name.rpartition("}")[2]: value for name, value in tab.items()}["id"]]
-        shared = []
-        if "sharedStrings" in parts:
-            shared = [_text(item) for item in _elements(package, parts["sharedStrings"], "si")]
+        sheet, strings = _first_sheet_parts(package)
+        shared = [_text(item) for item in _elements(package, strings, "si")] if strings else []
 
         row_no, column_numbers = 0, {}
         for row in _elements(package, sheet, "row"):
@@ -52,6 +49,31 @@ def first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
             yield row_no, cells
 
 
+def row_count(content: bytes) -> int:
+    """The rows of the first sheet, header included. Checks all of its XML but builds no cells."""
+    parser, ended, rows = expat.ParserCreate(namespace_separator=" "), [], 0
+    parser.EndElementHandler = ended.append
+    with zipfile.ZipFile(io.BytesIO(content)) as package:
+        sheet, _ = _first_sheet_parts(package)
+        with package.open(sheet) as stream:
+            while True:
+                chunk = stream.read(1 << 20)
+                parser.Parse(chunk, not chunk)
+                rows += ended.count(_ROW)
+                ended.clear()
+                if not chunk:
+                    return rows
+
+
+def _first_sheet_parts(package: zipfile.ZipFile) -> tuple[str, str | None]:
+    """The paths of the first sheet in tab order and of the shared strings, if there are any."""
+    book = _related_parts(package, "")["officeDocument"]
+    parts = _related_parts(package, book)
+    tab = ElementTree.fromstring(package.read(book)).findall("{*}sheets/{*}sheet")[0]
+    link = {name.rpartition("}")[2]: value for name, value in tab.items()}["id"]
+    return parts[link], parts.get("sharedStrings")
+
+
 def _related_parts(package: zipfile.ZipFile, part: str) -> dict[str, str]:
     """The paths of the parts that a part points to, by the link's ID and by its kind."""
     folder, name = posixpath.split(part)

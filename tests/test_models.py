@@ -8,7 +8,7 @@ import pytest
 
 from rosterlens.plans.predictions import forecast_enrolment, predict_event_type, suggest_teachers
 from rosterlens.schema import COURSE_COLUMNS, COURSE_KEY, EVENT_TEACHERS, ROLES, STAFF_LISTS
-from tests.support import bag, read_id_set, write_tables
+from tests.support import bag, course, event, read_id_set, write_tables
 
 TYPES = [role.event_type for role in ROLES]
 
@@ -39,6 +39,23 @@ def test_event_types_are_wrong_half_as_often_as_the_most_common_type(spark, medi
     assert mistakes <= sum(most_common != row.typ_akce_zkr for row in checked) / 2
 
 
+def test_mistyped_and_untyped_events_are_told_by_their_rooms(spark, tmp_path):
+    seats = {"Př": "200", "Cv": "30", "Se": "12"}
+    history = [
+        event("KA", "old", kind, rok=year, kapacita_mistnosti=seats[kind], obsazeni=junk)
+        for kind in TYPES * 20
+        for year, junk in [("2023", "7+"), (None, None)]
+    ]
+    asked = [
+        event("KA", "mistyped", "Se", kapacita_mistnosti=" 180 "),
+        event("KA", "untyped", "", rok=None, kapacita_mistnosti="32"),
+        event("KA", "exam", "Zk", kapacita_mistnosti="200"),
+    ]
+    guesses = predict_event_type(spark, write_tables(tmp_path, timetable=history + asked))
+    expected = [("mistyped", "Př"), ("untyped", "Cv")]
+    assert bag(guesses.select("predmet", "predicted")) == bag(expected)
+
+
 def test_the_checked_years_types_are_not_learned(spark, small_dir, tmp_path):
     def relabel(row):
         return {"typ_akce_zkr": "Se", "typ_akce": "x"} if row["typ_akce_zkr"] in TYPES else {}
@@ -66,6 +83,18 @@ def test_forecasts_err_far_less_than_plans(spark, medium_dir):
     assert of_forecast <= 0.45 * of_plan
 
 
+def test_each_course_keeps_its_own_turnout(spark, tmp_path):
+    history = [
+        event("KA", code, rok="2023", plan_obsazeni="100", obsazeni=enrolled)
+        for code, enrolled in [("liked", "90"), ("dull", "30"), ("dull", "-1"), ("dull", "x")] * 20
+    ]
+    plans = {"liked": "200", "dull": "200", "new": "200", None: "?"}
+    asked = [event("KA", code, plan_obsazeni=plan) for code, plan in plans.items()]
+    forecasts = forecast_enrolment(spark, write_tables(tmp_path, timetable=history + asked))
+    expected = {"liked": 180, "dull": 60, "new": 120, None: 60}
+    assert {r.predmet: r.forecast for r in forecasts.collect()} == pytest.approx(expected, rel=0.02)
+
+
 def test_the_forecast_years_enrolment_is_not_learned(spark, small_dir, tmp_path):
     changed = with_2024_changed(small_dir, tmp_path, lambda row: {"obsazeni": "999"})
     forecasts = [
@@ -95,6 +124,22 @@ def test_most_gaps_get_a_teacher_who_really_teaches_there(spark, medium_dir):
     assert len({row[:4] for row in suggestions if row.confirmed}) >= 0.7 * len(gaps)
 
 
+def test_last_years_tutor_comes_before_the_busiest_teacher(spark, tmp_path):
+    steady = [
+        course("KA", f"c{number}", "1", f"/{10 + number}/", "0/2/0", rok=year)
+        for number in range(10)
+        for year in ("2023", "2024")
+    ]
+    gap = [
+        course("KA", "gap", "1", "/7, x/", "0/2/0", rok="2023"),
+        course("KA", "gap", "1", "/?/", "0/0,5/"),
+    ]
+    taught = [event("KA", "gap", "Cv", "7")]
+    data_dir = write_tables(tmp_path, courses=steady + gap, timetable=taught)
+    suggestions = suggest_teachers(spark, data_dir).select("suggestion_no", "idno", "confirmed")
+    assert bag(suggestions) == bag([(1, 7, True), (2, 1, False), (3, 10, False)])
+
+
 def test_every_messy_gap_gets_three_of_its_departments_teachers(spark, messy, messy_dir):
     def table_order(row):
         return [(row.get(name) is not None, row.get(name)) for name in COURSE_COLUMNS]

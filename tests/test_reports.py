@@ -22,7 +22,7 @@ from rosterlens.sources.csv_files import (
     read_typed_csv,
     read_windows_csv,
 )
-from rosterlens.sources.xlsx import first_sheet
+from rosterlens.sources.xlsx import first_sheet, row_count
 from rosterlens.storage.versions import VersionedFolder
 from tests.support import assert_matches_sql, bag, local, run_sql
 
@@ -90,6 +90,7 @@ def test_a_sheet_keeps_text_as_text(zip64):
     write_sheet(content, ["a", "b", "c"], [[None, text, 2**62] for text in texts], zip64)
     expected = [{2: text, 3: str(2**62)} for text in texts]
     assert [cells for _, cells in first_sheet(content.getvalue())][1:] == expected
+    assert row_count(content.getvalue()) == 1 + len(texts)
     with zipfile.ZipFile(content) as package:
         parts = {name: ElementTree.fromstring(package.read(name)) for name in package.namelist()}
     cells = parts["xl/worksheets/sheet1.xml"].findall(".//{*}c")

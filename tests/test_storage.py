@@ -3,7 +3,7 @@
 import pytest
 
 from rosterlens.storage import table as tables
-from rosterlens.storage.scratch import materialize
+from rosterlens.storage.scratch import materialize, materialized_briefly
 from rosterlens.storage.table import StoredTable
 from rosterlens.storage.versions import VersionedFolder
 from tests.support import bag, local
@@ -72,3 +72,11 @@ def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path, rows):
 def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in materialize(rows(("2024", 1))).inputFiles())
+
+
+def test_brief_tables_take_only_their_own_files_with_them(spark, rows):
+    lasting = materialize(rows(("2024", 1)))
+    with materialized_briefly(spark, lasting) as [brief]:
+        assert bag(brief) == bag(lasting)
+    assert not any(local(file).exists() for file in brief.inputFiles())
+    assert lasting.count() == 1
