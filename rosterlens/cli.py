@@ -19,6 +19,7 @@ _SCOPES = {"department": DEPARTMENT, "faculty": FACULTY, "teacher": TEACHER, "pr
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Runs the command given in ``argv``, by default the process's own arguments."""
     arguments = _parser().parse_args(argv)
     arguments.command(arguments)
 

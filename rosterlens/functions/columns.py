@@ -24,6 +24,7 @@ def text_array(texts: Iterable[str]) -> str:
 
 
 def as_column(value: ColumnOrName) -> Column:
+    """The column itself, or the one of that exact name; a dot is part of the name."""
     return F.expr(quoted(value)) if isinstance(value, str) else value
 
 
@@ -63,5 +64,6 @@ def labels_where(conditions: Mapping[str, str]) -> Column:
 
 
 def labels_where_sql(conditions: Mapping[str, str]) -> str:
+    """``labels_where`` as SQL."""
     labels = (f"IF({sql}, array({literal(label)}), array())" for label, sql in conditions.items())
     return f"concat({', '.join(['CAST(array() AS ARRAY<STRING>)', *labels])})"

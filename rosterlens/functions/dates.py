@@ -31,6 +31,7 @@ def academic_year(day: ColumnOrName, first_month: int = AUGUST) -> Column:
 
 
 def is_year(text: ColumnOrName) -> Column:
+    """Whether the text is exactly four ASCII digits."""
     return as_column(text).rlike(r"\A[0-9]{4}\z")
 
 

@@ -16,10 +16,12 @@ def is_member_sql(ids: str, idno: str) -> str:
 
 
 def is_member(ids: str, idno: str) -> Column:
+    """Whether the list holds the ID; never null."""
     return F.expr(is_member_sql(ids, idno))
 
 
 def or_empty(ids: ColumnOrName) -> Column:
+    """The list, or an empty one in place of null."""
     return F.coalesce(ids, F.expr("array()"))
 
 

@@ -25,8 +25,10 @@ def can_hold(*names: str) -> Column:
 
 
 def to_carrier(name: str) -> Column:
+    """Text whose bytes in the ``CARRIER_ENCODING`` are the column's in windows-1250."""
     return F.expr(f"translate({quoted(name)}, {_CHARACTERS}, {_CARRIERS})")
 
 
 def from_carrier(name: str) -> Column:
+    """The true text of windows-1250 bytes that were read in the ``CARRIER_ENCODING``."""
     return F.expr(f"translate({quoted(name)}, {_CARRIERS}, {_CHARACTERS})")

@@ -21,6 +21,7 @@ _MIN_LEAF_ROWS = 30
 
 
 def is_labelled() -> Column:
+    """Whether the event is typed exactly as a lecture, tutorial or seminar."""
     return F.col(EVENT_TYPE).isin(TYPES)
 
 

@@ -58,6 +58,7 @@ class WithoutEventsRule(StaffingRule):
 
     @classmethod
     def of(cls, role: Role, stem: str) -> "WithoutEventsRule":
+        """The rule for a role, with the file stem of its report."""
         columns = (*COURSE_KEY, role.names, role.ids, "idno", "ucitele_bez_hodin", "jmena")
         return cls(f"{role.name}_without_events", stem, columns, role)
 
@@ -69,6 +70,7 @@ class NotInSyllabusRule(StaffingRule):
 
     @classmethod
     def of(cls, role: Role, stem: str) -> "NotInSyllabusRule":
+        """The rule for a role, with the file stem of its report."""
         event = ("katedra", "zkratka", "idno", EVENT_TYPE, "rok", *EVENT_SLOT)
         course = ("katedra_right", "nazev", role.names, role.ids)
         return cls(f"{role.name}_not_in_syllabus", stem, (*event, *course, "jmena"), role)

@@ -76,6 +76,7 @@ class Role:
 
     @property
     def ids(self) -> str:
+        """The column that lists the IDs of the role's teachers."""
         return f"{self.names}_ucit_idno"
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a raw table lies in a data folder."""
     return f"{data_dir}/{name}.parquet"
 
 

@@ -21,6 +21,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return hadoop_storage(spark, path).makeQualified(hadoop_path(spark, path)).toString()
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    return hadoop_storage(spark, folder).getContentSummary(hadoop_path(spark, folder)).getLength()
+
+
 def open_storage(folder: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a ``qualified`` folder."""
     if folder.startswith("file:"):

@@ -12,6 +12,7 @@ from rosterlens.operators.frames import union_all
 from rosterlens.operators.joins import split_join
 from rosterlens.operators.ordering import newer_than
 from rosterlens.session import concurrently
+from rosterlens.storage.files import stored_bytes
 from rosterlens.storage.scratch import materialized_briefly
 from rosterlens.storage.versions import VersionedFolder
 
@@ -23,7 +24,7 @@ class StoredTable:
 
     A change writes only the changed rows, as a new segment. With a ``key``, the rows that a segment
     holds for a key hide that key's rows in all earlier segments; without one, segments add up.
-    Every ``MAX_SEGMENTS`` changes they are folded into one, which keeps reading cheap.
+    At ``MAX_SEGMENTS`` the recent ones are folded into one, which keeps reading cheap.
 
     ``by_year`` lays the files out by ``rok``, so that reading one year skips the others.
     """
@@ -37,6 +38,7 @@ class StoredTable:
         self._by_year = by_year
 
     def exists(self) -> bool:
+        """Whether anything has been published yet."""
         return self._versions.record() is not None
 
     def read(self, year: int | None = None) -> DataFrame:
@@ -45,9 +47,7 @@ class StoredTable:
         base, *changes = self._segments(record)
         if year is not None and record["by_year"]:
             base = base.where(F.col("_year") == str(year))
-        rows = union_all([base, *changes])
-        if changes and record["key"]:
-            rows = _without_hidden(rows, union_all(changes), record["key"])
+        rows = _without_hidden([base, *changes], record["key"])
         if year is not None:
             rows = rows.where(F.col("rok") == str(year))
         return _live(rows)
@@ -75,15 +75,15 @@ class StoredTable:
             # A stateful stream stores its state only while the batch is being consumed.
             rows.write.format("noop").mode("append").save()
             return
-        if record and len(record["earlier"]) + 1 >= MAX_SEGMENTS:
-            self._publish(self.read().withColumn("_live", F.lit(True)), [], last_batch)
+        if record and len(_folders(record)) >= MAX_SEGMENTS:
+            self._fold(record)
             record = self._versions.record()
 
         segment = rows.withColumn("_live", F.lit(True))
         if cleared is not None:
             gone = cleared.select(*self._key, F.lit(False).alias("_live"))
             segment = segment.unionByName(gone, allowMissingColumns=True)
-        earlier = [*record["earlier"], record["folder"]] if record else []
+        earlier = _folders(record) if record else []
         self._publish(segment, earlier, last_batch if batch_id is None else batch_id)
 
     def merge_newer(
@@ -104,6 +104,16 @@ class StoredTable:
             rivals = stored.join(keys, whole_key == F.col("_key"), "left_semi")
             self.merge(newer_than(offered, rivals, self._key, order), batch_id=batch_id)
 
+    def _fold(self, record: dict) -> None:
+        """Old segments that outweigh all later ones stay, so small changes rewrite little."""
+        folders = _folders(record)
+        sizes = [stored_bytes(self._spark, f"{self._versions.path}/{name}") for name in folders]
+        kept = 0
+        while kept < (MAX_SEGMENTS - 1) // 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        rows = _without_hidden(self._segments(record)[kept:], record["key"]).drop("_segment")
+        self._publish(rows if kept else rows.where("_live"), folders[:kept], record["batch_id"])
+
     def _publish(self, segment: DataFrame, earlier: list[str], batch_id: int | None) -> None:
         if self._by_year:
             # Folder names cannot keep null, empty and junk years apart, so rok stays in the files.
@@ -123,7 +133,7 @@ class StoredTable:
         reader = self._spark.read.schema(StructType.fromJson(record["schema"]))
         return [
             reader.parquet(f"{self._versions.path}/{folder}").withColumn("_segment", F.lit(number))
-            for number, folder in enumerate([*record["earlier"], record["folder"]])
+            for number, folder in enumerate(_folders(record))
         ]
 
 
@@ -136,15 +146,22 @@ def replace_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
     )
 
 
+def _folders(record: dict) -> list[str]:
+    return [*record["earlier"], record["folder"]]
+
+
 def _live(rows: DataFrame) -> DataFrame:
     """Leaves out the markers of cleared keys, and the table's own columns."""
     return rows.where("_live").drop("_segment", "_live", "_year")
 
 
-def _without_hidden(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drops the rows whose key a later segment holds. Only the changes are aggregated."""
+def _without_hidden(segments: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """The rows whose key no later segment holds. The first segment is not aggregated."""
+    rows = union_all(segments)
+    if len(segments) == 1 or not key:
+        return rows
     whole_key = F.struct(*key).alias("_key")
-    changed = changes.groupBy(whole_key).agg(F.max("_segment").alias("_latest"))
+    changed = union_all(segments[1:]).groupBy(whole_key).agg(F.max("_segment").alias("_latest"))
     return (
         split_join(rows.select("*", whole_key), changed, ["_key"], "left")
         .where("_latest IS NULL OR _latest = _segment")

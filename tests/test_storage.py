@@ -62,6 +62,17 @@ def test_a_repeated_batch_counts_once_even_after_folding(spark, tmp_path, rows,
     assert len({local(file).parent for file in table.read().inputFiles()}) <= 2
 
 
+def test_folding_small_changes_leaves_a_large_segment_alone(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_SEGMENTS", 4)
+    table = StoredTable(spark, str(tmp_path), ["value"], by_year=True)
+    large = table.replace(spark.range(50_000).selectExpr("'2023' AS rok", "int(id) AS value"))
+    for value in range(5):
+        table.merge(rows(("2024", value)), cleared=rows((None, value + 1), (None, value + 10)))
+    assert set(large.inputFiles()) <= set(table.read().inputFiles())
+    assert bag(table.read(year=2024)) == bag(("2024", value) for value in range(5))
+    assert table.read().count() == 50_000 - len([5, *range(10, 15)])
+
+
 def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path, rows):
     table = StoredTable(spark, str(tmp_path), ["rok"])
     table.merge_newer(rows(("2023", 5), (None, 5), ("2024", None)), ["value"])
