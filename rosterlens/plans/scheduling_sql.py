@@ -58,28 +58,33 @@ TEACHING_LOAD = over_whole_tables(
 )
 
 
-def _reachable(member: str, tie: str, condition: str) -> str:
-    """A clause with each ``member`` and everybody connected to it through a shared ``tie``."""
-    return f"""reachable AS (
+def _grouped(member: str, tie: str, condition: str) -> str:
+    """A clause with each ``member``, and the ``leader`` and size of the group that ties put it in.
+
+    The leader is the least member that reaches it, so only one without lesser neighbours sets out.
+    """
+    return f"""grouped AS (
         WITH RECURSIVE
             tied AS (
-                SELECT DISTINCT rok, {member} AS member, {tie} AS tie FROM event_teacher
+                SELECT DISTINCT rok, {member} AS member,
+                       min({member}) OVER (PARTITION BY rok, {tie}) AS next
+                FROM event_teacher
                 WHERE rok <> '' AND katedra <> '' AND predmet <> '' AND {condition}),
-            link AS (
-                SELECT DISTINCT rok, a.member AS other, b.member AS next
-                FROM tied a JOIN tied b USING (rok, tie)),
+            link AS (FROM tied UNION SELECT rok, next, member FROM tied),
             walk AS (
-                SELECT DISTINCT rok, member, member AS other FROM tied
-                UNION SELECT rok, member, next FROM walk JOIN link USING (rok, other))
-        FROM walk)"""
+                SELECT rok, member AS origin, member FROM link
+                GROUP BY rok, member HAVING min(next) = member
+                UNION SELECT rok, origin, next FROM walk JOIN link USING (rok, member))
+        SELECT *, count(*) OVER (PARTITION BY rok, leader) AS group_size
+        FROM (SELECT rok, member, min(origin) AS leader FROM walk GROUP BY ALL))"""
 
 
 JOINTLY_TAUGHT_COURSES = over_whole_tables(
-    _reachable("[katedra, predmet]", "grup_idno", "grup_idno <> ''"),
+    _grouped("[katedra, predmet]", "grup_idno", "grup_idno <> ''"),
     """
-    SELECT rok, member[1] AS katedra, member[2] AS predmet, min(other)[1] AS lead_katedra,
-           min(other)[2] AS lead_predmet, count(*) AS group_size
-    FROM reachable GROUP BY rok, member HAVING group_size > 1
+    SELECT rok, member[1] AS katedra, member[2] AS predmet, leader[1] AS lead_katedra,
+           leader[2] AS lead_predmet, group_size
+    FROM grouped WHERE group_size > 1
     """,
 )
 
@@ -96,7 +101,6 @@ JOINT_SYLLABUS_CONFLICTS = over_whole_tables(
 )
 
 SHARED_STAFF_GROUPS = over_whole_tables(
-    _reachable("idno", "[katedra, predmet]", "idno IS NOT NULL"),
-    """SELECT rok, member AS idno, min(other) AS group_id, count(*) AS group_size
-       FROM reachable GROUP BY ALL""",
+    _grouped("idno", "[katedra, predmet]", "idno IS NOT NULL"),
+    "SELECT rok, member AS idno, leader AS group_id, group_size FROM grouped",
 )
