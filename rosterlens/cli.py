@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pathlib import Path
 from typing import Any
 
+from rosterlens.operators.frames import MissingColumnsError
 from rosterlens.plans.registry import JOBS
 from rosterlens.plans.requests import audit
 from rosterlens.schema import DEPARTMENT, FACULTY, PROGRAMME, REPORT_FORMATS, TEACHER
 from rosterlens.session import build_session
 from rosterlens.sinks.reports import write_report
-from rosterlens.sources.service import HttpTransport
+from rosterlens.sources.service import HttpTransport, PullFailedError
 from rosterlens.sources.tables import Tables
 
 _SCOPES = {"department": DEPARTMENT, "faculty": FACULTY, "teacher": TEACHER, "programme": PROGRAMME}
@@ -21,7 +22,10 @@ _SCOPES = {"department": DEPARTMENT, "faculty": FACULTY, "teacher": TEACHER, "pr
 def main(argv: Sequence[str] | None = None) -> None:
     """Runs the command given in ``argv``, by default the process's own arguments."""
     arguments = _parser().parse_args(argv)
-    arguments.command(arguments)
+    try:
+        arguments.command(arguments)
+    except (MissingColumnsError, PullFailedError) as error:
+        raise SystemExit(str(error)) from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -44,7 +48,7 @@ def _parser() -> argparse.ArgumentParser:
         default=[],
         type=_job_parameter,
         metavar="NAME=JSON",
-        help="a parameter of the job, such as year=2024",
+        help="a parameter of the job, such as year=2024; a list of one may be given bare",
     )
 
     scoped = commands.add_parser("audit", help="write one user's thirteen reports for a scope")
@@ -83,9 +87,13 @@ def _run_job(arguments: argparse.Namespace) -> None:
     job, parameters = JOBS[arguments.job], dict(arguments.set)
     if arguments.output_dir:
         parameters["output_dir"] = arguments.output_dir
-    accepted = list(inspect.signature(job).parameters)[2:]
+    signature = inspect.signature(job).parameters
+    accepted = list(signature)[2:]
     if unknown := [name for name in parameters if name not in accepted]:
         raise SystemExit(f"{arguments.job} does not take {unknown}; it takes {accepted}")
+    for name, value in parameters.items():
+        if "Sequence" in str(signature[name].annotation) and isinstance(value, str | int):
+            parameters[name] = [str(value)]
 
     result = job(build_session(arguments.master), arguments.data_dir, **parameters)
     if not arguments.save:

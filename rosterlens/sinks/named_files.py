@@ -64,7 +64,8 @@ def write_files(
     sizes = lines.groupBy("file").agg(
         F.expr("count(record) AS rows"), F.expr("sum(octet_length(record)) AS bytes")
     )
-    totals = sizes.selectExpr("count(*)", "sum(rows)", "max(rows)", "max(bytes)")
+    with_parts = f"sum(greatest(ceil(rows / {max_rows}), 1))"
+    totals = sizes.selectExpr(with_parts, "sum(rows)", "max(rows)", "max(bytes)")
     files, rows, most_rows, most_bytes = (total or 0 for total in totals.first())
     cores = lines.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, files), files // _FILES_PER_TASK, rows // _ROWS_PER_TASK + 1)

@@ -14,8 +14,9 @@ def test_jobs_are_listed(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
 
 
-def test_a_job_takes_parameters_and_saves_its_result(spark, small_dir, tmp_path):
-    options = ["--set", 'rules=["no_guarantor"]', "--save", f"{tmp_path}/result"]
+@pytest.mark.parametrize("rules", ['["no_guarantor"]', "no_guarantor"])
+def test_a_job_takes_parameters_and_saves_its_result(spark, small_dir, tmp_path, rules):
+    options = ["--set", f"rules={rules}", "--save", f"{tmp_path}/result"]
     main(["run", "all_findings", "--data-dir", small_dir, "--output-dir", str(tmp_path), *options])
     saved = spark.read.parquet(f"{tmp_path}/result")
     assert {row.rule for row in saved.collect()} == {"no_guarantor"}

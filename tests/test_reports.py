@@ -101,6 +101,7 @@ def test_a_long_report_continues_in_further_workbooks(spark, tmp_path):
     rows = spark.range(25).selectExpr("lpad(string(id * 7 % 25), 2, '0') AS code")
     written = write_workbooks(rows, str(tmp_path), "long", sorted_by="code", max_rows=10)
     assert sorted(row.rows for row in written.collect()) == [5, 10, 10]
+    assert written.rdd.getNumPartitions() == min(3, spark.sparkContext.defaultParallelism)
     sheets = [sheet_rows(tmp_path / f"long{part}.xlsx") for part in ("", ".part2", ".part3")]
     assert [sheet[0] for sheet in sheets] == [{1: "code"}] * 3
     assert [row[1] for sheet in sheets for row in sheet[1:]] == [f"{n:02}" for n in range(25)]
