@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlens.operators.ordering import newest
@@ -69,7 +69,7 @@ class DepartmentAudits(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with materialized_briefly(self.spark, with_verdicts(batch).drop("records")) as [checked]:
             self._keep(checked, batch_id)
-        with materialized_briefly(self.spark, self._due_pulls(batch_id)) as [due]:
+        with materialized_briefly(self.spark, self._due_pulls()) as [due]:
             self._audit(due, batch_id)
 
     def result(self) -> DataFrame:
@@ -78,8 +78,7 @@ class DepartmentAudits(StreamJob):
     def _keep(self, checked: DataFrame, batch_id: int) -> None:
         rejected = checked.where("verdict <> 'ok'")
         usable = checked.where((F.col("verdict") == "ok") & F.col("service").isin(*SERVICE_HEADERS))
-        arrived = usable.selectExpr(*PULL_KEY, *PULL_ORDER, "body", f"{batch_id}L AS batch_id")
-        latest = newest(arrived, PULL_KEY, PULL_ORDER)
+        latest = newest(usable.select(*PULL_KEY, *PULL_ORDER, "body"), PULL_KEY, PULL_ORDER)
         concurrently(
             self.spark,
             [
@@ -88,15 +87,19 @@ class DepartmentAudits(StreamJob):
             ],
         )
 
-    def _due_pulls(self, batch_id: int) -> DataFrame:
-        """Both pulls of the department years that the batch changed, even if it is repeated."""
-        pulls = self.pulls.read()
-        changed = (
-            pulls.groupBy(*_DEPARTMENT_YEAR)
-            .agg(F.expr(f"count(*) = {len(_AUDITED)} AND max(batch_id) = {batch_id} AS due"))
-            .where("due")
+    def _due_pulls(self) -> DataFrame:
+        """Both pulls of each department year that the batch changed, if it has both.
+
+        A repeated batch is not merged again, so its changes are still the table's last.
+        """
+        changed = self.pulls.last_change().select(*_DEPARTMENT_YEAR)
+        services = F.count("*").over(Window.partitionBy(*_DEPARTMENT_YEAR))
+        return (
+            self.pulls.read()
+            .join(changed, _DEPARTMENT_YEAR, "left_semi")
+            .withColumn("services", services)
+            .where(F.col("services") == len(_AUDITED))
         )
-        return pulls.join(changed, _DEPARTMENT_YEAR, "left_semi")
 
     def _audit(self, pulls: DataFrame, batch_id: int) -> None:
         def records(service: str) -> DataFrame:
