@@ -61,6 +61,17 @@ def connected_groups(memberships: DataFrame, links_per_chunk: int = LINKS_PER_CH
     return split_join(members, groups, ["root"]).drop("root")
 
 
+def least_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For the links ``a[i]``-``b[i]`` that one task holds, the least node that each one reaches."""
+    root = np.arange(nodes)
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root, shortcut := root[root]):
+            root = shortcut
+    return root
+
+
 def _components(links: DataFrame, links_per_chunk: int) -> DataFrame:
     """``(node, root)`` for the text nodes of links ``(a, b)``; connected nodes share a root.
 
@@ -119,13 +130,6 @@ def _contract(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
     lots[codes] = np.concatenate([batch[f"{end}_lot"] for end in "ab" for batch in chunk])
     by_lot = np.argsort(lots)
 
-    a, b = np.split(np.argsort(by_lot)[codes], 2)
-    root = np.arange(len(lots))
-    while (apart := root[a] != root[b]).any():
-        a, b = root[a[apart]], root[b[apart]]
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(root, shortcut := root[root]):
-            root = shortcut
-
+    root = least_connected(*np.split(np.argsort(by_lot)[codes], 2), len(lots))
     nodes = ends.dictionary.take(by_lot)
     return pa.record_batch({"node": nodes, "lot": lots[by_lot][root], "root": nodes.take(root)})

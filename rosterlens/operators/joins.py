@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.functions.columns import quoted
+from rosterlens.functions.columns import as_column, present, quoted
+from rosterlens.session import shuffle_partitions
+
+ROWS_PER_SALT = 64
 
 
 def split_join(
@@ -25,6 +28,47 @@ def split_join(
     )
 
 
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The commonest keys, each with the number of tasks to spread it over as ``_ways``.
+
+    There are at most as many as shuffle partitions, so they can always be broadcast, and no other
+    key has more rows than an average partition.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    keys = [as_column(name) for name in on]
+    return (
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("_rows"))
+        .where(F.col("_rows") > ROWS_PER_SALT)
+        .orderBy(F.desc("_rows"), *keys)
+        .limit(tasks)
+        .select(*keys, F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(tasks)).alias("_ways"))
+    )
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """An inner or left join that deals the ``rows`` of hot and null keys out by ``spread_by``.
+
+    Only the hot keys' ``lookup`` rows are copied. Unlike ``split_join`` it needs no help from
+    adaptive execution, at the price of one more pass over the keys of ``rows``.
+    """
+    hot = F.broadcast(hot_keys(rows, on))
+    ways = F.coalesce("_ways", F.lit(1))
+    row_ways = F.when(present(*on), ways).otherwise(shuffle_partitions(rows.sparkSession))
+    salt = F.pmod(F.xxhash64(*map(as_column, spread_by)), row_ways)
+    salted = rows.join(hot, list(on), "left").withColumn("_salt", salt)
+    copied = lookup.join(hot, list(on), "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
+    )
+    return salted.drop("_ways").join(copied.drop("_ways"), [*on, "_salt"], how).drop("_salt")
+
+
 def without_match(groups: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The aggregated ``groups`` whose key is not among the distinct ``keys``.
 

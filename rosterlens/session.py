@@ -47,10 +47,16 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
         return [action.result() for action in started]
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session deals a shuffle to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deals rows that are costly to decode over all cores, if they come from only a few files."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    # Counted in the JVM, which has listed the files anyway; their names never reach Python.
+    return rows.repartition(cores) if len(rows._jdf.inputFiles()) < cores else rows
 
 
 def ship_with_tasks() -> None:

@@ -30,6 +30,16 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/rosterlens/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A ``fresh_folder`` that is removed when the block ends."""
+    own_folder = fresh_folder(spark, label)
+    try:
+        yield own_folder
+    finally:
+        hadoop_storage(spark, own_folder).delete(hadoop_path(spark, own_folder), True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Computes the rows once for several readers. Unlike a cache, it survives lost executors."""
     shared_folder(rows.sparkSession)
@@ -57,15 +67,12 @@ def materialized_briefly(spark: SparkSession, *tables: DataFrame) -> Iterator[li
 
     The tables are read back in the given session, whichever they came from.
     """
-    own_folder = fresh_folder(spark, "batch")
-    writes = (
-        partial(_written, rows, f"{own_folder}/{number}", reader=spark)
-        for number, rows in enumerate(tables)
-    )
-    try:
+    with temporary_folder(spark, "batch") as folder:
+        writes = (
+            partial(_written, rows, f"{folder}/{number}", reader=spark)
+            for number, rows in enumerate(tables)
+        )
         yield concurrently(spark, writes)
-    finally:
-        hadoop_storage(spark, own_folder).delete(hadoop_path(spark, own_folder), True)
 
 
 def _written(
