@@ -1,20 +1,30 @@
 """Ready-made jobs: each operator over a whole stored table, with production parameters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlens.functions.columns import once
+from rosterlens.llm.batches import corpus
 from rosterlens.llm.decontamination import find_contamination
+from rosterlens.llm.learning import held_out, training_labels
 from rosterlens.llm.packing import pack
+from rosterlens.llm.pii import fit_on_corpus, personal_spans
+from rosterlens.llm.pii_patterns import PATTERN_KINDS
+from rosterlens.llm.quality_classifier import fit_quality
+from rosterlens.llm.quality_rules import judge_quality
 from rosterlens.llm.simhash import near_duplicate_groups
 from rosterlens.llm.token_counts import Vocabulary, count_tokens
 from rosterlens.llm.token_files import read_token_files, write_token_files
 from rosterlens.llm.tokenizer import TextEncoder, tokenizer_file
+from rosterlens.llm.toxicity import fit_toxicity
 from rosterlens.llm.warc import archive_pages, header_field, page_id_of, read_archive
 from rosterlens.sources.tables import table_path
 from rosterlens.storage.scratch import fresh_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
+TOXIC_FROM = 0.5
+GOOD_FROM = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,6 +60,40 @@ def packed_sequences(
     return pack(tokens, encoder.id_type, capacity=2048).drop("ids")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those from patterns."""
+
+    def listed(spans: Column) -> Column:
+        fields = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(fields, ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("found", lambda span: span.kind.isin(*kinds))
+
+    docs = read_table(spark, data_dir, "documents")
+    found = corpus(docs).select("doc_id", once(personal_spans(fit_on_corpus(docs))).alias("found"))
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether it passes the rules and is ordinary for its source."""
+    return judge_quality(read_table(spark, data_dir, "documents")).select(
+        *"doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept".split()
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned without the held-out labels."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = fit_toxicity(docs, training_labels(labels, "toxic"))
+    return _predictions(corpus(docs), model.score(), TOXIC_FROM)
+
+
 def token_files(
     spark: SparkSession,
     data_dir: str,
@@ -63,6 +107,14 @@ def token_files(
     return read_token_files(spark, path).drop("ids")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned without the held-out labels."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    size_class = F.floor(F.log2("n_chars"))
+    model = fit_quality(docs, training_labels(labels, "quality"), metadata=(size_class,))
+    return _predictions(corpus(docs, F.col("n_chars")), model.score(), GOOD_FROM)
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's words, greedy word pieces and unknown words."""
     vocabulary = Vocabulary.from_sentencepiece(tokenizer_file(PIECE_TOKENIZER, tokenizer_dir))
@@ -86,3 +138,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id in its group of near copies."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=3, radius=2)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
