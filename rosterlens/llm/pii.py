@@ -7,6 +7,7 @@ found wherever else the text names them. Each text is labelled where it lies, wi
 from collections.abc import Sequence
 from functools import partial
 from itertools import batched, cycle, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,19 +17,30 @@ from pyspark.sql import functions as F
 from rosterlens.functions.columns import ColumnOrName, as_column
 from rosterlens.llm.batches import buffers, over_texts, whole_text
 from rosterlens.llm.pii_examples import plant_examples
-from rosterlens.llm.pii_graph import FEATURE_BITS, candidates
+from rosterlens.llm.pii_graph import FIRST_CUE, Candidates, candidates
 from rosterlens.llm.pii_patterns import PATTERN_KINDS, TELLTALES, Span, pattern_spans
-from rosterlens.llm.skip_chain import Field, Graph
+from rosterlens.llm.skip_chain import Field
 from rosterlens.llm.words import among
 
 _LABELS = (None, "name", "secret")
 KINDS = (*PATTERN_KINDS, *_LABELS[1:])
 
+Example = tuple[str, Sequence[Span]]
+
 _TEXTS_PER_STEP = 50
+_LEAST_CUE_USES = 5
+_LEAST_CUE_PRECISION = 0.75
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 
-def fit_on_corpus(docs: DataFrame, training_texts: int = 1000, max_bytes: int = 2500) -> Field:
+class EntityModel(NamedTuple):
+    """The contexts that announce an entity, and the potentials of the CRF."""
+
+    cues: np.ndarray
+    field: Field
+
+
+def fit_on_corpus(docs: DataFrame, training_texts: int = 1000, max_bytes: int = 2500) -> EntityModel:
     """Trains the CRF on invented mentions planted into texts of the corpus.
 
     The sample is at most ``training_texts`` texts of at most ``max_bytes``, chosen by their hash.
@@ -44,13 +56,21 @@ def fit_on_corpus(docs: DataFrame, training_texts: int = 1000, max_bytes: int =
     return fit_on_examples([plant_examples(text, seed) for seed, text in enumerate(backgrounds)])
 
 
-def fit_on_examples(examples: Sequence[tuple[str, Sequence[Span]]], epochs: int = 6) -> Field:
+def fit_on_examples(examples: Sequence[Example], epochs: int = 10) -> EntityModel:
     """Trains the CRF on texts whose spans of the kinds ``name`` and ``secret`` are all given."""
-    batches = [_labelled_graph(some) for some in batched(examples, _TEXTS_PER_STEP)]
-    return Field.fit(batches, len(_LABELS), 1 << FEATURE_BITS, epochs)
-
-
-def personal_spans(model: Field, text: ColumnOrName = "text") -> Column:
+    labelled = [_labelled_nodes(some) for some in batched(examples, _TEXTS_PER_STEP)]
+    cues = _select_cues(labelled)
+    labels, features, edge_kinds = len(_LABELS), FIRST_CUE + len(cues), len(labelled[0][0].edges)
+    free = np.full((labels, features), np.inf)
+    free[0] = free[:, 0] = 0
+    # A cue never counts against a label, and an edge only ever charges for disagreement.
+    least = Field(np.where(np.arange(features) < FIRST_CUE, -free, 0), np.full(edge_kinds, -np.inf))
+    most = Field(free, np.zeros(edge_kinds))
+    batches = [(nodes.graph(cues), truth) for nodes, truth in labelled]
+    return EntityModel(cues, Field.fit(batches, least, most, epochs))
+
+
+def personal_spans(model: EntityModel, text: ColumnOrName = "text") -> Column:
     """The text's ``(kind, start, end)`` in code points, in the order of ``KINDS``, then by start.
 
     Patterns of different kinds may overlap; the CRF only adds spans outside them. Where its labels
@@ -63,7 +83,7 @@ def personal_spans(model: Field, text: ColumnOrName = "text") -> Column:
     return over_texts(spans, "array<struct<kind: string, start: int, end: int>>", text)
 
 
-def redacted(model: Field, text: ColumnOrName = "text") -> Column:
+def redacted(model: EntityModel, text: ColumnOrName = "text") -> Column:
     """The text with each span replaced by its kind, as in ``[EMAIL]``. Null stays null.
 
     Overlapping spans become one marker, that of the first.
@@ -72,7 +92,7 @@ def redacted(model: Field, text: ColumnOrName = "text") -> Column:
     return F.when(as_column(text).isNotNull(), cleaned)
 
 
-def find_spans(model: Field, texts: pa.Array) -> list[list[Span]]:
+def find_spans(model: EntityModel, texts: pa.Array) -> list[list[Span]]:
     """``personal_spans`` for a batch of texts."""
     data, offsets = buffers(texts)
     spans = [[] for _ in range(len(texts))]
@@ -87,13 +107,13 @@ def find_spans(model: Field, texts: pa.Array) -> list[list[Span]]:
             taken[base + start : base + end] = True
 
     nodes = candidates(data, offsets)
-    labels = model.marginals(nodes.graph).argmax(axis=0)
+    labels = model.field.marginals(nodes.graph(model.cues)).argmax(axis=0)
     marked = np.flatnonzero(labels)
     starts, ends = np.zeros((2, len(labels)), np.int64)
     starts[marked], ends[marked] = code_points(nodes.starts[marked]), code_points(nodes.ends[marked])
     labels[marked[taken[starts[marked]] | taken[ends[marked] - 1]]] = 0
 
-    left, right = nodes.graph.edges[0]
+    left, right = nodes.edges[0]
     continues = np.zeros(len(labels) + 1, bool)
     continues[right] = labels[left] == labels[right]
     for label, kind in enumerate(_LABELS[1:], 1):
@@ -109,7 +129,7 @@ def _code_point_counter(data: np.ndarray):
     return lambda positions: positions - continuations.searchsorted(positions)
 
 
-def _labelled_graph(examples: Sequence[tuple[str, Sequence[Span]]]) -> tuple[Graph, np.ndarray]:
+def _labelled_nodes(examples: Sequence[Example]) -> tuple[Candidates, np.ndarray]:
     data, offsets = buffers(pa.array([text for text, _ in examples], pa.string()))
     code_points = _code_point_counter(data)
     truth = np.zeros(len(data), np.int64)
@@ -117,10 +137,19 @@ def _labelled_graph(examples: Sequence[tuple[str, Sequence[Span]]]) -> tuple[Gra
         for kind, start, end in spans:
             truth[base + start : base + end] = _LABELS.index(kind)
     nodes = candidates(data, offsets)
-    return nodes.graph, truth[code_points(nodes.starts)]
+    return nodes, truth[code_points(nodes.starts)]
+
+
+def _select_cues(labelled: Sequence[tuple[Candidates, np.ndarray]]) -> np.ndarray:
+    """The contexts that recur, and nearly always around an entity."""
+    contexts = np.hstack([nodes.contexts for nodes, _ in labelled])
+    is_entity = np.tile(np.concatenate([truth > 0 for _, truth in labelled]), len(contexts))
+    distinct, which, uses = np.unique(contexts.ravel(), return_inverse=True, return_counts=True)
+    hits = np.bincount(which, is_entity, len(distinct))
+    return distinct[(hits >= _LEAST_CUE_USES) & (hits >= _LEAST_CUE_PRECISION * (uses + 1))]
 
 
-def _redact(model: Field, texts: pa.Array) -> pa.Array:
+def _redact(model: EntityModel, texts: pa.Array) -> pa.Array:
     def clean(text: str, spans: list[Span]) -> str:
         parts, copied = [], 0
         for kind, start, end in sorted(spans, key=lambda span: span.start):

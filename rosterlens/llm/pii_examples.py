@@ -68,12 +68,14 @@ def plant_examples(background: str, seed: int) -> tuple[str, list[Span]]:
         *_coded(chance),
         *_heading(chance, background),
     ]
-    chance.shuffle(mentions)
-    gaps = [0, *(gap.end() for gap in re.finditer(r"\s+", background))]
+    # An introduction mostly, but not always, comes before the bare mentions.
+    mentions.sort(key=lambda mention: chance.random() + 0.5 * (mention[0] in _BARE))
+    # A mention right before an unrelated capital would teach that names end in mid-run.
+    gaps = [gap.end() for gap in re.finditer(r"\s+(?=[a-z])", background)] or [0]
     text, spans, copied = "", [], 0
     for gap, (phrase, value, kind) in zip(sorted(chance.choices(gaps, k=len(mentions))), mentions):
         before, _, after = phrase.partition("{}")
-        text += background[copied:gap] + before
+        text += (background[copied:gap] or "and ") + before
         if kind:
             spans.append(Span(kind, len(text), len(text) + len(value)))
         text, copied = f"{text}{value}{after} ", gap
@@ -82,7 +84,7 @@ def plant_examples(background: str, seed: int) -> tuple[str, list[Span]]:
 
 def _named(chance: random.Random, introductions: tuple, kind: str | None) -> list[_Mention]:
     first, last = (_proper_word(chance) for _ in range(2))
-    forms = [last, last, last, first, f"{first} {last}", last.upper(), last + "s" * (len(last) > 5)]
+    forms = [last, last, last, first, f"{first} {last}", last.upper(), last + "s" * (len(last) > 4)]
     introduction = chance.choice(introductions), chance.choice([last, *[f"{first} {last}"] * 2]), kind
     if introduction[1] == last:
         forms.remove(first)

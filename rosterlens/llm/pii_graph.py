@@ -2,8 +2,11 @@
 
 Its nodes are the words that could be part of a name or a secret: those with a capital or a digit.
 All other words are fixed as ordinary, and enter through their neighbours' features. Edges join
-nodes that are next to each other, every repeat of a word to its first use in the text, and the
-first uses of words with one stem. A word used n times thus has n - 1 skip edges, not n squared.
+nodes that are next to each other, every repeat of a word to its first use in the text, and a word
+to the same word with a short ending. A word used n times thus has n - 1 skip edges, not n squared.
+
+Only the first of such a family is judged by its form. Every member adds the cues around it, which
+can only speak for a label, so no number of bare mentions outvotes one introduction.
 """
 
 import string
@@ -22,24 +25,37 @@ from rosterlens.llm.words import (
     word_hashes,
 )
 
-FEATURE_BITS = 17
+# Feature 0 is no feature. Each template of form is hashed into a range of its own; cues follow.
+_FORM_BITS = 14
+_FORM_RANGES = np.arange(1, 7)[:, None] << _FORM_BITS
+FIRST_CUE = (len(_FORM_RANGES) + 1) << _FORM_BITS
 
 _LOWER, _UPPER, _DIGIT = 1, 2, 4
 _CLASSES = {string.ascii_lowercase: _LOWER, string.ascii_uppercase: _UPPER, string.digits: _DIGIT}
 # Which characters of one or two UTF-8 bytes are capitals: Latin, Greek, Cyrillic and Armenian.
 _IS_CAPITAL = np.array([chr(code).isupper() for code in range(1 << 11)])
 _LENGTH_STEPS = [2, 3, 4, 8, 12, 16, 24]
-_STEM_BYTES = 6
+_LEAST_KEY_BYTES = 16
+_LEAST_STEM_BYTES = 5
+_ENDING_BYTES = (1, 2)
 _JOINERS = list(b" -'")
 
 
 class Candidates(NamedTuple):
-    """The nodes of some texts: which text each is in, its bytes, and the graph."""
+    """The nodes of some texts: the text and bytes of each, its features, and the edges."""
 
     text: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-    graph: Graph
+    forms: np.ndarray
+    contexts: np.ndarray
+    edges: tuple[tuple[np.ndarray, np.ndarray], ...]
+
+    def graph(self, cues: np.ndarray) -> Graph:
+        """The graph in which, of all hashed contexts, only the sorted ``cues`` are features."""
+        place = cues.searchsorted(self.contexts)
+        known = np.append(cues, np.uint64(0))[place] == self.contexts
+        return Graph(np.vstack([self.forms, (FIRST_CUE + place) * known]), self.edges)
 
 
 def candidates(data: np.ndarray, offsets: np.ndarray) -> Candidates:
@@ -66,32 +82,60 @@ def candidates(data: np.ndarray, offsets: np.ndarray) -> Candidates:
 
     left, right = neighbour(-1), neighbour(1)
     before, after = spelling(*left), spelling(*right)
+    second_before, second_after = spelling(*neighbour(-2)), spelling(*neighbour(2))
     gap_before, gap_after = spelling(left[1], starts, 4), spelling(ends, right[0], 2)
     word = word_hashes(lower, starts, ends)
     shape = initial[nodes] * 8 + rest[nodes]
     # Names are short, whereas headings and shouting make long runs of nodes.
     next_word = (np.diff(nodes, prepend=-2) == 1) & (np.diff(text, prepend=-1) == 0)
-    run = np.cumsum(~next_word)
-    templates = [
+    run, node_follows = np.cumsum(~next_word), np.roll(next_word, -1)
+    run_length = np.bincount(run)[run]
+    forms = _hashed(
         (shape,),
         (shape, np.digitize(ends - starts, _LENGTH_STEPS)),
-        (shape, spelling(starts, ends, 4)),
-        (shape, np.minimum(np.bincount(run)[run], 6)),
-        (word,),
+        (shape, np.minimum(run_length, 6)),
         (shape, gap_before),
         (shape, gap_after),
+        (word,),
+    )
+    forms = _FORM_RANGES + (forms >> (64 - _FORM_BITS)).view(np.int64)
+    contexts = _hashed(
+        (spelling(starts, ends, 4) * (ends - starts >= _LEAST_KEY_BYTES),),
         (before, gap_before),
-        (before, spelling(*neighbour(-2))),
+        (before, second_before),
         (after, gap_after),
-    ]
-    features = [mix(number, *parts) >> (64 - FEATURE_BITS) for number, parts in enumerate(templates, 1)]
-
-    beside = np.flatnonzero(next_word & np.isin(gap_before, _JOINERS))
-    first_uses, repeats = _to_first(np.arange(len(nodes)), mix(text, word))
-    stems = mix(text, spelling(starts, ends, _STEM_BYTES))
-    _, similar = _to_first(first_uses, stems[first_uses])
-    graph = Graph(np.array(features).view(np.int64), [(beside - 1, beside), repeats, similar])
-    return Candidates(text, starts, ends, graph)
+        (after, second_after),
+        # These two reach across a first name or a surname.
+        (second_before * next_word,),
+        (second_after * node_follows,),
+    )
+
+    keys, first_uses, family = np.unique(mix(text, word), return_index=True, return_inverse=True)
+    repeats = np.flatnonzero(first_uses[family] != np.arange(len(nodes)))
+    stem = np.full(len(nodes), -1)
+    for ending in _ENDING_BYTES:
+        long = first_uses[(ends - starts)[first_uses] >= _LEAST_STEM_BYTES + ending]
+        wanted = mix(text[long], word_hashes(lower, starts[long], ends[long] - ending))
+        found = keys.searchsorted(wanted).clip(max=len(keys) - 1)
+        stem[long] = np.where(keys[found] == wanted, first_uses[found], stem[long])
+    inflected = np.flatnonzero(stem >= 0)
+    forms[:, repeats] = forms[:, inflected] = 0
+
+    # Two like words amid a sentence tend to be one name. Other neighbours say much less.
+    joined = next_word & np.isin(gap_before, _JOINERS)
+    alike = (shape == np.roll(shape, 1)) & (run_length == 2) & (np.roll(gap_before, 1) == ord(" "))
+    pair, beside = np.flatnonzero(joined & alike), np.flatnonzero(joined)
+    edges = (
+        (beside - 1, beside),
+        (pair - 1, pair),
+        (first_uses[family[repeats]], repeats),
+        (stem[inflected], inflected),
+    )
+    return Candidates(text, starts, ends, forms, contexts, edges)
+
+
+def _hashed(*templates: tuple[np.ndarray, ...]) -> np.ndarray:
+    return np.array([mix(number, *parts) for number, parts in enumerate(templates, 1)])
 
 
 def _letter_classes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,10 +147,3 @@ def _letter_classes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, n
     initial = classes[starts]
     classes[starts] = 0
     return initial, np.bitwise_or.reduceat(classes, starts)
-
-
-def _to_first(nodes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, tuple]:
-    """The first node of each key, and an edge from it to each later node of that key."""
-    _, firsts, group = np.unique(keys, return_index=True, return_inverse=True)
-    leader = nodes[firsts[group]]
-    return nodes[leader == nodes], (leader[leader != nodes], nodes[leader != nodes])

@@ -7,8 +7,8 @@ import numpy as np
 
 PASSES = 6
 
-_LEARNING_RATE = 0.4
-_DECAY = 0.01
+_LEARNING_RATE = 1.5
+_PENALTY = 0.02
 
 
 class Graph(NamedTuple):
@@ -19,9 +19,10 @@ class Graph(NamedTuple):
 
 
 class Field(NamedTuple):
-    """Log potentials: ``unary[label, feature]``, and ``pairwise[kind, label, label]``.
+    """Log potentials: ``unary[label, feature]``, and ``pairwise[kind]`` for unequal labels.
 
-    All edges of one kind share their potentials.
+    All edges of one kind share that potential. It treats all labels alike, so that a node's number
+    of edges favours none of them.
     """
 
     unary: np.ndarray
@@ -29,17 +30,23 @@ class Field(NamedTuple):
 
     @classmethod
     def fit(
-        cls, batches: Sequence[tuple[Graph, np.ndarray]], labels: int, buckets: int, epochs: int
+        cls, batches: Sequence[tuple[Graph, np.ndarray]], least: "Field", most: "Field", epochs: int
     ) -> "Field":
-        """Maximises the likelihood of labelled graphs by AdaGrad, with loopy marginals."""
-        shapes = (labels, buckets), (len(batches[0][0].edges), labels, labels)
-        field = cls(*(np.zeros(shape, np.float32) for shape in shapes))
-        squared = [np.ones(shape, np.float32) for shape in shapes]
+        """Maximises the likelihood of labelled graphs by AdaGrad, with loopy marginals.
+
+        Every weight stays between its values in ``least`` and ``most``.
+        """
+        field = cls(*(np.zeros(bounds.shape, np.float32) for bounds in least))
+        squared = [np.ones_like(weights) for weights in field]
         for graph, truth in list(batches) * epochs:
-            for weights, gradient, history in zip(field, field.gradients(graph, truth), squared):
-                gradient += _DECAY * weights
+            gradients = field.gradients(graph, truth)
+            for weights, gradient, history, *bounds in zip(field, gradients, squared, least, most):
                 history += np.square(gradient)
-                weights -= _LEARNING_RATE * gradient / np.sqrt(history)
+                rate = _LEARNING_RATE / np.sqrt(history)
+                moved = weights - rate * gradient
+                # The L1 penalty keeps features that only a few examples have at zero.
+                shrunk = np.sign(moved) * np.maximum(np.abs(moved) - rate * _PENALTY, 0)
+                weights[:] = shrunk.clip(*bounds)
         return field
 
     def marginals(self, graph: Graph) -> np.ndarray:
@@ -47,17 +54,21 @@ class Field(NamedTuple):
         return self._propagate(graph)[0]
 
     def gradients(self, graph: Graph, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Expected minus true counts of features and of label pairs."""
+        """Expected minus true counts of features and of disagreements."""
         marginals, cavities = self._propagate(graph)
         true = np.eye(len(self.unary))[:, truth]
         features, buckets = graph.features.ravel(), self.unary.shape[1]
         errors = np.tile(marginals - true, len(graph.features))
         pairwise = []
-        for potential, (a, b), (at_a, at_b) in zip(np.exp(self.pairwise), graph.edges, cavities):
-            totals = (at_a * (potential @ at_b)).sum(axis=0)
-            pairwise.append(potential * ((at_a / totals) @ at_b.T) - true[:, a] @ true[:, b].T)
+        for potential, (a, b), (at_a, at_b) in zip(self._potentials(), graph.edges, cavities):
+            agreement = (at_a * at_b).sum(axis=0) / (at_a * (potential @ at_b)).sum(axis=0)
+            pairwise.append(np.sum((truth[a] == truth[b]) - agreement))
         return np.array([np.bincount(features, row, buckets) for row in errors]), np.array(pairwise)
 
+    def _potentials(self) -> np.ndarray:
+        unequal = 1 - np.eye(len(self.unary), dtype=np.float32)
+        return np.exp(np.multiply.outer(self.pairwise, unequal))
+
     def _propagate(self, graph: Graph) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
         """The marginals, and what either end of each edge believes apart from that edge.
 
@@ -71,9 +82,9 @@ class Field(NamedTuple):
             return tuple(_softmax(beliefs.take(end, axis=1) - got) for end, got in zip(ends, received))
 
         for _ in range(PASSES):
-            for potential, ends, received in zip(np.exp(self.pairwise), graph.edges, messages):
+            for potential, ends, received in zip(self._potentials(), graph.edges, messages):
                 at_a, at_b = cavities(ends, received)
-                for end, old, new in zip(ends, received, (potential @ at_b, potential.T @ at_a)):
+                for end, old, new in zip(ends, received, (potential @ at_b, potential @ at_a)):
                     # Messages are log odds against label 0, whose own belief thus never moves.
                     new = np.log(new[1:] / new[0])
                     for belief, change in zip(beliefs[1:], new - old[1:]):
