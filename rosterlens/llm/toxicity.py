@@ -1,8 +1,9 @@
 """Toxicity scores from a lexicon that tolerates misspelling, and from the words around each hit.
 
 Every word is run through a ``FuzzyLexicon``. The window around a hit decides whether the term is
-quoted or reported, simply used, or aimed at somebody. A logistic model weighs how many hits of each
-kind a text has and how dense they are. Both the lexicon and the weights are learned from labels.
+quoted or reported, simply used, or aimed at somebody. A logistic model weighs the hits of each kind
+in the text's worst passage and their density overall, so that stray hits do not add up in a long
+text. Both the lexicon and the weights are learned from labels.
 """
 
 import re
@@ -26,6 +27,7 @@ from rosterlens.storage.scratch import materialize
 # English insults with hardly an innocent use, which count even where no label shows them.
 COMMON_INSULTS = "asshole bastard cretin dimwit dumbass halfwit idiot imbecile moron scumbag".split()
 WINDOW_WORDS = 6
+PASSAGE_WORDS = 200
 
 # Digits that are written for the letters that they look like.
 _LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
@@ -35,11 +37,12 @@ _REPORTING = re.compile(r"\b(said|says|wrote|called|quoted|word|term|slur|insult
 _ADDRESSING = re.compile(r"\b(you|your|yours|yourself|yourselves)\b", re.I)
 
 _EXACT, _MISSPELLED, _AIMED, _QUOTED = _KINDS = range(4)
-# Where labels say nothing the weights stay here: a bias, then each kind's count, then its density.
+# Where labels say nothing the weights stay here: a bias, each kind's worst passage, its density.
 _PRIOR = np.array([-3.0, 1.0, 0.8, 1.5, 0.0, 4.0, 3.5, 1.5, 0.5])
 _HALF_DENSE = 0.01
 _LEAST_CONTEXTS = 3
 _LEAST_LIFT = 20
+_EXPECTED_TERMS = 20
 _MAX_ORDINARY_WORDS = 100_000
 
 
@@ -68,16 +71,23 @@ class ToxicityModel:
 
     def features(self, texts: pa.Array) -> np.ndarray:
         """A row per text, in the order of the weights."""
-        words, strengths = _Words(texts), list(self.terms.values())
-        hits = np.zeros((len(texts), len(_KINDS)))
-        found = self.lexicon.match(words.codes, words.starts, words.ends)
-        for word, term, edits in zip(*(column.tolist() for column in found)):
-            if edits and words.spelling(word) in self.ordinary:
-                continue
-            for kind in _kinds(edits, *words.window(word)):
-                hits[words.owner[word], kind] += strengths[term]
-        density = hits / (np.diff(words.bounds)[:, None] + 2 * WINDOW_WORDS)
-        return np.hstack([np.ones((len(texts), 1)), np.log1p(hits), density / (density + _HALF_DENSE)])
+        words, strengths = _Words(texts), np.array(list(self.terms.values()))
+        hits, terms, edits = self.lexicon.match(words.codes, words.starts, words.ends)
+        evidence = np.zeros((len(hits), len(_KINDS)))
+        for hit, (word, misspelled) in enumerate(zip(hits.tolist(), edits > 0)):
+            if not (misspelled and words.spelling(word) in self.ordinary):
+                evidence[hit, _kinds(misspelled, *words.window(word))] = strengths[terms[hit]]
+
+        worst, total = np.zeros((2, len(texts), len(_KINDS)))
+        hit_bounds = hits.searchsorted(words.bounds)
+        for text in np.flatnonzero(np.diff(hit_bounds)):
+            own = slice(*hit_bounds[text : text + 2])
+            so_far = np.vstack([np.zeros(len(_KINDS)), evidence[own]]).cumsum(axis=0)
+            passages = so_far[hits[own].searchsorted(hits[own] + PASSAGE_WORDS)] - so_far[:-1]
+            worst[text], total[text] = passages.max(axis=0), so_far[-1]
+        density = total / (np.diff(words.bounds)[:, None] + 2 * WINDOW_WORDS)
+        saturated = density / (density + _HALF_DENSE)
+        return np.hstack([np.ones((len(texts), 1)), np.log1p(worst), saturated])
 
 
 def fit_toxicity(
@@ -151,10 +161,10 @@ def _folding(last_code: int) -> np.ndarray:
     return folded
 
 
-def _kinds(edits: int, before: str, after: str) -> list[int]:
+def _kinds(misspelled: bool, before: str, after: str) -> list[int]:
     if _REPORTING.search(before) or (_QUOTE_CLOSED.search(after) and _QUOTE_OPEN.search(before)):
         return [_QUOTED]
-    used = _MISSPELLED if edits else _EXACT
+    used = _MISSPELLED if misspelled else _EXACT
     return [used, _AIMED] if _ADDRESSING.search(f"{before} {after}") else [used]
 
 
@@ -181,16 +191,28 @@ def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _learn_terms(counts: DataFrame, max_terms: int) -> dict[str, float]:
-    toxic, clean = counts.selectExpr("coalesce(sum(toxic), 0)", "coalesce(sum(clean), 0)").first()
-    by_chance = (F.col("clean") + 0.5) * (toxic + 1) / (clean + 1)
+    """The words that toxic texts use far more, weighted by how sure that is.
+
+    Among thousands of words some are lopsided by chance, so the likelihood ratio of a word's counts
+    has to outweigh the number of words tried.
+    """
+    toxic, clean, tried = counts.selectExpr(
+        "coalesce(sum(toxic), 0) + 1",
+        "coalesce(sum(clean), 0) + 1",
+        f"count_if(toxic + clean >= {_LEAST_CONTEXTS}) + 1",
+    ).first()
+    share = toxic / (toxic + clean)
+    log_ratio = f"""toxic * ln(toxic / (toxic + clean) / {share}D)
+        + IF(clean = 0, 0, clean * ln(clean / (toxic + clean) / {1 - share}D))"""
     terms = (
-        counts.where((F.col("toxic") >= _LEAST_CONTEXTS) & F.length("word").between(2, 40))
-        .where(F.col("toxic") >= _LEAST_LIFT * by_chance)
+        counts.where(f"toxic >= {_LEAST_CONTEXTS} AND length(word) BETWEEN 2 AND 40")
+        .where(f"toxic >= {_LEAST_LIFT * toxic / clean}D * (clean + 0.5)")
+        .withColumn("weight", F.expr(f"1 / (1 + {tried / _EXPECTED_TERMS}D * exp(-({log_ratio})))"))
+        .where("weight >= 0.5")
         .orderBy(F.desc("toxic"), "word")
         .limit(max_terms)
-        .selectExpr("word", f"toxic / (toxic + 2 * clean + {_LEAST_CONTEXTS})")
     )
-    return dict(terms.collect())
+    return dict(terms.select("word", "weight").collect())
 
 
 def _ordinary_words(counts: DataFrame, lexicon: FuzzyLexicon) -> frozenset[str]:
