@@ -11,7 +11,7 @@ import numpy as np
 from rosterlens.llm.tokenizer import ids_crc32
 
 MAX_LANES = 1024
-STEPS_PER_CHECKPOINT = 256
+STEPS_PER_CHECKPOINT = 512
 
 _WORD_BITS = np.uint64(32)
 _LEAST_STATE = np.uint64(1 << 31)
