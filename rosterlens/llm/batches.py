@@ -24,6 +24,12 @@ def corpus(docs: DataFrame, *more: Column) -> DataFrame:
     return spread(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *more))
 
 
+def document_key() -> Column:
+    """``document``, which tells rows apart even where an id is null or has different texts."""
+    text_hash = F.xxhash64(F.col("text").cast("string")).alias("text_hash")
+    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash).alias("document")
+
+
 def over_texts(compute: Callable[..., pa.Array], result_type: str, text: Column, *more) -> Column:
     """A column that ``compute`` makes from about a megabyte of whole texts at a time."""
     ship_with_tasks()

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlens.functions.columns import once
-from rosterlens.llm.batches import corpus
+from rosterlens.llm.batches import corpus, document_key
 from rosterlens.operators.joins import salted_join
 from rosterlens.storage.scratch import materialize
 
@@ -57,7 +57,7 @@ def find_contamination(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
     )
-    sizes = corpus(docs).select(_document(), F.size(_words()).cast("bigint").alias("n_words"))
+    sizes = corpus(docs).select(document_key(), F.size(_words()).cast("bigint").alias("n_words"))
     return sizes.join(verdicts, "document", "left").selectExpr(
         "document.doc_id",
         "n_words",
@@ -75,7 +75,7 @@ def drop_contaminated(
     tainted = materialize(found.select("document").distinct())
     if tainted.count() * _BYTES_PER_ROW <= MAX_BROADCAST_BYTES:
         tainted = F.broadcast(tainted)
-    return docs.join(tainted, _document() == tainted["document"], "left_anti")
+    return docs.join(tainted, document_key() == tainted["document"], "left_anti")
 
 
 def find_occurrences(
@@ -96,12 +96,6 @@ def find_occurrences(
     return found.select("document.doc_id", "item_id", "start", "end").distinct()
 
 
-def _document() -> Column:
-    """Tells documents apart even where an id is null or is used for different texts."""
-    text_hash = F.xxhash64(F.col("text").cast("string")).alias("text_hash")
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash).alias("document")
-
-
 def _words() -> Column:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return F.array_remove(F.split(text, f"[{_SEPARATORS}]+"), "")
@@ -149,7 +143,7 @@ def _occurrences(
     blocks = math.ceil(total_bytes / block_bytes)
 
     # A generator's output is computed once per document, however many words refer to it.
-    texts = corpus(docs).select(F.inline(F.array(F.struct(_document(), _words().alias("words")))))
+    texts = corpus(docs).select(F.inline(F.array(F.struct(document_key(), _words().alias("words")))))
     shingles = _shingles(texts, widths or [shingle_words])
     block_of = F.pmod(F.xxhash64("phrase"), F.lit(blocks))
     found = (

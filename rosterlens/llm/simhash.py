@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from rosterlens.functions.columns import ColumnOrName
-from rosterlens.llm.batches import buffers, corpus, over_texts, owners, ranges
+from rosterlens.llm.batches import buffers, corpus, document_key, over_texts, owners, ranges
 from rosterlens.llm.bk_tree import BKTree
 from rosterlens.llm.words import WHITE_SPACE, among, ascii_lower, find_words, substrings
 from rosterlens.operators.graphs import connected_groups, least_connected
@@ -54,22 +54,30 @@ def near_duplicate_groups(
     without words share the fingerprint zero, and so one group.
     """
     prints = corpus(docs).select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
-    return group_fingerprints(materialize(prints), radius, shard_size)
+    return group_fingerprints(materialize(prints), radius, shard_size).drop("leads")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """One row of each group, that with the smallest id, with all its columns.
 
-    Of several rows with that id, the one with the first text stays.
+    Several rows of a group with that id are decided by a hash of their texts.
     """
-    groups = near_duplicate_groups(docs, shingle_words, radius)
-    leaders = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("leader"))
-    first = F.row_number().over(Window.partitionBy("key").orderBy("row.text"))
+    prints = corpus(docs).select(
+        "doc_id", document_key(), fingerprint("text", shingle_words).alias("fingerprint")
+    )
+    leaders = (
+        group_fingerprints(materialize(prints), radius)
+        .where("leads AND doc_id <=> component_id")
+        .groupBy("fingerprint")
+        .agg(F.min("document").alias("document"))
+    )
+    # Spark applies this limit before the shuffle too, so a much repeated row overloads no task.
+    nth = F.row_number().over(Window.partitionBy("document").orderBy("document.text_hash"))
     return (
-        docs.select(F.expr("struct(BIGINT(doc_id) AS leader) AS key"), F.struct("*").alias("row"))
-        .withColumn("nth", first)
+        docs.select(document_key(), F.struct("*").alias("row"))
+        .withColumn("nth", nth)
         .where("nth = 1")
-        .join(leaders.select(F.struct("leader").alias("key")).distinct(), "key")
+        .join(leaders, "document")
         .select("row.*")
     )
 
@@ -82,6 +90,8 @@ def group_fingerprints(
 ) -> DataFrame:
     """Adds ``component_id`` to ``(doc_id, fingerprint)`` rows, which are read more than once.
 
+    ``leads`` marks the one fingerprint of each group that has that id.
+
     A tree holds about ``shard_size`` fingerprints. The trees are broadcast while their counted
     size is within ``max_broadcast_bytes``; beyond that each is sent just to its own probes' task.
     """
@@ -109,14 +119,14 @@ def group_fingerprints(
     memberships = links.join(classes, "fingerprint").selectExpr(
         "struct(least_id IS NULL AS nameless, least_id, fingerprint) AS member", "struct(root) AS tie"
     )
-    linked = connected_groups(materialize(memberships)).selectExpr(
-        "member.fingerprint", "leader.least_id AS id"
-    )
-    components = classes.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("id", "least_id").alias("component_id")
+    linked = connected_groups(materialize(memberships)).select("member.fingerprint", "leader")
+    components = classes.join(linked, "fingerprint", "left").selectExpr(
+        "fingerprint",
+        "coalesce(leader.least_id, least_id) AS component_id",
+        "leader IS NULL OR leader.fingerprint = fingerprint AS leads",
     )
     grouped = salted_join(prints, components, ["fingerprint"], ["doc_id"])
-    return grouped.select("doc_id", "fingerprint", "component_id")
+    return grouped.select(*prints.columns, "component_id", "leads")
 
 
 def _contested(classes: DataFrame, radius: int, most: int) -> DataFrame:
