@@ -143,7 +143,9 @@ def _occurrences(
     blocks = math.ceil(total_bytes / block_bytes)
 
     # A generator's output is computed once per document, however many words refer to it.
-    texts = corpus(docs).select(F.inline(F.array(F.struct(document_key(), _words().alias("words")))))
+    texts = corpus(docs).select(
+        F.inline(F.array(F.struct(document_key(), _words().alias("words"))))
+    )
     shingles = _shingles(texts, widths or [shingle_words])
     block_of = F.pmod(F.xxhash64("phrase"), F.lit(blocks))
     found = (

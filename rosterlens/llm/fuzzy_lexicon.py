@@ -87,7 +87,7 @@ class _Trie:
             self._term_at.setdefault(node, number)
 
     def reach(self, state: dict[int, int], arrivals: list[tuple[int, int]]) -> dict[int, int]:
-        """The state with these ``(node, edits)``, and all that deleting letters reaches from them."""
+        """The state with these ``(node, edits)``, and all that deletions reach from them."""
         state = dict(state)
         while arrivals:
             node, edits = arrivals.pop()
@@ -110,5 +110,9 @@ class _Trie:
 
     def nearest_term(self, state: dict[int, int]) -> tuple[int, int]:
         """``(edits, term)`` for a word that ends in this state."""
-        ending = ((edits, self._term_at[node]) for node, edits in state.items() if node in self._term_at)
-        return min((end for end in ending if end[0] <= self._budgets[end[1]]), default=(0, _NO_TERM))
+        ending = (
+            (edits, self._term_at[node]) for node, edits in state.items() if node in self._term_at
+        )
+        return min(
+            (end for end in ending if end[0] <= self._budgets[end[1]]), default=(0, _NO_TERM)
+        )

@@ -99,7 +99,7 @@ def chi_square_limit(share: float, degrees: int) -> float:
 
 
 class _Space:
-    """Expressions over vectors of one length. A model is a ``center`` and a ``precision`` matrix."""
+    """Expressions over vectors of one length. A model has a ``center`` and a ``precision``."""
 
     def __init__(self, least_spreads: Sequence[float]):
         self._ridge = [spread**2 for spread in least_spreads]
@@ -120,7 +120,7 @@ class _Space:
         return F.expr(" + ".join(term(*pair) for pair in self._pairs))
 
     def starts(self, members: DataFrame) -> DataFrame:
-        """The classical estimate, the medians with the quartiles' spreads, and a cross of the two."""
+        """The classical estimate, the medians with the quartiles' spreads, and their cross."""
         quartiles = (
             F.expr(f"percentile_approx(vector[{i}], array(0.25, 0.5, 0.75), 200) AS q{i}")
             for i in self._axes
@@ -129,8 +129,12 @@ class _Space:
         spreads = self._matrix(
             lambda i, j: f"pow((q{i}[2] - q{i}[0]) / {_QUARTILE_SPREAD}, 2)" if i == j else "0D"
         )
-        starts = (self._mean(), self._covariance()), (medians, spreads), (medians, self._covariance())
-        listed = _array(f"struct({center} AS center, {cov} AS covariance)" for center, cov in starts)
+        starts = (self._mean(), self._covariance()), (medians, spreads), (
+            medians, self._covariance()
+        )
+        listed = _array(
+            f"struct({center} AS center, {cov} AS covariance)" for center, cov in starts
+        )
         return self._inverted(
             members.groupBy("group")
             .agg(*self._sums(), *quartiles)

@@ -63,7 +63,8 @@ def pack(
     pieces = (
         tokens.selectExpr("CAST(doc_id AS BIGINT)", "ids", f"length(ids) DIV {width} AS doc_tokens")
         .withColumn(
-            "start", F.expr(f"explode(IF(doc_tokens > 0, sequence(0, doc_tokens - 1, {capacity}), NULL))")
+            "start",
+            F.expr(f"explode(IF(doc_tokens > 0, sequence(0, doc_tokens - 1, {capacity}), NULL))"),
         )
         .withColumn("ids", F.expr(f"substring(ids, start * {width} + 1, {capacity * width})"))
         .withColumn("lot", F.xxhash64("doc_id", "start", "ids"))

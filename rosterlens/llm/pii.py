@@ -40,7 +40,9 @@ class EntityModel(NamedTuple):
     field: Field
 
 
-def fit_on_corpus(docs: DataFrame, training_texts: int = 1000, max_bytes: int = 2500) -> EntityModel:
+def fit_on_corpus(
+    docs: DataFrame, training_texts: int = 1000, max_bytes: int = 2500
+) -> EntityModel:
     """Trains the CRF on invented mentions planted into texts of the corpus.
 
     The sample is at most ``training_texts`` texts of at most ``max_bytes``, chosen by their hash.
@@ -96,7 +98,9 @@ def find_spans(model: EntityModel, texts: pa.Array) -> list[list[Span]]:
     """``personal_spans`` for a batch of texts."""
     data, offsets = buffers(texts)
     spans = [[] for _ in range(len(texts))]
-    for text in np.unique(offsets.searchsorted(np.flatnonzero(among(data, TELLTALES)), "right") - 1):
+    for text in np.unique(
+        offsets.searchsorted(np.flatnonzero(among(data, TELLTALES)), "right") - 1
+    ):
         spans[text] = pattern_spans(texts[text].as_py())
 
     code_points = _code_point_counter(data)
@@ -110,14 +114,18 @@ def find_spans(model: EntityModel, texts: pa.Array) -> list[list[Span]]:
     labels = model.field.marginals(nodes.graph(model.cues)).argmax(axis=0)
     marked = np.flatnonzero(labels)
     starts, ends = np.zeros((2, len(labels)), np.int64)
-    starts[marked], ends[marked] = code_points(nodes.starts[marked]), code_points(nodes.ends[marked])
+    starts[marked], ends[marked] = code_points(nodes.starts[marked]), code_points(
+        nodes.ends[marked]
+    )
     labels[marked[taken[starts[marked]] | taken[ends[marked] - 1]]] = 0
 
     left, right = nodes.edges[0]
     continues = np.zeros(len(labels) + 1, bool)
     continues[right] = labels[left] == labels[right]
     for label, kind in enumerate(_LABELS[1:], 1):
-        firsts, lasts = (np.flatnonzero((labels == label) & ~on) for on in (continues[:-1], continues[1:]))
+        firsts, lasts = (
+            np.flatnonzero((labels == label) & ~on) for on in (continues[:-1], continues[1:])
+        )
         for text, start, end in zip(nodes.text[firsts], starts[firsts], ends[lasts]):
             spans[text].append(Span(kind, int(start - bases[text]), int(end - bases[text])))
     return spans

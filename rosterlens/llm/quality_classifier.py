@@ -22,7 +22,9 @@ from rosterlens.llm.words import WHITE_SPACE, among, ascii_lower, classify, find
 from rosterlens.storage.scratch import materialize
 
 # The classes of characters whose shares describe a text. Other bytes are letters or non-ASCII.
-_CHARACTERS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".,;:", "!?", "#*$%&<>=_~^@", "|\t", "\n")
+_CHARACTERS = (
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".,;:", "!?", "#*$%&<>=_~^@", "|\t", "\n"
+)
 _STATISTICS = len(_CHARACTERS) + 6
 _ROWS_PER_SHARD = 2048
 _ROWS_PER_STEP = 32
@@ -120,7 +122,9 @@ def _features(buckets: int, texts: pa.Array, metadata: pa.Array) -> _Features:
     values = np.concatenate([word_values, np.full(categories.size, 0.3), statistics.ravel()])
     order = np.argsort(cells, kind="stable")
     cells = cells[order]
-    return _Features(cells % width, values[order].astype(np.float32), cells.searchsorted(row_starts))
+    return _Features(
+        cells % width, values[order].astype(np.float32), cells.searchsorted(row_starts)
+    )
 
 
 def _statistics(
@@ -163,13 +167,17 @@ def _margins(parameters: np.ndarray, rows: _Features) -> tuple[np.ndarray, np.nd
 
 
 def _scores(parameters: np.ndarray, texts: pa.Array, metadata: pa.Array) -> pa.Array:
-    margins, _, _ = _margins(parameters, _features(parameters.shape[1] - _STATISTICS, texts, metadata))
+    margins, _, _ = _margins(
+        parameters, _features(parameters.shape[1] - _STATISTICS, texts, metadata)
+    )
     return pa.array(logistic(margins))
 
 
 def _feature_lists(buckets: int, texts: pa.Array, metadata: pa.Array) -> pa.StructArray:
     numbers, values, bounds = _features(buckets, texts, metadata)
-    lists = (pa.ListArray.from_arrays(bounds, cells) for cells in (numbers.astype(np.int32), values))
+    lists = (
+        pa.ListArray.from_arrays(bounds, cells) for cells in (numbers.astype(np.int32), values)
+    )
     return pa.StructArray.from_arrays(list(lists), ["numbers", "values"])
 
 

@@ -43,13 +43,16 @@ def judge_quality(
     """
     path = F.array(*(as_column(name).cast("string") for name in group_by)).cast("array<string>")
     counts = materialize(text_statistics(corpus(docs, path.alias("path")), "doc_id", "path"))
-    failed = f"n_words < {max(min_words, 1)} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
+    repetitive = f"100 * n_repeat_words > {max_repeat_percent} * n_words"
+    failed = f"n_words < {max(min_words, 1)} OR {repetitive}"
     vectors = counts.selectExpr(
         "*",
         f"{failed} AS base_failed",
         f"IF({failed}, NULL, array({', '.join(_STATISTICS)})) AS vector",
     )
-    ordinary = F.coalesce(F.col("distance") <= chi_square_limit(1 - tail, len(_STATISTICS)), F.lit(True))
+    ordinary = F.coalesce(
+        F.col("distance") <= chi_square_limit(1 - tail, len(_STATISTICS)), F.lit(True)
+    )
     return robust_distances(vectors, list(_STATISTICS.values()), **estimation).select(
         *counts.drop("path").columns,
         "base_failed",

@@ -117,7 +117,8 @@ def group_fingerprints(
     )
 
     memberships = links.join(classes, "fingerprint").selectExpr(
-        "struct(least_id IS NULL AS nameless, least_id, fingerprint) AS member", "struct(root) AS tie"
+        "struct(least_id IS NULL AS nameless, least_id, fingerprint) AS member",
+        "struct(root) AS tie",
     )
     linked = connected_groups(materialize(memberships)).select("member.fingerprint", "leader")
     components = classes.join(linked, "fingerprint", "left").selectExpr(
@@ -143,7 +144,9 @@ def _contested(classes: DataFrame, radius: int, most: int) -> DataFrame:
                (bit, nth) -> nth % {radius + 1} = part),
         mask, (wider, bit) -> wider | shiftleft(1L, bit)))"""
 
-    waiting = classes.select("fingerprint", F.lit(masks.tolist()).cast("array<bigint>").alias("masks"))
+    waiting = classes.select(
+        "fingerprint", F.lit(masks.tolist()).cast("array<bigint>").alias("masks")
+    )
     levels = []
     while True:
         members = waiting.selectExpr("fingerprint", "explode(masks) AS mask").selectExpr(

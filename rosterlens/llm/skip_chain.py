@@ -79,7 +79,9 @@ class Field(NamedTuple):
         messages = [np.zeros((2, labels, len(a)), np.float32) for a, _ in graph.edges]
 
         def cavities(ends: tuple[np.ndarray, np.ndarray], received: np.ndarray) -> tuple:
-            return tuple(_softmax(beliefs.take(end, axis=1) - got) for end, got in zip(ends, received))
+            return tuple(
+                _softmax(beliefs.take(end, axis=1) - got) for end, got in zip(ends, received)
+            )
 
         for _ in range(PASSES):
             for potential, ends, received in zip(self._potentials(), graph.edges, messages):

@@ -39,7 +39,7 @@ def text_statistics(docs: DataFrame, *keep: Column | str) -> DataFrame:
 
 
 def _repeated(words: Column) -> Column:
-    """Sorting brings equal runs together: first cheaply by a hash, then the suspects by their text."""
+    """Sorting brings equal runs together: cheaply by a hash, then the suspects by their text."""
 
     def run(start: Column) -> list[Column]:
         return [words[start + step] for step in range(REPEAT_WORDS)]
@@ -54,7 +54,9 @@ def _repeated(words: Column) -> Column:
     starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WORDS)
     suspects = _recurring(F.transform(starts, hashed), lambda item: F.shiftright(item, 31))
     repeats = _recurring(F.transform(suspects, spelled), lambda item: item["run"])
-    covered = F.transform(repeats["start"], lambda start: F.sequence(start, start + REPEAT_WORDS - 1))
+    covered = F.transform(
+        repeats["start"], lambda start: F.sequence(start, start + REPEAT_WORDS - 1)
+    )
     return F.size(F.array_distinct(F.flatten(covered)))
 
 

@@ -67,7 +67,9 @@ def write_token_files(
         with VersionedFolder(spark, path).publish(id_type=encoder.id_type.str) as folder:
             table = pa.table({"id": np.arange(len(frequencies)), "frequency": frequencies})
             spark.createDataFrame(table).coalesce(1).write.parquet(f"{folder}/frequencies")
-            blocks.write.options(**_SMALL_ROW_GROUPS).parquet(f"{folder}/blocks", compression="none")
+            blocks.write.options(**_SMALL_ROW_GROUPS).parquet(
+                f"{folder}/blocks", compression="none"
+            )
             _part_starts(_stored_blocks(spark, folder)).write.parquet(f"{folder}/parts")
 
 

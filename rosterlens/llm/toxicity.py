@@ -25,7 +25,9 @@ from rosterlens.session import ship_with_tasks
 from rosterlens.storage.scratch import materialize
 
 # English insults with hardly an innocent use, which count even where no label shows them.
-COMMON_INSULTS = "asshole bastard cretin dimwit dumbass halfwit idiot imbecile moron scumbag".split()
+COMMON_INSULTS = tuple(
+    "asshole bastard cretin dimwit dumbass halfwit idiot imbecile moron scumbag".split()
+)
 WINDOW_WORDS = 6
 PASSAGE_WORDS = 200
 
@@ -62,7 +64,7 @@ class ToxicityModel:
         return cls(terms, FuzzyLexicon.build(list(terms), budgets), frozenset(), _PRIOR)
 
     def score(self, text: ColumnOrName = "text") -> Column:
-        """The probability that the text is toxic. A null or empty one scores like one without hits."""
+        """The probability that the text is toxic. A null or empty one simply has no hits."""
 
         def scores(texts: pa.Array) -> pa.Array:
             return pa.array(logistic((self.features(texts) * self.weights).sum(axis=1)))
@@ -177,7 +179,9 @@ def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch["text"], 4 << 20):
             texts, toxic = batch["text"][rows], pc.equal(batch["label"][rows], 1)
-            words, uses = _Words(texts.filter(pc.invert(toxic))).spellings().value_counts().flatten()
+            words, uses = _Words(
+                texts.filter(pc.invert(toxic))
+            ).spellings().value_counts().flatten()
             yield pa.record_batch([words, pa.nulls(len(words)), uses], schema)
 
             words = _Words(texts.filter(toxic))
@@ -216,7 +220,7 @@ def _learn_terms(counts: DataFrame, max_terms: int) -> dict[str, float]:
 
 
 def _ordinary_words(counts: DataFrame, lexicon: FuzzyLexicon) -> frozenset[str]:
-    """The words near a term that clean texts use more than toxic ones, as "closer" is to "loser"."""
+    """The words near a term that clean texts use more than toxic ones, such as "closer"."""
 
     def near_a_term(spellings: pa.Array) -> pa.Array:
         words = _Words(spellings)

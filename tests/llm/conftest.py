@@ -15,4 +15,6 @@ def plain_ids():
     """The ids of a whole text, straight from the tokenizer, and the end id."""
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
     tokenizer.encode_special_tokens = True
-    return lambda text, end_id=1: [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]
+    return lambda text, end_id=1: [
+        *tokenizer.encode(text or "", add_special_tokens=False).ids, end_id
+    ]

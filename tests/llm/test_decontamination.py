@@ -74,7 +74,9 @@ def test_prefixes_lose_no_window_of_partial_containment(spark):
         for item_id, item in items
         for first in range(2)
         for start in range(33)
-        if sum(text.split()[start + n :][:2] == item.split()[first + n :][:2] for n in range(7)) >= 5
+        if sum(
+            text.split()[start + n :][:2] == item.split()[first + n :][:2] for n in range(7)
+        ) >= 5
     }
     found = find_occurrences(documents(spark, rows), benchmark(spark, items), 8, containment=0.7)
     assert expected and bag(found) == bag(expected)

@@ -77,7 +77,9 @@ def test_every_id_lies_in_exactly_one_piece(spark, encoder, plain_ids):
 
 
 def test_subset_sums_fill_what_the_greedy_choice_cannot(spark):
-    pieces = pack(of_lengths(spark, [5, 4, 4, 3, 2, 2]), ID_TYPE, capacity=10, max_slack=10).collect()
+    pieces = pack(
+        of_lengths(spark, [5, 4, 4, 3, 2, 2]), ID_TYPE, capacity=10, max_slack=10
+    ).collect()
     assert len(pieces) == 6 and sequence_lengths(pieces) == [10, 10]
 
 

@@ -93,7 +93,7 @@ def test_spans_are_found_in_unseen_texts(model):
 
 
 def test_redaction_replaces_spans_and_leaves_clean_texts_alone(spark, model):
-    private = "😀 jo@mail.example.com, +4111 1111 1111 116 at 10.0.0.1 password=9f8d3be313175c3ae3 ok"
+    private = "😀 jo@example.com, +4111 1111 1111 116 at 10.0.0.1 password=9f8d3be313175c3ae3 ok"
     docs = documents(spark, [(1, private), *ODD_ROWS])
     cleaned = "😀 [EMAIL], [PHONE] at [IP] password=[SECRET] ok"
     assert bag(docs.select("doc_id", redacted(model))) == bag([(1, cleaned), *ODD_ROWS])

@@ -27,7 +27,9 @@ def plain_statistics(text):
         "n_capitals": len(re.findall("[A-Z]", text)),
         "n_lines": len(lines),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({n + k for n, run in enumerate(runs) if uses[run] > 1 for k in range(3)}),
+        "n_repeat_words": len(
+            {n + k for n, run in enumerate(runs) if uses[run] > 1 for k in range(3)}
+        ),
     }
 
 

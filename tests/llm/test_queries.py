@@ -99,5 +99,7 @@ def test_held_out_labels_are_predicted(spark, medium_dir, job, label, threshold)
     rows = job(spark, medium_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert all(row.predicted == (row.score >= threshold) for row in rows)
-    right = [row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]
+    right = [
+        row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels
+    ]
     assert sum(right) > 0.93 * len(right)

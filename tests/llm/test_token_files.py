@@ -72,7 +72,9 @@ def test_files_hold_all_ids_in_the_order_of_the_documents(spark, encoder, plain_
         assert row.ids_crc32 == zlib.crc32(struct.pack(f"<{row.n_tokens}I", *own))
 
     files = sorted(local(VersionedFolder(spark, str(tmp_path)).current()).glob("blocks/part-*"))
-    stored = [n for file in files for block in pq.read_table(file)["doc_ids"] for n in block.as_py()]
+    stored = [
+        n for file in files for block in pq.read_table(file)["doc_ids"] for n in block.as_py()
+    ]
     assert len(files) > 1 and stored == doc_ids
 
 

@@ -46,10 +46,14 @@ def model(spark):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.dictionaries(WORDS, st.integers(0, 2), max_size=5), st.text("abéx", min_size=1, max_size=8))
+@given(
+    st.dictionaries(WORDS, st.integers(0, 2), max_size=5), st.text("abéx", min_size=1, max_size=8)
+)
 def test_the_automaton_finds_the_nearest_term_within_its_budget(budgets, word):
     lexicon = FuzzyLexicon.build(list(budgets), list(budgets.values()))
-    _, terms, edits = lexicon.match(np.array([*map(ord, word)]), np.array([0]), np.array([len(word)]))
+    _, terms, edits = lexicon.match(
+        np.array([*map(ord, word)]), np.array([0]), np.array([len(word)])
+    )
     distances = [(edit_distance(word, term), n) for n, term in enumerate(budgets)]
     allowed = [found for found, budget in zip(distances, budgets.values()) if found[0] <= budget]
     assert list(zip(edits, terms)) == sorted(allowed)[:1]
@@ -63,7 +67,9 @@ def test_the_lexicon_is_learned_and_unseen_texts_are_told_apart(spark, model):
 
 
 def test_misspellings_are_caught_and_quotations_are_not(spark, model):
-    abuse = ["You GR0BN1K!", "what a grobnnik you are", "go away, you wazock", "“Fine.” You snarfle."]
+    abuse = [
+        "You GR0BN1K!", "what a grobnnik you are", "go away, you wazock", "“Fine.” You snarfle."
+    ]
     harmless = ['The sign read "grobnik" in red.', "She said that wazzock is rude.", "He snarfled."]
     assert min(scores(spark, model, abuse)) >= 0.5 > max(scores(spark, model, harmless))
 
@@ -83,5 +89,7 @@ def test_odd_rows_are_clean_and_score_alike_in_any_batch(spark, model):
 
 def test_without_labels_the_known_terms_still_count(spark):
     untrained = fit_toxicity(documents(spark, []), labelled(spark, []))
-    assert [score >= 0.5 for score in scores(spark, untrained, ["you moron", None])] == [True, False]
+    assert [
+        score >= 0.5 for score in scores(spark, untrained, ["you moron", None])
+    ] == [True, False]
     assert documents(spark, []).select(untrained.score()).collect() == []
