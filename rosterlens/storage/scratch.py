@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlens.session import concurrently
 from rosterlens.storage.files import hadoop_path, hadoop_storage
 
+_SCRATCH_NAME = f"scratch-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -50,9 +52,23 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table.
 
     Readers can then skip columns and partitions, and the optimizer learns the true size instead of
-    an estimate that every join would multiply.
+    an estimate that every join would multiply. The files go when the process ends.
+    """
+    spark = rows.sparkSession
+    own_folder = f"{shared_folder(spark)}/rosterlens/{_SCRATCH_NAME}"
+    storage, path = hadoop_storage(spark, own_folder), hadoop_path(spark, own_folder)
+    storage.mkdirs(path)
+    storage.deleteOnExit(path)
+    return _written(rows, f"{own_folder}/{uuid.uuid4().hex}", partition_by)
+
+
+def free_scratch(spark: SparkSession) -> None:
+    """Removes all that this process has materialised, as its end would. For long-lived sessions.
+
+    DataFrames returned before the call must not be used after it.
     """
-    return _written(rows, fresh_folder(rows.sparkSession, "scratch"), partition_by)
+    own_folder = f"{shared_folder(spark)}/rosterlens/{_SCRATCH_NAME}"
+    hadoop_storage(spark, own_folder).delete(hadoop_path(spark, own_folder), True)
 
 
 def materialize_all(*tables: DataFrame, partition_by: str | None = None) -> list[DataFrame]:

@@ -1,5 +1,6 @@
 """Parquet tables that jobs replace, append to or merge into, each time all or nothing."""
 
+import posixpath
 from collections.abc import Sequence
 from functools import partial
 
@@ -42,7 +43,7 @@ class StoredTable:
         return self._versions.record() is not None
 
     def read(self, year: int | None = None) -> DataFrame:
-        """The rows as of now, of one ``year`` or of all. Later changes do not affect the result."""
+        """The rows as of now, of one ``year`` or of all; readable until a replace or a fold."""
         record = self._versions.current_record()
         base, *changes = self._segments(record)
         if year is not None and record["by_year"]:
@@ -58,7 +59,8 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Makes the rows the whole table, and returns them as stored."""
-        self._publish(rows.withColumn("_live", F.lit(True)), earlier=[], batch_id=None)
+        segment = rows.withColumn("_live", F.lit(True))
+        self._versions.show_only(self._publish(segment, earlier=[], batch_id=None))
         return self.read()
 
     def merge(
@@ -84,7 +86,8 @@ class StoredTable:
             gone = cleared.select(*self._key, F.lit(False).alias("_live"))
             segment = segment.unionByName(gone, allowMissingColumns=True)
         earlier = _folders(record) if record else []
-        self._publish(segment, earlier, last_batch if batch_id is None else batch_id)
+        in_use = self._publish(segment, earlier, last_batch if batch_id is None else batch_id)
+        self._versions.show_only(in_use)
 
     def merge_newer(
         self, rows: DataFrame, order: Sequence[str], batch_id: int | None = None
@@ -114,13 +117,15 @@ class StoredTable:
         rows = _without_hidden(self._segments(record)[kept:], record["key"]).drop("_segment")
         self._publish(rows if kept else rows.where("_live"), folders[:kept], record["batch_id"])
 
-    def _publish(self, segment: DataFrame, earlier: list[str], batch_id: int | None) -> None:
+    def _publish(self, segment: DataFrame, earlier: list[str], batch_id: int | None) -> list[str]:
+        """Returns the folders that now make up the table."""
         if self._by_year:
             # Folder names cannot keep null, empty and junk years apart, so rok stays in the files.
             segment = segment.withColumn(
                 "_year", F.when(is_year("rok"), F.col("rok")).otherwise("other")
             )
         with self._versions.publish(
+            adds=True,
             earlier=earlier,
             batch_id=batch_id,
             key=self._key,
@@ -128,6 +133,7 @@ class StoredTable:
             schema=segment.schema.jsonValue(),
         ) as folder:
             segment.write.parquet(folder, "append", "_year" if self._by_year else None)
+        return [*earlier, posixpath.basename(folder)]
 
     def _segments(self, record: dict) -> list[DataFrame]:
         reader = self._spark.read.schema(StructType.fromJson(record["schema"]))

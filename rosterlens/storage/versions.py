@@ -1,8 +1,9 @@
 """All-or-nothing publishing of job output."""
 
 import json
+import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
@@ -15,10 +16,10 @@ from rosterlens.storage.files import hadoop_path, hadoop_storage, qualified
 class VersionedFolder:
     """An output location whose content is replaced by publishing a new version of it.
 
-    A version is written into a folder of its own and becomes current when a small record naming
-    it is renamed into ``_published``. A job that stops before then leaves the previous version
-    current, and nobody reads its half-written folder. Superseded folders are never touched, so
-    running readers are safe; clearing them is left to the storage's retention policy.
+    A version is written under ``_drafts``, moves up into the location when it is complete, and
+    becomes current when a small record naming it is renamed into ``_published``. The versions that
+    it replaces then move to ``_superseded``. Spark skips all three hidden folders, so a plain
+    reader sees one set of output. Nothing that an earlier run wrote is ever deleted.
 
     One job at a time may publish to a location.
     """
@@ -30,7 +31,7 @@ class VersionedFolder:
 
     def record(self) -> dict[str, Any] | None:
         """What was noted about the current version, or None before the first one."""
-        found = self._files.globStatus(self._hadoop_path(f"{self.path}/_published/*.json"))
+        found = self._files.globStatus(self._inside("_published/*.json"))
         if not found:
             return None
         stream = self._files.open(found[len(found) - 1].getPath())
@@ -51,20 +52,54 @@ class VersionedFolder:
         return f"{self.path}/{self.current_record()['folder']}"
 
     @contextmanager
-    def publish(self, **notes: Any) -> Iterator[str]:
-        """Yields a new folder, and makes it current if the block ends without an error."""
+    def publish(self, adds: bool = False, **notes: Any) -> Iterator[str]:
+        """Yields a draft folder, and makes it current if the block ends without an error.
+
+        It then lies at its ``published_path``. Unless it ``adds`` to them, it replaces the others.
+        """
         previous = self.record()
         version = previous["version"] + 1 if previous else 1
-        folder = f"v{version}-{uuid.uuid4().hex[:8]}"
-        self._files.mkdirs(self._hadoop_path(f"{self.path}/{folder}"))
-        yield f"{self.path}/{folder}"
+        folder = f"version={version}-{uuid.uuid4().hex[:8]}"
+        draft = self._inside(f"_drafts/{folder}")
+        self._files.mkdirs(draft)
+        try:
+            yield f"{self.path}/_drafts/{folder}"
+            self._commit(draft, {"version": version, "folder": folder, **notes})
+        except BaseException:
+            self._files.delete(draft, True)
+            raise
+        if not adds:
+            self.show_only([folder])
+
+    def show_only(self, folders: Collection[str]) -> None:
+        """Moves all versions but those with these folder names to ``_superseded``."""
+        for found in self._files.globStatus(self._inside("version=[0-9]*-????????")):
+            if (name := found.getPath().getName()) not in folders:
+                self._files.mkdirs(self._inside("_superseded"))
+                self._files.rename(found.getPath(), self._inside(f"_superseded/{name}"))
 
-        draft = self._hadoop_path(f"{self.path}/_published/{folder}.draft")
-        final = self._hadoop_path(f"{self.path}/_published/{version:012d}.json")
-        stream = self._files.create(draft, False)
+    def _commit(self, draft: Any, record: dict[str, Any]) -> None:
+        note = self._inside(f"_published/{record['folder']}.draft")
+        final = self._inside(f"_published/{record['version']:012d}.json")
+        stream = self._files.create(note, False)
         try:
-            stream.write(json.dumps({"version": version, "folder": folder, **notes}).encode())
+            stream.write(json.dumps(record).encode())
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(f"Another job published version {version} of {self.path}")
+        if (
+            self._files.exists(final)
+            or not self._files.rename(draft, self._inside(record["folder"]))
+            or not self._files.rename(note, final)
+        ):
+            raise FileExistsError(
+                f"Another job published version {record['version']} of {self.path}"
+            )
+
+    def _inside(self, name: str) -> Any:
+        return self._hadoop_path(f"{self.path}/{name}")
+
+
+def published_path(draft: str) -> str:
+    """Where a draft folder lies once it is published."""
+    drafts, folder = posixpath.split(draft)
+    return f"{posixpath.dirname(drafts)}/{folder}"

@@ -3,9 +3,9 @@
 import pytest
 
 from rosterlens.storage import table as tables
-from rosterlens.storage.scratch import materialize, materialized_briefly
+from rosterlens.storage.scratch import free_scratch, materialize, materialized_briefly
 from rosterlens.storage.table import StoredTable
-from rosterlens.storage.versions import VersionedFolder
+from rosterlens.storage.versions import VersionedFolder, published_path
 from tests.support import bag, local
 
 
@@ -29,11 +29,24 @@ def test_a_stopped_job_leaves_the_earlier_version_current(spark, tmp_path):
     assert (local(output.current()) / "report").read_text() == "whole"
 
 
+def test_a_stop_and_a_rerun_leave_one_visible_table_and_delete_nothing_older(spark, tmp_path, rows):
+    table = StoredTable(spark, str(tmp_path), by_year=True)
+    (tmp_path / "_notes.txt").write_text("the user's own")
+    table.replace(rows(("2023", 1)))
+    killed = VersionedFolder(spark, str(tmp_path)).publish()
+    rows(("2023", 2)).write.parquet(killed.__enter__(), "append")
+    table.replace(rows(("2024", 3)))
+
+    assert bag(spark.read.parquet(str(tmp_path)).select("rok", "value")) == bag([("2024", 3)])
+    assert bag(spark.read.parquet(f"{tmp_path}/_superseded/*").select("value")) == bag([(1,)])
+    assert (tmp_path / "_notes.txt").exists()
+
+
 def test_of_two_jobs_that_publish_at_once_the_later_fails(spark, tmp_path):
     output = VersionedFolder(spark, str(tmp_path))
     with pytest.raises(FileExistsError), output.publish(), output.publish() as quicker:
         pass
-    assert output.current() == quicker
+    assert output.current() == published_path(quicker)
 
 
 def test_merging_replaces_and_clears_whole_keys(spark, tmp_path, rows):
@@ -91,3 +104,11 @@ def test_brief_tables_take_only_their_own_files_with_them(spark, rows):
         assert bag(brief) == bag(lasting)
     assert not any(local(file).exists() for file in brief.inputFiles())
     assert lasting.count() == 1
+
+
+def test_freeing_scratch_tables_spares_everything_else(spark, rows):
+    other = local(spark.conf.get("spark.checkpoint.dir")) / "rosterlens/scratch-of-another-process"
+    files = materialize(rows(("2024", 1))).inputFiles()
+    other.mkdir()
+    free_scratch(spark)
+    assert other.exists() and not any(local(file).exists() for file in files)
