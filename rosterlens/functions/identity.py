@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from rosterlens.functions.columns import ColumnOrName
 from rosterlens.functions.text import blank_to_null
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def primary_user_name(payload: ColumnOrName) -> Column:
     """The ``userName`` of the first role in base64-encoded JSON ``{"userInfo": [...]}``.
@@ -15,7 +17,21 @@ def primary_user_name(payload: ColumnOrName) -> Column:
     compact = F.regexp_replace(payload, r"\p{IsWhite_Space}+", "")
     decoded = F.when(F.length(compact) % 4 == 0, F.try_to_binary(compact, F.lit("base64")))
     text = F.try_validate_utf8(decoded.cast("string"))
-    # The parser stops after the first value; inside brackets it has to notice trailing junk.
-    document = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    name = F.try_variant_get(document, "$[0].userInfo[0].userName", "variant")
-    return blank_to_null(F.when(F.schema_of_variant(name) == "STRING", name.cast("string")))
+    role = F.from_json(F.get_json_object(text, "$.userInfo[0]"), "userName variant")
+    is_named = F.get_json_object(text, "$.userInfo[0].userName").isNotNull()
+    is_text = F.schema_of_variant(role["userName"]) == "STRING"
+    sound = _is_one_value(text) & is_named & is_text
+    return blank_to_null(F.when(sound, role["userName"].cast("string")))
+
+
+def _is_one_value(text: Column) -> Column:
+    """Spark's parsers stop after the first value, so the text is read as part of a list.
+
+    Only a text of exactly one value makes a list of one, and of two once another is appended.
+    """
+
+    def length(ending: str) -> Column:
+        listed = F.concat(F.lit("["), text, F.lit(ending))
+        return F.size(F.from_json(listed, "array<string>", _STRICT))
+
+    return (length("]") == 1) & (length(",0]") == 2)

@@ -62,8 +62,13 @@ def course_revisions(courses: DataFrame) -> DataFrame:
     )
 
 
-def accreditation_changes(branch_courses: DataFrame, courses: DataFrame) -> DataFrame:
-    """How each branch's newest study plan has drifted from its first, the accredited one.
+def accreditation_changes(
+    branch_courses: DataFrame, courses: DataFrame, year: int | None = None
+) -> DataFrame:
+    """How far each branch has drifted by a ``year`` from its first study plan, the accredited one.
+
+    The year is by default the catalogue's newest, and a branch that plans nothing in it has lost
+    all its courses.
 
     One row per branch, course and ``drift``:
 
@@ -74,9 +79,11 @@ def accreditation_changes(branch_courses: DataFrame, courses: DataFrame) -> Data
     * ``revised``: still planned, with another title, guarantors or hours (``changed_columns``).
     """
     plans = branch_courses.where(present(*COURSE_KEY) & is_year("rok"))
+    if year is None:
+        year = courses.where(present(*COURSE_KEY) & is_year("rok")).agg(F.max("rok")).first()[0]
     periods = (
         plans.groupBy("obor_idno")
-        .agg(F.min("rok").alias("accredited_rok"), F.max("rok").alias("newest_rok"))
+        .agg(F.min("rok").alias("accredited_rok"), F.lit(year).cast("string").alias("newest_rok"))
         .where("accredited_rok < newest_rok")
     )
     planned = (

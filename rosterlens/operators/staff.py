@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.columns import labels_where, present
-from rosterlens.functions.lists import id_set, or_empty
+from rosterlens.functions.lists import id_set, joined, or_empty
 from rosterlens.functions.numbers import id_list
 from rosterlens.functions.text import blank_to_null, name_list, words
 from rosterlens.operators.assignments import (
@@ -45,6 +45,20 @@ def course_staff(courses: DataFrame, timetable: DataFrame) -> DataFrame:
     )
 
 
+def staff_without_any_events(courses: DataFrame, timetable: DataFrame) -> DataFrame:
+    """Declared teachers who teach no event of their role, whether or not the role has any.
+
+    ``idno`` lists who does teach it: empty if nobody staffs its events, and null without events.
+    """
+    return declared_and_scheduled(courses, timetable).select(
+        *ROLE_KEY,
+        F.col("names").alias("declared_names"),
+        joined("declared").alias("declared_ids"),
+        joined("scheduled").alias("idno"),
+        F.explode(F.array_except("declared", or_empty("scheduled"))).alias("ucitele_bez_hodin"),
+    )
+
+
 def staff_pairs(courses: DataFrame) -> DataFrame:
     """Each declared ID with the name at the same ``list_position`` of the role's names text.
 
@@ -70,10 +84,12 @@ def staff_pairs(courses: DataFrame) -> DataFrame:
 def misnamed_staff(courses: DataFrame, teachers: DataFrame) -> DataFrame:
     """The ``staff_pairs`` whose name lacks a word of the directory's name for that ID.
 
-    The directory writes ``Surname Given, degrees``, so word order and degrees do not count.
+    The directory writes ``Surname Given, degrees``, so word order and degrees do not count. Neither
+    do case, or whether an accent is a character of its own.
     """
     pairs = staff_pairs(courses).withColumnRenamed("jmena", "syllabus_name")
-    lacking = F.array_except(words(F.substring_index("jmena", ",", 1)), words("syllabus_name"))
+    names = words(F.substring_index("jmena", ",", 1)), words("syllabus_name")
+    lacking = F.array_except(*(name.cast("array<string collate UNICODE_CI>") for name in names))
     return (
         attach_teacher_names(pairs, teachers)
         .where(F.size(lacking) > 0)

@@ -13,10 +13,10 @@ def course_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.course_revisions(Tables.stored(spark, data_dir).courses)
 
 
-def accreditation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def accreditation_changes(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Where each programme's courses have drifted from the study plan that it started with."""
     tables = Tables.stored(spark, data_dir)
-    drifts = catalogue.accreditation_changes(tables.branch_courses, tables.courses)
+    drifts = catalogue.accreditation_changes(tables.branch_courses, tables.courses, year)
     programmes = tables.programmes.selectExpr("stpr_idno", "kod", "nazev AS programme", "fakulta")
     return (
         split_join(drifts, tables.branches, ["obor_idno"])

@@ -51,7 +51,8 @@ ACCREDITATION_CHANGES = over_whole_tables(
     plan_record AS (
         SELECT *, min(vyznam_predmetu) OVER (PARTITION BY obor_idno, {KEY}) AS category,
                min(rok) OVER (PARTITION BY obor_idno) AS accredited_rok,
-               max(rok) OVER (PARTITION BY obor_idno) AS newest_rok
+               (SELECT max(rok) FROM least_record
+                WHERE regexp_full_match(rok, '[0-9]{{4}}')) AS newest_rok
         FROM branch_courses WHERE {HAS_KEY} AND regexp_full_match(rok, '[0-9]{{4}}')
         QUALIFY row_number() OVER (PARTITION BY obor_idno, {KEY} ORDER BY {RECORD_ORDER}) = 1),
     compared AS (

@@ -16,6 +16,13 @@ def course_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff.course_staff(tables.courses, tables.timetable)
 
 
+def staff_without_any_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared teachers without an event of their role, also where it has no event at all."""
+    tables = Tables.stored(spark, data_dir)
+    absent = staff.staff_without_any_events(tables.courses, tables.timetable)
+    return attach_teacher_names(absent, tables.teachers, "ucitele_bez_hodin")
+
+
 def staff_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each declared teacher ID with the name that the syllabus gives at the same position."""
     return staff.staff_pairs(Tables.stored(spark, data_dir).courses).drop("nazev", "repeated")

@@ -39,6 +39,20 @@ COURSE_STAFF = over_whole_tables(
     f"SELECT *, {id_set('declared')} = {id_set('scheduled')} AS same_teachers FROM staffing",
 )
 
+STAFF_WITHOUT_ANY_EVENTS = over_whole_tables(
+    _STAFFING,
+    f"""
+    SELECT DISTINCT {KEY}, role, names AS declared_names,
+           array_to_string(declared, ',') AS declared_ids,
+           CASE WHEN scheduled = [] THEN '' ELSE array_to_string(scheduled, ',') END AS idno,
+           absentee AS ucitele_bez_hodin, t.nazev AS jmena
+    FROM (SELECT *, unnest(declared) AS absentee
+          FROM staffing JOIN (SELECT {KEY}, role, names FROM syllabus) USING ({KEY}, role))
+    LEFT JOIN teachers t ON t.ucit_idno = absentee
+    WHERE NOT coalesce(list_contains(scheduled, absentee), false)
+    """,
+)
+
 STAFF_PAIRS = over_whole_tables(STAFF_PAIR_CLAUSE, "SELECT * EXCLUDE (nazev) FROM staff_pair")
 
 MISNAMED_STAFF = over_whole_tables(
@@ -46,8 +60,9 @@ MISNAMED_STAFF = over_whole_tables(
     rf"""
     SELECT {KEY}, role, list_position, idno, jmena AS syllabus_name, t.nazev AS directory_name
     FROM staff_pair JOIN teachers t ON t.ucit_idno = idno
-    WHERE NOT list_has_all(regexp_extract_all(jmena, '[\pL\pM]+'),
-                           regexp_extract_all(split_part(t.nazev, ',', 1), '[\pL\pM]+'))
+    WHERE NOT list_has_all(
+        regexp_extract_all(nfc_normalize(lower(jmena)), '[\pL\pM]+'),
+        regexp_extract_all(nfc_normalize(lower(split_part(t.nazev, ',', 1))), '[\pL\pM]+'))
     """,
 )
 

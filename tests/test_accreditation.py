@@ -45,3 +45,19 @@ def test_every_kind_of_drift_is_reported_once(spark, tmp_path):
             ("B01", "2021", "edited", "revised", "garanti_ucit_idno,jednotek_cviceni"),
         ]
     )
+
+
+def test_a_branch_that_no_longer_plans_anything_has_lost_its_courses(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        branches=[{"obor_idno": 10, "stpr_idno": 1}],
+        branch_courses=[planned("only", "2021")],
+        courses=[course("KA", "only", rok="2022"), course("KA", "other", rok="2024")],
+    )
+    shown = ["rok", "zkratka", "drift"]
+    assert bag(accreditation_changes(spark, data_dir).select(shown)) == bag(
+        [("2024", "only", "withdrawn")]
+    )
+    assert bag(accreditation_changes(spark, data_dir, 2022).select(shown)) == bag(
+        [("2022", "only", "dropped")]
+    )

@@ -1,5 +1,6 @@
 """Column expressions, held to plain Python versions of the same rules."""
 
+import base64
 from datetime import date, datetime
 
 from hypothesis import given, settings
@@ -86,6 +87,26 @@ def test_the_user_is_the_first_role_of_a_sound_sign_in(spark):
     assert evaluate(spark, primary_user_name, payloads) == ["Šárka", *[None] * len(BROKEN_SIGN_INS)]
 
 
+def test_a_sign_in_is_exactly_one_json_value(spark):
+    # Sign-in documents made up for the test.
+    roles = '"userInfo":[{"userName":"ann"}]'
+    sound = [
+        f"{{{roles}}} \n",
+        f'{{"a":1,"a":2,{roles}}}',
+        '{"userInfo":[{"a":1,"a":2,"userName":"ann"},7]}',
+    ]
+    broken = [f"{{{roles}}}{junk}" for junk in (",1", "] junk", ",1] junk", " {}", ",")]
+    broken += [
+        f"{{{roles}}}".replace('"', "'"),
+        f"[{{{roles}}}]",
+        '{"userInfo":["{\\"userName\\":\\"ann\\"}"]}',
+    ]
+    payloads = [base64.b64encode(document.encode()).decode() for document in sound + broken]
+    assert evaluate(spark, primary_user_name, payloads) == ["ann"] * len(sound) + [None] * len(
+        broken
+    )
+
+
 def test_windows_1250_agrees_with_the_codec(spark):
     characters = [*map(chr, range(0x300)), *map(chr, range(0x2010, 0x2130)), "𝛑"]
     held = [c for c in characters if c.encode("cp1250", "ignore")]
