@@ -41,6 +41,41 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     return paths
 
 
+def forest_totals(nodes: DataFrame) -> DataFrame:
+    """Totals the subtrees of ``(node, parent, amount, marked)`` rows; a root's parent is null.
+
+    Returns each ``node`` with its subtree's ``units``, ``depth`` and ``amount``, and whether it
+    holds a node that is ``marked``. A node on a cycle is marked too, and its totals mean nothing.
+
+    Pointer doubling: a node knows its descendants less than ``reach`` steps away and its ancestor
+    that many steps up. Handing the former to the latter doubles the reach, with one row per node.
+    """
+    state = materialize(
+        nodes.selectExpr("node", "parent", "1L AS units", "0 AS depth", "amount", "marked")
+    )
+    reach, ancestors = 1, None
+    # Once only cycles are left, the number of nodes that are still pointed at stays the same.
+    while (pointed_at := state.agg(F.count_distinct("parent")).first()[0]) not in (0, ancestors):
+        jumps = state.selectExpr("node AS parent", "parent AS further")
+        own = split_join(state, jumps, ["parent"], "left").withColumn("parent", F.col("further"))
+        handed_up = state.where("parent IS NOT NULL").selectExpr(
+            "parent AS node", "units", f"depth + {reach} AS depth", "amount", "marked"
+        )
+        state = materialize(
+            own.unionByName(handed_up, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(
+                *(F.sum(name).alias(name) for name in ("units", "amount")),
+                *(F.max(name).alias(name) for name in ("parent", "depth", "marked")),
+            )
+        )
+        reach, ancestors = 2 * reach, pointed_at
+    cycles = state.selectExpr("parent AS node", "true AS on_cycle").distinct()
+    return state.join(cycles, "node", "left").selectExpr(
+        "node", "units", "depth", "amount", "marked OR on_cycle IS TRUE AS marked"
+    )
+
+
 def connected_groups(memberships: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:
     """Groups the members that share a ``tie``, directly or through any chain of others.
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.lists import sorted_set
-from rosterlens.operators.graphs import shortest_paths
+from rosterlens.operators.graphs import forest_totals, shortest_paths
 from rosterlens.operators.joins import split_join
+from rosterlens.storage.scratch import materialize
 
 FACULTY_KIND = "F"
 DEPARTMENT_KIND = "K"
@@ -53,20 +54,50 @@ def _faculty_links(workplaces: DataFrame) -> DataFrame:
 def subtree_totals(workplaces: DataFrame, amounts: DataFrame, amount: str) -> DataFrame:
     """Per unit, the ``units`` and ``depth`` of its subtree and the subtree's total ``amount``.
 
-    ``amounts`` has one row per ``katedra``. A unit with two parents or on a cycle counts once in
-    every subtree that reaches it, so totals cannot just be passed up from child to parent. Each
-    unit is instead listed under all units above it, which costs as many rows as it lies deep.
+    ``amounts`` has one row per ``katedra``. A subtree that is a true tree is totalled with one row
+    per unit, however deep it is. A unit with two parents or on a cycle counts once in every subtree
+    that reaches it, so only the tangled units above such a unit list what lies below them, and
+    there each true tree stands as a single member.
     """
-    units = workplaces.selectExpr("zkratka AS source").distinct()
-    steps = workplaces.selectExpr("nadrazene_pracoviste AS source", "zkratka AS target")
-    below = shortest_paths(split_join(steps, units, ["source"], "left_semi"))
-    members = below.unionByName(units.selectExpr("source", "source AS target", "0 AS steps"))
+    units = workplaces.selectExpr("zkratka AS node").distinct()
+    links = materialize(
+        workplaces.selectExpr("nadrazene_pracoviste AS source", "zkratka AS target")
+        .where("source <> target")
+        .distinct()
+        .transform(split_join, units.toDF("source"), ["source"])
+    )
+    parents = links.groupBy(F.col("target").alias("node")).agg(
+        F.expr("IF(count(*) = 1, min(source), NULL) AS parent")
+    )
+    shared = parents.where("parent IS NULL").selectExpr("node AS target")
+    sharing = split_join(links, shared, ["target"]).selectExpr("source AS node", "true AS marked")
+    nodes = materialize(
+        units.join(parents, "node", "left")
+        .join(sharing.distinct(), "node", "left")
+        .join(amounts.selectExpr("katedra AS node", f"{amount} AS amount"), "node", "left")
+        .fillna({"marked": False, "amount": 0})
+    )
+    members = materialize(
+        forest_totals(nodes)
+        .join(nodes.selectExpr("node", "amount AS own"), "node")
+        .selectExpr(
+            "node AS target",
+            "marked",
+            "IF(marked, 1, units) AS units",
+            "IF(marked, 0, depth) AS depth",
+            "IF(marked, own, amount) AS amount",
+        )
+    )
+
+    tangled = members.where("marked").selectExpr("target AS source")
+    below = shortest_paths(split_join(links, tangled, ["source"]))
     return (
-        split_join(members, amounts.withColumnRenamed("katedra", "target"), ["target"], "left")
+        split_join(below, members, ["target"])
+        .unionByName(members.selectExpr("*", "target AS source", "0 AS steps"))
         .groupBy(F.col("source").alias("zkratka"))
         .agg(
-            F.count("*").alias("units"),
-            F.max("steps").alias("depth"),
-            F.coalesce(F.sum(amount), F.lit(0)).alias(amount),
+            F.sum("units").alias("units"),
+            F.expr("max(steps + depth) AS depth"),
+            F.sum("amount").alias(amount),
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.operators.joins import attach_teacher_names
 from rosterlens.operators.workplaces import subtree_totals
-from rosterlens.rules import summaries
+from rosterlens.rules import counts, summaries
 from rosterlens.rules.audit import find_problems
 from rosterlens.sources.tables import Tables
 from rosterlens.storage.scratch import fresh_folder
@@ -33,7 +33,7 @@ def all_findings(
 def finding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of every report per year, beside the numbers of all and of scheduled courses."""
     tables = Tables.stored(spark, data_dir)
-    return summaries.finding_counts(tables.courses, tables.timetable)
+    return counts.finding_counts(tables.courses, tables.timetable)
 
 
 def clean_courses(

@@ -109,11 +109,16 @@ def offences(courses: DataFrame, rules: Sequence[RecordRule], scope: Sequence[st
     return broken.selectExpr(*scope, "rule", *COURSE_KEY, "explode(offenders) AS idno").distinct()
 
 
+def broken_records(courses: DataFrame, rules: Sequence[RecordRule] = RULES) -> DataFrame:
+    """The records once per ``rule`` that they break, with digests in place of long texts."""
+    return digest(_broken(courses, rules), COURSE_PROSE)
+
+
 def report_rows(
     courses: DataFrame, timetable: DataFrame, rules: Sequence[RecordRule], scope: Sequence[str]
 ) -> DataFrame:
     """One row per rule and distinct record. A rule that blames guarantors lists only those."""
-    records = scheduled_courses(digest(_broken(courses, rules), COURSE_PROSE), timetable, scope)
+    records = scheduled_courses(broken_records(courses, rules), timetable, scope)
     shown = {
         "pocet_garantu": F.size(GUARANTORS).cast("bigint"),
         GUARANTORS: F.expr(f"IF(offenders = {_NOBODY}, {GUARANTORS}, offenders)"),

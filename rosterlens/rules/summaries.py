@@ -6,15 +6,12 @@ from pyspark.sql import functions as F
 from rosterlens.functions.columns import present
 from rosterlens.functions.lists import sorted_set
 from rosterlens.functions.text import course_identifier
-from rosterlens.operators.frames import union_all
 from rosterlens.operators.joins import split_join, without_match
-from rosterlens.operators.normalize import course_keys, least_records, scheduled_courses
+from rosterlens.operators.normalize import course_keys, least_records
 from rosterlens.operators.ordering import rank_by_count
 from rosterlens.operators.workplaces import department_faculties
 from rosterlens.operators.years import in_year_pairs
-from rosterlens.rules.audit import RULES, find_problems, run_audit
 from rosterlens.rules.rule import FINDING_KEY
-from rosterlens.rules.staffing import WITHOUT_EVENTS
 from rosterlens.schema import COURSE_KEY
 
 
@@ -43,27 +40,6 @@ def course_verdicts(courses: DataFrame, findings: DataFrame) -> DataFrame:
     )
 
 
-def finding_counts(courses: DataFrame, timetable: DataFrame) -> DataFrame:
-    """Per year, the rows of each report beside all and scheduled courses; zeros included."""
-    # These reports have a row per finding, so their lists of teachers need not be collected.
-    absences = [rule.name for rule in WITHOUT_EVENTS]
-    reports = run_audit(courses, timetable, rules=RULES.keys() - absences)
-    totals = {
-        "courses": course_keys(courses),
-        "scheduled_courses": scheduled_courses(course_keys(courses), timetable),
-    }
-    counted = [
-        reports.united("rok"),
-        find_problems(courses, timetable, absences),
-        *(keys.withColumn("rule", F.lit(name)) for name, keys in totals.items()),
-    ]
-    ones = (rows.selectExpr("rok", "rule AS measure", "1 AS total") for rows in counted)
-    years = courses.select("rok").union(timetable.select("rok")).where(present("rok")).distinct()
-    measure = F.explode(F.lit([*RULES, *totals])).alias("measure")
-    zeros = years.select("rok", measure, F.lit(0).alias("total"))
-    return union_all([*ones, zeros]).groupBy("rok", "measure").agg(F.sum("total").alias("total"))
-
-
 def faculty_scorecard(findings: DataFrame, courses: DataFrame, workplaces: DataFrame) -> DataFrame:
     """The share of flagged courses per department, per faculty and per year."""
     per_course = findings.groupBy(*COURSE_KEY).agg(F.count("*").alias("findings"))

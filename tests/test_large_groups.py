@@ -5,6 +5,7 @@ from random import Random
 from rosterlens.operators.graphs import connected_groups, shortest_paths
 from rosterlens.operators.meetings import room_clashes
 from rosterlens.operators.ordering import number_rows
+from rosterlens.operators.workplaces import subtree_totals
 from rosterlens.plans.scheduling_sql import ROOM_CLASHES
 from rosterlens.sources.tables import Tables
 from tests.support import assert_matches_sql, bag, event, frame
@@ -58,3 +59,33 @@ def test_a_large_group_taught_together_clashes_only_with_outsiders(spark):
     timetable = frame(spark, "timetable", [*together, event("KB", "2", roak_idno="z", **room)])
     expected = [(f"e{n}", "z", 13) for n in range(2_000)]
     assert bag(room_clashes(timetable).select("event_a", "event_b", "clash_days")) == bag(expected)
+
+
+def test_subtrees_are_totalled_through_trees_shared_units_and_cycles(spark):
+    random = Random(3)
+    links = [(f"u{n}", f"u{random.randrange(max(0, n - 6), n)}") for n in range(1, 80)]
+    links += [("u0", "u0"), ("u12", "u3"), ("u30", "u2"), ("u5", "u20"), ("lone", "unknown")]
+    links += [
+        ("a", "b"), ("b", "c"), ("c", "a"), *((f"t{n + 1}", f"t{n}") for n in range(9)), ("t0", "a")
+    ]
+
+    def totals(unit):
+        members, level, depth = set(), {unit}, -1
+        while level:
+            members, depth = members | level, depth + 1
+            level = {child for child, parent in links if parent in level} - members
+        return unit, len(members), depth, sum(map(len, members))
+
+    workplaces = spark.createDataFrame(links * 2, ["zkratka", "nadrazene_pracoviste"])
+    amounts = workplaces.selectExpr("zkratka AS katedra", "BIGINT(length(zkratka)) AS n").distinct()
+    assert bag(subtree_totals(workplaces, amounts, "n")) == bag(map(totals, dict(links)))
+
+
+def test_a_deep_chain_of_units_is_never_listed_pair_by_pair(spark):
+    chain = spark.range(20_000).selectExpr(
+        "STRING(id) AS zkratka", "STRING(id + 1) AS nadrazene_pracoviste"
+    )
+    totals = subtree_totals(chain, spark.sql("SELECT '0' AS katedra, 7L AS n"), "n")
+    assert totals.where(
+        "units = INT(zkratka) + 1 AND depth = units - 1 AND n = 7"
+    ).count() == 20_000
