@@ -52,11 +52,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def file_count(rows: DataFrame) -> int:
+    """How many files the rows come from. The JVM has listed them anyway; no name reaches Python."""
+    return len(rows._jdf.inputFiles())
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deals rows that are costly to decode over all cores, if they come from only a few files."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    # Counted in the JVM, which has listed the files anyway; their names never reach Python.
-    return rows.repartition(cores) if len(rows._jdf.inputFiles()) < cores else rows
+    return rows.repartition(cores) if file_count(rows) < cores else rows
 
 
 def ship_with_tasks() -> None:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlens.operators.frames import require_columns
+from rosterlens.session import file_count
+from rosterlens.storage.files import hadoop_path, hadoop_storage
 from rosterlens.storage.versions import VersionedFolder
 
 
@@ -58,19 +60,25 @@ def table_stream(
 ) -> DataFrame:
     """Columns of a Parquet table as a stream that delivers its rows in about ``batches`` batches.
 
-    A folder with enough files is followed in place, including files added later. A stream cannot
-    take part of a file, so any other table is first dealt into files under ``landing_dir``. The
-    choice is remembered there, because a restarted job must find the same files.
+    A folder is followed in place, including files added later. A stream cannot take part of a file,
+    so a lone file's rows are dealt into files under ``landing_dir``, and every later start deals
+    the rows that are new.
     """
     table = spark.read.parquet(path).selectExpr(*columns)
     landing = VersionedFolder(spark, landing_dir)
-    if landing.record() is None:
-        in_place = len(table.inputFiles()) >= max(batches, 2)
-        with landing.publish(in_place=in_place) as folder:
-            if not in_place:
-                files_per_batch = -(-table.rdd.getNumPartitions() // batches) or 1
-                table.repartition(batches * files_per_batch).write.parquet(folder, "append")
-    source = path if landing.record()["in_place"] else landing.current()
-    files = len(spark.read.schema(table.schema).parquet(source).inputFiles())
+    if landing.record() or hadoop_storage(spark, path).isFile(hadoop_path(spark, path)):
+        path = _deal_new_rows(table, landing, batches)
+    files = file_count(spark.read.schema(table.schema).parquet(path))
     reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", max(files // batches, 1)).parquet(source)
+    return reader.option("maxFilesPerTrigger", max(files // batches, 1)).parquet(path)
+
+
+def _deal_new_rows(table: DataFrame, landing: VersionedFolder, batches: int) -> str:
+    """Returns the pattern of the folders that hold all rows dealt so far."""
+    dealt = f"{landing.path}/version=*"
+    files_per_batch = -(-table.rdd.getNumPartitions() // batches) or 1
+    if landing.record():
+        table = table.exceptAll(table.sparkSession.read.schema(table.schema).parquet(dealt))
+    with landing.publish(adds=True) as folder:
+        table.repartition(batches * files_per_batch).write.parquet(folder, "append")
+    return dealt

@@ -57,11 +57,15 @@ class PullHealth(StreamJob):
 class DepartmentAudits(StreamJob):
     """Audits a department's year afresh whenever a newer usable pull of it arrives.
 
-    The newest pull of each service is kept in a table, to be paired with the next of the other.
+    A table says which pull of each service is the newest, to be paired with the next of the other.
+    The bodies lie apart in ``buckets`` by department and year, and a batch reads only those of the
+    departments that it changes. The number of buckets must stay the same for a folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 32):
         super().__init__(spark, folder, RESPONSE_COLUMNS)
+        self._bucket = F.pmod(F.hash(*_DEPARTMENT_YEAR), F.lit(buckets)).alias("bucket")
+        self._bodies = f"{folder}/bodies"
         self.pulls = StoredTable(spark, f"{folder}/pulls", PULL_KEY)
         self.findings = StoredTable(spark, f"{folder}/findings", _DEPARTMENT_YEAR)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
@@ -78,11 +82,13 @@ class DepartmentAudits(StreamJob):
     def _keep(self, checked: DataFrame, batch_id: int) -> None:
         rejected = checked.where("verdict <> 'ok'")
         usable = checked.where((F.col("verdict") == "ok") & F.col("service").isin(*SERVICE_HEADERS))
-        latest = newest(usable.select(*PULL_KEY, *PULL_ORDER, "body"), PULL_KEY, PULL_ORDER)
+        latest = newest(usable.select(*PULL_KEY, *PULL_ORDER), PULL_KEY, PULL_ORDER)
+        bodies = usable.select("response_id", "body", self._bucket).hint("rebalance", "bucket")
         concurrently(
             self.spark,
             [
                 partial(self.quarantine.merge, rejected, batch_id=batch_id),
+                partial(bodies.write.parquet, self._bodies, "append", "bucket"),
                 partial(self.pulls.merge_newer, latest, PULL_ORDER, batch_id),
             ],
         )
@@ -90,16 +96,21 @@ class DepartmentAudits(StreamJob):
     def _due_pulls(self) -> DataFrame:
         """Both pulls of each department year that the batch changed, if it has both.
 
-        A repeated batch is not merged again, so its changes are still the table's last.
+        A repeated batch is not merged again, so its changes are still the table's last. It does
+        store its bodies again.
         """
         changed = self.pulls.last_change().select(*_DEPARTMENT_YEAR)
         services = F.count("*").over(Window.partitionBy(*_DEPARTMENT_YEAR))
-        return (
+        due = (
             self.pulls.read()
             .join(changed, _DEPARTMENT_YEAR, "left_semi")
             .withColumn("services", services)
             .where(F.col("services") == len(_AUDITED))
         )
+        touched = changed.agg(F.collect_set(self._bucket)).first()[0]
+        stored = self.spark.read.schema("response_id bigint, body string, bucket int")
+        bodies = stored.parquet(self._bodies).where(F.col("bucket").isin(touched))
+        return due.join(bodies.hint("merge"), "response_id").dropDuplicates(["response_id"])
 
     def _audit(self, pulls: DataFrame, batch_id: int) -> None:
         def records(service: str) -> DataFrame:

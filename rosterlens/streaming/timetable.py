@@ -1,5 +1,6 @@
 """Jobs over a stream of raw timetable rows."""
 
+from abc import abstractmethod
 from collections.abc import Sequence
 from functools import partial
 
@@ -10,7 +11,6 @@ from rosterlens.functions.columns import filled
 from rosterlens.operators.assignments import (
     ASSIGNMENT_KEY,
     ROLE_KEY,
-    compare_assignments,
     declared_assignments,
     event_assignments,
     syllabi,
@@ -22,7 +22,7 @@ from rosterlens.rules.audit import AUDITED_EVENT_COLUMNS
 from rosterlens.rules.rule import FINDING_KEY
 from rosterlens.schema import EVENT_COURSE_KEY, EVENT_TEACHERS, EVENT_TYPE
 from rosterlens.session import concurrently
-from rosterlens.storage.scratch import materialized_briefly
+from rosterlens.storage.scratch import materialize, materialized_briefly
 from rosterlens.storage.table import StoredTable
 from rosterlens.streaming.job import StreamJob
 
@@ -41,40 +41,91 @@ EVENT_VERSION = (
 class LatestEvents(StreamJob):
     """Keeps the latest version of every event, and quarantines rows without an event ID.
 
-    Both tables hold the ID, the ``EVENT_VERSION`` and the ``other_columns`` asked for.
+    Spark's state holds the winning versions, so a batch never reads the stored events. Both tables
+    hold the ID, the ``EVENT_VERSION`` and the ``other_columns`` asked for.
     """
 
     def __init__(self, spark: SparkSession, folder: str, other_columns: Sequence[str] = ()):
         super().__init__(spark, folder, ["roak_idno", *EVENT_VERSION, *other_columns])
         self.events = StoredTable(spark, f"{folder}/events", ["roak_idno"])
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine")
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine", self.columns)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        identified = filled("roak_idno")
-        versions = newest(batch.where(identified), ["roak_idno"], EVENT_VERSION)
-        concurrently(
-            self.spark,
-            [
-                partial(self.events.merge_newer, versions, EVENT_VERSION, batch_id),
-                partial(self.quarantine.merge, batch.where(~identified), batch_id=batch_id),
-            ],
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        version = F.struct(*self.columns[1:])
+        stray = F.when(~filled("roak_idno"), version).alias("stray")
+        return stream.groupBy("roak_idno", stray).agg(
+            F.max(version).alias("version"), F.count("*").alias("copies")
         )
 
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        with materialized_briefly(self.spark, batch) as [changed]:
+            strays = changed.where("stray IS NOT NULL").selectExpr(
+                "*", "explode(sequence(1, copies))"
+            )
+            merges = {self.events: changed.where("stray IS NULL"), self.quarantine: strays}
+            concurrently(
+                self.spark,
+                (
+                    partial(table.merge, rows.select("roak_idno", "version.*"), batch_id=batch_id)
+                    for table, rows in merges.items()
+                ),
+            )
+
     def result(self) -> DataFrame:
         return self.events.read()
 
 
-class UndeclaredTeachers(StreamJob):
+class CatalogueCheck(StreamJob):
+    """Checks what the timetable has shown so far against the catalogue as of the job's start.
+
+    What was ``seen`` is stored apart from the ``findings``, and is checked afresh at every start.
+    A corrected syllabus therefore withdraws its findings, and a spoilt one gains new ones.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, columns: Sequence[str], catalogue: DataFrame
+    ):
+        super().__init__(spark, folder, columns)
+        self.catalogue = materialize(catalogue)
+        self.seen = StoredTable(spark, f"{folder}/seen", ASSIGNMENT_KEY)
+        self.findings = StoredTable(spark, f"{folder}/findings", FINDING_KEY)
+        if self.seen.exists():
+            self.findings.replace(self.found_in(self.seen.read()))
+
+    @abstractmethod
+    def found_in(self, seen: DataFrame) -> DataFrame:
+        """The findings that prepared rows give rise to."""
+
+    def withdrawn_by(self, seen: DataFrame) -> DataFrame | None:
+        """The keys of earlier findings that prepared rows put an end to."""
+        return None
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream's own session has adaptive execution, and with it skew handling, off.
+        with materialized_briefly(self.spark, batch) as [seen]:
+            concurrently(
+                self.spark,
+                [
+                    partial(self.seen.merge, seen, batch_id=batch_id),
+                    partial(
+                        self.findings.merge, self.found_in(seen), self.withdrawn_by(seen), batch_id
+                    ),
+                ],
+            )
+
+    def result(self) -> DataFrame:
+        return self.findings.read()
+
+
+class UndeclaredTeachers(CatalogueCheck):
     """Keeps the teachers who are not in the syllabus, with how often and since when.
 
-    Spark's state holds running totals per course, role and teacher. Only the totals that a batch
-    changes are checked against the catalogue, as it was when the job started.
+    Spark's state holds running totals per course, role and teacher, and a batch checks only the
+    totals that it changes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, courses: DataFrame):
-        super().__init__(spark, folder, [*AUDITED_EVENT_COLUMNS, "fetched_at"])
-        self.syllabi = StoredTable(spark, f"{folder}/syllabi").replace(syllabi(courses))
-        self.findings = StoredTable(spark, f"{folder}/findings", FINDING_KEY)
+        super().__init__(spark, folder, [*AUDITED_EVENT_COLUMNS, "fetched_at"], syllabi(courses))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -83,43 +134,41 @@ class UndeclaredTeachers(StreamJob):
             .agg(F.count("*").alias("event_rows"), F.min("fetched_at").alias("first_seen"))
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        # A stateful stream's own session has adaptive execution, and with it skew handling, off.
-        with materialized_briefly(self.spark, batch) as [totals]:
-            found = (
-                staffing.undeclared_teachers(totals, self.syllabi)
-                .transform(staffing.drop_misfiled, self.syllabi)
-                .selectExpr(*FINDING_KEY, "event_rows", "first_seen")
-            )
-            self.findings.merge(found, batch_id=batch_id)
-
-    def result(self) -> DataFrame:
-        return self.findings.read()
+    def found_in(self, seen: DataFrame) -> DataFrame:
+        return (
+            staffing.undeclared_teachers(seen, self.catalogue)
+            .transform(staffing.drop_misfiled, self.catalogue)
+            .selectExpr(*FINDING_KEY, "event_rows", "first_seen")
+        )
 
 
-class AbsentTeachers(StreamJob):
+class AbsentTeachers(CatalogueCheck):
     """Keeps the declared teachers who have no event yet in a role that has some.
 
-    The catalogue counts as it was when the job started. A withdrawn finding stays in the table,
-    marked ``teaches``, so that later events of colleagues cannot open it again.
+    Spark's state lets each fact through only once: that a role has events, which is written as a
+    null teacher, and that a teacher teaches it. The first opens findings and the second ends one
+    for good, so a batch needs nothing from earlier ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str, courses: DataFrame):
-        super().__init__(spark, folder, AUDITED_EVENT_COLUMNS)
-        declared = declared_assignments(courses)
-        self.declared = StoredTable(spark, f"{folder}/declared").replace(declared)
-        self.findings = StoredTable(spark, f"{folder}/findings", FINDING_KEY)
+        super().__init__(
+            spark, folder, AUDITED_EVENT_COLUMNS, declared_assignments(courses).distinct()
+        )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = event_assignments(batch)
-        seen = (
-            split_join(self.declared, arrived.select(*ROLE_KEY).distinct(), ROLE_KEY)
-            .transform(compare_assignments, arrived)
-            .where("declared")
-            .withColumn("rule", staffing.rule_of_role(staffing.WITHOUT_EVENTS))
-            .selectExpr(*FINDING_KEY, "scheduled AND idno IS NOT NULL AS teaches")
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        facts = event_assignments(stream).selectExpr(
+            *ROLE_KEY, "explode(array(idno, NULL)) AS idno"
         )
-        self.findings.merge_newer(seen, ["teaches"], batch_id)
+        return facts.dropDuplicates()
 
-    def result(self) -> DataFrame:
-        return self.findings.read().where("NOT teaches").drop("teaches")
+    def found_in(self, seen: DataFrame) -> DataFrame:
+        opened = split_join(self.catalogue, seen.where("idno IS NULL").drop("idno"), ROLE_KEY)
+        return self._as_findings(split_join(opened, seen, ASSIGNMENT_KEY, "left_anti"))
+
+    def withdrawn_by(self, seen: DataFrame) -> DataFrame:
+        return self._as_findings(seen.where("idno IS NOT NULL"))
+
+    @staticmethod
+    def _as_findings(assignments: DataFrame) -> DataFrame:
+        rule = staffing.rule_of_role(staffing.WITHOUT_EVENTS)
+        return assignments.withColumn("rule", rule).select(*FINDING_KEY)

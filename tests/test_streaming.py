@@ -7,6 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rosterlens.plans import streams_sql
+from rosterlens.plans.findings import all_findings
+from rosterlens.plans.registry import JOBS
+from rosterlens.rules.rule import FINDING_KEY
 from rosterlens.sources.tables import Tables
 from rosterlens.storage.table import StoredTable
 from rosterlens.streaming.job import table_stream
@@ -21,6 +24,7 @@ from tests.support import (
     frame,
     response,
     run_sql,
+    write_tables,
 )
 
 
@@ -109,10 +113,70 @@ def test_only_the_changed_department_is_audited_again(spark, tmp_path, monkeypat
     assert job.findings.last_change().isEmpty()
 
 
+def test_a_batch_reads_only_the_bodies_of_its_own_departments(spark, tmp_path):
+    job, inbox = DepartmentAudits(spark, str(tmp_path)), Inbox(spark, tmp_path, "responses")
+    job.catch_up(inbox.deliver([response(1, "predmety", "KB", [course("KB", "1")])]))
+    # Corrupted on purpose, so that reading it would fail.
+    [other_body] = tmp_path.glob("bodies/*/*.parquet")
+    other_body.write_bytes(b"not a Parquet file")
+    pulls = [
+        response(2, "predmety", "KA", [course("KA", "1")]),
+        response(3, "rozvrhy", "KA", [event("KA", "1", "Zk")]),
+    ]
+    assert job.catch_up(inbox.deliver(pulls)).count() == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "first_files"),
+    [
+        ("stream_timetable_upsert", "timetable", 2),
+        ("stream_not_in_syllabus", "timetable", 1),
+        ("stream_staff_without_events", "timetable", 2),
+        ("stream_department_audit", "responses", 1),
+        *(("stream_pull_health", "responses", files) for files in (1, 2, 3)),
+    ],
+)
+def test_a_rerun_takes_in_the_files_that_came_later(
+    spark, messy, messy_dir, tmp_path, name, table, first_files
+):
+    pq.write_table(arrow_table("courses", messy["courses"]), tmp_path / "courses.parquet")
+    folder, files = tmp_path / f"{table}.parquet", first_files + 1
+    folder.mkdir()
+    for number in range(files):
+        pq.write_table(
+            arrow_table(table, messy[table][number::files]), folder / f"{number}.parquet"
+        )
+        if number + 1 >= first_files:
+            result = JOBS[name](spark, str(tmp_path), f"{tmp_path}/out")
+    assert_matches_sql(result, getattr(streams_sql, name.upper()), messy_dir)
+
+
+def test_a_rerun_takes_in_the_rows_that_a_lone_file_gained(spark, messy, messy_dir, tmp_path):
+    for rows in (messy["responses"][::2], messy["responses"]):
+        data_dir = write_tables(tmp_path / "data", responses=rows)
+        result = JOBS["stream_pull_health"](spark, data_dir, f"{tmp_path}/out", batches=1)
+    assert_matches_sql(result, streams_sql.STREAM_PULL_HEALTH, messy_dir)
+
+
+@pytest.mark.parametrize(
+    ("name", "rules"),
+    [("stream_not_in_syllabus", "%syllabus"), ("stream_staff_without_events", "%without_events")],
+)
+def test_a_restart_follows_a_changed_catalogue(spark, tmp_path, name, rules):
+    events = [event("KA", code, "Př", "1") for code in ("corrected", "spoilt")]
+    for wrong, right in (("corrected", "spoilt"), ("spoilt", "corrected")):
+        courses = [course("KA", wrong, staff="2//"), course("KA", right, staff="1//")]
+        data_dir = write_tables(tmp_path / "data", courses=courses, timetable=events)
+        found = JOBS[name](spark, data_dir, f"{tmp_path}/out", batches=1).select(*FINDING_KEY)
+        assert [row.zkratka for row in found.collect()] == [wrong]
+    assert bag(found) == bag(all_findings(spark, data_dir).where(f"rule LIKE '{rules}'"))
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_stored_table_arrives_in_several_batches(spark, tmp_path, files):
     spark.range(60).repartition(files).write.parquet(f"{tmp_path}/table")
-    stream = table_stream(spark, f"{tmp_path}/table", ["id"], f"{tmp_path}/landing", batches=3)
+    source = next(tmp_path.glob("table/*.parquet")) if files == 1 else tmp_path / "table"
+    stream = table_stream(spark, str(source), ["id"], f"{tmp_path}/landing", batches=3)
     seen = StoredTable(spark, f"{tmp_path}/seen")
     writer = stream.writeStream.foreachBatch(
         lambda batch, batch_id: seen.merge(batch.selectExpr("id", f"{batch_id} AS batch_id"))
