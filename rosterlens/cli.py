@@ -1,4 +1,4 @@
-"""The ``rosterlens`` command: list the jobs, run one, or audit a scope right now."""
+"""The ``rosterlens`` command: list the jobs, run one, or audit a scope or saved files right now."""
 
 import argparse
 import inspect
@@ -8,13 +8,18 @@ from pathlib import Path
 from typing import Any
 
 from rosterlens.operators.frames import MissingColumnsError
+from rosterlens.plans.exports import CSV_REPORTS
 from rosterlens.plans.registry import JOBS
 from rosterlens.plans.requests import audit
+from rosterlens.rules.audit import RULES, run_audit
 from rosterlens.schema import DEPARTMENT, FACULTY, PROGRAMME, REPORT_FORMATS, TEACHER
 from rosterlens.session import build_session
-from rosterlens.sinks.reports import write_report
+from rosterlens.sinks.reports import write_csv_reports, write_report
+from rosterlens.sources.csv_files import read_service_csv, read_windows_csv
 from rosterlens.sources.service import HttpTransport, PullFailedError
 from rosterlens.sources.tables import Tables
+from rosterlens.storage.scratch import fresh_folder
+from rosterlens.storage.versions import VersionedFolder
 
 _SCOPES = {"department": DEPARTMENT, "faculty": FACULTY, "teacher": TEACHER, "programme": PROGRAMME}
 
@@ -40,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data-dir", required=True, help="folder of the raw tables")
     run.add_argument("--output-dir", help="folder for the tables and files that the job writes")
+    run.add_argument("--service-url", help="base address of the web service, for jobs that call it")
     run.add_argument("--save", metavar="PATH", help="write the result instead of showing its start")
     run.add_argument("--format", choices=("parquet", *REPORT_FORMATS), default="parquet")
     run.add_argument(
@@ -63,9 +69,23 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--data-dir", help="folder of the raw tables")
     source.add_argument("--service-url", help="base address of the web service to pull from")
     scoped.add_argument("--lang", default="cs", help="language to ask the service for")
-    scoped.add_argument(
-        "--credentials", type=Path, help="JSON file with cookies, basic_auth or parameters"
-    )
+    for command in (run, scoped):
+        command.add_argument(
+            "--credentials",
+            type=Path,
+            help="JSON file with cookies, basic_auth, parameters or user_parameter",
+        )
+
+    saved = commands.add_parser("audit-files", help="audit CSV answers saved from the service")
+    saved.set_defaults(command=_audit_files)
+    saved.add_argument("courses", help="file or folder of catalogue answers")
+    saved.add_argument("timetable", help="file or folder of timetable answers")
+    saved.add_argument("--output-dir", required=True)
+
+    show = commands.add_parser("show", help="show the start of a published CSV report")
+    show.set_defaults(command=_show_report)
+    show.add_argument("rule", choices=RULES, metavar="RULE")
+    show.add_argument("--output-dir", required=True)
     return parser
 
 
@@ -87,6 +107,8 @@ def _run_job(arguments: argparse.Namespace) -> None:
     job, parameters = JOBS[arguments.job], dict(arguments.set)
     if arguments.output_dir:
         parameters["output_dir"] = arguments.output_dir
+    if arguments.service_url:
+        parameters["transport"] = _transport(arguments)
     signature = inspect.signature(job).parameters
     accepted = list(signature)[2:]
     if unknown := [name for name in parameters if name not in accepted]:
@@ -95,7 +117,12 @@ def _run_job(arguments: argparse.Namespace) -> None:
         if "Sequence" in str(signature[name].annotation) and isinstance(value, str | int):
             parameters[name] = [str(value)]
 
-    result = job(build_session(arguments.master), arguments.data_dir, **parameters)
+    spark = build_session(arguments.master)
+    if "output_dir" in accepted and "output_dir" not in parameters:
+        parameters["output_dir"] = fresh_folder(spark, arguments.job)
+    result = job(spark, arguments.data_dir, **parameters)
+    if "output_dir" in parameters:
+        print(f"Published under {parameters['output_dir']}")
     if not arguments.save:
         result.show(truncate=40)
     elif arguments.format == "parquet":
@@ -104,13 +131,16 @@ def _run_job(arguments: argparse.Namespace) -> None:
         print(write_report(result, arguments.save, arguments.format))
 
 
+def _transport(arguments: argparse.Namespace) -> HttpTransport:
+    credentials = json.loads(arguments.credentials.read_text()) if arguments.credentials else {}
+    return HttpTransport(arguments.service_url, **credentials)
+
+
 def _audit_scope(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
-    if arguments.data_dir:
-        source = Tables.stored(spark, arguments.data_dir)
-    else:
-        credentials = json.loads(arguments.credentials.read_text()) if arguments.credentials else {}
-        source = HttpTransport(arguments.service_url, arguments.lang, **credentials)
+    source = (
+        Tables.stored(spark, arguments.data_dir) if arguments.data_dir else _transport(arguments)
+    )
     delivered = audit(
         spark,
         source,
@@ -120,5 +150,21 @@ def _audit_scope(arguments: argparse.Namespace) -> None:
         arguments.user,
         arguments.year,
         arguments.format,
+        lang=arguments.lang,
     )
     delivered.select("rule", "report_rows", "paths").orderBy("rule").show(truncate=False)
+
+
+def _audit_files(arguments: argparse.Namespace) -> None:
+    spark = build_session(arguments.master)
+    tables = (read_service_csv(spark, path) for path in (arguments.courses, arguments.timetable))
+    published = VersionedFolder(spark, f"{arguments.output_dir}/{CSV_REPORTS}")
+    with published.publish() as folder:
+        write_csv_reports(run_audit(*tables), folder).orderBy("rule").show(truncate=False)
+    print(f"Published under {published.current()}")
+
+
+def _show_report(arguments: argparse.Namespace) -> None:
+    spark, rule = build_session(arguments.master), RULES[arguments.rule]
+    folder = VersionedFolder(spark, f"{arguments.output_dir}/{CSV_REPORTS}").current()
+    read_windows_csv(spark, f"{folder}/{rule.stem}", rule.columns).show(truncate=40)

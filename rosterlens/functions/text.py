@@ -12,6 +12,8 @@ _ACCENTED = "áčďéěíňóřšťúůýžÁČĎÉĚÍŇÓŘŠŤÚŮÝŽ"
 _PLAIN = "acdeeinorstuuyzACDEEINORSTUUYZ"
 
 _MAX_FILE_LABEL = 100
+# File systems allow 255 bytes, of which a report's stem and endings take up to 50.
+_MAX_NAME_BYTES = 205
 
 
 def course_identifier(department: ColumnOrName, code: ColumnOrName) -> Column:
@@ -39,6 +41,17 @@ def blank_to_null(text: ColumnOrName) -> Column:
     return F.nullif(as_column(text), F.lit(""))
 
 
+def name_in_file(name: ColumnOrName) -> Column:
+    """A user's name as it stands in a file name: unchanged wherever a file system allows that.
+
+    Forbidden characters become ``_``, and a name too long for any is a ``unique_file_label``.
+    """
+    allowed = F.regexp_replace(name, r'[\x00-\x1F/\\:*?"<>|]', "_")
+    return F.when(F.octet_length(name) <= _MAX_NAME_BYTES, allowed).otherwise(
+        unique_file_label(name)
+    )
+
+
 def file_label(text: ColumnOrName) -> Column:
     """Text from the data made safe for use inside a file name, on any file system."""
     plain = F.translate(F.coalesce(text, F.lit("")), _ACCENTED, _PLAIN)

@@ -5,7 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_PROGRAMME_LABEL = """
+TEACHER_LABEL = "nazev || ' (' || CAST(ucit_idno AS STRING) || ')'"
+PROGRAMME_LABEL = """
     coalesce(nullif(nazev_an, ''), nazev)
     || ' - ' || left(typ, 1) || ',' || left(forma, 1) || ',' || fakulta || ',' || kod
 """
@@ -13,8 +14,7 @@ _PROGRAMME_LABEL = """
 
 def teacher_directory(teachers: DataFrame) -> DataFrame:
     """Teachers with a ``label`` such as ``Name (12)``, which tells namesakes apart."""
-    label = "nazev || ' (' || CAST(ucit_idno AS STRING) || ')'"
-    return teachers.selectExpr("ucit_idno AS idno", "nazev AS jmena", f"{label} AS label")
+    return teachers.selectExpr("ucit_idno AS idno", "nazev AS jmena", f"{TEACHER_LABEL} AS label")
 
 
 def filter_programmes(
@@ -32,4 +32,4 @@ def filter_programmes(
 
 def programme_labels(programmes: DataFrame) -> DataFrame:
     """Labels programmes with title (English if any), initials of level and form, faculty, code."""
-    return programmes.selectExpr("stpr_idno", f"{_PROGRAMME_LABEL} AS label")
+    return programmes.selectExpr("stpr_idno", f"{PROGRAMME_LABEL} AS label")

@@ -26,6 +26,7 @@ def new_request(
     file_format: str | None = None,
     wishes: Sequence[str] | None = None,
     request_id: int = 0,
+    lang: str | None = None,
 ) -> DataFrame:
     """A request made now, laid out like a submitted form. A lone target may be given bare."""
     targets = [targets] if isinstance(targets, str | int) else targets
@@ -35,6 +36,7 @@ def new_request(
         F.lit(search_type).cast("string").alias("search_type"),
         F.lit([str(target) for target in targets]).cast("array<string>").alias("search_target"),
         F.lit(year).cast("int").alias("rok"),
+        F.lit(lang).cast("string").alias("lang"),
         F.lit(file_format).cast("string").alias("file_format"),
         F.lit(None if wishes is None else list(wishes)).cast("array<string>").alias("wishes"),
     )

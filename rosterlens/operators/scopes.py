@@ -6,6 +6,7 @@ repeated requests, targets and links never multiply them.
 
 The keys that the requests cover are written down before they meet a large table. Spark then knows
 their true size, and for a few requests filters the table where it lies instead of shuffling it.
+The years and departments of a few requests also reach the scans as literal filters.
 """
 
 from collections.abc import Sequence
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from rosterlens.functions.columns import present
 from rosterlens.functions.numbers import id_list
 from rosterlens.operators.frames import union_all
-from rosterlens.operators.joins import split_join
+from rosterlens.operators.joins import scan_filter, split_join
 from rosterlens.operators.requests import numeric_targets, request_targets
 from rosterlens.operators.workplaces import DEPARTMENT_KIND, list_workplaces
 from rosterlens.schema import (
@@ -82,7 +83,8 @@ def requested_departments(
 def scope_departments(departments: DataFrame, courses: DataFrame, timetable: DataFrame) -> Scoped:
     """The courses and events of the ``requested_departments``."""
     key = ["rok", "katedra"]
-    return Scoped(split_join(courses, departments, key), split_join(timetable, departments, key))
+    narrow = scan_filter(departments, key)
+    return Scoped(*(split_join(narrow(rows), departments, key) for rows in (courses, timetable)))
 
 
 def scope_teachers(
@@ -91,6 +93,10 @@ def scope_teachers(
     """The full records of the teachers' courses, and only the teachers' own events."""
     teacher = ["rok", "ucit_idno"]
     teachers = numeric_targets(requests, TEACHER, "ucit_idno")
+    narrow = scan_filter(teachers, teacher)
+    teacher_courses, courses = narrow(teacher_courses), narrow(courses)
+    # The timetable's own ucit_idno is only an event's main teacher.
+    timetable = scan_filter(teachers, ["rok"])(timetable)
     # Events are matched by their whole list, so one shared by two chosen teachers comes once.
     staffing = ["rok", EVENT_TEACHERS]
     members = (
@@ -140,14 +146,17 @@ def scope_programmes(
     requests: DataFrame, branches: DataFrame, branch_courses: DataFrame, timetable: DataFrame
 ) -> Scoped:
     """The programmes' ``common_courses``, and events with such a department and such a code."""
-    plans = _audited_plans(branch_courses)
     programmes = numeric_targets(requests, PROGRAMME, "stpr_idno")
+    narrow = scan_filter(programmes, ["rok", "stpr_idno"])
+    branches = narrow(branches).join(programmes, "stpr_idno", "left_semi")
+    plans = _audited_plans(narrow(branch_courses)).join(branches, "obor_idno", "left_semi")
     codes = split_join(_common_codes(branches, plans), programmes, ["rok", "stpr_idno"])
     courses = materialize(
         split_join(plans, codes, ["obor_idno", "rok", "zkratka"]).drop(
             "stpr_idno", "obor_idno", "vyznam_predmetu"
         )
     )
+    timetable = scan_filter(courses, ["rok", "katedra"])(narrow(timetable))
     covered = materialize(_scheduled_combinations(courses, timetable))
     return Scoped(courses, split_join(timetable, covered, EVENT_COURSE_KEY))
 

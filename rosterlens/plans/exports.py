@@ -1,15 +1,18 @@
 """Whole audits and snapshots, published as CSV and XLSX files."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlens.operators.requests import new_request
+from rosterlens.operators.scopes import select_scopes
 from rosterlens.rules.audit import run_audit
 from rosterlens.rules.dated import DATED_RULES, dated_findings
 from rosterlens.rules.rule import FINDING_KEY
 from rosterlens.rules.summaries import course_verdicts
-from rosterlens.schema import EVENT_TEACHERS, GUARANTORS
+from rosterlens.schema import DEPARTMENT, EVENT_TEACHERS, GUARANTORS
 from rosterlens.session import concurrently
 from rosterlens.sinks.csv_files import write_csv
 from rosterlens.sinks.named_files import write_workbooks
@@ -17,31 +20,45 @@ from rosterlens.sinks.reports import write_csv_reports, write_department_workboo
 from rosterlens.sources.csv_files import read_text_csv
 from rosterlens.sources.tables import Tables
 from rosterlens.storage.scratch import checkpoint, fresh_folder, materialize
-from rosterlens.storage.versions import VersionedFolder
+from rosterlens.storage.versions import VersionedFolder, published_path
+
+CSV_REPORTS = "csv_reports"
 
 # The file stem of the list of courses without findings.
 CLEAN_LIST = "bez_problemu"
 
-# One task writes each workbook, so that list continues in further ones well before a sheet is full.
-_CLEAN_LIST_ROWS = 100_000
-
 
-def full_audit_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def full_audit_csv(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    include_unscheduled: bool = False,
+) -> DataFrame:
     """Publishes a windows-1250 CSV report for each rule, and counts the rows read back."""
     output_dir = output_dir or fresh_folder(spark, "full_audit_csv")
     tables = Tables.stored(spark, data_dir)
-    reports = run_audit(tables.courses, tables.timetable, tables.teachers)
-    with VersionedFolder(spark, f"{output_dir}/csv_reports").publish() as folder:
+    reports = run_audit(
+        tables.courses, tables.timetable, tables.teachers, include_unscheduled=include_unscheduled
+    )
+    with VersionedFolder(spark, f"{output_dir}/{CSV_REPORTS}").publish() as folder:
         return write_csv_reports(reports, folder)
 
 
-def full_audit_xlsx(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def full_audit_xlsx(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    include_unscheduled: bool = False,
+) -> DataFrame:
     """Publishes a workbook for each rule and department, and counts the rows read back."""
     output_dir = output_dir or fresh_folder(spark, "full_audit_xlsx")
     tables = Tables.stored(spark, data_dir)
-    reports = run_audit(tables.courses, tables.timetable, tables.teachers)
+    reports = run_audit(
+        tables.courses, tables.timetable, tables.teachers, include_unscheduled=include_unscheduled
+    )
     with VersionedFolder(spark, f"{output_dir}/xlsx_reports").publish() as folder:
-        return write_department_workbooks(reports, folder)
+        written = write_department_workbooks(reports, folder)
+    return written.withColumn("path", F.concat(F.lit(f"{published_path(folder)}/"), "path"))
 
 
 def dated_audit_with_clean_list(
@@ -62,21 +79,39 @@ def dated_audit_with_clean_list(
         as_csv = {rule: in_order.where(F.col("rule") == rule) for rule in DATED_RULES}
         as_csv[CLEAN_LIST] = clean
         writes = (partial(write_csv, rows, f"{folder}/{name}") for name, rows in as_csv.items())
-        as_xlsx = partial(write_workbooks, clean, folder, CLEAN_LIST, max_rows=_CLEAN_LIST_ROWS)
+        as_xlsx = partial(write_workbooks, clean, folder, CLEAN_LIST)
         concurrently(spark, [as_xlsx, *writes])
     return verdicts
 
 
-def snapshot_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publishes lossless UTF-8 CSV copies of both raw tables, and returns them as read back."""
+def snapshot_csv(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    targets: Sequence[str] | None = None,
+    year: int | None = None,
+    search_type: str = DEPARTMENT,
+) -> DataFrame:
+    """Publishes lossless UTF-8 CSV copies of both raw tables, and returns them as read back.
+
+    ``targets`` narrow the copies to that scope, and a ``year`` alone to that year.
+    """
     output_dir = output_dir or fresh_folder(spark, "snapshot_csv")
     tables = Tables.stored(spark, data_dir)
     raw = {"courses": tables.courses, "timetable": tables.timetable}
+    if targets is not None:
+        scoped = select_scopes(
+            new_request(spark, search_type, targets, year), [search_type], tables
+        )
+        raw = {name: rows.select(raw[name].columns) for name, rows in scoped._asdict().items()}
+    elif year is not None:
+        raw = {name: rows.where(F.col("rok") == str(year)) for name, rows in raw.items()}
     with VersionedFolder(spark, f"{output_dir}/snapshot").publish() as folder:
         concurrently(spark, (partial(write_csv, raw[name], f"{folder}/{name}") for name in raw))
 
     def read_back(name: str, code: str, teacher_ids: str, long_text: str) -> DataFrame:
-        return read_text_csv(spark, f"{folder}/{name}", columns=raw[name].columns).selectExpr(
+        path = f"{published_path(folder)}/{name}"
+        return read_text_csv(spark, path, columns=raw[name].columns).selectExpr(
             f"'{name}' AS source_table",
             "rok",
             "katedra",

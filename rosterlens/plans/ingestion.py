@@ -142,4 +142,4 @@ def pull_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = CheckedResponses(answers.where(F.col("service") == TIMETABLE_SERVICE))
     headers = service_headers(TIMETABLE_SERVICE, ["roak_idno", EVENT_TEACHERS])
     pairs = materialize(pulls.pull_pairs(responses.usable()))
-    return pulls.pull_changes(responses.parse(pairs, headers))
+    return pulls.pull_changes(responses.parse(TIMETABLE_SERVICE, pairs, headers))

@@ -9,7 +9,15 @@ from rosterlens.sinks.csv_files import write_csv
 from rosterlens.sources.csv_files import read_typed_csv
 from rosterlens.sources.tables import Tables
 from rosterlens.storage.scratch import fresh_folder
-from rosterlens.storage.versions import VersionedFolder
+from rosterlens.storage.versions import VersionedFolder, published_path
+
+
+def publish_directory(teachers: DataFrame, output_dir: str) -> DataFrame:
+    """Publishes ``(ucit_idno, nazev)`` as the CSV ``directory``, and returns it as read back."""
+    spark, schema = teachers.sparkSession, "ucit_idno bigint, nazev string"
+    with VersionedFolder(spark, f"{output_dir}/directory").publish() as folder:
+        write_csv(teachers, f"{folder}/teachers")
+    return read_typed_csv(spark, f"{published_path(folder)}/teachers", schema=schema)
 
 
 def teacher_directory_refresh(
@@ -18,10 +26,7 @@ def teacher_directory_refresh(
     """Publishes the teacher directory as CSV, and returns the pick list read from it."""
     output_dir = output_dir or fresh_folder(spark, "teacher_directory_refresh")
     teachers = Tables.stored(spark, data_dir).teachers.select("ucit_idno", "nazev")
-    with VersionedFolder(spark, f"{output_dir}/directory").publish() as folder:
-        write_csv(teachers, f"{folder}/teachers")
-    stored = read_typed_csv(spark, f"{folder}/teachers", schema="ucit_idno bigint, nazev string")
-    return pick_lists.teacher_directory(stored)
+    return pick_lists.teacher_directory(publish_directory(teachers, output_dir))
 
 
 def programme_pick_list(

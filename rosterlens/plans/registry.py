@@ -18,6 +18,7 @@ from rosterlens.plans import (
     rule_reports,
     scheduling,
     scopes,
+    service,
     staff,
     streams,
     workbooks,
@@ -30,6 +31,7 @@ _MODULES = (
     requests,
     scopes,
     pick_lists,
+    service,
     ingestion,
     workbooks,
     preparation,

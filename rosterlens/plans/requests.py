@@ -2,18 +2,33 @@
 
 import time
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.operators.requests import latest_requests, new_request, validate_requests, with_user
+from rosterlens.operators.scopes import Scoped
+from rosterlens.rules.scoped import pulled_reports, request_reports
+from rosterlens.schema import SEARCH_TYPES
 from rosterlens.sinks.deliveries import Deliveries
-from rosterlens.sources.live import ServiceTables
-from rosterlens.sources.service import Transport
+from rosterlens.sources.live import ScopePull, list_entries, listed_teachers, winning_entries
+from rosterlens.sources.service import Pull, Transport, raise_first_failure
 from rosterlens.sources.tables import Tables
+from rosterlens.storage.saved_scopes import SavedScopes
 from rosterlens.storage.scratch import checkpoint, fresh_folder
 from rosterlens.storage.table import StoredTable
 
+Targets = str | int | Iterable[str | int]
+
+
+def accept_requests(forms: DataFrame, output_dir: str) -> DataFrame:
+    """The valid requests. The others are stored with their problem as ``rejected_requests``."""
+    requests = checkpoint(validate_requests(with_user(forms)))
+    rejected = StoredTable(forms.sparkSession, f"{output_dir}/rejected_requests")
+    rejected.replace(requests.where("problem IS NOT NULL"))
+    return requests.where("problem IS NULL")
+
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submitted request's year, format and user, and the first thing wrong with it."""
@@ -32,12 +47,9 @@ def run_audit_requests(
     """
     output_dir = output_dir or fresh_folder(spark, "run_audit_requests")
     tables = Tables.stored(spark, data_dir)
-    requests = checkpoint(validate_requests(with_user(tables.audit_requests)))
-    rejected = requests.where("problem IS NOT NULL")
-    StoredTable(spark, f"{output_dir}/rejected_requests").replace(rejected)
-
+    requests = latest_requests(accept_requests(tables.audit_requests, output_dir))
     deliveries = Deliveries(spark, output_dir)
-    deliveries.serve(latest_requests(requests), tables)
+    deliveries.serve(requests, partial(request_reports, search_types=SEARCH_TYPES, tables=tables))
     return deliveries.current().select("request_id", "rule", "file_name", "report_rows", "shown")
 
 
@@ -46,11 +58,12 @@ def audit(
     source: Tables | Transport,
     output_dir: str,
     search_type: str,
-    targets: str | int | Iterable[str | int],
+    targets: Targets,
     user_name: str,
     year: int | None = None,
     file_format: str = "csv",
     wishes: Sequence[str] | None = None,
+    lang: str | None = None,
 ) -> DataFrame:
     """Audits one scope right now and writes the user's thirteen reports; returns where they are.
 
@@ -58,13 +71,53 @@ def audit(
     Raises ``ValueError`` if the request is invalid.
     """
     request_id = time.time_ns() // 1_000
-    form = new_request(spark, search_type, targets, year, file_format, wishes, request_id)
-    request = validate_requests(form.withColumn("user_name", F.lit(user_name).cast("string")))
-    if problem := request.first()["problem"]:
-        raise ValueError(f"The request has no valid {problem}")
+    form = new_request(spark, search_type, targets, year, file_format, wishes, request_id, lang)
+    request = _signed(form, user_name)
+    if isinstance(source, Tables):
+        reports = request_reports(request, [search_type], source)
+    else:
+        call = spark.range(1, numPartitions=1).selectExpr(
+            "'all_teachers' AS service", "'' AS target"
+        )
+        directory = winning_entries(list_entries(Pull(call, source).require_complete()))
+        reports = pulled_reports(_pull_whole(request, source), listed_teachers(directory))
 
-    tables = source if isinstance(source, Tables) else ServiceTables(request, source)
     deliveries = Deliveries(spark, output_dir)
-    deliveries.serve(request, tables, [search_type])
+    deliveries.serve(request, lambda _: reports)
     delivered = deliveries.current().where(F.col("request_id") == request_id)
     return delivered.select("rule", "file_name", "report_rows", "shown", "paths")
+
+
+def pull_scope(
+    spark: SparkSession,
+    transport: Transport,
+    output_dir: str,
+    search_type: str,
+    targets: Targets,
+    user_name: str,
+    year: int | None = None,
+    lang: str | None = None,
+    request_id: int = 0,
+) -> Scoped:
+    """Pulls one scope, saves it as CSV in place of that request's earlier records, and returns it.
+
+    Raises ``ValueError`` if the request is invalid, and ``PullFailedError`` if a call fails.
+    """
+    form = new_request(spark, search_type, targets, year, request_id=request_id, lang=lang)
+    request = _signed(form, user_name)
+    records = _pull_whole(request, transport)
+    SavedScopes(spark, output_dir).save(request, records)
+    return records
+
+
+def _signed(form: DataFrame, user_name: str) -> DataFrame:
+    request = validate_requests(form.withColumn("user_name", F.lit(user_name).cast("string")))
+    if problem := request.first()["problem"]:
+        raise ValueError(f"The request has no valid {problem}")
+    return request
+
+
+def _pull_whole(request: DataFrame, transport: Transport) -> Scoped:
+    pull = ScopePull(request, transport)
+    raise_first_failure(pull.failures)
+    return pull.records()

@@ -1,8 +1,8 @@
 """What each submitted audit request covers, and what the rules find there.
 
 The ``audit_by_*`` jobs store their result as ``request_findings``, in place of the earlier findings
-of the same requests. Given ``targets``, they audit those for the ``year`` (by default the current
-one) instead of the submitted requests, under the request ID 0.
+of the same requests. Given ``targets``, every job takes those for the ``year`` (by default the
+current one) instead of the submitted requests, under the request ID 0.
 """
 
 from collections.abc import Sequence
@@ -21,9 +21,28 @@ from rosterlens.storage.scratch import fresh_folder
 from rosterlens.storage.table import StoredTable
 
 
-def _covered_rows(spark: SparkSession, data_dir: str, search_type: str) -> DataFrame:
+def _requests(
+    spark: SparkSession,
+    tables: Tables,
+    search_type: str,
+    targets: Sequence[str] | None,
+    year: int | None,
+) -> DataFrame:
+    if targets is None:
+        return tables.audit_requests
+    return new_request(spark, search_type, targets, year)
+
+
+def _covered_rows(
+    spark: SparkSession,
+    data_dir: str,
+    search_type: str,
+    targets: Sequence[str] | None,
+    year: int | None,
+) -> DataFrame:
     tables = Tables.stored(spark, data_dir)
-    scoped = select_scopes(tables.audit_requests, [search_type], tables)
+    requests = _requests(spark, tables, search_type, targets, year)
+    scoped = select_scopes(requests, [search_type], tables)
     shown = [*COURSE_KEY, "semestr", "nazev"]
     courses = scoped.courses.selectExpr(*SCOPE, "'courses' AS source_table", *shown)
     events = keyed_like_courses(scoped.timetable).selectExpr(
@@ -42,10 +61,7 @@ def _audit(
 ) -> DataFrame:
     output_dir = output_dir or fresh_folder(spark, "request_findings")
     tables = Tables.stored(spark, data_dir)
-    if targets is None:
-        requests = tables.audit_requests
-    else:
-        requests = new_request(spark, search_type, targets, year)
+    requests = _requests(spark, tables, search_type, targets, year)
     findings = request_findings(requests, search_type, tables)
     audited = requests.where(F.col("search_type") == search_type).select(*SCOPE).distinct()
 
@@ -54,24 +70,44 @@ def _audit(
     return table.last_change()
 
 
-def scope_department(spark: SparkSession, data_dir: str) -> DataFrame:
+def scope_department(
+    spark: SparkSession,
+    data_dir: str,
+    targets: Sequence[str] | None = None,
+    year: int | None = None,
+) -> DataFrame:
     """The catalogue and timetable rows of the departments that each request names."""
-    return _covered_rows(spark, data_dir, DEPARTMENT)
+    return _covered_rows(spark, data_dir, DEPARTMENT, targets, year)
 
 
-def scope_faculty(spark: SparkSession, data_dir: str) -> DataFrame:
+def scope_faculty(
+    spark: SparkSession,
+    data_dir: str,
+    targets: Sequence[str] | None = None,
+    year: int | None = None,
+) -> DataFrame:
     """The catalogue and timetable rows of the departments right under each request's faculties."""
-    return _covered_rows(spark, data_dir, FACULTY)
+    return _covered_rows(spark, data_dir, FACULTY, targets, year)
 
 
-def scope_teacher(spark: SparkSession, data_dir: str) -> DataFrame:
+def scope_teacher(
+    spark: SparkSession,
+    data_dir: str,
+    targets: Sequence[str] | None = None,
+    year: int | None = None,
+) -> DataFrame:
     """The courses and the own events of the teachers that each request names."""
-    return _covered_rows(spark, data_dir, TEACHER)
+    return _covered_rows(spark, data_dir, TEACHER, targets, year)
 
 
-def scope_programme(spark: SparkSession, data_dir: str) -> DataFrame:
+def scope_programme(
+    spark: SparkSession,
+    data_dir: str,
+    targets: Sequence[str] | None = None,
+    year: int | None = None,
+) -> DataFrame:
     """The courses common to all branches of each request's programmes, and their events."""
-    return _covered_rows(spark, data_dir, PROGRAMME)
+    return _covered_rows(spark, data_dir, PROGRAMME, targets, year)
 
 
 def audit_by_department(

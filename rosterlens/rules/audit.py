@@ -63,6 +63,20 @@ class Reports(Mapping[str, DataFrame]):
         stored = materialize_all(*self._families.values(), partition_by="rule")
         return Reports(dict(zip(self._families, stored)), self._scope)
 
+    def shared_out(
+        self, to_audits: Callable[[DataFrame], DataFrame], courses: DataFrame, scope: Sequence[str]
+    ) -> "Reports":
+        """Hands reports that are not yet settled to the audits that share them, and settles each.
+
+        ``to_audits`` repeats any rows that have a course key for each audit that sees the course.
+        """
+        offered = to_audits(course_keys(courses, self._scope))
+        families = {rules: to_audits(rows) for rules, rows in self._families.items()}
+        for rules, rows in families.items():
+            if rules[0] in staffing.NOT_IN_SYLLABUS:
+                families[rules] = staffing.drop_misfiled(rows, offered, scope)
+        return Reports(families, scope)
+
     def united(self, *columns: str, **per_rule: Callable[[Rule], str]) -> DataFrame:
         """All report rows in one table: ``rule``, common ``columns`` and SQL set by the rule."""
         return union_all(
@@ -93,11 +107,13 @@ def run_audit(
     rules: Iterable[str] | None = None,
     scope: Sequence[str] = (),
     include_unscheduled: bool = False,
+    settled: bool = True,
 ) -> Reports:
     """The reports of the chosen rules, with names from ``teachers`` if that is given.
 
     A role with no event at all is normally skipped. With ``include_unscheduled`` all its declared
-    teachers are reported as being without events.
+    teachers are reported as being without events. Reports that are to be ``shared_out`` must not be
+    ``settled`` yet.
     """
     require_columns(courses, AUDITED_COURSE_COLUMNS, "courses")
     require_columns(timetable, REPORTED_EVENT_COLUMNS, "timetable")
@@ -113,7 +129,7 @@ def run_audit(
         )
     if not_in_syllabus:
         families[not_in_syllabus] = staffing.not_in_syllabus_rows(
-            courses, timetable, teachers, not_in_syllabus, scope
+            courses, timetable, teachers, not_in_syllabus, scope, settled
         )
     return Reports(families, scope)
 

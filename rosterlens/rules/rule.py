@@ -26,6 +26,10 @@ class Rule:
         """The column by which the written report is sorted, if it is."""
         return None
 
+    def sources(self) -> list[str]:
+        """The columns of the rule's family that fill the report's ``columns``."""
+        return list(self.columns)
+
     def layout(self) -> list[str]:
         """SQL expressions that pick the report's columns from the rows of the rule's family."""
-        return list(self.columns)
+        return [f"{source} AS {name}" for source, name in zip(self.sources(), self.columns)]

@@ -1,23 +1,29 @@
 """The rules run for many audit requests at once, each seeing only the rows of its own scope."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from rosterlens.operators.frames import digest, require_columns
+from rosterlens.operators.frames import digest, require_columns, union_all
 from rosterlens.operators.joins import split_join
 from rosterlens.operators.normalize import course_keys
 from rosterlens.operators.scopes import (
     SCOPE,
+    Scoped,
     requested_departments,
     scope_departments,
     select_scopes,
 )
 from rosterlens.rules import audit
 from rosterlens.schema import COURSE_PROSE, DEPARTMENT, FACULTY
+from rosterlens.session import concurrently
 from rosterlens.sources.tables import Tables
 from rosterlens.storage.scratch import materialize_all
 
+# Whole departments form one audit, which all requests for them share. Any other scope is its own.
+_AUDIT = "coalesce(STRING(request_id), 'departments') AS audit"
+
 
 def request_findings(requests: DataFrame, search_type: str, tables: Tables) -> DataFrame:
     """The findings of every request of the search type, with its ``request_id``."""
@@ -34,14 +40,49 @@ def request_findings(requests: DataFrame, search_type: str, tables: Tables) -> D
 def request_reports(
     requests: DataFrame, search_types: Sequence[str], tables: Tables
 ) -> audit.Reports:
-    """The thirteen reports of every request of the search types, with its ``request_id``."""
-    scoped = select_scopes(requests, search_types, tables)
+    """The thirteen reports of every request of the search types, with its ``request_id``.
+
+    A department is audited once, however many requests name it or its faculty.
+    """
+    others = [kind for kind in search_types if kind not in (DEPARTMENT, FACULTY)]
+    if len(others) == len(search_types):
+        return pulled_reports(select_scopes(requests, others, tables), tables.teachers)
+
+    departments = requested_departments(requests, search_types, tables)
+    wanted = departments.select("rok", "katedra").distinct().selectExpr(
+        "*", "BIGINT(NULL) AS request_id"
+    )
+    selections = [partial(scope_departments, wanted, tables.courses, tables.timetable)]
+    if others:
+        selections.append(partial(select_scopes, requests, others, tables))
+    parts = zip(*concurrently(requests.sparkSession, selections))
+    scoped = Scoped(
+        *(union_all(rows).selectExpr("* EXCEPT (request_id)", _AUDIT) for rows in parts)
+    )
+    courses, timetable = _reduced(scoped, ["audit"])
+
+    def to_requests(rows: DataFrame) -> DataFrame:
+        sharers = departments.selectExpr("*", "'departments' AS audit")
+        return split_join(rows, sharers, ["audit", "rok", "katedra"], "left").selectExpr(
+            "* EXCEPT (audit, request_id)", "coalesce(request_id, BIGINT(audit)) AS request_id"
+        )
+
+    reports = audit.run_audit(courses, timetable, tables.teachers, scope=["audit"], settled=False)
+    return reports.shared_out(to_requests, courses, SCOPE)
+
+
+def pulled_reports(scoped: Scoped, teachers: DataFrame) -> audit.Reports:
+    """The thirteen reports of requests that each have rows of their own, by ``request_id``."""
+    records = Scoped(*(rows.drop("response_id", "record_no") for rows in scoped))
+    return audit.run_audit(*_reduced(records, SCOPE), teachers, scope=SCOPE)
+
+
+def _reduced(scoped: Scoped, scope: Sequence[str]) -> list[DataFrame]:
     require_columns(scoped.courses, audit.AUDITED_COURSE_COLUMNS, "courses")
-    courses, timetable = materialize_all(
+    return materialize_all(
         digest(scoped.courses, COURSE_PROSE).distinct(),
-        _narrowed(scoped.timetable, audit.REPORTED_EVENT_COLUMNS, "timetable"),
+        _narrowed(scoped.timetable, audit.REPORTED_EVENT_COLUMNS, "timetable", scope),
     )
-    return audit.run_audit(courses, timetable, tables.teachers, scope=SCOPE)
 
 
 def _department_findings(departments: DataFrame, tables: Tables) -> DataFrame:
@@ -55,7 +96,9 @@ def _department_findings(departments: DataFrame, tables: Tables) -> DataFrame:
     return audit.settle(split_join(problems, departments, key), offered, SCOPE)
 
 
-def _narrowed(rows: DataFrame, columns: Sequence[str], table: str) -> DataFrame:
+def _narrowed(
+    rows: DataFrame, columns: Sequence[str], table: str, scope: Sequence[str] = SCOPE
+) -> DataFrame:
     """Each request's rows as far as the rules can tell them apart."""
     require_columns(rows, columns, table)
-    return rows.selectExpr(*SCOPE, *columns).distinct()
+    return rows.selectExpr(*scope, *columns).distinct()

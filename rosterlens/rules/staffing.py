@@ -46,9 +46,9 @@ class StaffingRule(Rule):
     def premise(self) -> str:
         return self.role.name
 
-    def layout(self) -> list[str]:
-        sources = {self.role.names: "names", self.role.ids: "declared"}
-        return [f"{sources.get(name, name)} AS {name}" for name in self.columns]
+    def sources(self) -> list[str]:
+        of_role = {self.role.names: "names", self.role.ids: "declared"}
+        return [of_role.get(name, name) for name in self.columns]
 
 
 class WithoutEventsRule(StaffingRule):
@@ -175,14 +175,17 @@ def not_in_syllabus_rows(
     teachers: DataFrame | None,
     rules: Sequence[NotInSyllabusRule],
     scope: Sequence[str],
+    settled: bool = True,
 ) -> DataFrame:
-    """One row per course, role, undeclared teacher and distinct dates and times."""
+    """One row per course, role, undeclared teacher and distinct dates and times.
+
+    Unless they are ``settled``, the rows still have to go through ``drop_misfiled``.
+    """
     roles = roles_of(rules)
     slots = event_assignments(timetable, roles, [*scope, EVENT_TYPE, *EVENT_SLOT]).distinct()
     rows = (
         undeclared_teachers(slots, syllabi(courses, roles, scope), roles, scope)
-        .transform(drop_misfiled, courses, scope)
         .withColumn("declared", joined("declared", ", "))
         .withColumn("katedra_right", F.expr("IF(listed, katedra, NULL)"))
     )
-    return attach_teacher_names(rows, teachers)
+    return attach_teacher_names(drop_misfiled(rows, courses, scope) if settled else rows, teachers)

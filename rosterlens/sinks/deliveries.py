@@ -1,26 +1,23 @@
 """Delivers each user's reports, and remembers which requests have been served."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.functions.text import file_label
+from rosterlens.functions.text import name_in_file
 from rosterlens.functions.windows1250 import can_hold
 from rosterlens.operators.joins import split_join
 from rosterlens.operators.ordering import newer_than
 from rosterlens.operators.requests import MAILBOX, REQUEST_ORDER
-from rosterlens.rules.audit import RULES
-from rosterlens.rules.scoped import request_reports
-from rosterlens.schema import SEARCH_TYPES
+from rosterlens.rules.audit import RULES, Reports
 from rosterlens.sinks.named_files import UTF8_CSV, WINDOWS_CSV, write_files
 from rosterlens.sinks.reports import REPORT_HEADERS, report_lines, report_stem
-from rosterlens.sources.tables import Tables
 from rosterlens.storage.scratch import checkpoint, materialize
 from rosterlens.storage.table import StoredTable
-from rosterlens.storage.versions import VersionedFolder
+from rosterlens.storage.versions import VersionedFolder, published_path
 
-_REPORT = ["request_id", "rule"]
+REPORT_KEY = ["request_id", "rule"]
 
 
 class Deliveries:
@@ -38,10 +35,8 @@ class Deliveries:
         """Per served request and rule: ``file_name``, ``report_rows``, ``shown`` and ``paths``."""
         return self._ledger.read()
 
-    def serve(
-        self, requests: DataFrame, tables: Tables, search_types: Sequence[str] = SEARCH_TYPES
-    ) -> None:
-        """Writes all reports of the ``latest_requests`` that are newer than what the user has."""
+    def serve(self, requests: DataFrame, audit: Callable[[DataFrame], Reports]) -> None:
+        """Writes the ``audit``'s reports for the ``latest_requests`` newer than the user's own."""
         served_before = self._ledger.exists()
         if served_before:
             requests = newer_than(requests, self.current(), MAILBOX, REQUEST_ORDER)
@@ -49,21 +44,26 @@ class Deliveries:
         if served_before and requests.isEmpty():
             return
 
-        due = _due_reports(requests)
-        files = due.selectExpr(*_REPORT, "file", "report_format AS extension")
-        lines = report_lines(request_reports(requests, search_types, tables), "request_id")
-        lines = checkpoint(_quarantine_unencodable(split_join(lines, files, _REPORT)))
-        with self._files.publish() as folder:
+        due = due_reports(requests)
+        files = due.selectExpr(*REPORT_KEY, "file", "report_format AS extension")
+        lines = report_lines(audit(requests), "request_id")
+        lines = checkpoint(_quarantine_unencodable(split_join(lines, files, REPORT_KEY)))
+        with self._files.publish(adds=True) as folder:
             always = files.withColumn("layout", F.col("rule"))
             written = write_files(lines, folder, REPORT_HEADERS, always)
 
-        delivered = written.groupBy(*_REPORT).agg(
-            F.sum("rows").alias("report_rows"), F.sort_array(F.collect_list("path")).alias("paths")
+        path = F.replace("path", F.lit(folder), F.lit(published_path(folder)))
+        delivered = written.groupBy(*REPORT_KEY).agg(
+            F.sum("rows").alias("report_rows"), F.sort_array(F.collect_list(path)).alias("paths")
         )
-        self._ledger.merge(due.drop("file").join(delivered, _REPORT))
+        self._ledger.merge(due.drop("file").join(delivered, REPORT_KEY))
+        if served_before:
+            # One name for each run that still has a current report.
+            runs = self.current().selectExpr("collect_set(split_part(paths[0], '/', -3))")
+            self._files.show_only(runs.first()[0])
 
 
-def _due_reports(requests: DataFrame) -> DataFrame:
+def due_reports(requests: DataFrame) -> DataFrame:
     """All rules run for every request; its wishes only decide which reports are ``shown``."""
     stem = report_stem()
     return requests.withColumn("rule", F.explode(F.lit(list(RULES)))).select(
@@ -71,7 +71,7 @@ def _due_reports(requests: DataFrame) -> DataFrame:
         *REQUEST_ORDER,
         "rule",
         F.format_string("%s_%s.%s", stem, "user_name", "report_format").alias("file_name"),
-        F.format_string("%s/%s_%s", "request_id", stem, file_label("user_name")).alias("file"),
+        F.format_string("%s/%s_%s", "request_id", stem, name_in_file("user_name")).alias("file"),
         F.expr("wishes IS NULL OR array_contains(wishes, rule) IS TRUE").alias("shown"),
     )
 

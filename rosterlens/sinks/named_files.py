@@ -1,28 +1,28 @@
 """Writes rows into files whose names come from the data, such as a workbook per department.
 
-Spark's own writers choose their file names and cannot write XLSX. Here Spark shuffles and sorts the
-rows by file, and each task streams its files to storage without holding one in memory.
+Spark's own writers choose their file names and cannot write XLSX. Here Spark shuffles, sorts and
+formats the rows by file, and each task streams the finished text to storage batch by batch.
 """
 
-import json
 import posixpath
-import re
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from rosterlens.functions.columns import quoted
+from rosterlens.functions.columns import choose, quoted
 from rosterlens.operators.joins import split_join
 from rosterlens.operators.ordering import number_rows
 from rosterlens.session import ship_with_tasks
+from rosterlens.sinks.lines import csv_line, header_sql, record_sql, sheet_row
 from rosterlens.sinks.xlsx import MAX_SHEET_ROWS, write_sheet
 from rosterlens.storage.files import open_storage, qualified
 from rosterlens.storage.scratch import checkpoint
@@ -35,14 +35,6 @@ _LINE_ORDER = ("sort_key", "record")
 _ROWS_PER_TASK = 500_000
 _FILES_PER_TASK = 2_000
 
-# Records of this size may make a sheet that outgrows the 2 GiB of a plain zip entry.
-_ZIP64_RECORD_BYTES = 2**28
-
-
-def record_sql(columns: Iterable[str]) -> str:
-    """SQL that packs columns or aliased expressions into a ``record``."""
-    return f"to_json(struct({', '.join(columns)}))"
-
 
 def write_files(
     lines: DataFrame,
@@ -55,50 +47,73 @@ def write_files(
 
     ``extension`` picks the format and ``layout`` the header. Further columns describe the file and
     must not vary within it. The files in ``always`` get their header even if they have no lines.
-    Rows beyond ``max_rows`` continue in ``<file>.part2.<extension>`` and so on, in other tasks.
+    A CSV file always holds all its rows. Those beyond a workbook's ``max_rows`` continue in
+    ``<file>.part2.xlsx`` and so on, in other tasks.
 
     ``lines`` is read more than once. Returns the description, ``path`` and ``rows`` of each file.
     """
     if always is not None:
         lines = lines.unionByName(always, allowMissingColumns=True)
-    sizes = lines.groupBy("file").agg(
-        F.expr("count(record) AS rows"), F.expr("sum(octet_length(record)) AS bytes")
+    sizes = (
+        lines.groupBy("file", "extension")
+        .agg(F.expr("count(record) AS rows"))
+        .withColumn("parts", F.expr(f"IF(extension = '{XLSX}', (rows - 1) DIV {max_rows}, 0) + 1"))
     )
-    with_parts = f"sum(greatest(ceil(rows / {max_rows}), 1))"
-    totals = sizes.selectExpr(with_parts, "sum(rows)", "max(rows)", "max(bytes)")
-    files, rows, most_rows, most_bytes = (total or 0 for total in totals.first())
+    totals = sizes.selectExpr("sum(parts)", "sum(rows)", "max(parts)")
+    files, rows, most_parts = (total or 0 for total in totals.first())
     cores = lines.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, files), files // _FILES_PER_TASK, rows // _ROWS_PER_TASK + 1)
-    if most_rows > max_rows:
-        parts = _in_parts(split_join(lines, sizes.drop("bytes"), ["file"]), max_rows, tasks)
+    if most_parts > 1:
+        parts = _in_parts(
+            split_join(lines, sizes.select("file", "parts"), ["file"]), max_rows, tasks
+        )
     else:
         parts = lines.selectExpr("*", "1L AS part")
 
     written = lines.drop(*_LINE_ORDER).selectExpr("*", "'' AS path", "0L AS rows").schema
     write = partial(
-        _write_task,
-        folder=qualified(lines.sparkSession, folder),
-        headers=headers,
-        written=to_arrow_schema(written),
-        zip64=most_bytes > _ZIP64_RECORD_BYTES,
+        _write_task, folder=qualified(lines.sparkSession, folder), written=to_arrow_schema(written)
     )
     ship_with_tasks()
-    return checkpoint(
-        parts.repartition(tasks, "file", "part")
-        .sortWithinPartitions("file", "part", *_LINE_ORDER)
-        .drop("sort_key")
-        .mapInArrow(write, written)
-    )
+    formatted = _formatted(parts.repartition(tasks, "file", "part"), headers)
+    return checkpoint(formatted.mapInArrow(write, written))
 
 
 def _in_parts(lines: DataFrame, max_rows: int, tasks: int) -> DataFrame:
-    """Swaps the number of ``rows`` in each line's file for the ``part`` that the line falls in."""
-    too_long = (F.col("rows") > max_rows) & F.isnotnull("record")
+    """Swaps the number of ``parts`` of each line's file for the ``part`` that the line falls in."""
+    too_long = (F.col("parts") > 1) & F.isnotnull("record")
     numbered = number_rows(lines.where(too_long), "file", _LINE_ORDER, tasks)
     return (
         numbered.selectExpr(*lines.columns, f"(row_no - 1) DIV {max_rows} + 1 AS part")
         .unionByName(lines.where(~too_long).selectExpr("*", "1L AS part"))
-        .drop("rows")
+        .drop("parts")
+    )
+
+
+def _formatted(lines: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Each file's ``text`` by ``line_no``, header first, with its ``rows`` and ``bytes``."""
+    file = Window.partitionBy("file", "part")
+    header = choose("layout", {layout: header_sql(names) for layout, names in headers.items()})
+    own_numbers = "IF(record IS NULL, array(), array(before + 2))"
+    xml = sheet_row("record", "line_no", max(map(len, headers.values())))
+    in_order = file.orderBy(*_LINE_ORDER)
+    return (
+        lines.withColumns(
+            {
+                "opens": F.row_number().over(in_order) == 1,
+                "before": F.count("record").over(
+                    in_order.rowsBetween(Window.unboundedPreceding, -1)
+                ),
+            }
+        )
+        .withColumn("line_no", F.expr(f"explode(IF(opens, array(1L), array()) || {own_numbers})"))
+        .withColumn("record", F.when(F.col("line_no") == 1, header).otherwise(F.col("record")))
+        .withColumn("text", F.when(F.col("extension") == XLSX, xml).otherwise(csv_line("record")))
+        .drop("opens", "before", *_LINE_ORDER)
+        .withColumns(
+            {"rows": F.count("*").over(file) - 1, "bytes": F.sum(F.octet_length("text")).over(file)}
+        )
+        .sortWithinPartitions("file", "part", "line_no")
     )
 
 
@@ -121,54 +136,38 @@ def write_workbooks(
 
 
 def _write_task(
-    batches: Iterator[pa.RecordBatch],
-    folder: str,
-    headers: Mapping[str, Sequence[str]],
-    written: pa.Schema,
-    zip64: bool,
+    batches: Iterator[pa.RecordBatch], folder: str, written: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     """A file gets its name only once it is complete, and a repeated task writes the same file."""
     storage, root = open_storage(folder)
-    writers = {
-        XLSX: partial(write_sheet, zip64=zip64),
-        WINDOWS_CSV: partial(_write_csv, encoding="cp1250"),
-        UTF8_CSV: partial(_write_csv, encoding="utf-8"),
-    }
-    described = [*written.names[:-2], "part"]
-    lines = (line for batch in batches for line in batch.to_pylist())
     files = []
-    for values, own_lines in groupby(lines, itemgetter(*described)):
-        file = dict(zip(described, values))
+    for file, own_chunks in groupby(_chunks(batches), itemgetter(0)):
+        chunks = map(itemgetter(1), own_chunks)
         part = f".part{file['part']}" if file["part"] > 1 else ""
         name = f"{file['file']}{part}.{file['extension']}"
-        header = headers[file["layout"]]
-        records = (json.loads(line["record"]) for line in own_lines if line["record"])
-        rows = ([record.get(column) for column in header] for record in records)
-
         parent = posixpath.dirname(f"{root}/{name}")
         draft = f"{parent}/.{uuid.uuid4().hex}.draft"
         storage.create_dir(parent)
         with storage.open_output_stream(draft, buffer_size=1 << 16) as stream:
-            count = writers[file["extension"]](stream, header, rows)
+            if file["extension"] == XLSX:
+                write_sheet(stream, chunks, file["bytes"])
+            elif file["extension"] == WINDOWS_CSV:
+                stream.writelines(chunk.decode().encode("cp1250") for chunk in chunks)
+            else:
+                stream.writelines(chunks)
         storage.move(draft, f"{root}/{name}")
-        files.append({**file, "path": f"{folder}/{name}", "rows": count})
+        files.append({**file, "path": f"{folder}/{name}"})
     yield pa.RecordBatch.from_pylist(files, written)
 
 
-def _write_csv(
-    stream: BinaryIO, header: Sequence[str], rows: Iterable[Sequence], encoding: str
-) -> int:
-    """Writes the dialect of ``write_windows_csv`` and returns the number of data rows."""
-    stream.write(_csv_line(header).encode(encoding))
-    count = 0
-    for count, row in enumerate(rows, 1):
-        stream.write(_csv_line(row).encode(encoding))
-    return count
-
-
-def _csv_line(values: Sequence) -> str:
-    return ";".join("" if value is None else _csv_field(str(value)) for value in values) + "\n"
-
-
-def _csv_field(text: str) -> str:
-    return '"' + text.replace('"', '""') + '"' if re.search(r'[";\r\n]|\A\Z', text) else text
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, bytes]]:
+    """Each file's description, with all the text of it that one batch holds."""
+    for batch in batches:
+        opens = batch["line_no"].to_numpy() == 1
+        opens[:1] = True
+        bounds = np.append(np.flatnonzero(opens), len(batch)).astype(np.int32)
+        texts = pc.binary_join(
+            pa.ListArray.from_arrays(bounds, batch["text"].cast(pa.binary())), b""
+        )
+        files = batch.drop_columns(["line_no", "text"]).take(bounds[:-1])
+        yield from zip(files.to_pylist(), texts.to_pylist())

@@ -14,12 +14,13 @@ from rosterlens.rules.rule import Rule
 from rosterlens.schema import REPORT_FORMATS
 from rosterlens.session import concurrently
 from rosterlens.sinks.csv_files import write_windows_csv
-from rosterlens.sinks.named_files import XLSX, record_sql, write_files, write_workbooks
+from rosterlens.sinks.lines import record_sql
+from rosterlens.sinks.named_files import XLSX, write_files, write_workbooks
 from rosterlens.sinks.xlsx import MAX_SHEET_ROWS
 from rosterlens.sources.csv_files import csv_lengths
 from rosterlens.sources.workbooks import sheet_length
 from rosterlens.storage.scratch import checkpoint, materialize
-from rosterlens.storage.versions import VersionedFolder
+from rosterlens.storage.versions import VersionedFolder, published_path
 
 REPORT_HEADERS = {name: rule.columns for name, rule in RULES.items()}
 
@@ -40,7 +41,7 @@ def write_report(rows: DataFrame, path: str, file_format: str, sorted_by: str |
             write_workbooks(flat, folder, name, sorted_by)
         else:
             write_windows_csv(flat, f"{folder}/{name}", f"{folder}/quarantine/{name}", sorted_by)
-    return folder
+    return published_path(folder)
 
 
 def report_stem() -> Column:
@@ -53,7 +54,7 @@ def report_lines(reports: Reports, *columns: str) -> DataFrame:
     return reports.united(
         *columns,
         sort_key=lambda rule: rule.sorted_by or "''",
-        record=lambda rule: record_sql(rule.layout()),
+        record=lambda rule: record_sql(rule.sources()),
     ).withColumn("layout", F.col("rule"))
 
 
@@ -83,7 +84,10 @@ def write_csv_reports(reports: Reports, folder: str) -> DataFrame:
 def write_department_workbooks(
     reports: Reports, folder: str, max_rows: int = MAX_SHEET_ROWS
 ) -> DataFrame:
-    """Writes ``<stem>/<department>.xlsx``; returns the rows and workbooks found for each group."""
+    """Writes ``<stem>/<department>.xlsx``; returns each group's rows, workbooks and ``path``.
+
+    The path is that of the first workbook, from the folder on.
+    """
     file = F.concat_ws("/", report_stem(), unique_file_label("katedra"))
     lines = report_lines(reports, "katedra").withColumns({"file": file, "extension": F.lit(XLSX)})
     return checkpoint(
@@ -91,6 +95,6 @@ def write_department_workbooks(
         .withColumn("found", sheet_length("path"))
         .groupBy("rule", "katedra", "file")
         .agg(F.sum("found").alias("rows_written"), F.count("*").alias("workbooks"))
-        .withColumn("path", F.concat(F.lit(f"{folder}/"), "file", F.lit(f".{XLSX}")))
+        .withColumn("path", F.concat("file", F.lit(f".{XLSX}")))
         .drop("file")
     )

@@ -1,17 +1,14 @@
 """Streams rows into one XLSX file with a single, unformatted sheet. Runs inside tasks."""
 
-import re
 import zipfile
-from collections.abc import Iterable, Sequence
-from functools import lru_cache
-from itertools import batched, chain, starmap
+from collections.abc import Iterable
 from typing import BinaryIO
 
 # A sheet has 2^20 rows, and the header takes one.
 MAX_SHEET_ROWS = 1_048_575
 
-# Spreadsheets keep 15 digits of a number, so longer ones are stored as text.
-_MAX_EXACT_NUMBER = 10**15
+# A plain zip entry ends at 2 GiB, and compression may add a little.
+MAX_PLAIN_ZIP_BYTES = 2_000_000_000
 
 # The fixed parts of an Office Open XML workbook.
 _XML = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
@@ -41,51 +38,18 @@ _PARTS = {
     "xl/_rels/workbook.xml.rels": _LINK.format(kind="worksheet", target="worksheets/sheet1.xml"),
 }
 
-_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
-_NEEDS_ESCAPE = re.compile(r"[&<>\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9a-fA-F]{4})")
 
+def write_sheet(stream: BinaryIO, rows_xml: Iterable[bytes], size: int) -> None:
+    """Writes a workbook around the XML of its rows, which is ``size`` bytes long.
 
-def write_sheet(
-    stream: BinaryIO, header: Sequence[str], rows: Iterable[Sequence], zip64: bool = False
-) -> int:
-    """Writes the workbook and returns its number of data rows.
-
-    Text is always a string cell, never a formula or a number, and null is an absent cell. A sheet
-    of more than 2 GiB needs ``zip64``, which older spreadsheet programs cannot open.
+    Only a sheet too large for a plain zip entry uses ZIP64, which older programs cannot open.
     """
-    letters = [_column_letters(number) for number in range(1, len(header) + 1)]
-    # Most values of a report recur from row to row.
-    cell_end = lru_cache(maxsize=4_096, typed=True)(_cell_end)
-
-    def row_xml(number: int, values: Sequence) -> str:
-        cells = [
-            f'<c r="{column}{number}"{cell_end(value)}'
-            for column, value in zip(letters, values)
-            if value is not None
-        ]
-        return f'<row r="{number}">{"".join(cells)}</row>'
-
+    zip64 = size > MAX_PLAIN_ZIP_BYTES
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as package:
         for name, content in _PARTS.items():
             package.writestr(name, _XML + content)
         with package.open("xl/worksheets/sheet1.xml", "w", force_zip64=zip64) as sheet:
             sheet.write(f'{_XML}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
-            for chunk in batched(enumerate(chain([header], rows), 1), 1_000):
-                sheet.write("".join(starmap(row_xml, chunk)).encode())
+            for chunk in rows_xml:
+                sheet.write(chunk)
             sheet.write(b"</sheetData></worksheet>")
-    last_row_number, _ = chunk[-1]
-    return last_row_number - 1
-
-
-def _column_letters(number: int) -> str:
-    return _column_letters((number - 1) // 26) + chr(65 + (number - 1) % 26) if number else ""
-
-
-def _cell_end(value: str | int | float | bool) -> str:
-    """The XML of a cell after its address."""
-    if isinstance(value, bool):
-        return f' t="b"><v>{value:d}</v></c>'
-    if not isinstance(value, str) and abs(value) < _MAX_EXACT_NUMBER:
-        return f"><v>{value}</v></c>"
-    text = _NEEDS_ESCAPE.sub(lambda m: _ENTITIES.get(m[0], f"_x{ord(m[0]):04X}_"), str(value))
-    return f' t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'

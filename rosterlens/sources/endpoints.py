@@ -1,7 +1,7 @@
 """The endpoints of the web service that an audit and its pick lists use."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from rosterlens.schema import (
     AUDITED_CATEGORY,
@@ -12,21 +12,29 @@ from rosterlens.schema import (
     TIMETABLE_SERVICE,
 )
 
+DEFAULT_LANG = "cs"
+
 
 @dataclass(frozen=True)
 class Endpoint:
-    """A ``path``, the query parameter that takes the ``target``, and the ``headers`` to read."""
+    """A ``path``, the query parameter that takes the ``target``, and the ``headers`` to read.
+
+    Without such a parameter the endpoint lists a whole university. Only a ``yearly`` one takes a
+    year and a language, and only a ``personal`` one has to know the user.
+    """
 
     path: str
-    target: str
+    target: str | None
     headers: tuple[str, ...]
-    required: tuple[str, ...] = REQUIRED_HEADERS
+    required: tuple[str, ...] = ("katedra", "zkratka", "rok")
     fixed: Mapping[str, str] = field(default_factory=dict)
+    yearly: bool = True
+    personal: bool = False
 
     def query(self, target: str, year: str | None, lang: str) -> dict[str, str]:
         """The query parameters that ask for UTF-8 CSV about the target."""
-        asked = {self.target: target, "rok": year, "lang": lang}
-        given = {name: value for name, value in asked.items() if value is not None}
+        asked = {self.target: target} | ({"rok": year, "lang": lang} if self.yearly else {})
+        given = {name: value for name, value in asked.items() if None not in (name, value)}
         return {"outputFormat": "CSV", "outputFormatEncoding": "utf-8", **self.fixed, **given}
 
 
@@ -40,49 +48,79 @@ _REGULAR_EVENTS = {
 }
 _ALL_COURSES = {"jenNabizeneECTSPrijezdy": "false"}
 
-ENDPOINTS = {
-    TIMETABLE_SERVICE: Endpoint(
-        "/rozvrhy/getRozvrhByKatedra", "katedra", TIMETABLE_HEADERS, fixed=_REGULAR_EVENTS
-    ),
-    "teacher_timetable": Endpoint(
-        "/rozvrhy/getRozvrhByUcitel", "ucitIdno", TIMETABLE_HEADERS, fixed=_REGULAR_EVENTS
-    ),
-    COURSE_SERVICE: Endpoint(
-        "/predmety/getPredmetyByKatedraFullInfo", "katedra", COURSE_HEADERS, fixed=_ALL_COURSES
-    ),
-    "faculty_courses": Endpoint(
-        "/predmety/getPredmetyByFakultaFullInfo", "fakulta", COURSE_HEADERS, fixed=_ALL_COURSES
+_DEPARTMENT_TIMETABLE = Endpoint(
+    "/rozvrhy/getRozvrhByKatedra",
+    "katedra",
+    TIMETABLE_HEADERS,
+    required=("katedra", "predmet", "rok"),
+    fixed=_REGULAR_EVENTS,
+    personal=True,
+)
+_DEPARTMENT_COURSES = Endpoint(
+    "/predmety/getPredmetyByKatedraFullInfo", "katedra", COURSE_HEADERS, fixed=_ALL_COURSES
+)
+_WORKPLACES = Endpoint(
+    "/ciselniky/getSeznamPracovist",
+    None,
+    ("zkratka", "typPracoviste", "nadrazenePracoviste"),
+    required=("zkratka", "typPracoviste"),
+    fixed={"typPracoviste": "%", "zkratka": "%", "nadrazenePracoviste": "%"},
+    yearly=False,
+)
+
+TIMETABLE_ENDPOINTS = {
+    "timetable_by_department": _DEPARTMENT_TIMETABLE,
+    "timetable_by_teacher": replace(
+        _DEPARTMENT_TIMETABLE, path="/rozvrhy/getRozvrhByUcitel", target="ucitIdno"
     ),
-    "teacher_courses": Endpoint(
-        "/predmety/getPredmetyByUcitel",
-        "ucitIdno",
-        ("zkratka", "nazev", "katedra", "rok", "garant", "prednasejici", "cvicici", "seminarici"),
-        fixed={"jenCoMajiVyuku": "true"},
+}
+COURSE_ENDPOINTS = {
+    "courses_by_department": _DEPARTMENT_COURSES,
+    "courses_by_faculty": replace(
+        _DEPARTMENT_COURSES, path="/predmety/getPredmetyByFakultaFullInfo", target="fakulta"
     ),
-    "branch_courses": Endpoint(
+    "courses_by_branch": Endpoint(
         "/predmety/getPredmetyByOborFullInfo",
         "oborIdno",
         COURSE_HEADERS,
         fixed={"vyznamPredmetu": AUDITED_CATEGORY},
     ),
-    "branches": Endpoint(
-        "/programy/getOboryStudijnihoProgramu", "stprIdno", ("oborIdno",), required=("oborIdno",)
+}
+LIST_ENDPOINTS = {
+    "all_workplaces": _WORKPLACES,
+    "all_teachers": Endpoint(
+        "/ciselniky/getCiselnik",
+        None,
+        ("key", "nazev"),
+        required=("key", "nazev"),
+        fixed={"domena": "UCITELE"},
+        yearly=False,
     ),
-    "programmes": Endpoint(
+    "all_programmes": Endpoint(
         "/programy/getStudijniProgramy",
-        "fakulta",
+        None,
         ("stprIdno", "nazev", "nazevAn", "typ", "forma", "fakulta", "kod"),
         required=("stprIdno",),
         fixed={"pouzePlatne": "true"},
     ),
-    "workplaces": Endpoint(
-        "/ciselniky/getSeznamPracovist",
-        "nadrazenePracoviste",
-        ("zkratka", "typPracoviste", "nadrazenePracoviste"),
-        required=("zkratka", "typPracoviste", "nadrazenePracoviste"),
-        fixed={"typPracoviste": "%", "zkratka": "%"},
+}
+ENDPOINTS = {
+    **TIMETABLE_ENDPOINTS,
+    **COURSE_ENDPOINTS,
+    **LIST_ENDPOINTS,
+    "courses_by_teacher": Endpoint(
+        "/predmety/getPredmetyByUcitel",
+        "ucitIdno",
+        ("zkratka", "nazev", "katedra", "rok", "garant", "prednasejici", "cvicici", "seminarici"),
+        fixed={"jenCoMajiVyuku": "true"},
+    ),
+    "branches_by_programme": Endpoint(
+        "/programy/getOboryStudijnihoProgramu", "stprIdno", ("oborIdno",), required=("oborIdno",)
     ),
-    "teachers": Endpoint(
-        "/ciselniky/getCiselnik", "domena", ("key", "nazev"), required=("key", "nazev")
+    "departments_by_faculty": replace(
+        _WORKPLACES, target="nadrazenePracoviste", fixed={"typPracoviste": "K", "zkratka": "%"}
     ),
+    # Bulk loads go by the names of stored responses, and like those accept fewer headers.
+    TIMETABLE_SERVICE: replace(_DEPARTMENT_TIMETABLE, required=REQUIRED_HEADERS),
+    COURSE_SERVICE: replace(_DEPARTMENT_COURSES, required=REQUIRED_HEADERS),
 }

@@ -1,38 +1,37 @@
-"""The raw tables straight from the web service, for audits that have no stored copy to work on."""
+"""Audit scopes and pick lists straight from the web service, through its chains of calls."""
 
-from functools import cached_property
+from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.functions.columns import filled, present
+from rosterlens.functions.columns import filled, present, recode
 from rosterlens.functions.numbers import integer
-from rosterlens.operators.requests import numeric_targets
-from rosterlens.operators.scopes import requested_departments
-from rosterlens.schema import (
-    AUDITED_CATEGORY,
-    COURSE_SERVICE,
-    DEPARTMENT,
-    FACULTY,
-    PROGRAMME,
-    TEACHER,
-    TIMETABLE_SERVICE,
-)
-from rosterlens.sources.service import MAX_CONCURRENT_REQUESTS, Pull, Transport
-from rosterlens.sources.tables import Tables
-
-# The service's wildcard, and its name for the directory of teachers.
-_EVERYTHING = "%"
-_TEACHER_DIRECTORY = "UCITELE"
-
-
-class ServiceTables(Tables):
-    """Pulls each table when it is first used, and only as much of it as the requests lead to.
-
-    Faculties lead to their departments, teachers to the departments of their courses, and
-    programmes through their branches' plans to departments. Each step is one parallel ``Pull``
-    whose targets are a DataFrame, and a target that many requests lead to is asked about once. A
-    target without a usable answer raises ``PullFailedError``.
+from rosterlens.operators import pick_lists
+from rosterlens.operators.frames import union_all
+from rosterlens.operators.joins import split_join
+from rosterlens.operators.ordering import newest
+from rosterlens.operators.scopes import Scoped
+from rosterlens.operators.workplaces import DEPARTMENT_KIND, FACULTY_KIND
+from rosterlens.schema import DEPARTMENT, FACULTY, PROGRAMME, TEACHER
+from rosterlens.sources.endpoints import COURSE_ENDPOINTS, DEFAULT_LANG, TIMETABLE_ENDPOINTS
+from rosterlens.sources.service import MAX_CONCURRENT_REQUESTS, REQUEST, Pull, Transport
+from rosterlens.storage.scratch import materialize
+
+_ASKER = ["request_id", "search_type", "rok", "lang", "user_name"]
+_ORIGIN = ["service", "target", "fetched_at", "response_id", "record_no"]
+
+
+class ScopePull:
+    """The catalogue and timetable of valid audit requests, each in its own year and language.
+
+    All requests advance together through three parallel pulls: the lists that lead from faculties,
+    teachers and programmes onwards, then courses, then timetables. A call that many requests lead
+    to is made once, or for a timetable once per user.
+
+    ``failures`` has the calls without a usable answer, by ``request_id``. Such a request selects
+    nothing, since partial data would give false findings.
     """
 
     def __init__(
@@ -41,91 +40,175 @@ class ServiceTables(Tables):
         transport: Transport,
         max_concurrent: int = MAX_CONCURRENT_REQUESTS,
     ):
-        super().__init__({"audit_requests": requests}.__getitem__)
-        self._transport = transport
-        self._max_concurrent = max_concurrent
-
-    @cached_property
-    def courses(self) -> DataFrame:
-        departments = self._departments
-        if TEACHER in self._search_types:
-            departments = departments.union(self.teacher_courses.select("katedra", "rok"))
-        return self._pull(COURSE_SERVICE, departments).drop("target")
-
-    @cached_property
-    def timetable(self) -> DataFrame:
-        departments = self._departments
-        if PROGRAMME in self._search_types:
-            departments = departments.union(self.branch_courses.select("katedra", "rok"))
-        events = self._pull(TIMETABLE_SERVICE, departments)
-        if TEACHER in self._search_types:
-            events = events.union(self._pull("teacher_timetable", self._chosen(TEACHER)))
-        return events.drop("target")
-
-    @cached_property
-    def teachers(self) -> DataFrame:
-        return (
-            self._pull_list("teachers", _TEACHER_DIRECTORY)
-            .groupBy(integer("key").alias("ucit_idno"))
-            .agg(F.min("nazev").alias("nazev"))
-            .where(present("ucit_idno"))
+        def ask(*calls: DataFrame) -> tuple[Pull, DataFrame]:
+            wanted = materialize(union_all(calls).where(present("target")).distinct())
+            pull = Pull(wanted, transport, max_concurrent)
+            return pull, materialize(pull.answered(wanted))
+
+        first_calls = partial(_first_calls, requests)
+        lists, asked_lists = ask(
+            first_calls(
+                {
+                    FACULTY: "departments_by_faculty",
+                    TEACHER: "courses_by_teacher",
+                    PROGRAMME: "branches_by_programme",
+                }
+            )
         )
 
-    @cached_property
-    def workplaces(self) -> DataFrame:
-        return self._pull_list("workplaces", _EVERYTHING)
-
-    @cached_property
-    def programmes(self) -> DataFrame:
-        programmes = self._pull_list("programmes", _EVERYTHING)
-        return programmes.withColumn("stpr_idno", integer("stpr_idno"))
-
-    @cached_property
-    def branches(self) -> DataFrame:
-        return (
-            self._pull("branches", self._chosen(PROGRAMME))
-            .select(integer("obor_idno").alias("obor_idno"), integer("target").alias("stpr_idno"))
-            .where(present("obor_idno"))
-            .distinct()
+        def listed(service: str, *fields: str) -> DataFrame:
+            records = lists.records(service).select("response_id", "record_no", *fields)
+            return split_join(asked_lists.select(*_ASKER, "response_id"), records, ["response_id"])
+
+        taught = materialize(listed("courses_by_teacher", "katedra", "zkratka"))
+        branches = materialize(
+            listed("branches_by_programme", "obor_idno")
+            .withColumn("target", integer("obor_idno").cast("string"))
+            .withColumnRenamed("response_id", "programme")
+        )
+        catalogues, asked_courses = ask(
+            first_calls({DEPARTMENT: "courses_by_department", FACULTY: "courses_by_faculty"}),
+            _calls(taught, "courses_by_department", "katedra"),
+            _calls(branches, "courses_by_branch", "target"),
         )
+        records = materialize(catalogues.records(*COURSE_ENDPOINTS).drop("target"))
+        self._courses = materialize(_select_courses(records, asked_courses, taught, branches))
 
-    @cached_property
-    def branch_courses(self) -> DataFrame:
-        years = self._chosen(PROGRAMME).toDF("stpr_idno", "rok")
-        plans = self.branches.join(years, "stpr_idno").select("obor_idno", "rok")
-        origin = {"obor_idno": integer("target"), "vyznam_predmetu": F.lit(AUDITED_CATEGORY)}
-        return self._pull("branch_courses", plans).withColumns(origin).drop("target")
-
-    @cached_property
-    def teacher_courses(self) -> DataFrame:
-        links = self._pull("teacher_courses", self._chosen(TEACHER))
-        return links.withColumn("ucit_idno", integer("target")).drop("target")
-
-    @cached_property
-    def _search_types(self) -> list[str]:
-        """Which of the indirect search types occur, so that the others cost no requests."""
-        indirect = self.audit_requests.where(F.col("search_type").isin(FACULTY, TEACHER, PROGRAMME))
-        return indirect.agg(F.collect_set("search_type")).first()[0]
-
-    @property
-    def _departments(self) -> DataFrame:
-        search_types = [DEPARTMENT, *self._search_types]
-        departments = requested_departments(self.audit_requests, search_types, self)
-        return departments.select("katedra", "rok")
-
-    def _chosen(self, search_type: str) -> DataFrame:
-        return numeric_targets(self.audit_requests, search_type, "id").select("id", "rok")
-
-    def _pull(self, service: str, targets_and_years: DataFrame) -> DataFrame:
-        requests = (
-            targets_and_years.toDF("target", "rok")
-            .withColumns({"service": F.lit(service), "target": F.col("target").cast("string")})
-            .where(filled("target"))
+        askers = asked_lists.where(F.col("search_type") == PROGRAMME).select(*_ASKER).distinct()
+        common = split_join(
+            self._courses.select("request_id", "katedra", "zkratka"), askers, ["request_id"]
+        )
+        timetables, asked_events = ask(
+            first_calls({DEPARTMENT: "timetable_by_department", TEACHER: "timetable_by_teacher"}),
+            _calls(
+                listed("departments_by_faculty", "zkratka"), "timetable_by_department", "zkratka"
+            ),
+            _calls(common, "timetable_by_department", "katedra"),
+        )
+        events = materialize(timetables.records(*TIMETABLE_ENDPOINTS).drop("target"))
+        self._timetable = _select_events(events, asked_events, common)
+        self.failures = (
+            union_all([asked_lists, asked_courses, asked_events])
+            .where("verdict <> 'ok'")
+            .select("request_id", *REQUEST, "http_status", "verdict")
         )
-        pull = Pull(requests, self._transport, self._max_concurrent).require_complete()
-        return pull.records(service).drop("response_id", "record_no")
 
-    def _pull_list(self, service: str, target: str) -> DataFrame:
-        request = self.audit_requests.sparkSession.range(1, numPartitions=1)
-        any_year = F.lit(None).cast("string")
-        return self._pull(service, request.select(F.lit(target), any_year)).drop("target")
+    def records(self) -> Scoped:
+        """Each request's records once, with the ``response_id`` and ``record_no`` of each."""
+        failed = self.failures.select("request_id").distinct()
+        selected = (self._courses, self._timetable)
+        return Scoped(*(split_join(rows, failed, ["request_id"], "left_anti") for rows in selected))
+
+
+def _first_calls(requests: DataFrame, services: Mapping[str, str]) -> DataFrame:
+    """A call about each target, to the service that the request's search type names."""
+    by_id = F.col("search_type").isin(TEACHER, PROGRAMME)
+    return (
+        requests.where(F.col("search_type").isin(*services))
+        .withColumns(
+            {"rok": F.col("rok").cast("string"), "lang": F.coalesce("lang", F.lit(DEFAULT_LANG))}
+        )
+        .select(
+            *_ASKER, recode("search_type", services).alias("service"), F.explode("search_target")
+        )
+        .withColumn("target", F.when(by_id, integer("col").cast("string")).otherwise(F.col("col")))
+        .drop("col")
+    )
+
+
+def _calls(askers: DataFrame, service: str, target: str) -> DataFrame:
+    return askers.select(*_ASKER, F.lit(service).alias("service"), F.col(target).alias("target"))
+
+
+def _select_courses(
+    records: DataFrame, asked: DataFrame, taught: DataFrame, branches: DataFrame
+) -> DataFrame:
+    """Whole answers for workplaces, a teacher's listed codes, and a programme's common ones."""
+    call = ["request_id", "target"]
+    answers = asked.select(*call, "response_id")
+    own_codes = split_join(
+        taught.selectExpr("request_id", "katedra AS target", "zkratka"), answers, call
+    )
+
+    programme = ["request_id", "programme"]
+    first_branches = branches.groupBy(*programme).agg(
+        F.min_by("target", "record_no").alias("target"),
+        F.count_distinct(F.struct("target")).alias("branches"),
+    )
+    common_codes = (
+        split_join(branches.select(*programme, "target").distinct(), answers, call)
+        .transform(split_join, records.select("response_id", "zkratka").distinct(), ["response_id"])
+        .groupBy(*programme, "zkratka")
+        .agg(F.count("*").alias("branches"))
+        .transform(split_join, first_branches, [*programme, "branches"])
+        .transform(split_join, answers, call)
+    )
+    whole = asked.where(F.col("search_type").isin(DEPARTMENT, FACULTY))
+    return _select(records, whole, union_all([own_codes, common_codes]), "zkratka")
+
+
+def _select_events(records: DataFrame, asked: DataFrame, common: DataFrame) -> DataFrame:
+    """Whole answers, except that a programme request takes only the codes of its courses."""
+    of_programme = F.col("search_type") == PROGRAMME
+    codes = common.selectExpr("request_id", "zkratka AS predmet").distinct()
+    scheduled = records.select("response_id", "predmet").distinct()
+    chosen = split_join(asked.where(of_programme), scheduled, ["response_id"]).transform(
+        split_join, codes, ["request_id", "predmet"]
+    )
+    return _select(records, asked.where(~of_programme), chosen, "predmet")
+
+
+def _select(records: DataFrame, whole: DataFrame, by_code: DataFrame, code: str) -> DataFrame:
+    return union_all(
+        split_join(wanted.select("request_id", *key).distinct(), records, key).select(
+            "request_id", *records.columns
+        )
+        for wanted, key in ((whole, ["response_id"]), (by_code, ["response_id", code]))
+    )
+
+
+def list_entries(
+    pull: Pull,
+    faculties: Collection[str] = (),
+    levels: Collection[str] = (),
+    forms: Collection[str] = (),
+) -> DataFrame:
+    """The ``pick_list``, ``code``, ``label`` and teacher's ``name`` of the universities' records.
+
+    Codes can repeat, so each entry keeps the call and the record that it came from.
+    """
+    answers = pull.outcomes().select("response_id", "service", "fetched_at")
+    kinds = {FACULTY_KIND: "faculty", DEPARTMENT_KIND: "department"}
+    workplaces = pull.records("all_workplaces").withColumns(
+        {
+            "pick_list": recode("typ_pracoviste", kinds),
+            "code": F.col("zkratka"),
+            "label": F.col("zkratka"),
+        }
+    )
+    teachers = (
+        pull.records("all_teachers")
+        .withColumn("ucit_idno", integer("key").cast("string"))
+        .selectExpr("*", "'teacher' AS pick_list", "ucit_idno AS code", "nazev AS name")
+        .withColumn("label", F.expr(pick_lists.TEACHER_LABEL))
+    )
+    programmes = (
+        pick_lists.filter_programmes(pull.records("all_programmes"), faculties, levels, forms)
+        .selectExpr("*", "'programme' AS pick_list", f"{pick_lists.PROGRAMME_LABEL} AS label")
+        .withColumn("code", integer("stpr_idno").cast("string"))
+    )
+    entries = union_all([workplaces, teachers, programmes]).where(filled("pick_list", "code"))
+    return split_join(entries, answers, ["response_id"]).select(
+        "pick_list", "code", "label", "name", *_ORIGIN
+    )
+
+
+def winning_entries(entries: DataFrame) -> DataFrame:
+    """Of ``list_entries`` with one code, the last record of the newest answer."""
+    return newest(entries, ["pick_list", "code"], ["fetched_at", "response_id", "record_no"])
+
+
+def listed_teachers(entries: DataFrame) -> DataFrame:
+    """The teacher directory, ``(ucit_idno, nazev)``, in ``winning_entries``."""
+    teachers = entries.where("pick_list = 'teacher'")
+    return teachers.selectExpr("BIGINT(code) AS ucit_idno", "name AS nazev")

@@ -84,7 +84,7 @@ class CheckedResponses:
 
     def __init__(self, responses: DataFrame):
         require_columns(responses, RESPONSE_COLUMNS, "responses")
-        self._bodies = responses.select("response_id", "body")
+        self._bodies = responses.where("http_status = 200").select("service", "response_id", "body")
         self._verdicts = materialize(
             with_verdicts(spread(responses)).withColumn(
                 "body", F.expr("IF(verdict = 'ok', NULL, body)")
@@ -113,15 +113,17 @@ class CheckedResponses:
         """The newest ``usable`` response for each service, department and year."""
         return newest(self.usable(service), PULL_KEY, PULL_ORDER)
 
-    def parse(self, pulls: DataFrame, headers: Sequence[str]) -> DataFrame:
-        """``parse_bodies`` for the usable responses whose ``response_id`` is in ``pulls``."""
-        answers = spread(self._bodies).join(pulls, "response_id")
+    def parse(self, service: str, pulls: DataFrame, headers: Sequence[str]) -> DataFrame:
+        """``parse_bodies`` for a service's usable responses with a ``response_id`` in ``pulls``."""
+        bodies = self._bodies.where(F.col("service") == service).drop("service")
+        answers = spread(bodies).join(pulls, "response_id")
         return parse_bodies(answers, headers, rebalance=self._has_long_bodies)
 
     def current_records(self, service: str, columns: Sequence[str] | None = None) -> DataFrame:
         """The records of a service's ``current`` responses, with all or the chosen columns."""
         headers = service_headers(service, columns)
-        return self.parse(self.current(service).select(*PULL_ORDER), headers).where("record_no > 0")
+        pulls = self.current(service).select(*PULL_ORDER)
+        return self.parse(service, pulls, headers).where("record_no > 0")
 
     @cached_property
     def _has_long_bodies(self) -> bool:

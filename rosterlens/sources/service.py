@@ -1,7 +1,8 @@
 """Pulls from the university's web service, with the requests spread over executors.
 
 Requests are a DataFrame of ``(service, target, rok)``: an endpoint, the department, teacher or
-other thing to ask it about, and the year. A transport adds the answers to them.
+other thing to ask it about, and the year. They may also have a ``lang`` and a ``user_name``. A
+transport adds the answers to them.
 """
 
 import base64
@@ -14,21 +15,23 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.columns import choose, text_array
+from rosterlens.operators.joins import split_join
 from rosterlens.operators.ordering import newest
-from rosterlens.session import ship_with_tasks
-from rosterlens.sources.endpoints import ENDPOINTS
+from rosterlens.session import ship_with_tasks, spread
+from rosterlens.sources.endpoints import DEFAULT_LANG, ENDPOINTS
 from rosterlens.sources.responses import PULL_KEY, PULL_ORDER, parse_bodies, with_verdicts
 from rosterlens.storage.scratch import materialize
 
-REQUEST = ("service", "target", "rok")
+_SUBJECT = ("service", "target", "rok", "lang")
+REQUEST = (*_SUBJECT, "user_name")
 MAX_CONCURRENT_REQUESTS = 8
 
-# Adds response_id, http_status and body to requests, making one request at a time per partition.
-# All three are null where there is no answer.
+# Adds response_id, fetched_at, http_status and body to requests, making one request at a time per
+# partition. The ID, the status and the body are null where there is no answer.
 Transport = Callable[[DataFrame], DataFrame]
 
 
@@ -41,10 +44,44 @@ class StoredAnswers:
     def __call__(self, requests: DataFrame) -> DataFrame:
         latest = newest(self._responses.select(*PULL_KEY, *PULL_ORDER), PULL_KEY, PULL_ORDER)
         answers = self._responses.join(latest, "response_id", "left_semi").selectExpr(
-            "service", "katedra AS target", "rok", "response_id", "http_status", "body"
+            "service", "katedra AS target", "rok", *PULL_ORDER, "http_status", "body"
         )
         # Spark underestimates long texts, and must not broadcast the bodies.
-        return requests.join(answers.hint("merge"), list(REQUEST), "left")
+        return requests.join(answers.hint("merge"), ["service", "target", "rok"], "left")
+
+
+class RecordedAnswers:
+    """A transport that replays the newest usable one of the ``service_answers`` to each request.
+
+    A request fails if all its answers are unusable. One that has none gets an answer without
+    records, as a subject that the service does not know would.
+    """
+
+    def __init__(self, answers: DataFrame):
+        self._answers = answers.withColumnsRenamed(
+            {"endpoint": "service", "subject": "target", "answer_id": "response_id"}
+        )
+
+    def __call__(self, requests: DataFrame) -> DataFrame:
+        subject = F.struct(*_SUBJECT).alias("subject")
+        asked = self._answers.select("*", subject).join(
+            requests.select(subject), "subject", "left_semi"
+        )
+        checked = with_verdicts(spread(asked), _required_headers()).selectExpr(
+            "subject", "verdict = 'ok' AS usable", *PULL_ORDER, "http_status", "body"
+        )
+        best = newest(checked, ["subject"], ["usable", *PULL_ORDER])
+        unknown = F.isnull("response_id")
+        return (
+            requests.select("*", subject)
+            .join(best.hint("merge"), "subject", "left")
+            .withColumn("http_status", F.when(unknown, 200).otherwise(F.col("http_status")))
+            .withColumn(
+                "body",
+                F.when(unknown, F.array_join(_required_headers(), ";")).otherwise(F.col("body")),
+            )
+            .drop("subject", "usable")
+        )
 
 
 @dataclass(frozen=True)
@@ -52,11 +89,15 @@ class HttpTransport:
     """A transport that sends GET requests from the executors.
 
     ``cookies``, ``basic_auth`` and extra query ``parameters`` carry the caller's credentials.
+    A request's user goes in the query parameter ``user_parameter``, and ``lang`` is for requests
+    without a language. The lists of the ``universities`` are asked for at their own addresses.
     Server errors and broken connections are retried, with a pause that doubles each time.
     """
 
     base_url: str
-    lang: str = "cs"
+    lang: str = DEFAULT_LANG
+    user_parameter: str = "user"
+    universities: Mapping[str, str] = field(default_factory=dict)
     cookies: Mapping[str, str] = field(default_factory=dict, repr=False)
     basic_auth: tuple[str, str] | None = field(default=None, repr=False)
     parameters: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -67,8 +108,11 @@ class HttpTransport:
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         ship_with_tasks()
-        answers = requests.select(*REQUEST).mapInArrow(
-            self._answer, "service string, target string, rok string, http_status int, body string"
+        asked = ", ".join(f"{name} string" for name in REQUEST)
+        answers = (
+            requests.select(*REQUEST)
+            .mapInArrow(self._answer, f"{asked}, http_status int, body string")
+            .withColumn("fetched_at", F.localtimestamp())
         )
         response_id = F.xxhash64(*REQUEST, F.lit(time.time_ns()))
         return answers.withColumn("response_id", F.when(F.isnotnull("http_status"), response_id))
@@ -83,11 +127,17 @@ class HttpTransport:
                     .append_column("body", pa.array([body], pa.string()))
                 )
 
-    def _request(self, service: str, target: str, rok: str | None) -> urllib.request.Request:
+    def _request(
+        self, service: str, target: str, rok: str | None, lang: str | None, user_name: str | None
+    ) -> urllib.request.Request:
         endpoint = ENDPOINTS[service]
-        parameters = {**endpoint.query(target, rok, self.lang), **self.parameters}
+        user = {self.user_parameter: user_name} if user_name else {}
+        parameters = {**endpoint.query(target, rok, lang or self.lang), **self.parameters, **user}
         query = urllib.parse.urlencode(parameters)
-        request = urllib.request.Request(f"{self.base_url.rstrip('/')}{endpoint.path}?{query}")
+        base_url = (
+            self.base_url if endpoint.target else self.universities.get(target, self.base_url)
+        )
+        request = urllib.request.Request(f"{base_url.rstrip('/')}{endpoint.path}?{query}")
         # Credentials must not follow a redirect to another host.
         if self.cookies:
             cookies = "; ".join(f"{name}={value}" for name, value in self.cookies.items())
@@ -132,29 +182,64 @@ class Pull:
         transport: Transport,
         max_concurrent: int = MAX_CONCURRENT_REQUESTS,
     ):
-        answers = transport(requests.select(*REQUEST).distinct().repartition(max_concurrent))
-        required = {name: text_array(endpoint.required) for name, endpoint in ENDPOINTS.items()}
-        self._answers = materialize(with_verdicts(answers, choose("service", required)))
+        calls = requests.select(_call(requests)).select("call.*").distinct()
+        answers = transport(calls.repartition(max_concurrent))
+        self._answers = materialize(with_verdicts(answers, _required_headers()))
 
     def outcomes(self) -> DataFrame:
         """Per request, whether it was ``ok``, ``failed`` or got ``no_answer``, and why."""
-        outcome = """CASE WHEN response_id IS NULL THEN 'no_answer'
-                          WHEN verdict = 'ok' THEN 'ok' ELSE 'failed' END AS outcome"""
+        outcome = """CASE WHEN verdict = 'ok' THEN 'ok'
+                          WHEN response_id IS NULL THEN 'no_answer' ELSE 'failed' END AS outcome"""
         return self._answers.drop("body").selectExpr("*", outcome)
 
+    def answered(self, requests: DataFrame) -> DataFrame:
+        """Adds ``response_id``, ``http_status`` and ``verdict`` to rows of pulled requests."""
+        answers = self._answers.select(
+            _call(self._answers), "response_id", "http_status", "verdict"
+        )
+        return split_join(requests.select("*", _call(requests)), answers, ["call"]).drop("call")
+
     def failures(self) -> DataFrame:
         """The requests without a usable answer, ready to be pulled again."""
         return self.outcomes().where("outcome <> 'ok'").drop("records")
 
     def require_complete(self) -> "Pull":
         """Raises unless every request was answered, since partial data gives false findings."""
-        if (failure := self.failures().first()) is not None:
-            raise PullFailedError(f"No usable answer to {failure.asDict()}")
+        raise_first_failure(self.failures())
         return self
 
-    def records(self, service: str) -> DataFrame:
-        """All records of a service's usable answers as text, with the ``target`` asked about."""
-        usable = self._answers.where((F.col("service") == service) & (F.col("verdict") == "ok"))
+    def records(self, service: str, *alike: str) -> DataFrame:
+        """The records of the services' usable answers as text, with the ``target`` asked about."""
+        usable = self._answers.where(F.col("service").isin(service, *alike)).where("verdict = 'ok'")
         bodies = usable.select("target", "response_id", "body")
+        if ENDPOINTS[service].personal:
+            # Several users' calls can have been given the same answer.
+            bodies = bodies.dropDuplicates(["response_id"])
         records = parse_bodies(bodies, ENDPOINTS[service].headers, rebalance=True)
         return records.where("record_no > 0")
+
+
+def raise_first_failure(failures: DataFrame) -> None:
+    """Raises ``PullFailedError`` if there is a failed request."""
+    if (failure := failures.first()) is not None:
+        raise PullFailedError(f"No usable answer to {failure.asDict()}")
+
+
+def _required_headers() -> Column:
+    return choose(
+        "service", {name: text_array(point.required) for name, point in ENDPOINTS.items()}
+    )
+
+
+def _call(requests: DataFrame) -> Column:
+    """The ``REQUEST`` columns as one value, without those that the endpoint does not take."""
+
+    def where_taken(name: str, trait: str) -> Column:
+        takers = [service for service, endpoint in ENDPOINTS.items() if getattr(endpoint, trait)]
+        value = F.col(name) if name in requests.columns else F.lit(None)
+        return F.when(F.col("service").isin(takers), value.cast("string")).alias(name)
+
+    optional = {"rok": "yearly", "lang": "yearly", "user_name": "personal"}
+    return F.struct(
+        "service", "target", *map(where_taken, optional, optional.values())
+    ).alias("call")

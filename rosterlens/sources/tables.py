@@ -81,3 +81,8 @@ class Tables:
     def workbooks(self) -> DataFrame:
         """Archived XLSX exports, one per row."""
         return self._open("workbooks")
+
+    @cached_property
+    def service_answers(self) -> DataFrame:
+        """Recorded answers of all the web service's endpoints, which can stand in for it."""
+        return self._open("service_answers")

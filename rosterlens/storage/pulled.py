@@ -52,7 +52,7 @@ class PulledTable:
             pulls = materialize(newer_than(pulls, pulled_before, _KEY, PULL_ORDER))
             if pulls.isEmpty():
                 return
-        records = responses.parse(pulls, SERVICE_HEADERS[self._service])
+        records = responses.parse(self._service, pulls, SERVICE_HEADERS[self._service])
         if self._rekey:
             records = records.withColumns({own: F.col(asked) for own, asked in _ASKED.items()})
         self._table.merge(records)

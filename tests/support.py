@@ -26,6 +26,7 @@ _TYPES = {
     "http_status": pa.int32(),
     "file_bytes": pa.binary(),
     **dict.fromkeys("stpr_idno obor_idno request_id response_id workbook_id".split(), pa.int64()),
+    "answer_id": pa.int64(),
 }
 
 
@@ -52,6 +53,7 @@ SCHEMAS = {
     ),
     "responses": _schema("response_id fetched_at service katedra rok http_status body"),
     "workbooks": _schema("workbook_id exported_at service katedra file_bytes"),
+    "service_answers": _schema("answer_id fetched_at endpoint subject rok lang http_status body"),
 }
 
 

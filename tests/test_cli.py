@@ -4,7 +4,8 @@ import pytest
 
 from rosterlens.cli import main
 from rosterlens.plans.registry import JOBS
-from tests.support import course, event, write_tables
+from rosterlens.schema import COURSE_HEADERS, TIMETABLE_HEADERS
+from tests.support import course, csv_body, event, local, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -34,3 +35,18 @@ def test_a_scope_is_audited(tmp_path, capsys):
     main(["audit", "department", "KA", "--user", "ann", "--year", "2024", *folders])
     assert "bez_garanta_ann.csv" in capsys.readouterr().out
     assert len(list(tmp_path.glob("out/user_reports/*/*/*.csv"))) == 13
+
+
+def test_a_job_says_where_it_published_if_it_was_given_no_folder(small_dir, capsys):
+    main(["run", "teacher_directory_refresh", "--data-dir", small_dir])
+    folder = capsys.readouterr().out.splitlines()[0].removeprefix("Published under ")
+    assert list(local(folder).glob("directory/*/teachers/*.csv"))
+
+
+def test_saved_answers_are_audited_and_a_report_is_shown(tmp_path, capsys):
+    (tmp_path / "c.csv").write_text(csv_body(COURSE_HEADERS, [course("KA", "01", nazev="Účty")]))
+    (tmp_path / "t.csv").write_text(csv_body(TIMETABLE_HEADERS, [event("KA", "01")]))
+    output = ["--output-dir", f"{tmp_path}/out"]
+    main(["audit-files", f"{tmp_path}/c.csv", f"{tmp_path}/t.csv", *output])
+    main(["show", "no_guarantor", *output])
+    assert "Účty" in capsys.readouterr().out

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from rosterlens.operators.joins import split_join
+from rosterlens.operators.joins import salted_join, split_join
 from rosterlens.plans.registry import JOBS
 from rosterlens.rules.audit import RULES
-from tests.support import settings
+from rosterlens.sources.responses import CheckedResponses
+from rosterlens.sources.tables import Tables
+from tests.support import bag, course, event, settings, write_tables
 
 NO_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -36,6 +38,47 @@ def test_scans_are_filtered_and_pruned(spark, small_dir, capsys):
     assert not re.search("prehled_latky|cvicici|poznamka_rozvrhare|datum_od", columns_read)
 
 
+@pytest.mark.parametrize(("name", "target"), [("scope_department", "KA"), ("scope_faculty", "F")])
+def test_one_scope_reaches_both_scans_as_filters(spark, tmp_path, capsys, name, target):
+    keys = [("KA", "2024"), ("KA", "2023"), ("KB", "2024")]
+    data_dir = write_tables(
+        tmp_path,
+        workplaces=[{"zkratka": "KA", "typ_pracoviste": "K", "nadrazene_pracoviste": "F"}],
+        courses=[course(department, "1", rok=year) for department, year in keys],
+        timetable=[event(department, "1", rok=year) for department, year in keys],
+    )
+    scope = JOBS[name](spark, data_dir, [target], 2024)
+    assert bag(scope.select("katedra", "rok")) == bag(keys[:1] * 2)
+    scans = re.findall(
+        r"(?:courses|timetable)\.parquet.*\nPushedFilters: (.*)", plan(scope, capsys)
+    )
+    assert len(scans) == 2
+    assert all("EqualTo(rok,2024)" in scan and "EqualTo(katedra,KA)" in scan for scan in scans)
+
+
+def test_parsing_reads_only_the_good_answers_of_its_service(spark, small_dir, capsys):
+    responses = CheckedResponses(Tables.stored(spark, small_dir).responses)
+    text = plan(responses.current_records("predmety"), capsys)
+    [scan] = re.findall(r"responses\.parquet.*\nPushedFilters: (.*)", text)
+    assert "EqualTo(service,predmety)" in scan and "EqualTo(http_status,200)" in scan
+
+
+def test_counting_findings_scans_the_timetable_once_and_joins_nothing(spark, small_dir, capsys):
+    text = plan(JOBS["finding_counts"](spark, small_dir), capsys)
+    assert text.count("timetable.parquet") == 1 and text.count("courses.parquet") <= 3
+    assert "Join" not in text
+
+
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_salting_evens_out_a_hot_key_without_adaptive_execution(spark, hot_key):
+    rows = spark.range(6000).selectExpr(f"IF(id % 3 = 0, {hot_key}, id) AS key", "id")
+    lookup = spark.range(5000).selectExpr("id AS key", "-id AS value")
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(rows, lookup, ["key"], ["id"], "left")
+        assert bag(joined) == bag(rows.join(lookup, "key", "left"))
+        assert max(bag(joined.selectExpr("spark_partition_id()")).values()) < 1500
+
+
 def test_a_hot_key_is_split_between_aggregations_on_that_key(spark, capsys):
     tiny_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",

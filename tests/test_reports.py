@@ -13,9 +13,10 @@ from rosterlens.plans.rule_reports_sql import TUTOR_NOT_IN_SYLLABUS
 from rosterlens.rules.audit import RULES
 from rosterlens.rules.dated import DATED_RULES
 from rosterlens.sinks.csv_files import write_csv, write_windows_csv
-from rosterlens.sinks.named_files import write_workbooks
+from rosterlens.sinks.lines import record_sql
+from rosterlens.sinks.named_files import write_files, write_workbooks
 from rosterlens.sinks.reports import write_report
-from rosterlens.sinks.xlsx import write_sheet
+from rosterlens.sinks.xlsx import MAX_PLAIN_ZIP_BYTES, write_sheet
 from rosterlens.sources.csv_files import (
     read_service_csv,
     read_text_csv,
@@ -83,11 +84,11 @@ def test_saved_service_answers_are_read_as_text_or_with_types(spark, tmp_path):
     assert bag(read_typed_csv(spark, str(tmp_path), ";")) == bag([(7, 101)])
 
 
-@pytest.mark.parametrize("zip64", [False, True])
-def test_a_sheet_keeps_text_as_text(zip64):
-    texts = [*filter(None, AWKWARD), *FOREIGN, "=1+1", "<&>", "\x01", "_x000D_", "\uffff"]
-    content = io.BytesIO()
-    write_sheet(content, ["a", "b", "c"], [[None, text, 2**62] for text in texts], zip64)
+def test_a_sheet_keeps_text_as_text(spark, tmp_path):
+    texts = [*filter(None, AWKWARD), *FOREIGN, "=1+1", "<&>", "\x01", "_x000D_", "a\x00\x02_\uffff"]
+    rows = spark.createDataFrame([(None, text, 2**62) for text in texts], "a int, b string, c long")
+    write_workbooks(rows, str(tmp_path), "sheet", sorted_by="b")
+    content, texts = io.BytesIO((tmp_path / "sheet.xlsx").read_bytes()), sorted(texts)
     expected = [{2: text, 3: str(2**62)} for text in texts]
     assert [cells for _, cells in first_sheet(content.getvalue())][1:] == expected
     assert row_count(content.getvalue()) == 1 + len(texts)
@@ -97,6 +98,33 @@ def test_a_sheet_keeps_text_as_text(zip64):
     assert {cell.get("t") for cell in cells} == {"inlineStr"}
 
 
+def test_numbers_and_truth_values_get_cells_of_their_kind(spark, tmp_path):
+    write_workbooks(spark.sql("SELECT -7 AS a, 0.5D AS b, true AS c"), str(tmp_path), "sheet")
+    with zipfile.ZipFile(tmp_path / "sheet.xlsx") as package:
+        _, row = ElementTree.fromstring(package.read("xl/worksheets/sheet1.xml")).iterfind(
+            ".//{*}row"
+        )
+    cells = [(cell.get("r"), cell.get("t"), cell.findtext("{*}v")) for cell in row]
+    assert cells == [("A2", None, "-7"), ("B2", None, "0.5"), ("C2", "b", "1")]
+
+
+@pytest.mark.parametrize("size", [MAX_PLAIN_ZIP_BYTES, MAX_PLAIN_ZIP_BYTES + 1])
+def test_a_workbook_uses_zip64_only_if_its_own_size_calls_for_it(size):
+    content = io.BytesIO()
+    write_sheet(content, [b'<row r="1"><c r="A1"><v>7</v></c></row>'], size)
+    assert list(first_sheet(content.getvalue())) == [(1, {1: "7"})]
+    with zipfile.ZipFile(content) as package:
+        version = package.getinfo("xl/worksheets/sheet1.xml").extract_version
+    assert (version >= zipfile.ZIP64_VERSION) == (size > MAX_PLAIN_ZIP_BYTES)
+
+
+def test_a_named_csv_report_is_whole_beyond_a_sheet_and_a_batch(spark, tmp_path):
+    described = ["'long' AS file", "'csv' AS extension", "'' AS layout", "id AS sort_key"]
+    lines = spark.range(25_000).selectExpr(*described, f"{record_sql(['id'])} AS record")
+    [written] = write_files(lines, str(tmp_path), {"": ["id"]}, max_rows=10).collect()
+    assert local(written.path).read_text().split() == ["id", *map(str, range(25_000))]
+
+
 def test_a_long_report_continues_in_further_workbooks(spark, tmp_path):
     rows = spark.range(25).selectExpr("lpad(string(id * 7 % 25), 2, '0') AS code")
     written = write_workbooks(rows, str(tmp_path), "long", sorted_by="code", max_rows=10)

@@ -66,6 +66,18 @@ def test_open_requests_are_finished_after_a_stop(spark, tmp_path, monkeypatch):
     assert bag(delivered.current().where("user_name = 'ann'")) == served
 
 
+def test_named_files_exist_and_a_newer_request_replaces_them(spark, tmp_path):
+    users = ["jan.novák", "x" * 150]
+    for first, department in ((1, "KA"), (5, "KB")):
+        requests = [request(first + n, user, department) for n, user in enumerate(users)]
+        data_dir = write_tables(tmp_path / department, audit_requests=requests, **CAMPUS)
+        served = run_audit_requests(spark, data_dir, f"{tmp_path}/out")
+    visible = tmp_path.glob("out/user_reports/version=*/*/*")
+    assert sorted(file.name for file in visible) == sorted(
+        row.file_name for row in served.collect()
+    )
+
+
 def test_one_scope_is_audited_on_the_spot(spark, tmp_path):
     tables = Tables.stored(spark, write_tables(tmp_path / "data", **CAMPUS))
     reports = audit(

@@ -9,14 +9,12 @@ from urllib.response import addinfourl
 
 import pytest
 
-from rosterlens.operators.frames import union_all
-from rosterlens.operators.requests import new_request
-from rosterlens.operators.scopes import select_scopes
+from rosterlens.plans.requests import audit, pull_scope
+from rosterlens.plans.service import pick_lists_from_service, pull_scopes_from_service
 from rosterlens.schema import SEARCH_TYPES
 from rosterlens.sources.endpoints import ENDPOINTS
-from rosterlens.sources.live import ServiceTables
 from rosterlens.sources.service import HttpTransport, Pull, PullFailedError
-from tests.support import bag, course, csv_body, event
+from tests.support import at, bag, course, csv_body, event, local, sign_in, write_tables
 
 
 def transport(answer, **options):
@@ -85,43 +83,79 @@ def test_no_more_requests_run_at_once_than_allowed(spark):
     assert max(sum(start <= moment < end for start, end in spans) for moment, _ in spans) <= 2
 
 
-def test_each_kind_of_request_pulls_just_what_it_leads_to(spark):
+def logging_service(records, log, **options):
+    """A transport that knows only these ``(endpoint, target)`` and notes each call in a file."""
+    names = {(ENDPOINTS[name].path, target): name for name, target in records}
+    targets = {point.path: point.target for point in ENDPOINTS.values() if point.target}
+    bodies = {key: csv_body(ENDPOINTS[key[0]].headers, rows) for key, rows in records.items()}
+
+    def answer(path, query, request):
+        target = query.get(targets.get(path), "%")
+        if (name := names.get((path, target))) is None:
+            raise HTTPError(request.full_url, 404, "", {}, None)
+        with open(log, "a") as calls:
+            calls.write(json.dumps([name, target, *map(query.get, ("rok", "lang", "who"))]) + "\n")
+        return bodies[name, target]
+
+    return transport(answer, user_parameter="who", **options)
+
+
+def test_each_kind_of_request_pulls_just_what_it_leads_to(spark, tmp_path):
     shared, optional = course("KC", "c1"), course("KC", "c2")
-    department = {"zkratka": "KB", "typ_pracoviste": "K", "nadrazene_pracoviste": "F"}
     records = {
-        ("workplaces", "%"): [department],
-        ("teachers", "UCITELE"): [{"key": "7", "nazev": "Seven"}],
-        ("programmes", "%"): [{"stpr_idno": "5"}],
-        ("predmety", "KA"): [course("KA", "a1"), course("KA", "a2")],
-        ("rozvrhy", "KA"): [event("KA", "a1")],
-        ("predmety", "KB"): [course("KB", "b1")],
-        ("rozvrhy", "KB"): [event("KB", "b1")],
-        ("teacher_courses", "7"): [course("KD", "d1")],
-        ("teacher_timetable", "7"): [event("KE", "e1", teachers="7, 8")],
-        ("predmety", "KD"): [course("KD", "d1"), course("KD", "d2")],
-        ("branches", "5"): [{"obor_idno": "50"}, {"obor_idno": "51"}],
-        ("branch_courses", "50"): [shared, optional],
-        ("branch_courses", "51"): [shared],
-        ("rozvrhy", "KC"): [event("KC", "c1"), event("KC", "c2")],
+        ("courses_by_department", "KA"): [course("KA", "a1"), course("KA", "a2")],
+        ("timetable_by_department", "KA"): [event("KA", "a1")],
+        ("departments_by_faculty", "F"): [{"zkratka": "KB"}],
+        ("courses_by_faculty", "F"): [course("KB", "b1")],
+        ("timetable_by_department", "KB"): [event("KB", "b1")],
+        ("courses_by_teacher", "7"): [course("KD", "d1"), course("KA", "a2")],
+        ("timetable_by_teacher", "7"): [event("KE", "e1", teachers="7, 8")],
+        ("courses_by_department", "KD"): [course("KD", "d1"), course("KD", "a2")],
+        ("branches_by_programme", "5"): [{"obor_idno": "50"}, {"obor_idno": "51"}],
+        ("courses_by_branch", "50"): [shared, optional],
+        ("courses_by_branch", "51"): [shared],
+        ("timetable_by_department", "KC"): [event("KC", "c1"), event("KC", "c2")],
     }
-    targets = {endpoint.path: endpoint.target for endpoint in ENDPOINTS.values()}
-    bodies = {
-        (ENDPOINTS[name].path, target): csv_body(ENDPOINTS[name].headers, rows)
-        for (name, target), rows in records.items()
-    }
-    requests = union_all(
-        new_request(spark, search_type, target, 2024, request_id=number)
-        for number, (search_type, target) in enumerate(zip(SEARCH_TYPES, ["KA", "F", 7, 5]))
-    )
-    service = transport(lambda path, query, _: bodies[path, query[targets[path]]])
-    tables = ServiceTables(requests, service, max_concurrent=2)
-
-    courses, timetable = select_scopes(requests, SEARCH_TYPES, tables)
-    assert bag(courses.select("request_id", "zkratka")) == bag(
-        [(0, "a1"), (0, "a2"), (1, "b1"), (2, "d1"), (3, "c1")]
+    form = {"requested_at": at(0), "rok": 2023, "lang": "en", "user_info": sign_in("ann")}
+    requests = [
+        {"request_id": number, "search_type": search_type, "search_target": [target], **form}
+        for number, (search_type, target) in enumerate(zip(SEARCH_TYPES, ["KA", "F", " 07", "5"]))
+    ]
+    data_dir, log = write_tables(tmp_path / "data", audit_requests=requests), tmp_path / "calls"
+    pulled = pull_scopes_from_service(spark, data_dir, transport=logging_service(records, log))
+
+    assert bag(pulled.where("source_table = 'courses'").select("request_id", "zkratka")) == bag(
+        [(0, "a1"), (0, "a2"), (1, "b1"), (2, "d1"), (2, "a2"), (3, "c1")]
     )
-    assert bag(timetable.select("request_id", "predmet")) == bag(
+    assert bag(pulled.where("source_table = 'timetable'").select("request_id", "zkratka")) == bag(
         [(0, "a1"), (1, "b1"), (2, "e1"), (3, "c1")]
     )
-    assert bag(tables.teachers) == bag([(7, "Seven")])
-    assert tables.programmes.first().stpr_idno == 5
+
+    def call(name, target):
+        year_and_language = [None, None] if name == "departments_by_faculty" else ["2023", "en"]
+        return name, target, *year_and_language, "ann" if name.startswith("timetable") else None
+
+    assert bag(map(json.loads, log.read_text().splitlines())) == bag(call(*key) for key in records)
+
+
+def test_one_scope_is_pulled_or_audited_whole_or_not_at_all(spark, tmp_path):
+    records = {
+        ("courses_by_department", "KA"): [course("KA", "1")],
+        ("timetable_by_department", "KA"): [event("KA", "1", teachers="7")],
+        ("courses_by_department", "KB"): [course("KB", "1")],
+        ("all_teachers", "%"): [{"key": "7", "nazev": "Seven"}],
+    }
+    service = logging_service(records, tmp_path / "calls")
+    reports = audit(spark, service, str(tmp_path), "Katedra", "KA", "ann", 2024)
+    [path] = reports.where("rule = 'lecturer_not_in_syllabus'").first().paths
+    assert local(path).read_text("cp1250").endswith(";Seven\n")
+    with pytest.raises(PullFailedError, match="timetable_by_department"):
+        pull_scope(spark, service, str(tmp_path), "Katedra", ["KA", "KB"], "ann", 2024)
+
+
+def test_programmes_are_listed_for_the_year_asked_for(spark, tmp_path):
+    records, log = {("all_programmes", "%"): [{"stpr_idno": "5"}]}, tmp_path / "calls"
+    service = logging_service(records, log)
+    lists = pick_lists_from_service(spark, "", transport=service, universities=["U"], year=2022)
+    assert bag(lists.select("pick_list", "code")) == bag([("programme", "5")])
+    assert json.loads(log.read_text()) == ["all_programmes", "%", "2022", "cs", None]
