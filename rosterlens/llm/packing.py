@@ -8,12 +8,11 @@ from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -75,6 +74,7 @@ def pack(
     return (
         pieces.hint("rebalance", "lot")
         .sortWithinPartitions("lot", "doc_id", "start")
+        .withColumn("first_sequence", F.shiftleft(F.spark_partition_id().cast("bigint"), 32))
         .mapInArrow(fill, from_arrow_schema(_PIECES))
     )
 
@@ -167,9 +167,12 @@ class _Pool:
 def _pack_partition(
     batches: Iterator[pa.RecordBatch], id_type: np.dtype, capacity: int, max_slack: int, size: int
 ) -> Iterator[pa.RecordBatch]:
+    if (first := next(batches, None)) is None:
+        return
+
     def filled() -> Iterator[list[Piece]]:
         pool = _Pool(capacity, max_slack)
-        for batch in batches:
+        for batch in chain([first], batches):
             for *place, ids in zip(*(batch[name].to_pylist() for name in Piece._fields)):
                 pool.add(Piece(*place, np.frombuffer(ids, id_type)))
                 if pool.size >= size:
@@ -179,7 +182,7 @@ def _pack_partition(
             yield pool.next_sequence()
 
     def rows() -> Iterator[tuple]:
-        for sequence_id, sequence in enumerate(filled(), TaskContext.get().partitionId() << 32):
+        for sequence_id, sequence in enumerate(filled(), first["first_sequence"][0].as_py()):
             offset = 0
             for doc_id, start, doc_tokens, ids in sequence:
                 piece = doc_id, start, len(ids), ids_crc32(ids), doc_tokens

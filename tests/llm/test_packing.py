@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from rosterlens.llm.packing import closest_fill, pack, sequences
 from rosterlens.llm.tokenizer import TextEncoder, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.support import settings
 
 ID_TYPE = np.dtype("<u2")
 
@@ -95,6 +96,12 @@ def test_packing_does_not_depend_on_the_order_of_rows(spark):
     assert sorted(once) == sorted(again)
 
 
+def test_sequence_ids_stay_apart_when_one_task_packs_several_partitions(spark):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        pieces = pack(of_lengths(spark, [8] * 40), ID_TYPE, capacity=8).coalesce(1).collect()
+    assert sequence_lengths(pieces) == [8] * 40
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     def padded(*lengths):
         pieces = pack(of_lengths(spark, lengths), ID_TYPE, capacity=8)
