@@ -4,7 +4,7 @@ The skip edges carry evidence between distant mentions, so a person who is intro
 found wherever else the text names them. Each text is labelled where it lies, without a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import batched, cycle, islice
 from typing import NamedTuple
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.columns import ColumnOrName, as_column
-from rosterlens.llm.batches import buffers, over_texts, whole_text
+from rosterlens.llm.batches import buffers, over_texts, run_sums, whole_text
 from rosterlens.llm.pii_examples import plant_examples
 from rosterlens.llm.pii_graph import FIRST_CUE, Candidates, candidates
 from rosterlens.llm.pii_patterns import PATTERN_KINDS, TELLTALES, Span, pattern_spans
@@ -97,41 +97,40 @@ def redacted(model: EntityModel, text: ColumnOrName = "text") -> Column:
 def find_spans(model: EntityModel, texts: pa.Array) -> list[list[Span]]:
     """``personal_spans`` for a batch of texts."""
     data, offsets = buffers(texts)
-    spans = [[] for _ in range(len(texts))]
-    for text in np.unique(
-        offsets.searchsorted(np.flatnonzero(among(data, TELLTALES)), "right") - 1
-    ):
-        spans[text] = pattern_spans(texts[text].as_py())
+    telltales = run_sums(among(data, TELLTALES), offsets, bool)
+    spans = [pattern_spans(text.as_py()) if told else [] for text, told in zip(texts, telltales)]
+    for text, span in list(_entities(model, data, offsets, spans)):
+        spans[text].append(span)
+    return spans
+
 
+def _entities(
+    model: EntityModel, data: np.ndarray, offsets: np.ndarray, known: list[list[Span]]
+) -> Iterator[tuple[int, Span]]:
+    """The CRF's spans outside the ``known`` ones, each with the number of its text."""
     code_points = _code_point_counter(data)
     bases = code_points(offsets)
     taken = np.zeros(bases[-1], bool)
-    for base, found in zip(bases, spans):
-        for _, start, end in found:
+    for base, spans in zip(bases, known):
+        for _, start, end in spans:
             taken[base + start : base + end] = True
 
     nodes = candidates(data, offsets)
+    starts, ends = code_points(nodes.starts), code_points(nodes.ends)
     labels = model.field.marginals(nodes.graph(model.cues)).argmax(axis=0)
-    marked = np.flatnonzero(labels)
-    starts, ends = np.zeros((2, len(labels)), np.int64)
-    starts[marked], ends[marked] = code_points(nodes.starts[marked]), code_points(
-        nodes.ends[marked]
-    )
-    labels[marked[taken[starts[marked]] | taken[ends[marked] - 1]]] = 0
+    labels[taken[starts] | taken[ends - 1]] = 0
 
     left, right = nodes.edges[0]
     continues = np.zeros(len(labels) + 1, bool)
     continues[right] = labels[left] == labels[right]
     for label, kind in enumerate(_LABELS[1:], 1):
-        firsts, lasts = (
-            np.flatnonzero((labels == label) & ~on) for on in (continues[:-1], continues[1:])
-        )
+        firsts = np.flatnonzero((labels == label) & ~continues[:-1])
+        lasts = np.flatnonzero((labels == label) & ~continues[1:])
         for text, start, end in zip(nodes.text[firsts], starts[firsts], ends[lasts]):
-            spans[text].append(Span(kind, int(start - bases[text]), int(end - bases[text])))
-    return spans
+            yield text, Span(kind, int(start - bases[text]), int(end - bases[text]))
 
 
-def _code_point_counter(data: np.ndarray):
+def _code_point_counter(data: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     """Turns positions in UTF-8 bytes into positions in code points."""
     continuations = np.flatnonzero(data & 0xC0 == 0x80)
     return lambda positions: positions - continuations.searchsorted(positions)

@@ -27,7 +27,13 @@ _INTRODUCTIONS = (
     "{} was born",
     "{} said",
 )
-_THINGS = ("the {} River", "in {}", "the city of {}", "the {} License", "{} Ltd", "at {}", "{}")
+_THINGS = (
+    *(f"{words} {{}}" for words in ("at", "in", "the city of", "passed by", "by", "this is")),
+    "the {} River",
+    "the {} License",
+    "{} Ltd",
+    "{}",
+)
 _BARE = (
     "{}",
     "{},",
