@@ -5,32 +5,19 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rosterlens.functions.columns import ColumnOrName, as_column
-from rosterlens.session import ship_with_tasks, spread
+from rosterlens.functions.columns import ColumnOrName
+from rosterlens.llm.documents import whole_text
+from rosterlens.session import ship_with_tasks
 
 SLICE_BYTES = 1 << 20
 
 
-def whole_text(text: ColumnOrName = "text") -> Column:
-    """The text as valid UTF-8; null is empty."""
-    return F.coalesce(F.make_valid_utf8(as_column(text).cast("string")), F.lit(""))
-
-
-def corpus(docs: DataFrame, *more: Column) -> DataFrame:
-    """Just ``doc_id``, ``text`` and the given columns, dealt over all cores."""
-    return spread(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *more))
-
-
-def document_key() -> Column:
-    """``document``, which tells rows apart even where an id is null or has different texts."""
-    text_hash = F.xxhash64(F.col("text").cast("string")).alias("text_hash")
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash).alias("document")
-
-
-def over_texts(compute: Callable[..., pa.Array], result_type: str, text: Column, *more) -> Column:
+def over_texts(
+    compute: Callable[..., pa.Array], result_type: str, text: ColumnOrName, *more: ColumnOrName
+) -> Column:
     """A column that ``compute`` makes from about a megabyte of whole texts at a time."""
     ship_with_tasks()
 

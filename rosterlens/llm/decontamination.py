@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlens.functions.columns import once
-from rosterlens.llm.batches import corpus, document_key
+from rosterlens.llm.documents import corpus, document_key
 from rosterlens.operators.joins import salted_join
 from rosterlens.storage.scratch import materialize
 

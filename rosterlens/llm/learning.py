@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.llm.batches import corpus
+from rosterlens.llm.documents import corpus
 from rosterlens.operators.ordering import newest
 
 FOLDS = 5

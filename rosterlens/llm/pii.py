@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.columns import ColumnOrName, as_column
-from rosterlens.llm.batches import buffers, over_texts, run_sums, whole_text
+from rosterlens.llm.batches import buffers, over_texts, run_sums
+from rosterlens.llm.documents import whole_text
 from rosterlens.llm.pii_examples import plant_examples
 from rosterlens.llm.pii_graph import FIRST_CUE, Candidates, candidates
 from rosterlens.llm.pii_patterns import PATTERN_KINDS, TELLTALES, Span, pattern_spans

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.columns import as_column
-from rosterlens.llm.batches import corpus
+from rosterlens.llm.documents import corpus
 from rosterlens.llm.mcd import chi_square_limit, robust_distances
 from rosterlens.llm.text_statistics import text_statistics
 from rosterlens.storage.scratch import materialize

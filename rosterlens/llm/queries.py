@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.functions.columns import once
-from rosterlens.llm.batches import corpus
 from rosterlens.llm.decontamination import find_contamination
+from rosterlens.llm.documents import corpus
 from rosterlens.llm.learning import held_out, training_labels
 from rosterlens.llm.packing import pack
 from rosterlens.llm.pii import fit_on_corpus, personal_spans

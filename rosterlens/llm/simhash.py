@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from rosterlens.functions.columns import ColumnOrName
-from rosterlens.llm.batches import buffers, corpus, document_key, over_texts, owners, ranges
+from rosterlens.llm.batches import buffers, over_texts, owners, ranges
 from rosterlens.llm.bk_tree import BKTree
+from rosterlens.llm.documents import corpus, document_key
 from rosterlens.llm.words import WHITE_SPACE, among, ascii_lower, find_words, substrings
 from rosterlens.operators.graphs import connected_groups, least_connected
 from rosterlens.operators.joins import salted_join, split_join

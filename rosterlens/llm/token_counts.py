@@ -17,7 +17,8 @@ import sentencepiece
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from rosterlens.llm.batches import buffers, corpus, over_texts, run_sums
+from rosterlens.llm.batches import buffers, over_texts, run_sums
+from rosterlens.llm.documents import corpus
 from rosterlens.llm.words import WHITE_SPACE, among, find_words, per_word, substrings
 
 _WORD_START, _INSIDE_WORD, _NOWHERE = 0, 1, -1

@@ -12,7 +12,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
-from rosterlens.llm.batches import buffers, corpus, from_buffers, over_texts
+from rosterlens.llm.batches import buffers, from_buffers, over_texts
+from rosterlens.llm.documents import corpus
 from rosterlens.llm.words import among, per_word
 
 _CHUNKS_PER_CALL = 1024

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.columns import ColumnOrName
-from rosterlens.llm.batches import buffers, offsets_of, over_texts, owners, slices, whole_text
+from rosterlens.llm.batches import buffers, offsets_of, over_texts, owners, slices
+from rosterlens.llm.documents import whole_text
 from rosterlens.llm.fuzzy_lexicon import FuzzyLexicon
 from rosterlens.llm.learning import labelled_sample, logistic
 from rosterlens.llm.words import find_words, mix
