@@ -20,7 +20,8 @@ _STATISTICS = {
     "ln(word_chars / n_words)": 0.05,
     "asin(sqrt(n_symbols / word_chars))": 0.03,
     "asin(sqrt(n_capitals / word_chars))": 0.08,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.15,
+    # A share of very few lines says little, so it is drawn towards zero.
+    "asin(sqrt(n_dup_lines / (n_lines + 3)))": 0.15,
     "asin(sqrt(n_repeat_words / n_words))": 0.12,
 }
 
