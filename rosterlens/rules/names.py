@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rosterlens.functions.columns import labels_where, labels_where_sql, present
 from rosterlens.functions.lists import or_empty
 from rosterlens.functions.numbers import id_list, integer
-from rosterlens.operators.frames import digest, unique_key_rows
+from rosterlens.operators.frames import digest, empty_to_null, unique_key_rows
 from rosterlens.operators.joins import split_join
 from rosterlens.operators.normalize import flag_records, keyed_like_courses, scheduled_courses
 from rosterlens.rules.records import is_taught
@@ -74,7 +74,8 @@ def audit_exports(courses: DataFrame, timetable: DataFrame, scope: Sequence[str]
     """
     code = [*scope, "zkratka"]
     broken = (
-        courses.withColumns({name: integer(name) for name in QUANTITIES})
+        empty_to_null(courses, ["garanti", *(role.names for role in ROLES)])
+        .withColumns({name: integer(name) for name in QUANTITIES})
         .select(*code, F.explode(labels_where(EXPORT_RULES)).alias("rule"))
         .distinct()
         .join(keyed_like_courses(timetable).select(*code).distinct(), code)

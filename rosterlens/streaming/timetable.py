@@ -16,7 +16,6 @@ from rosterlens.operators.assignments import (
     syllabi,
 )
 from rosterlens.operators.joins import split_join
-from rosterlens.operators.ordering import newest
 from rosterlens.rules import staffing
 from rosterlens.rules.audit import AUDITED_EVENT_COLUMNS
 from rosterlens.rules.rule import FINDING_KEY
