@@ -1,4 +1,4 @@
-"""What the two classifiers share: folds, a bounded labelled sample and the logistic curve."""
+"""What the learned models share: folds, bounded samples and the logistic curve."""
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.llm.documents import corpus
 from rosterlens.operators.ordering import newest
+from rosterlens.storage.scratch import materialize
 
 FOLDS = 5
 
@@ -20,21 +21,30 @@ def training_labels(labels: DataFrame, name: str) -> DataFrame:
     return labels.where(~held_out()).select("doc_id", F.col(name).alias("label"))
 
 
+def thinned(rows: DataFrame, lot: Column, about: int) -> DataFrame:
+    """About so many rows, or all of fewer: those whose 64-bit hash ``lot`` is lowest.
+
+    A sorted limit alone would gather that many rows from every partition in one place.
+    """
+    share = min(1, about / max(rows.count(), 1))
+    return rows.where(lot <= int(share * 2**64) - 2**63 - 1)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, *more: Column) -> DataFrame:
     """``(doc_id, text, *more, label)`` for at most ``max_rows`` ids, chosen by their hash.
 
     Null ids and labels other than 0 and 1 are left out. Of several labels for an id the greatest
     counts, and of several texts the last in order.
     """
-    chosen = (
+    known = materialize(
         labels.selectExpr("BIGINT(doc_id) AS doc_id", "INT(label) AS label")
         .where("doc_id IS NOT NULL AND label IN (0, 1)")
-        .join(docs.selectExpr("BIGINT(doc_id) AS doc_id").distinct(), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
+        .join(docs.selectExpr("BIGINT(doc_id) AS doc_id").distinct(), "doc_id")
     )
+    lot = F.xxhash64("doc_id")
+    chosen = thinned(known, lot, 2 * max_rows + 100).orderBy(lot, "doc_id").limit(max_rows)
     return newest(corpus(docs, *more).join(F.broadcast(chosen), "doc_id"), ["doc_id"], ["text"])
 
 
