@@ -9,14 +9,18 @@ from rosterlens.functions.text import blank_to_null
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def primary_user_name(payload: ColumnOrName) -> Column:
-    """The ``userName`` of the first role in base64-encoded JSON ``{"userInfo": [...]}``.
-
-    Null unless the payload decodes and the name is a string that is not empty.
-    """
+def sign_in_text(payload: ColumnOrName) -> Column:
+    """The UTF-8 text in base64, whose white space is ignored; null if it does not decode."""
     compact = F.regexp_replace(payload, r"\p{IsWhite_Space}+", "")
     decoded = F.when(F.length(compact) % 4 == 0, F.try_to_binary(compact, F.lit("base64")))
-    text = F.try_validate_utf8(decoded.cast("string"))
+    return F.try_validate_utf8(decoded.cast("string"))
+
+
+def first_user_name(text: ColumnOrName) -> Column:
+    """The ``userName`` of the first role in the JSON ``{"userInfo": [...]}``.
+
+    Null unless the text is sound and the name is a string that is not empty.
+    """
     role = F.from_json(F.get_json_object(text, "$.userInfo[0]"), "userName variant")
     is_named = F.get_json_object(text, "$.userInfo[0].userName").isNotNull()
     is_text = F.schema_of_variant(role["userName"]) == "STRING"
@@ -24,7 +28,7 @@ def primary_user_name(payload: ColumnOrName) -> Column:
     return blank_to_null(F.when(sound, role["userName"].cast("string")))
 
 
-def _is_one_value(text: Column) -> Column:
+def _is_one_value(text: ColumnOrName) -> Column:
     """Spark's parsers stop after the first value, so the text is read as part of a list.
 
     Only a text of exactly one value makes a list of one, and of two once another is appended.

@@ -1,6 +1,6 @@
 """Joins that stay parallel when one course, department or teacher holds much of the data."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from rosterlens.functions.columns import as_column, present, quoted
 from rosterlens.session import shuffle_partitions
 
 ROWS_PER_SALT = 64
-MAX_LISTED_KEYS = 200
+MAX_LISTED_KEYS = 50
 
 
 def split_join(
@@ -70,21 +70,21 @@ def salted_join(
     return salted.drop("_ways").join(copied.drop("_ways"), [*on, "_salt"], how).drop("_salt")
 
 
-def scan_filter(keys: DataFrame, columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """Narrows tables that will be joined with ``keys`` by those of the ``columns`` that they have.
+class ScanFilter:
+    """Narrows tables that will be joined with ``keys`` before they are read.
 
     A few keys become literal filters, with which a scan skips partitions and row groups. Many keys
     filter nothing, and leave the same work to the join.
     """
-    listed = keys.select(*columns).distinct().limit(MAX_LISTED_KEYS + 1).collect()
 
-    def narrow(rows: DataFrame) -> DataFrame:
-        for name in columns if len(listed) <= MAX_LISTED_KEYS else ():
-            if name in rows.columns:
-                rows = rows.where(F.col(name).isin(sorted({key[name] for key in listed} - {None})))
-        return rows
+    def __init__(self, keys: DataFrame, columns: Sequence[str]):
+        self._keys = keys.select(*columns).distinct().limit(MAX_LISTED_KEYS + 1).collect()
+        self.is_selective = len(self._keys) <= MAX_LISTED_KEYS
 
-    return narrow
+    def __call__(self, rows: DataFrame, *columns: str) -> DataFrame:
+        for name in columns if self.is_selective else ():
+            rows = rows.where(F.col(name).isin(sorted({key[name] for key in self._keys} - {None})))
+        return rows
 
 
 def without_match(groups: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:

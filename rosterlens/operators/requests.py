@@ -6,9 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.functions.columns import filled, present
+from rosterlens.functions.columns import filled, once, present
 from rosterlens.functions.dates import academic_year, year_label
-from rosterlens.functions.identity import primary_user_name
+from rosterlens.functions.identity import first_user_name, sign_in_text
 from rosterlens.functions.numbers import integer
 from rosterlens.operators.ordering import newest
 from rosterlens.schema import REPORT_FORMATS, SEARCH_TYPES
@@ -49,7 +49,8 @@ def with_year(requests: DataFrame) -> DataFrame:
 
 def with_user(requests: DataFrame) -> DataFrame:
     """Replaces the sign-in payload of submitted forms with the ``user_name`` in it."""
-    return requests.withColumn("user_name", primary_user_name("user_info")).drop("user_info")
+    decoded = requests.withColumn("user_info", once(sign_in_text("user_info")))
+    return decoded.withColumn("user_name", once(first_user_name("user_info"))).drop("user_info")
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rosterlens.functions.columns import present
 from rosterlens.functions.numbers import id_list
 from rosterlens.operators.frames import union_all
-from rosterlens.operators.joins import scan_filter, split_join
+from rosterlens.operators.joins import ScanFilter, split_join
 from rosterlens.operators.requests import numeric_targets, request_targets
 from rosterlens.operators.workplaces import DEPARTMENT_KIND, list_workplaces
 from rosterlens.schema import (
@@ -83,8 +83,9 @@ def requested_departments(
 def scope_departments(departments: DataFrame, courses: DataFrame, timetable: DataFrame) -> Scoped:
     """The courses and events of the ``requested_departments``."""
     key = ["rok", "katedra"]
-    narrow = scan_filter(departments, key)
-    return Scoped(*(split_join(narrow(rows), departments, key) for rows in (courses, timetable)))
+    narrow = ScanFilter(departments, key)
+    courses, timetable = narrow(courses, *key), narrow(timetable, *key)
+    return Scoped(split_join(courses, departments, key), split_join(timetable, departments, key))
 
 
 def scope_teachers(
@@ -93,10 +94,9 @@ def scope_teachers(
     """The full records of the teachers' courses, and only the teachers' own events."""
     teacher = ["rok", "ucit_idno"]
     teachers = numeric_targets(requests, TEACHER, "ucit_idno")
-    narrow = scan_filter(teachers, teacher)
-    teacher_courses, courses = narrow(teacher_courses), narrow(courses)
-    # The timetable's own ucit_idno is only an event's main teacher.
-    timetable = scan_filter(teachers, ["rok"])(timetable)
+    narrow = ScanFilter(teachers, teacher)
+    teacher_courses = narrow(teacher_courses, *teacher)
+    courses, timetable = narrow(courses, "rok"), narrow(timetable, "rok")
     # Events are matched by their whole list, so one shared by two chosen teachers comes once.
     staffing = ["rok", EVENT_TEACHERS]
     members = (
@@ -147,17 +147,19 @@ def scope_programmes(
 ) -> Scoped:
     """The programmes' ``common_courses``, and events with such a department and such a code."""
     programmes = numeric_targets(requests, PROGRAMME, "stpr_idno")
-    narrow = scan_filter(programmes, ["rok", "stpr_idno"])
-    branches = narrow(branches).join(programmes, "stpr_idno", "left_semi")
-    plans = _audited_plans(narrow(branch_courses)).join(branches, "obor_idno", "left_semi")
+    narrow = ScanFilter(programmes, ["rok", "stpr_idno"])
+    branches = narrow(branches, "stpr_idno").join(programmes, "stpr_idno", "left_semi")
+    plans = _audited_plans(narrow(branch_courses, "rok"))
     codes = split_join(_common_codes(branches, plans), programmes, ["rok", "stpr_idno"])
     courses = materialize(
         split_join(plans, codes, ["obor_idno", "rok", "zkratka"]).drop(
             "stpr_idno", "obor_idno", "vyznam_predmetu"
         )
     )
-    timetable = scan_filter(courses, ["rok", "katedra"])(narrow(timetable))
-    covered = materialize(_scheduled_combinations(courses, timetable))
+    timetable = ScanFilter(courses, ["rok", "katedra"])(narrow(timetable, "rok"), "katedra")
+    covered = _scheduled_combinations(courses, timetable)
+    if narrow.is_selective:
+        covered = materialize(covered)
     return Scoped(courses, split_join(timetable, covered, EVENT_COURSE_KEY))
 
 

@@ -11,12 +11,13 @@ from rosterlens.operators.requests import latest_requests, new_request, validate
 from rosterlens.operators.scopes import Scoped
 from rosterlens.rules.scoped import pulled_reports, request_reports
 from rosterlens.schema import SEARCH_TYPES
+from rosterlens.session import concurrently
 from rosterlens.sinks.deliveries import Deliveries
 from rosterlens.sources.live import ScopePull, list_entries, listed_teachers, winning_entries
 from rosterlens.sources.service import Pull, Transport, raise_first_failure
 from rosterlens.sources.tables import Tables
 from rosterlens.storage.saved_scopes import SavedScopes
-from rosterlens.storage.scratch import checkpoint, fresh_folder
+from rosterlens.storage.scratch import fresh_folder, materialize
 from rosterlens.storage.table import StoredTable
 
 Targets = str | int | Iterable[str | int]
@@ -24,10 +25,11 @@ Targets = str | int | Iterable[str | int]
 
 def accept_requests(forms: DataFrame, output_dir: str) -> DataFrame:
     """The valid requests. The others are stored with their problem as ``rejected_requests``."""
-    requests = checkpoint(validate_requests(with_user(forms)))
+    requests = validate_requests(with_user(forms))
     rejected = StoredTable(forms.sparkSession, f"{output_dir}/rejected_requests")
-    rejected.replace(requests.where("problem IS NOT NULL"))
-    return requests.where("problem IS NULL")
+    keep_valid = partial(materialize, requests.where("problem IS NULL"))
+    set_aside = partial(rejected.replace, requests.where("problem IS NOT NULL"))
+    return concurrently(forms.sparkSession, [keep_valid, set_aside])[0]
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,14 +48,14 @@ def request_reports(
     if len(others) == len(search_types):
         return pulled_reports(select_scopes(requests, others, tables), tables.teachers)
 
-    departments = requested_departments(requests, search_types, tables)
-    wanted = departments.select("rok", "katedra").distinct().selectExpr(
-        "*", "BIGINT(NULL) AS request_id"
-    )
-    selections = [partial(scope_departments, wanted, tables.courses, tables.timetable)]
-    if others:
-        selections.append(partial(select_scopes, requests, others, tables))
-    parts = zip(*concurrently(requests.sparkSession, selections))
+    def shared() -> tuple[DataFrame, Scoped]:
+        named = requested_departments(requests, search_types, tables)
+        wanted = named.selectExpr("rok", "katedra", "BIGINT(NULL) AS request_id").distinct()
+        return named, scope_departments(wanted, tables.courses, tables.timetable)
+
+    own = [partial(select_scopes, requests, others, tables)] if others else []
+    (departments, selected), *own_selected = concurrently(requests.sparkSession, [shared, *own])
+    parts = zip(selected, *own_selected)
     scoped = Scoped(
         *(union_all(rows).selectExpr("* EXCEPT (request_id)", _AUDIT) for rows in parts)
     )

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rosterlens.functions import dates, lists, numbers, text, windows1250
-from rosterlens.functions.identity import primary_user_name
+from rosterlens.functions.identity import first_user_name, sign_in_text
 from tests.messy import BROKEN_SIGN_INS
 from tests.support import read_ids, read_integer, sign_in
 
@@ -82,6 +82,10 @@ def test_file_labels_are_safe_and_tell_all_values_apart(spark):
     assert max(map(len, labels)) < 200
 
 
+def primary_user_name(payload):
+    return first_user_name(sign_in_text(payload))
+
+
 def test_the_user_is_the_first_role_of_a_sound_sign_in(spark):
     payloads = [sign_in("Šárka"), *BROKEN_SIGN_INS]
     assert evaluate(spark, primary_user_name, payloads) == ["Šárka", *[None] * len(BROKEN_SIGN_INS)]
