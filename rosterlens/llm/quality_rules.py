@@ -15,8 +15,8 @@ from rosterlens.llm.text_statistics import text_statistics
 from rosterlens.storage.scratch import materialize
 
 # Each statistic, transformed towards a normal shape, and the least spread that it is granted.
+# All are ratios, so that no text is an outlier for its length alone.
 _STATISTICS = {
-    "ln(n_words)": 0.7,
     "ln(word_chars / n_words)": 0.05,
     "asin(sqrt(n_symbols / word_chars))": 0.03,
     "asin(sqrt(n_capitals / word_chars))": 0.08,
