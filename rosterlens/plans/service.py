@@ -15,6 +15,7 @@ from rosterlens.operators.normalize import keyed_like_courses
 from rosterlens.operators.requests import latest_requests
 from rosterlens.plans.pick_lists import publish_directory
 from rosterlens.plans.requests import accept_requests
+from rosterlens.rules.audit import REPORTED_EVENT_COLUMNS
 from rosterlens.rules.scoped import pulled_reports
 from rosterlens.schema import COURSE_KEY
 from rosterlens.sinks.deliveries import REPORT_KEY, Deliveries, due_reports
@@ -72,20 +73,18 @@ def requests_from_service(
     tables = Tables.stored(spark, data_dir)
     requests = accept_requests(tables.audit_requests, output_dir)
     sizes = StoredTable(spark, f"{output_dir}/report_sizes", ["request_id"])
-    still_open = (
-        requests.join(sizes.read(), "request_id", "left_anti") if sizes.exists() else requests
-    )
+    still_open = requests
+    if sizes.exists():
+        still_open = requests.join(sizes.read(), "request_id", "left_anti")
 
-    pull = ScopePull(
-        still_open, transport or RecordedAnswers(tables.service_answers), max_concurrent
-    )
+    transport = transport or RecordedAnswers(tables.service_answers)
+    pull = ScopePull(still_open, transport, max_concurrent, REPORTED_EVENT_COLUMNS)
     served = _without_failed(still_open, pull, output_dir)
     reports = pulled_reports(pull.records(), tables.teachers).materialized()
     deliveries = Deliveries(spark, output_dir)
     deliveries.serve(latest_requests(served), lambda _: reports)
-    counts = reports.united("request_id").groupBy(*REPORT_KEY).agg(
-        F.count("*").alias("report_rows")
-    )
+    report_rows = reports.united("request_id")
+    counts = report_rows.groupBy(*REPORT_KEY).agg(F.count("*").alias("report_rows"))
     sizes.merge(due_reports(served).select(*REPORT_KEY).join(counts, REPORT_KEY, "left").fillna(0))
 
     outcome = "IF(report_rows IS NULL, 'failed', 'served') AS outcome"

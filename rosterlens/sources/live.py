@@ -1,7 +1,6 @@
 """Audit scopes and pick lists straight from the web service, through its chains of calls."""
 
 from collections.abc import Collection, Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +16,20 @@ from rosterlens.operators.workplaces import DEPARTMENT_KIND, FACULTY_KIND
 from rosterlens.schema import DEPARTMENT, FACULTY, PROGRAMME, TEACHER
 from rosterlens.sources.endpoints import COURSE_ENDPOINTS, DEFAULT_LANG, TIMETABLE_ENDPOINTS
 from rosterlens.sources.service import MAX_CONCURRENT_REQUESTS, REQUEST, Pull, Transport
-from rosterlens.storage.scratch import materialize
+from rosterlens.storage.scratch import materialize, materialize_all
 
 _ASKER = ["request_id", "search_type", "rok", "lang", "user_name"]
 _ORIGIN = ["service", "target", "fetched_at", "response_id", "record_no"]
 
+# The endpoint that each of the three pulls asks about a request's own targets, by search type.
+_LISTS = {
+    FACULTY: "departments_by_faculty",
+    TEACHER: "courses_by_teacher",
+    PROGRAMME: "branches_by_programme",
+}
+_CATALOGUES = {DEPARTMENT: "courses_by_department", FACULTY: "courses_by_faculty"}
+_TIMETABLES = {DEPARTMENT: "timetable_by_department", TEACHER: "timetable_by_teacher"}
+
 
 class ScopePull:
     """The catalogue and timetable of valid audit requests, each in its own year and language.
@@ -31,7 +39,7 @@ class ScopePull:
     to is made once, or for a timetable once per user.
 
     ``failures`` has the calls without a usable answer, by ``request_id``. Such a request selects
-    nothing, since partial data would give false findings.
+    nothing, since partial data would give false findings. ``event_columns`` narrows the timetable.
     """
 
     def __init__(
@@ -39,54 +47,29 @@ class ScopePull:
         requests: DataFrame,
         transport: Transport,
         max_concurrent: int = MAX_CONCURRENT_REQUESTS,
+        event_columns: Collection[str] = (),
     ):
-        def ask(*calls: DataFrame) -> tuple[Pull, DataFrame]:
-            wanted = materialize(union_all(calls).where(present("target")).distinct())
-            pull = Pull(wanted, transport, max_concurrent)
-            return pull, materialize(pull.answered(wanted))
-
-        first_calls = partial(_first_calls, requests)
-        lists, asked_lists = ask(
-            first_calls(
-                {
-                    FACULTY: "departments_by_faculty",
-                    TEACHER: "courses_by_teacher",
-                    PROGRAMME: "branches_by_programme",
-                }
-            )
-        )
-
-        def listed(service: str, *fields: str) -> DataFrame:
-            records = lists.records(service).select("response_id", "record_no", *fields)
-            return split_join(asked_lists.select(*_ASKER, "response_id"), records, ["response_id"])
+        self._transport, self._max_concurrent = transport, max_concurrent
+        lists, asked_lists = self._ask(_first_calls(requests, _LISTS))
+        departments, taught, branches = _listed(lists, asked_lists)
 
-        taught = materialize(listed("courses_by_teacher", "katedra", "zkratka"))
-        branches = materialize(
-            listed("branches_by_programme", "obor_idno")
-            .withColumn("target", integer("obor_idno").cast("string"))
-            .withColumnRenamed("response_id", "programme")
-        )
-        catalogues, asked_courses = ask(
-            first_calls({DEPARTMENT: "courses_by_department", FACULTY: "courses_by_faculty"}),
+        catalogues, asked_courses = self._ask(
+            _first_calls(requests, _CATALOGUES),
             _calls(taught, "courses_by_department", "katedra"),
             _calls(branches, "courses_by_branch", "target"),
         )
         records = materialize(catalogues.records(*COURSE_ENDPOINTS).drop("target"))
         self._courses = materialize(_select_courses(records, asked_courses, taught, branches))
 
-        askers = asked_lists.where(F.col("search_type") == PROGRAMME).select(*_ASKER).distinct()
-        common = split_join(
-            self._courses.select("request_id", "katedra", "zkratka"), askers, ["request_id"]
-        )
-        timetables, asked_events = ask(
-            first_calls({DEPARTMENT: "timetable_by_department", TEACHER: "timetable_by_teacher"}),
-            _calls(
-                listed("departments_by_faculty", "zkratka"), "timetable_by_department", "zkratka"
-            ),
+        codes = self._courses.select("request_id", "katedra", "zkratka")
+        common = split_join(codes, branches.select(*_ASKER).distinct(), ["request_id"])
+        timetables, asked_events = self._ask(
+            _first_calls(requests, _TIMETABLES),
+            _calls(departments, "timetable_by_department", "zkratka"),
             _calls(common, "timetable_by_department", "katedra"),
         )
-        events = materialize(timetables.records(*TIMETABLE_ENDPOINTS).drop("target"))
-        self._timetable = _select_events(events, asked_events, common)
+        events = timetables.records(*TIMETABLE_ENDPOINTS, columns=event_columns).drop("target")
+        self._timetable = _select_events(materialize(events), asked_events, common)
         self.failures = (
             union_all([asked_lists, asked_courses, asked_events])
             .where("verdict <> 'ok'")
@@ -99,20 +82,41 @@ class ScopePull:
         selected = (self._courses, self._timetable)
         return Scoped(*(split_join(rows, failed, ["request_id"], "left_anti") for rows in selected))
 
+    def _ask(self, *calls: DataFrame) -> tuple[Pull, DataFrame]:
+        """Pulls the calls, and returns each request's calls with how they were answered."""
+        wanted = materialize(union_all(calls).where(present("target")).distinct())
+        pull = Pull(wanted, self._transport, self._max_concurrent)
+        return pull, materialize(pull.answered(wanted))
+
+
+def _listed(lists: Pull, asked: DataFrame) -> list[DataFrame]:
+    """Per request: its faculties' departments, its teachers' courses, its programmes' branches."""
+    departments, taught, branches = map(lists.records, _LISTS.values())
+    branch = integer("obor_idno").cast("string").alias("target")
+    narrowed = (
+        departments.select("response_id", "zkratka"),
+        taught.select("response_id", "katedra", "zkratka"),
+        branches.select(
+            "response_id", F.col("response_id").alias("programme"), "record_no", branch
+        ),
+    )
+    askers = asked.select(*_ASKER, "response_id")
+    return materialize_all(*(split_join(askers, rows, ["response_id"]) for rows in narrowed))
+
 
 def _first_calls(requests: DataFrame, services: Mapping[str, str]) -> DataFrame:
     """A call about each target, to the service that the request's search type names."""
     by_id = F.col("search_type").isin(TEACHER, PROGRAMME)
+    call = {
+        "service": recode("search_type", services),
+        "target": F.when(by_id, integer("target").cast("string")).otherwise(F.col("target")),
+        "rok": F.col("rok").cast("string"),
+        "lang": F.coalesce("lang", F.lit(DEFAULT_LANG)),
+    }
     return (
         requests.where(F.col("search_type").isin(*services))
-        .withColumns(
-            {"rok": F.col("rok").cast("string"), "lang": F.coalesce("lang", F.lit(DEFAULT_LANG))}
-        )
-        .select(
-            *_ASKER, recode("search_type", services).alias("service"), F.explode("search_target")
-        )
-        .withColumn("target", F.when(by_id, integer("col").cast("string")).otherwise(F.col("col")))
-        .drop("col")
+        .select(*_ASKER, F.explode("search_target").alias("target"))
+        .withColumns(call)
     )
 
 

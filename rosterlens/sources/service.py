@@ -11,7 +11,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from rosterlens.functions.columns import choose, text_array
 from rosterlens.operators.joins import split_join
 from rosterlens.operators.ordering import newest
+from rosterlens.schema import column_name
 from rosterlens.session import ship_with_tasks, spread
 from rosterlens.sources.endpoints import DEFAULT_LANG, ENDPOINTS
 from rosterlens.sources.responses import PULL_KEY, PULL_ORDER, parse_bodies, with_verdicts
@@ -208,15 +209,19 @@ class Pull:
         raise_first_failure(self.failures())
         return self
 
-    def records(self, service: str, *alike: str) -> DataFrame:
-        """The records of the services' usable answers as text, with the ``target`` asked about."""
+    def records(self, service: str, *alike: str, columns: Collection[str] = ()) -> DataFrame:
+        """The records of the services' usable answers as text, with the ``target`` asked about.
+
+        Naming ``columns`` saves parsing the others.
+        """
+        known = ENDPOINTS[service].headers
+        headers = [header for header in known if not columns or column_name(header) in columns]
         usable = self._answers.where(F.col("service").isin(service, *alike)).where("verdict = 'ok'")
         bodies = usable.select("target", "response_id", "body")
         if ENDPOINTS[service].personal:
             # Several users' calls can have been given the same answer.
             bodies = bodies.dropDuplicates(["response_id"])
-        records = parse_bodies(bodies, ENDPOINTS[service].headers, rebalance=True)
-        return records.where("record_no > 0")
+        return parse_bodies(bodies, headers, rebalance=True).where("record_no > 0")
 
 
 def raise_first_failure(failures: DataFrame) -> None:
