@@ -110,9 +110,6 @@ class _Trie:
 
     def nearest_term(self, state: dict[int, int]) -> tuple[int, int]:
         """``(edits, term)`` for a word that ends in this state."""
-        ending = (
-            (edits, self._term_at[node]) for node, edits in state.items() if node in self._term_at
-        )
-        return min(
-            (end for end in ending if end[0] <= self._budgets[end[1]]), default=(0, _NO_TERM)
-        )
+        ends = [(state[node], self._term_at[node]) for node in state if node in self._term_at]
+        allowed = [(edits, term) for edits, term in ends if edits <= self._budgets[term]]
+        return min(allowed, default=(0, _NO_TERM))

@@ -9,7 +9,7 @@ gathered in a task, however large it is.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -129,9 +129,8 @@ class _Space:
         spreads = self._matrix(
             lambda i, j: f"pow((q{i}[2] - q{i}[0]) / {_QUARTILE_SPREAD}, 2)" if i == j else "0D"
         )
-        starts = (self._mean(), self._covariance()), (medians, spreads), (
-            medians, self._covariance()
-        )
+        classical = self._covariance()
+        starts = (self._mean(), classical), (medians, spreads), (medians, classical)
         listed = _array(
             f"struct({center} AS center, {cov} AS covariance)" for center, cov in starts
         )
@@ -183,7 +182,7 @@ class _Space:
     def _covariance(self, scale: float = 1.0) -> str:
         return self._matrix(lambda i, j: f"{scale}D * (s{i}_{j} - s{i} * s{j} / n) / n")
 
-    def _matrix(self, cell) -> str:
+    def _matrix(self, cell: Callable[[int, int], str]) -> str:
         return _array(
             cell(min(i, j), max(i, j)) + (f" + {self._ridge[i]}D" if i == j else "")
             for i, j in product(self._axes, repeat=2)
@@ -208,5 +207,5 @@ class _Space:
         return models.selectExpr("*", f"inline(array({sweep}))").drop("covariance")
 
 
-def _array(items) -> str:
+def _array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"

@@ -90,16 +90,14 @@ def plant_examples(background: str, seed: int) -> tuple[str, list[Span]]:
 
 def _named(chance: random.Random, introductions: tuple, kind: str | None) -> list[_Mention]:
     first, last = (_proper_word(chance) for _ in range(2))
-    forms = [last, last, last, first, f"{first} {last}", last.upper(), last + "s" * (len(last) > 4)]
-    introduction = chance.choice(introductions), chance.choice(
-        [last, *[f"{first} {last}"] * 2]
-    ), kind
-    if introduction[1] == last:
+    full = f"{first} {last}"
+    forms = [last, last, last, first, full, last.upper(), last + "s" * (len(last) > 4)]
+    phrase, introduced = chance.choice(introductions), chance.choice([last, full, full])
+    if introduced == last:
         forms.remove(first)
     repeats = chance.choice([0, 0, 1, 1, 2, 3, 5, 12])
-    return [
-        introduction, *((chance.choice(_BARE), chance.choice(forms), kind) for _ in range(repeats))
-    ]
+    bare = [(chance.choice(_BARE), chance.choice(forms), kind) for _ in range(repeats)]
+    return [(phrase, introduced, kind), *bare]
 
 
 def _coded(chance: random.Random) -> list[_Mention]:
@@ -121,10 +119,6 @@ def _heading(chance: random.Random, background: str) -> list[_Mention]:
 
 
 def _proper_word(chance: random.Random) -> str:
-    syllables = (
-        chance.choice("bcdfghjklmnprstvwzš") + chance.choice("aeiouáé") + chance.choice(
-            ["", *"klnrs"]
-        )
-        for _ in range(chance.randint(1, 3))
-    )
+    sounds = "bcdfghjklmnprstvwzš", "aeiouáé", ["", *"klnrs"]
+    syllables = ("".join(map(chance.choice, sounds)) for _ in range(chance.randint(1, 3)))
     return "".join(syllables).capitalize()

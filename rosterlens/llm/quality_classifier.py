@@ -7,6 +7,7 @@ in the number of features.
 """
 
 import math
+import string
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -22,9 +23,7 @@ from rosterlens.llm.words import WHITE_SPACE, among, ascii_lower, classify, find
 from rosterlens.storage.scratch import materialize
 
 # The classes of characters whose shares describe a text. Other bytes are letters or non-ASCII.
-_CHARACTERS = (
-    "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".,;:", "!?", "#*$%&<>=_~^@", "|\t", "\n"
-)
+_CHARACTERS = (string.ascii_uppercase, string.digits, ".,;:", "!?", "#*$%&<>=_~^@", "|\t", "\n")
 _STATISTICS = len(_CHARACTERS) + 6
 _ROWS_PER_SHARD = 2048
 _ROWS_PER_STEP = 32
@@ -167,9 +166,8 @@ def _margins(parameters: np.ndarray, rows: _Features) -> tuple[np.ndarray, np.nd
 
 
 def _scores(parameters: np.ndarray, texts: pa.Array, metadata: pa.Array) -> pa.Array:
-    margins, _, _ = _margins(
-        parameters, _features(parameters.shape[1] - _STATISTICS, texts, metadata)
-    )
+    rows = _features(parameters.shape[1] - _STATISTICS, texts, metadata)
+    margins, _, _ = _margins(parameters, rows)
     return pa.array(logistic(margins))
 
 

@@ -51,9 +51,8 @@ def judge_quality(
         f"{failed} AS base_failed",
         f"IF({failed}, NULL, array({', '.join(_STATISTICS)})) AS vector",
     )
-    ordinary = F.coalesce(
-        F.col("distance") <= chi_square_limit(1 - tail, len(_STATISTICS)), F.lit(True)
-    )
+    limit = chi_square_limit(1 - tail, len(_STATISTICS))
+    ordinary = F.coalesce(F.col("distance") <= limit, F.lit(True))
     return robust_distances(vectors, list(_STATISTICS.values()), **estimation).select(
         *counts.drop("path").columns,
         "base_failed",

@@ -136,9 +136,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id in its group of near copies."""
-    groups = near_duplicate_groups(
-        read_table(spark, data_dir, "documents"), shingle_words=3, radius=2
-    )
+    docs = read_table(spark, data_dir, "documents")
+    groups = near_duplicate_groups(docs, shingle_words=3, radius=2)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 

@@ -121,9 +121,8 @@ def _count(shared: Broadcast, texts: pa.Array) -> pa.StructArray:
     nodes, memo = shared.value
     data, offsets = buffers(texts)
     marks = np.flatnonzero(among(data, string.punctuation))
-    starts, ends = find_words(
-        ~among(data, WHITE_SPACE), np.concatenate([offsets, marks, marks + 1])
-    )
+    breaks = np.concatenate([offsets, marks, marks + 1])
+    starts, ends = find_words(~among(data, WHITE_SPACE), breaks)
     count_all = partial(map, Automaton(*nodes).count)
     pieces = per_word(substrings(data, starts, ends), count_all, memo, pa.int64()).to_numpy()
 

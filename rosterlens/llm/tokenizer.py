@@ -70,9 +70,8 @@ def _encode(shared: Broadcast, ending: np.ndarray, texts: pa.Array) -> pa.Binary
     cut[offsets] = True
     cuts = np.flatnonzero(cut)
 
-    packed, chunk_offsets = buffers(
-        per_word(from_buffers(data, cuts), packed_ids, memo, pa.binary())
-    )
+    encoded = per_word(from_buffers(data, cuts), packed_ids, memo, pa.binary())
+    packed, chunk_offsets = buffers(encoded)
     ends = chunk_offsets[np.searchsorted(cuts, offsets)] // ending.itemsize
     ids = np.insert(packed.view(ending.dtype), ends[1:], ending[0])
     return from_buffers(ids, (ends + np.arange(len(ends))) * ending.itemsize)

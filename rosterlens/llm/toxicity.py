@@ -180,9 +180,8 @@ def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch["text"], 4 << 20):
             texts, toxic = batch["text"][rows], pc.equal(batch["label"][rows], 1)
-            words, uses = _Words(
-                texts.filter(pc.invert(toxic))
-            ).spellings().value_counts().flatten()
+            clean_words = _Words(texts.filter(pc.invert(toxic))).spellings()
+            words, uses = clean_words.value_counts().flatten()
             yield pa.record_batch([words, pa.nulls(len(words)), uses], schema)
 
             words = _Words(texts.filter(toxic))

@@ -121,9 +121,8 @@ def _publish(headers: DataFrame, payloads: DataFrame, path: str) -> None:
     # As many buckets as the shuffle that drops the copies has partitions, so each is one file.
     buckets = min(shuffle_partitions(spark), _MAX_BUCKETS)
     distinct = payloads.select(_digest(F.col("payload")), "payload").dropDuplicates(["digest"])
-    with VersionedFolder(spark, path).publish(
-        buckets=buckets
-    ) as folder, _table_name(spark) as name:
+    archive = VersionedFolder(spark, path)
+    with archive.publish(buckets=buckets) as folder, _table_name(spark) as name:
         bucketed = distinct.write.format("parquet").bucketBy(buckets, "digest")
         concurrently(
             spark,
