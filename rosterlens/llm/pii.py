@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rosterlens.functions.columns import ColumnOrName, as_column
 from rosterlens.llm.batches import buffers, over_texts, run_sums
 from rosterlens.llm.documents import whole_text
+from rosterlens.llm.learning import thinned
 from rosterlens.llm.pii_examples import plant_examples
 from rosterlens.llm.pii_graph import FIRST_CUE, Candidates, candidates
 from rosterlens.llm.pii_patterns import PATTERN_KINDS, TELLTALES, Span, pattern_spans
@@ -46,11 +47,14 @@ def fit_on_corpus(
 ) -> EntityModel:
     """Trains the CRF on invented mentions planted into texts of the corpus.
 
-    The sample is at most ``training_texts`` texts of at most ``max_bytes``, chosen by their hash.
-    A corpus without such texts gives a model of the planted phrases alone.
+    The sample is at most ``training_texts`` texts of at most ``max_bytes``, out of ten times as
+    many rows chosen by their hash. Without any, the model learns from the planted phrases alone.
     """
+    lot = F.xxhash64("doc_id", "text")
     sample = (
-        docs.select(whole_text().alias("text"), F.xxhash64("doc_id", "text").alias("lot"))
+        thinned(docs, lot, 10 * training_texts)
+        .groupBy(whole_text().alias("text"))
+        .agg(F.min(lot).alias("lot"))
         .where(F.octet_length("text").between(1, max_bytes))
         .orderBy("lot", "text")
         .limit(training_texts)
