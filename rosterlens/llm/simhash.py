@@ -63,8 +63,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 
     Several rows of a group with that id are decided by a hash of their texts.
     """
+    # As text, the key has the same type once stored, so the window and the join share one shuffle.
+    document = document_key().cast("string").alias("document")
     prints = corpus(docs).select(
-        "doc_id", document_key(), fingerprint("text", shingle_words).alias("fingerprint")
+        "doc_id", document, fingerprint("text", shingle_words).alias("fingerprint")
     )
     leaders = (
         group_fingerprints(materialize(prints), radius)
@@ -73,9 +75,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
         .agg(F.min("document").alias("document"))
     )
     # Spark applies this limit before the shuffle too, so a much repeated row overloads no task.
-    nth = F.row_number().over(Window.partitionBy("document").orderBy("document.text_hash"))
+    nth = F.row_number().over(Window.partitionBy("document").orderBy("document"))
     return (
-        docs.select(document_key(), F.struct("*").alias("row"))
+        docs.select(document, F.struct("*").alias("row"))
         .withColumn("nth", nth)
         .where("nth = 1")
         .join(leaders, "document")
