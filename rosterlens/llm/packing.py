@@ -72,7 +72,7 @@ def pack(
         _pack_partition, id_type=id_type, capacity=capacity, max_slack=max_slack, size=pool_size
     )
     return (
-        pieces.hint("rebalance", "lot")
+        pieces.repartition("lot")
         .sortWithinPartitions("lot", "doc_id", "start")
         .withColumn("first_sequence", F.shiftleft(F.spark_partition_id().cast("bigint"), 32))
         .mapInArrow(fill, from_arrow_schema(_PIECES))
