@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.columns import as_column, present, quoted
-from rosterlens.session import shuffle_partitions
+from rosterlens.session import estimated_bytes, shuffle_partitions
+from rosterlens.storage.scratch import materialize
 
 ROWS_PER_SALT = 64
 MAX_LISTED_KEYS = 50
+# Spark's defaults for the largest table to broadcast, and for the least partition to call skewed.
+SMALL_LOOKUP_BYTES = 10 << 20
+ONE_TASK_BYTES = 256 << 20
 
 
 def split_join(
@@ -70,6 +74,27 @@ def salted_join(
     return salted.drop("_ways").join(copied.drop("_ways"), [*on, "_salt"], how).drop("_salt")
 
 
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """An inner or left join that is salted wherever a hot key could overload a task.
+
+    The extra pass is saved if the ``lookup`` is small enough for Spark to broadcast, or if one task
+    could take all the ``rows``. The result is the same either way.
+    """
+    if _needs_salt(rows, lookup):
+        return salted_join(rows, lookup, on, spread_by, how)
+    return split_join(rows, lookup, on, how)
+
+
+def _needs_salt(rows: DataFrame, lookup: DataFrame) -> bool:
+    return estimated_bytes(lookup) > SMALL_LOOKUP_BYTES and estimated_bytes(rows) > ONE_TASK_BYTES
+
+
 class ScanFilter:
     """Narrows tables that will be joined with ``keys`` before they are read.
 
@@ -104,5 +129,8 @@ def attach_teacher_names(
     if teachers is None:
         return rows.withColumn("jmena", F.lit(None).cast("string"))
     names = teachers.selectExpr(f"ucit_idno AS {quoted(id_column)}", "nazev AS jmena")
-    named = split_join(rows, names, [id_column], "left")
+    if _needs_salt(rows, names):
+        # Salting reads the rows twice, and they may be the outcome of a whole audit.
+        rows = materialize(rows)
+    named = lookup_join(rows, names, [id_column], rows.columns, "left")
     return named.selectExpr(*map(quoted, rows.columns), "jmena")

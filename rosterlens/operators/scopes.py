@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rosterlens.functions.columns import present
 from rosterlens.functions.numbers import id_list
 from rosterlens.operators.frames import union_all
-from rosterlens.operators.joins import ScanFilter, split_join
+from rosterlens.operators.joins import ScanFilter, lookup_join, split_join
 from rosterlens.operators.requests import numeric_targets, request_targets
 from rosterlens.operators.workplaces import DEPARTMENT_KIND, list_workplaces
 from rosterlens.schema import (
@@ -27,6 +27,7 @@ from rosterlens.schema import (
     COURSE_KEY,
     DEPARTMENT,
     EVENT_COURSE_KEY,
+    EVENT_SLOT,
     EVENT_TEACHERS,
     FACULTY,
     PROGRAMME,
@@ -39,6 +40,9 @@ from rosterlens.storage.scratch import materialize, materialize_all
 
 SCOPE = ("request_id",)
 
+# What tells apart the events of one department or teacher, even within a single course.
+_EVENT_SPREAD = ("predmet", EVENT_TEACHERS, *EVENT_SLOT)
+
 
 class Scoped(NamedTuple):
     """The catalogue and timetable rows of some requests, each with its ``request_id``."""
@@ -85,7 +89,10 @@ def scope_departments(departments: DataFrame, courses: DataFrame, timetable: Dat
     key = ["rok", "katedra"]
     narrow = ScanFilter(departments, key)
     courses, timetable = narrow(courses, *key), narrow(timetable, *key)
-    return Scoped(split_join(courses, departments, key), split_join(timetable, departments, key))
+    return Scoped(
+        lookup_join(courses, departments, key, ["zkratka"]),
+        lookup_join(timetable, departments, key, _EVENT_SPREAD),
+    )
 
 
 def scope_teachers(
@@ -109,7 +116,8 @@ def scope_teachers(
         split_join(members, teachers, teacher).select(*SCOPE, *staffing).distinct(),
     )
     return Scoped(
-        split_join(courses, their_courses, COURSE_KEY), split_join(timetable, their_lists, staffing)
+        split_join(courses, their_courses, COURSE_KEY),
+        lookup_join(timetable, their_lists, staffing, _EVENT_SPREAD),
     )
 
 
@@ -160,7 +168,7 @@ def scope_programmes(
     covered = _scheduled_combinations(courses, timetable)
     if narrow.is_selective:
         covered = materialize(covered)
-    return Scoped(courses, split_join(timetable, covered, EVENT_COURSE_KEY))
+    return Scoped(courses, lookup_join(timetable, covered, EVENT_COURSE_KEY, _EVENT_SPREAD))
 
 
 def _scheduled_combinations(courses: DataFrame, timetable: DataFrame) -> DataFrame:

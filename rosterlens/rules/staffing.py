@@ -21,7 +21,7 @@ from rosterlens.operators.assignments import (
     syllabi,
     with_declared,
 )
-from rosterlens.operators.joins import attach_teacher_names, split_join
+from rosterlens.operators.joins import attach_teacher_names, lookup_join, split_join
 from rosterlens.rules.rule import Rule
 from rosterlens.schema import (
     COURSE_KEY,
@@ -128,7 +128,7 @@ def undeclared_teachers(
     """
     listed = course_syllabi.selectExpr("*", "true AS listed")
     return (
-        split_join(assignments, listed, [*scope, *COURSE_KEY], "left")
+        lookup_join(assignments, listed, [*scope, *COURSE_KEY], assignments.columns, "left")
         .transform(with_declared, roles)
         .where(~is_member("declared", "idno"))
         .withColumn("rule", rule_of_role(NOT_IN_SYLLABUS))

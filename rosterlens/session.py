@@ -57,6 +57,11 @@ def file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's idea of the rows' size, which needs no job. After a join it errs high."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deals rows that are costly to decode over all cores, if they come from only a few files."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

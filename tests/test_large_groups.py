@@ -2,13 +2,53 @@
 
 from random import Random
 
+import pytest
+
+from rosterlens.operators import joins
 from rosterlens.operators.graphs import connected_groups, shortest_paths
 from rosterlens.operators.meetings import room_clashes
 from rosterlens.operators.ordering import number_rows
 from rosterlens.operators.workplaces import subtree_totals
+from rosterlens.plans.preparation_sql import EVENT_TEACHERS
+from rosterlens.plans.registry import JOBS
+from rosterlens.plans.rule_reports_sql import TUTOR_NOT_IN_SYLLABUS
 from rosterlens.plans.scheduling_sql import ROOM_CLASHES
+from rosterlens.plans.scopes_sql import AUDIT_BY_DEPARTMENT, SCOPE_PROGRAMME, SCOPE_TEACHER
 from rosterlens.sources.tables import Tables
-from tests.support import assert_matches_sql, bag, event, frame
+from tests.support import assert_matches_sql, bag, event, frame, settings
+
+
+@pytest.fixture
+def always_salted(monkeypatch):
+    monkeypatch.setattr(joins, "SMALL_LOOKUP_BYTES", 0)
+    monkeypatch.setattr(joins, "ONE_TASK_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
+
+
+@pytest.mark.parametrize(
+    ("name", "sql"),
+    [
+        ("event_teachers", EVENT_TEACHERS),
+        ("tutor_not_in_syllabus", TUTOR_NOT_IN_SYLLABUS),
+        ("audit_by_department", AUDIT_BY_DEPARTMENT),
+        ("scope_teacher", SCOPE_TEACHER),
+        ("scope_programme", SCOPE_PROGRAMME),
+    ],
+    ids=lambda value: value if value in JOBS else "sql",
+)
+def test_salting_changes_no_result(spark, messy_dir, always_salted, name, sql):
+    assert_matches_sql(JOBS[name](spark, messy_dir), sql, messy_dir)
+
+
+@pytest.mark.parametrize("hot_teacher", ["1", "NULL"])
+def test_a_hot_teacher_is_named_by_many_tasks(spark, always_salted, hot_teacher):
+    rows = spark.range(6000).selectExpr("id", f"IF(id % 3 = 0, {hot_teacher}, id) AS idno")
+    teachers = spark.range(6000).selectExpr("id AS ucit_idno", "STRING(id) AS nazev")
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, unaided):
+        named = joins.attach_teacher_names(rows, teachers).where("jmena <=> STRING(idno)")
+        rows_by_task = bag(named.selectExpr("spark_partition_id()")).values()
+    assert sum(rows_by_task) == 6000 and max(rows_by_task) < 1500
 
 
 def test_a_group_is_numbered_across_many_tasks(spark):
