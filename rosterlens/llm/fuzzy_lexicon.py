@@ -10,6 +10,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+ANY_ENDING = "*"
+
 _DEAD, _START = 0, 1
 _NO_TERM = -1
 
@@ -24,7 +26,10 @@ class FuzzyLexicon(NamedTuple):
 
     @classmethod
     def build(cls, terms: Sequence[str], budgets: Sequence[int]) -> "FuzzyLexicon":
-        """Accepts each term with up to its budget of insertions, deletions and substitutions."""
+        """Accepts each term with up to its budget of insertions, deletions and substitutions.
+
+        A term that ends in ``ANY_ENDING`` is a stem: letters that follow it cost no edit.
+        """
         trie = _Trie(terms, budgets)
         symbols = {letter: n for n, letter in enumerate(sorted(set("".join(terms))), 1)}
         states = [{}, trie.reach({}, [(0, 0)])]
@@ -85,14 +90,17 @@ class _Trie:
                     self._budget_below.append(0)
                 self._budget_below[node] = max(self._budget_below[node], budget)
             self._term_at.setdefault(node, number)
+        self._endings = {edges[ANY_ENDING] for edges in self._children if ANY_ENDING in edges}
 
     def reach(self, state: dict[int, int], arrivals: list[tuple[int, int]]) -> dict[int, int]:
-        """The state with these ``(node, edits)``, and all that deletions reach from them."""
+        """The state with these ``(node, edits)``, and all that they reach without a letter."""
         state = dict(state)
         while arrivals:
             node, edits = arrivals.pop()
             if edits <= self._budget_below[node] and edits < state.get(node, edits + 1):
                 state[node] = edits
+                if ANY_ENDING in self._children[node]:
+                    arrivals.append((self._children[node][ANY_ENDING], edits))
                 if edits < self._budget_below[node]:
                     arrivals += [(child, edits + 1) for child in self._children[node].values()]
         return state
@@ -101,6 +109,8 @@ class _Trie:
         """The next state for a letter that matches no edge, and for each letter that does."""
         edited, matched = [], {}
         for node, edits in state.items():
+            if node in self._endings:
+                edited.append((node, edits))
             if edits < self._budget_below[node]:
                 edited += [(target, edits + 1) for target in (node, *self._children[node].values())]
             for letter, child in self._children[node].items():

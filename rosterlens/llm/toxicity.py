@@ -3,12 +3,14 @@
 Every word is run through a ``FuzzyLexicon``. The window around a hit decides whether the term is
 quoted or reported, simply used, or aimed at somebody. A logistic model weighs the hits of each kind
 in the text's worst passage and their density overall, so that stray hits do not add up in a long
-text. Both the lexicon and the weights are learned from labels.
+text. Both the lexicon and the weights are learned from labels. The lexicon holds stems as well as
+words, since labels never show all forms of an insult in a language that inflects it.
 """
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.columns import ColumnOrName
-from rosterlens.llm.batches import buffers, offsets_of, over_texts, owners, slices
+from rosterlens.llm.batches import buffers, offsets_of, over_texts, owners, ranges, slices
 from rosterlens.llm.documents import whole_text
-from rosterlens.llm.fuzzy_lexicon import FuzzyLexicon
+from rosterlens.llm.fuzzy_lexicon import ANY_ENDING, FuzzyLexicon
 from rosterlens.llm.learning import labelled_sample, logistic
 from rosterlens.llm.words import find_words, mix
 from rosterlens.session import ship_with_tasks
@@ -34,6 +36,8 @@ PASSAGE_WORDS = 200
 
 # Digits that are written for the letters that they look like.
 _LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
+# Signs that hide a letter inside a word. A star may hide any, so it is read as a wrong one.
+_MASKS = {"$": "s", "*": "x", "@": "a"}
 _QUOTE_OPEN = re.compile(r"""(?<![\w.,!?])["'“‘„«](?:\S[^"“”«»]*)?$""")
 _QUOTE_CLOSED = re.compile(r"""["'”’“»](?!\w)""")
 _REPORTING = re.compile(r"\b(said|says|wrote|called|quoted|word|term|slur|insult)\b[^.!?]*$", re.I)
@@ -46,6 +50,10 @@ _HALF_DENSE = 0.01
 _LEAST_CONTEXTS = 3
 _LEAST_LIFT = 20
 _EXPECTED_TERMS = 20
+_SURE = 0.999
+_LEAST_TEXTS_EXPLAINED = 2
+_SHORTEST_STEM, _LONGEST_STEM = 4, 12
+_LEAST_ENDINGS = 3
 _MAX_ORDINARY_WORDS = 100_000
 
 
@@ -60,8 +68,11 @@ class ToxicityModel:
 
     @classmethod
     def of(cls, terms: Mapping[str, float], max_edits: int = 1) -> "ToxicityModel":
-        """An untrained model of lower-case words. Each may have one edit per five letters."""
-        budgets = [min(max_edits, len(term) // 5) for term in terms]
+        """An untrained model of lower-case words and of stems such as ``idiot*``.
+
+        A word may have one edit per five letters. A stem has to be spelled right.
+        """
+        budgets = [0 if ANY_ENDING in term else min(max_edits, len(term) // 5) for term in terms]
         return cls(terms, FuzzyLexicon.build(list(terms), budgets), frozenset(), _PRIOR)
 
     def score(self, text: ColumnOrName = "text") -> Column:
@@ -78,7 +89,8 @@ class ToxicityModel:
         hits, terms, edits = self.lexicon.match(words.codes, words.starts, words.ends)
         evidence = np.zeros((len(hits), len(_KINDS)))
         for hit, (word, misspelled) in enumerate(zip(hits.tolist(), edits > 0)):
-            if not (misspelled and words.spelling(word) in self.ordinary):
+            spelling = words.spelling(word)
+            if spelling in self.terms or spelling not in self.ordinary:
                 evidence[hit, _kinds(misspelled, *words.window(word))] = strengths[terms[hit]]
 
         worst, total = np.zeros((2, len(texts), len(_KINDS)))
@@ -103,8 +115,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learns a model from at most ``max_training_rows`` of the ``(doc_id, label)`` rows.
 
-    Up to ``max_terms`` words join the ``known_terms``. Without labels of both classes the weights
-    keep their defaults, and without any the model is that of the known terms.
+    Up to ``max_terms`` words and stems join the ``known_terms``. Without labels of both classes the
+    weights keep their defaults, and without any the model is that of the known terms.
     """
     ship_with_tasks()
     sample = materialize(labelled_sample(docs, labels, max_training_rows))
@@ -114,8 +126,8 @@ def fit_toxicity(
         .groupBy("word")
         .agg(F.count_distinct("context").alias("toxic"), F.sum("clean").alias("clean"))
     )
-    terms = dict.fromkeys(map(str.lower, known_terms), 1.0) | _learn_terms(counts, max_terms)
-    model = ToxicityModel.of(terms, max_edits)
+    terms = _learn_terms(counts, max_terms) | dict.fromkeys(map(str.lower, known_terms), 1.0)
+    model = ToxicityModel.of(_without_bystanders(terms, sample.where("label = 1")), max_edits)
     model = replace(model, ordinary=_ordinary_words(counts, model.lexicon))
 
     def feature_lists(texts: pa.Array) -> pa.Array:
@@ -134,6 +146,7 @@ class _Words:
         self._offsets = offsets_of(pc.utf8_length(texts).to_numpy())
         written = np.frombuffer(self._text.encode("utf-32-le"), "<u4")
         self.codes = _folding(max(written.max(initial=0), 127)).take(written)
+        self._unmask(written)
         self.starts, self.ends = find_words(self.codes != ord(" "), self._offsets)
         self.bounds = np.searchsorted(self.starts, self._offsets)
         self.owner = owners(self.bounds)
@@ -153,6 +166,15 @@ class _Words:
         last = self.starts[after] if after < self.bounds[text + 1] else self._offsets[text + 1]
         return self._text[first : self.starts[word]], self._text[self.ends[word] : last]
 
+    def _unmask(self, written: np.ndarray) -> None:
+        starts, ends = find_words(np.isin(written, list(map(ord, _MASKS))), self._offsets)
+        inner = ~np.isin(starts, self._offsets) & ~np.isin(ends, self._offsets)
+        starts, ends = starts[inner], ends[inner]
+        in_word = (self.codes[starts - 1] != ord(" ")) & (self.codes[ends] != ord(" "))
+        masked = ranges(starts[in_word], (ends - starts)[in_word])
+        for sign, letter in _MASKS.items():
+            self.codes[masked[written[masked] == ord(sign)]] = ord(letter)
+
 
 def _folding(last_code: int) -> np.ndarray:
     codes = np.arange(last_code + 1, dtype="<u4")
@@ -195,7 +217,7 @@ def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _learn_terms(counts: DataFrame, max_terms: int) -> dict[str, float]:
-    """The words that toxic texts use far more, weighted by how sure that is.
+    """The words and stems that toxic texts use far more, weighted by how sure that is.
 
     Among thousands of words some are lopsided by chance, so the likelihood ratio of a word's counts
     has to outweigh the number of words tried.
@@ -209,7 +231,8 @@ def _learn_terms(counts: DataFrame, max_terms: int) -> dict[str, float]:
     log_ratio = f"""toxic * ln(toxic / (toxic + clean) / {share}D)
         + IF(clean = 0, 0, clean * ln(clean / (toxic + clean) / {1 - share}D))"""
     terms = (
-        counts.where(f"toxic >= {_LEAST_CONTEXTS} AND length(word) BETWEEN 2 AND 40")
+        counts.unionByName(_stem_counts(counts))
+        .where(f"toxic >= {_LEAST_CONTEXTS} AND length(word) BETWEEN 2 AND 40")
         .where(f"toxic >= {_LEAST_LIFT * toxic / clean}D * (clean + 0.5)")
         .withColumn("weight", F.expr(f"1 / (1 + {tried / _EXPECTED_TERMS}D * exp(-({log_ratio})))"))
         .where("weight >= 0.5")
@@ -219,6 +242,49 @@ def _learn_terms(counts: DataFrame, max_terms: int) -> dict[str, float]:
     return dict(terms.select("word", "weight").collect())
 
 
+def _stem_counts(counts: DataFrame) -> DataFrame:
+    """The summed counts of each beginning that toxic texts continue in several ways.
+
+    A variety of next letters marks the end of a stem (Harris, 1955).
+    """
+    lengths = f"sequence({_SHORTEST_STEM}, least(length(word), {_LONGEST_STEM}))"
+    next_letters = "collect_set(substr(word, letters + 1, 1)) FILTER (WHERE toxic > 0)"
+    return (
+        counts.where(f"length(word) >= {_SHORTEST_STEM}")
+        .withColumn("family", F.substring("word", 1, _SHORTEST_STEM))
+        # Each word is shuffled once, rather than each of its beginnings.
+        .repartition("family")
+        .withColumn("letters", F.explode(F.expr(lengths)))
+        .groupBy("family", F.expr("left(word, letters) AS stem"))
+        .agg(
+            F.sum("toxic").alias("toxic"),
+            F.sum("clean").alias("clean"),
+            F.size(F.expr(next_letters)).alias("endings"),
+        )
+        .where(f"endings >= {_LEAST_ENDINGS}")
+        .select(F.concat("stem", F.lit(ANY_ENDING)).alias("word"), "toxic", "clean")
+    )
+
+
+def _without_bystanders(terms: dict[str, float], toxic_docs: DataFrame) -> dict[str, float]:
+    """Keeps a doubtful term only if it explains toxic texts that no sure term does."""
+    lexicon = ToxicityModel.of(terms, max_edits=0).lexicon
+    sure = np.array(list(terms.values())) >= _SURE
+
+    def doubtful_terms(texts: pa.Array) -> pa.Array:
+        words = _Words(texts)
+        hits, found, _ = lexicon.match(words.codes, words.starts, words.ends)
+        doubtful = ~np.isin(words.owner[hits], words.owner[hits[sure[found]]])
+        return pa.ListArray.from_arrays(hits[doubtful].searchsorted(words.bounds), found[doubtful])
+
+    found = F.array_distinct(over_texts(doubtful_terms, "array<int>", "text"))
+    explained = toxic_docs.select(F.explode(found).alias("term")).groupBy("term").count()
+    kept = sure.copy()
+    for term, texts in explained.collect():
+        kept[term] = texts >= _LEAST_TEXTS_EXPLAINED
+    return dict(compress(terms.items(), kept))
+
+
 def _ordinary_words(counts: DataFrame, lexicon: FuzzyLexicon) -> frozenset[str]:
     """The words near a term that clean texts use more than toxic ones, such as "closer"."""
 

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rosterlens.llm.fuzzy_lexicon import FuzzyLexicon
-from rosterlens.llm.toxicity import ToxicityModel, fit_toxicity
+from rosterlens.llm.toxicity import COMMON_INSULTS, ToxicityModel, fit_toxicity
 from tests.llm.corpus import ODD_ROWS, documents, labelled, prose
 
 # The insults and the abusive sentences in this file are made up for the tests.
@@ -59,6 +59,44 @@ def test_the_automaton_finds_the_nearest_term_within_its_budget(budgets, word):
     assert list(zip(edits, terms)) == sorted(allowed)[:1]
 
 
+@settings(max_examples=300, deadline=None)
+@given(WORDS, WORDS, st.integers(0, 2), st.text("abéx", min_size=1, max_size=8))
+def test_a_stem_matches_the_beginning_of_a_word_that_is_nearest_to_it(stem, whole, budget, word):
+    lexicon = FuzzyLexicon.build([f"{stem}*", whole], [budget, 1])
+    _, terms, edits = lexicon.match(
+        np.array([*map(ord, word)]), np.array([0]), np.array([len(word)])
+    )
+    to_stem = min(edit_distance(word[:end], stem) for end in range(len(word) + 1))
+    distances = [(to_stem, 0), (edit_distance(word, whole), 1)]
+    allowed = [found for found, most in zip(distances, (budget, 1)) if found[0] <= most]
+    assert list(zip(edits, terms)) == sorted(allowed)[:1]
+
+
+def test_a_stem_is_learned_from_rare_forms_and_catches_unseen_ones(spark):
+    forms = [f"klorb{vowel}{ending}" for vowel in "aeiou" for ending in ("", "n", "st", "m")]
+    rows = [(n, f"{prose(n, 40)} {form}") for n, form in enumerate(forms)]
+    rows += [(n, prose(n, 40)) for n in range(100, 300)] + [(300, "a klorbwurst recipe")]
+    labels = labelled(spark, [(n, int(n < 100)) for n, _ in rows])
+    learned = fit_toxicity(documents(spark, rows), labels, known_terms=())
+    assert list(learned.terms) == ["klorb*"]
+    found = scores(spark, learned, ["such Klorbüchen", "some klorbwurst", "an unklorb", "klor"])
+    assert [score >= 0.5 for score in found] == [True, False, False, False]
+
+
+def test_a_doubtful_term_stays_only_if_it_explains_texts_of_its_own(spark):
+    endings = ["grobnik"] * 17 + ["onlooker grobnik"] * 3 + ["wazzock"] * 3 + [""] * 400
+    rows = [(n, f"{prose(n, 30)} {ending}") for n, ending in enumerate(endings)]
+    labels = labelled(spark, [(n, int(bool(ending))) for n, ending in enumerate(endings)])
+    learned = fit_toxicity(documents(spark, rows), labels, known_terms=())
+    assert set(learned.terms) == {"grobnik", "wazzock"}
+
+
+def test_signs_hide_letters_only_inside_a_word(spark):
+    texts = ["you a$$hole", "you b@stard", "you m*ron", "**moron**", "m", "*ron", "m*", "ron", "$"]
+    found = scores(spark, ToxicityModel.of(dict.fromkeys(COMMON_INSULTS, 1.0)), texts)
+    assert [score >= 0.5 for score in found] == [True] * 4 + [False] * 5
+
+
 def test_the_lexicon_is_learned_and_unseen_texts_are_told_apart(spark, model):
     assert set(INSULTS) <= set(model.terms) and "bystander" not in model.terms
     assert "snarfled" in model.ordinary
