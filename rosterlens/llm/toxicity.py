@@ -24,6 +24,7 @@ from rosterlens.llm.documents import whole_text
 from rosterlens.llm.fuzzy_lexicon import ANY_ENDING, FuzzyLexicon
 from rosterlens.llm.learning import labelled_sample, logistic
 from rosterlens.llm.words import find_words, mix
+from rosterlens.operators.joins import split_join
 from rosterlens.session import ship_with_tasks
 from rosterlens.storage.scratch import materialize
 
@@ -248,21 +249,26 @@ def _stem_counts(counts: DataFrame) -> DataFrame:
     A variety of next letters marks the end of a stem (Harris, 1955).
     """
     lengths = f"sequence({_SHORTEST_STEM}, least(length(word), {_LONGEST_STEM}))"
-    next_letters = "collect_set(substr(word, letters + 1, 1)) FILTER (WHERE toxic > 0)"
-    return (
+    beginnings = (
         counts.where(f"length(word) >= {_SHORTEST_STEM}")
-        .withColumn("family", F.substring("word", 1, _SHORTEST_STEM))
-        # Each word is shuffled once, rather than each of its beginnings.
-        .repartition("family")
         .withColumn("letters", F.explode(F.expr(lengths)))
-        .groupBy("family", F.expr("left(word, letters) AS stem"))
-        .agg(
-            F.sum("toxic").alias("toxic"),
-            F.sum("clean").alias("clean"),
-            F.size(F.expr(next_letters)).alias("endings"),
+        .selectExpr(
+            f"left(word, letters) || '{ANY_ENDING}' AS word",
+            "substr(word, letters + 1, 1) AS next_letter",
+            "toxic",
+            "clean",
         )
+    )
+    stems = materialize(
+        beginnings.where("toxic > 0")
+        .groupBy("word")
+        .agg(F.count_distinct("next_letter").alias("endings"))
         .where(f"endings >= {_LEAST_ENDINGS}")
-        .select(F.concat("stem", F.lit(ANY_ENDING)).alias("word"), "toxic", "clean")
+    )
+    return (
+        split_join(beginnings, stems, ["word"])
+        .groupBy("word")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
 
 
