@@ -25,7 +25,7 @@ from rosterlens.schema import (
     EVENT_TEACHERS,
     EVENT_TYPE,
 )
-from rosterlens.storage.scratch import materialize_all
+from rosterlens.storage.scratch import TEXT_COMPRESSION, materialize_all
 
 _FAMILIES = (records.RULES, staffing.WITHOUT_EVENTS, staffing.NOT_IN_SYLLABUS)
 
@@ -60,7 +60,9 @@ class Reports(Mapping[str, DataFrame]):
 
     def materialized(self) -> "Reports":
         """The same reports, computed once however many of them are then read."""
-        stored = materialize_all(*self._families.values(), partition_by="rule")
+        stored = materialize_all(
+            *self._families.values(), partition_by="rule", compression=TEXT_COMPRESSION
+        )
         return Reports(dict(zip(self._families, stored)), self._scope)
 
     def shared_out(

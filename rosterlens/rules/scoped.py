@@ -19,7 +19,7 @@ from rosterlens.rules import audit
 from rosterlens.schema import COURSE_PROSE, DEPARTMENT, FACULTY
 from rosterlens.session import concurrently
 from rosterlens.sources.tables import Tables
-from rosterlens.storage.scratch import materialize_all
+from rosterlens.storage.scratch import TEXT_COMPRESSION, materialize_all
 
 # Whole departments form one audit, which all requests for them share. Any other scope is its own.
 _AUDIT = "coalesce(STRING(request_id), 'departments') AS audit"
@@ -72,9 +72,18 @@ def request_reports(
 
 
 def pulled_reports(scoped: Scoped, teachers: DataFrame) -> audit.Reports:
-    """The thirteen reports of requests that each have rows of their own, by ``request_id``."""
-    records = Scoped(*(rows.drop("response_id", "record_no") for rows in scoped))
-    return audit.run_audit(*_reduced(records, SCOPE), teachers, scope=SCOPE)
+    """The thirteen reports of requests that each have rows of their own, by ``request_id``.
+
+    The rules count repeated rows once anyway, so the rows are stored without a shuffle.
+    """
+    require_columns(scoped.courses, audit.AUDITED_COURSE_COLUMNS, "courses")
+    require_columns(scoped.timetable, audit.REPORTED_EVENT_COLUMNS, "timetable")
+    courses, timetable = materialize_all(
+        digest(scoped.courses.drop("response_id", "record_no"), COURSE_PROSE),
+        scoped.timetable.select(*SCOPE, *audit.REPORTED_EVENT_COLUMNS),
+        compression=TEXT_COMPRESSION,
+    )
+    return audit.run_audit(courses, timetable, teachers, scope=SCOPE)
 
 
 def _reduced(scoped: Scoped, scope: Sequence[str]) -> list[DataFrame]:

@@ -13,7 +13,7 @@ from rosterlens.operators.requests import MAILBOX, REQUEST_ORDER
 from rosterlens.rules.audit import RULES, Reports
 from rosterlens.sinks.named_files import UTF8_CSV, WINDOWS_CSV, write_files
 from rosterlens.sinks.reports import REPORT_HEADERS, report_lines, report_stem
-from rosterlens.storage.scratch import checkpoint, materialize
+from rosterlens.storage.scratch import TEXT_COMPRESSION, materialize
 from rosterlens.storage.table import StoredTable
 from rosterlens.storage.versions import VersionedFolder, published_path
 
@@ -47,7 +47,8 @@ class Deliveries:
         due = due_reports(requests)
         files = due.selectExpr(*REPORT_KEY, "file", "report_format AS extension")
         lines = report_lines(audit(requests), "request_id")
-        lines = checkpoint(_quarantine_unencodable(split_join(lines, files, REPORT_KEY)))
+        lines = _quarantine_unencodable(split_join(lines, files, REPORT_KEY))
+        lines = materialize(lines, compression=TEXT_COMPRESSION)
         with self._files.publish(adds=True) as folder:
             always = files.withColumn("layout", F.col("rule"))
             written = write_files(lines, folder, REPORT_HEADERS, always)

@@ -1,6 +1,7 @@
 """Audit scopes and pick lists straight from the web service, through its chains of calls."""
 
 from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from rosterlens.operators.ordering import newest
 from rosterlens.operators.scopes import Scoped
 from rosterlens.operators.workplaces import DEPARTMENT_KIND, FACULTY_KIND
 from rosterlens.schema import DEPARTMENT, FACULTY, PROGRAMME, TEACHER
+from rosterlens.session import concurrently
 from rosterlens.sources.endpoints import COURSE_ENDPOINTS, DEFAULT_LANG, TIMETABLE_ENDPOINTS
 from rosterlens.sources.service import MAX_CONCURRENT_REQUESTS, REQUEST, Pull, Transport
 from rosterlens.storage.scratch import materialize, materialize_all
@@ -58,29 +60,44 @@ class ScopePull:
             _calls(taught, "courses_by_department", "katedra"),
             _calls(branches, "courses_by_branch", "target"),
         )
-        records = materialize(catalogues.records(*COURSE_ENDPOINTS).drop("target"))
-        self._courses = materialize(_select_courses(records, asked_courses, taught, branches))
+        planned = catalogues.records("courses_by_branch", columns=("katedra", "zkratka"))
+        plans = materialize(planned.select("response_id", "katedra", "zkratka").distinct())
+        common = materialize(_common_courses(plans, asked_courses, branches))
 
-        codes = self._courses.select("request_id", "katedra", "zkratka")
-        common = split_join(codes, branches.select(*_ASKER).distinct(), ["request_id"])
         timetables, asked_events = self._ask(
             _first_calls(requests, _TIMETABLES),
             _calls(departments, "timetable_by_department", "zkratka"),
             _calls(common, "timetable_by_department", "katedra"),
         )
-        events = timetables.records(*TIMETABLE_ENDPOINTS, columns=event_columns).drop("target")
-        self._timetable = _select_events(materialize(events), asked_events, common)
-        self.failures = (
+        self.failures = materialize(
             union_all([asked_lists, asked_courses, asked_events])
             .where("verdict <> 'ok'")
             .select("request_id", *REQUEST, "http_status", "verdict")
         )
+        on_courses = _course_claims(asked_courses, taught, common)
+        on_events = _event_claims(asked_events, common)
+        self._selections = (
+            partial(self._select, catalogues, on_courses, "zkratka", COURSE_ENDPOINTS, ()),
+            partial(
+                self._select, timetables, on_events, "predmet", TIMETABLE_ENDPOINTS, event_columns
+            ),
+        )
 
     def records(self) -> Scoped:
         """Each request's records once, with the ``response_id`` and ``record_no`` of each."""
+        return Scoped(*concurrently(self.failures.sparkSession, self._selections))
+
+    def _select(
+        self,
+        pull: Pull,
+        claims: DataFrame,
+        code: str,
+        services: Collection[str],
+        columns: Collection[str],
+    ) -> DataFrame:
         failed = self.failures.select("request_id").distinct()
-        selected = (self._courses, self._timetable)
-        return Scoped(*(split_join(rows, failed, ["request_id"], "left_anti") for rows in selected))
+        sound = materialize(split_join(claims, failed, ["request_id"], "left_anti"))
+        return pull.claimed_records(sound, code, *services, columns=columns)
 
     def _ask(self, *calls: DataFrame) -> tuple[Pull, DataFrame]:
         """Pulls the calls, and returns each request's calls with how they were answered."""
@@ -124,51 +141,49 @@ def _calls(askers: DataFrame, service: str, target: str) -> DataFrame:
     return askers.select(*_ASKER, F.lit(service).alias("service"), F.col(target).alias("target"))
 
 
-def _select_courses(
-    records: DataFrame, asked: DataFrame, taught: DataFrame, branches: DataFrame
-) -> DataFrame:
-    """Whole answers for workplaces, a teacher's listed codes, and a programme's common ones."""
+def _common_courses(plans: DataFrame, asked: DataFrame, branches: DataFrame) -> DataFrame:
+    """Per request, the courses in a programme's first branch whose code all its branches have."""
     call = ["request_id", "target"]
-    answers = asked.select(*call, "response_id")
-    own_codes = split_join(
-        taught.selectExpr("request_id", "katedra AS target", "zkratka"), answers, call
-    )
-
     programme = ["request_id", "programme"]
     first_branches = branches.groupBy(*programme).agg(
         F.min_by("target", "record_no").alias("target"),
         F.count_distinct(F.struct("target")).alias("branches"),
     )
-    common_codes = (
-        split_join(branches.select(*programme, "target").distinct(), answers, call)
-        .transform(split_join, records.select("response_id", "zkratka").distinct(), ["response_id"])
+    return (
+        branches.select(*programme, "target")
+        .distinct()
+        .transform(split_join, asked.select(*call, "response_id"), call)
+        .transform(split_join, plans.select("response_id", "zkratka").distinct(), ["response_id"])
         .groupBy(*programme, "zkratka")
         .agg(F.count("*").alias("branches"))
         .transform(split_join, first_branches, [*programme, "branches"])
-        .transform(split_join, answers, call)
+        .transform(split_join, asked, call)
+        .transform(split_join, plans, ["response_id", "zkratka"])
+        .select(*_ASKER, *plans.columns)
     )
+
+
+def _course_claims(asked: DataFrame, taught: DataFrame, common: DataFrame) -> DataFrame:
+    """Whole answers for workplaces, a teacher's listed codes, and a programme's common ones."""
+    call = ["request_id", "target"]
+    listed = taught.selectExpr("request_id", "katedra AS target", "zkratka")
+    own_codes = split_join(listed, asked.select(*call, "response_id"), call)
     whole = asked.where(F.col("search_type").isin(DEPARTMENT, FACULTY))
-    return _select(records, whole, union_all([own_codes, common_codes]), "zkratka")
+    return _claims(whole, union_all([own_codes, common]))
 
 
-def _select_events(records: DataFrame, asked: DataFrame, common: DataFrame) -> DataFrame:
+def _event_claims(asked: DataFrame, common: DataFrame) -> DataFrame:
     """Whole answers, except that a programme request takes only the codes of its courses."""
     of_programme = F.col("search_type") == PROGRAMME
-    codes = common.selectExpr("request_id", "zkratka AS predmet").distinct()
-    scheduled = records.select("response_id", "predmet").distinct()
-    chosen = split_join(asked.where(of_programme), scheduled, ["response_id"]).transform(
-        split_join, codes, ["request_id", "predmet"]
-    )
-    return _select(records, asked.where(~of_programme), chosen, "predmet")
+    codes = common.select("request_id", "zkratka").distinct()
+    chosen = split_join(asked.where(of_programme), codes, ["request_id"])
+    return _claims(asked.where(~of_programme), chosen)
 
 
-def _select(records: DataFrame, whole: DataFrame, by_code: DataFrame, code: str) -> DataFrame:
-    return union_all(
-        split_join(wanted.select("request_id", *key).distinct(), records, key).select(
-            "request_id", *records.columns
-        )
-        for wanted, key in ((whole, ["response_id"]), (by_code, ["response_id", code]))
-    )
+def _claims(whole: DataFrame, by_code: DataFrame) -> DataFrame:
+    claim = ["request_id", "response_id"]
+    codes = by_code.where(present("zkratka")).selectExpr(*claim, "zkratka AS wanted")
+    return union_all([codes, whole.select(*claim)]).distinct()
 
 
 def list_entries(

@@ -18,19 +18,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.functions.columns import choose, text_array
+from rosterlens.functions.columns import choose, present, text_array
+from rosterlens.operators.frames import union_all
 from rosterlens.operators.joins import split_join
 from rosterlens.operators.ordering import newest
 from rosterlens.schema import column_name
 from rosterlens.session import ship_with_tasks, spread
 from rosterlens.sources.endpoints import DEFAULT_LANG, ENDPOINTS
 from rosterlens.sources.responses import PULL_KEY, PULL_ORDER, parse_bodies, with_verdicts
-from rosterlens.storage.scratch import materialize
+from rosterlens.storage.scratch import TEXT_COMPRESSION, materialize
 
 _SUBJECT = ("service", "target", "rok", "lang")
 REQUEST = (*_SUBJECT, "user_name")
 MAX_CONCURRENT_REQUESTS = 8
 
+# One task hands out an answer's records if its size times the claims on it stays within this.
+ONE_TASK_CLAIMED_BYTES = 4 << 20
+
 # Adds response_id, fetched_at, http_status and body to requests, making one request at a time per
 # partition. The ID, the status and the body are null where there is no answer.
 Transport = Callable[[DataFrame], DataFrame]
@@ -185,13 +189,16 @@ class Pull:
     ):
         calls = requests.select(_call(requests)).select("call.*").distinct()
         answers = transport(calls.repartition(max_concurrent))
-        self._answers = materialize(with_verdicts(answers, _required_headers()))
+        answers = with_verdicts(answers, _required_headers())
+        self._answers = materialize(
+            answers.withColumn("bytes", F.octet_length("body")), compression=TEXT_COMPRESSION
+        )
 
     def outcomes(self) -> DataFrame:
         """Per request, whether it was ``ok``, ``failed`` or got ``no_answer``, and why."""
         outcome = """CASE WHEN verdict = 'ok' THEN 'ok'
                           WHEN response_id IS NULL THEN 'no_answer' ELSE 'failed' END AS outcome"""
-        return self._answers.drop("body").selectExpr("*", outcome)
+        return self._answers.drop("body", "bytes").selectExpr("*", outcome)
 
     def answered(self, requests: DataFrame) -> DataFrame:
         """Adds ``response_id``, ``http_status`` and ``verdict`` to rows of pulled requests."""
@@ -214,14 +221,64 @@ class Pull:
 
         Naming ``columns`` saves parsing the others.
         """
-        known = ENDPOINTS[service].headers
-        headers = [header for header in known if not columns or column_name(header) in columns]
-        usable = self._answers.where(F.col("service").isin(service, *alike)).where("verdict = 'ok'")
-        bodies = usable.select("target", "response_id", "body")
-        if ENDPOINTS[service].personal:
-            # Several users' calls can have been given the same answer.
-            bodies = bodies.dropDuplicates(["response_id"])
-        return parse_bodies(bodies, headers, rebalance=True).where("record_no > 0")
+        bodies = self._usable(service, *alike).select("target", "response_id", "body")
+        return _parsed(_once_each(bodies, service), service, columns, rebalance=True)
+
+    def claimed_records(
+        self, claims: DataFrame, code: str, service: str, *alike: str, columns: Collection[str] = ()
+    ) -> DataFrame:
+        """The records that distinct ``claims`` select, each with its claim's ``request_id``.
+
+        A claim takes those records of its ``response_id`` whose column ``code`` equals its
+        ``wanted``, or all if that is null. Claims meet an answer before it is parsed, so its
+        records are never shuffled. Only those of long or much claimed answers go to other tasks.
+        """
+        key = ["response_id"]
+        usable = self._usable(service, *alike)
+        bodies = usable.select(*key, "body")
+        heavy = materialize(
+            claims.groupBy(*key)
+            .count()
+            .join(usable.groupBy(*key).agg(F.max("bytes").alias("bytes")), key)
+            .where(F.col("count") * F.col("bytes") > ONE_TASK_CLAIMED_BYTES)
+            .select(*key)
+        )
+        listed = (
+            claims.where(present(*key))
+            .join(heavy, key, "left_anti")
+            .groupBy(*key)
+            .agg(F.collect_list(F.struct("request_id", "wanted")).alias("claims"))
+        )
+        # Spark underestimates long texts, and must not broadcast the bodies.
+        light = _once_each(bodies, service).join(listed.hint("shuffle_hash"), key)
+        takers = f"filter(claims, claim -> claim.wanted IS NULL OR claim.wanted = {code})"
+        handed_out = _parsed(light, service, columns, rebalance=False).selectExpr(
+            f"explode({takers}.request_id) AS request_id", "* EXCEPT (claims)"
+        )
+        if heavy.isEmpty():
+            return handed_out
+
+        heavy_bodies = _once_each(bodies.join(heavy, key, "left_semi"), service)
+        records = materialize(_parsed(heavy_bodies, service, columns, rebalance=True))
+        claims = claims.join(heavy, key, "left_semi").withColumnRenamed("wanted", code)
+        whole = split_join(claims.where(~present(code)).drop(code), records, key)
+        return union_all([handed_out, whole, split_join(claims, records, [*key, code])])
+
+    def _usable(self, *services: str) -> DataFrame:
+        return self._answers.where(F.col("service").isin(*services)).where("verdict = 'ok'")
+
+
+def _once_each(bodies: DataFrame, service: str) -> DataFrame:
+    """Several users' calls can have been given the same answer."""
+    return bodies.dropDuplicates(["response_id"]) if ENDPOINTS[service].personal else bodies
+
+
+def _parsed(
+    bodies: DataFrame, service: str, columns: Collection[str], rebalance: bool
+) -> DataFrame:
+    known = ENDPOINTS[service].headers
+    headers = [header for header in known if not columns or column_name(header) in columns]
+    return parse_bodies(bodies, headers, rebalance).where("record_no > 0")
 
 
 def raise_first_failure(failures: DataFrame) -> None:

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlens.session import concurrently
 from rosterlens.storage.files import hadoop_path, hadoop_storage
 
+# The compression for tables that are mostly long or repetitive text.
+TEXT_COMPRESSION = "zstd"
+
 _SCRATCH_NAME = f"scratch-{uuid.uuid4().hex}"
 
 
@@ -48,7 +51,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, partition_by: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table.
 
     Readers can then skip columns and partitions, and the optimizer learns the true size instead of
@@ -59,7 +64,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     storage, path = hadoop_storage(spark, own_folder), hadoop_path(spark, own_folder)
     storage.mkdirs(path)
     storage.deleteOnExit(path)
-    return _written(rows, f"{own_folder}/{uuid.uuid4().hex}", partition_by)
+    return _written(rows, f"{own_folder}/{uuid.uuid4().hex}", partition_by, compression)
 
 
 def free_scratch(spark: SparkSession) -> None:
@@ -71,9 +76,11 @@ def free_scratch(spark: SparkSession) -> None:
     hadoop_storage(spark, own_folder).delete(hadoop_path(spark, own_folder), True)
 
 
-def materialize_all(*tables: DataFrame, partition_by: str | None = None) -> list[DataFrame]:
+def materialize_all(
+    *tables: DataFrame, partition_by: str | None = None, compression: str | None = None
+) -> list[DataFrame]:
     """``materialize`` for several tables side by side."""
-    writes = (partial(materialize, rows, partition_by) for rows in tables)
+    writes = (partial(materialize, rows, partition_by, compression) for rows in tables)
     return concurrently(tables[0].sparkSession, writes)
 
 
@@ -92,7 +99,11 @@ def materialized_briefly(spark: SparkSession, *tables: DataFrame) -> Iterator[li
 
 
 def _written(
-    rows: DataFrame, path: str, partition_by: str | None = None, reader: SparkSession | None = None
+    rows: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    compression: str | None = None,
+    reader: SparkSession | None = None,
 ) -> DataFrame:
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.parquet(path, partitionBy=partition_by, compression=compression)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)

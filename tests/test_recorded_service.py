@@ -10,10 +10,21 @@ from rosterlens.operators.scopes import Scoped
 from rosterlens.plans import service
 from rosterlens.plans.requests import request_validation
 from rosterlens.sinks import deliveries
+from rosterlens.sources import service as pulls
 from rosterlens.sources.endpoints import ENDPOINTS
 from rosterlens.storage.saved_scopes import SavedScopes
 from rosterlens.storage.table import StoredTable
-from tests.support import at, bag, course, csv_body, event, read_integer, sign_in, write_tables
+from tests.support import (
+    at,
+    bag,
+    course,
+    csv_body,
+    event,
+    frame,
+    read_integer,
+    sign_in,
+    write_tables,
+)
 
 FIELD = re.compile(r'(?:"((?:[^"]|"")*+)"|([^";\r\n]*))(;|(?:\r?\n)+|\Z)')
 
@@ -250,3 +261,33 @@ def test_pick_lists_take_the_newest_entries_and_keep_those_of_failed_calls(spark
     assert sorted(
         line for file in files for line in file.read_text().splitlines()[1:]
     ) == ["7,New", "8,Only U"]
+
+
+def timetable_calls(spark, departments, users):
+    calls = [
+        ("timetable_by_department", department, "2024", "cs", user)
+        for department in departments
+        for user in users
+    ]
+    return spark.createDataFrame(calls, ", ".join(f"{name} string" for name in pulls.REQUEST))
+
+
+@pytest.mark.parametrize("one_task_bytes", [10**6, 2000])
+def test_claimed_records_are_shuffled_only_for_heavy_answers(
+    spark, monkeypatch, capsys, one_task_bytes
+):
+    monkeypatch.setattr(pulls, "ONE_TASK_CLAIMED_BYTES", one_task_bytes)
+    recorded = pulls.RecordedAnswers(frame(spark, "service_answers", [*ANSWERS, MENDED]))
+    pull = pulls.Pull(timetable_calls(spark, ["KA", "KB"], ["ann", "bob"]), recorded)
+    claims = spark.createDataFrame(
+        [(1, 2, None), (2, 2, "2"), (2, 2, "9"), (3, 2, None), (3, 5, None), (4, None, None)],
+        "request_id long, response_id long, wanted string",
+    )
+    code = "predmet"
+    records = pull.claimed_records(claims, code, "timetable_by_department", columns=[code])
+    records.explain()
+    after_parsing = capsys.readouterr().out.partition("posexplode")[0]
+    assert "Exchange" not in after_parsing
+    assert ("Union" in after_parsing) == (one_task_bytes == 2000)
+    whole = [(request_id, 2, no, str(no)) for request_id in (1, 3) for no in (1, 2)]
+    assert bag(records) == bag([*whole, (2, 2, 2, "2"), (3, 5, 1, "3")])
