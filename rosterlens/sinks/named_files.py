@@ -5,11 +5,13 @@ formats the rows by file, and each task streams the finished text to storage bat
 """
 
 import posixpath
+import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,7 @@ UTF8_CSV = "utf8.csv"
 _LINE_ORDER = ("sort_key", "record")
 _ROWS_PER_TASK = 500_000
 _FILES_PER_TASK = 2_000
+_BUFFER_BYTES = 16 << 20
 
 
 def write_files(
@@ -91,12 +94,14 @@ def _in_parts(lines: DataFrame, max_rows: int, tasks: int) -> DataFrame:
 
 
 def _formatted(lines: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Each file's ``text`` by ``line_no``, header first, with its ``rows`` and ``bytes``."""
-    file = Window.partitionBy("file", "part")
+    """Each file's ``text`` by ``line_no``, header first.
+
+    The text is several times the size of its records, so nothing sorts or buffers it.
+    """
     header = choose("layout", {layout: header_sql(names) for layout, names in headers.items()})
     own_numbers = "IF(record IS NULL, array(), array(before + 2))"
     xml = sheet_row("record", "line_no", max(map(len, headers.values())))
-    in_order = file.orderBy(*_LINE_ORDER)
+    in_order = Window.partitionBy("file", "part").orderBy(*_LINE_ORDER)
     return (
         lines.withColumns(
             {
@@ -110,10 +115,6 @@ def _formatted(lines: DataFrame, headers: Mapping[str, Sequence[str]]) -> DataFr
         .withColumn("record", F.when(F.col("line_no") == 1, header).otherwise(F.col("record")))
         .withColumn("text", F.when(F.col("extension") == XLSX, xml).otherwise(csv_line("record")))
         .drop("opens", "before", *_LINE_ORDER)
-        .withColumns(
-            {"rows": F.count("*").over(file) - 1, "bytes": F.sum(F.octet_length("text")).over(file)}
-        )
-        .sortWithinPartitions("file", "part", "line_no")
     )
 
 
@@ -142,7 +143,8 @@ def _write_task(
     storage, root = open_storage(folder)
     files = []
     for file, own_chunks in groupby(_chunks(batches), itemgetter(0)):
-        chunks = map(itemgetter(1), own_chunks)
+        described = dict(file)
+        chunks = _counted(own_chunks, described)
         part = f".part{file['part']}" if file["part"] > 1 else ""
         name = f"{file['file']}{part}.{file['extension']}"
         parent = posixpath.dirname(f"{root}/{name}")
@@ -150,18 +152,35 @@ def _write_task(
         storage.create_dir(parent)
         with storage.open_output_stream(draft, buffer_size=1 << 16) as stream:
             if file["extension"] == XLSX:
-                write_sheet(stream, chunks, file["bytes"])
+                _write_workbook(stream, chunks)
             elif file["extension"] == WINDOWS_CSV:
                 stream.writelines(chunk.decode().encode("cp1250") for chunk in chunks)
             else:
                 stream.writelines(chunks)
         storage.move(draft, f"{root}/{name}")
-        files.append({**file, "path": f"{folder}/{name}"})
+        files.append({**described, "path": f"{folder}/{name}"})
     yield pa.RecordBatch.from_pylist(files, written)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, bytes]]:
-    """Each file's description, with all the text of it that one batch holds."""
+def _counted(chunks: Iterator[tuple[dict, bytes, int]], file: dict) -> Iterator[bytes]:
+    """The texts of a file's chunks. Notes in ``file`` how many ``rows`` have passed."""
+    for _, text, last_line in chunks:
+        file["rows"] = last_line - 1
+        yield text
+
+
+def _write_workbook(stream: BinaryIO, chunks: Iterator[bytes]) -> None:
+    """A sheet's size must be known before it is zipped, so a long one waits on local disk."""
+    with tempfile.SpooledTemporaryFile(_BUFFER_BYTES) as sheet:
+        for chunk in chunks:
+            sheet.write(chunk)
+        size = sheet.tell()
+        sheet.seek(0)
+        write_sheet(stream, iter(partial(sheet.read, _BUFFER_BYTES), b""), size)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, bytes, int]]:
+    """Each file's description, all its text that one batch holds, and the last ``line_no``."""
     for batch in batches:
         opens = batch["line_no"].to_numpy() == 1
         opens[:1] = True
@@ -170,4 +189,5 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, bytes]]:
             pa.ListArray.from_arrays(bounds, batch["text"].cast(pa.binary())), b""
         )
         files = batch.drop_columns(["line_no", "text"]).take(bounds[:-1])
-        yield from zip(files.to_pylist(), texts.to_pylist())
+        last_lines = batch["line_no"].take(bounds[1:] - 1)
+        yield from zip(files.to_pylist(), texts.to_pylist(), last_lines.to_pylist())

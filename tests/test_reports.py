@@ -12,6 +12,7 @@ from rosterlens.plans.exports_sql import DEPARTMENT_REPORT_SIZES
 from rosterlens.plans.rule_reports_sql import TUTOR_NOT_IN_SYLLABUS
 from rosterlens.rules.audit import RULES
 from rosterlens.rules.dated import DATED_RULES
+from rosterlens.sinks import named_files
 from rosterlens.sinks.csv_files import write_csv, write_windows_csv
 from rosterlens.sinks.lines import record_sql
 from rosterlens.sinks.named_files import write_files, write_workbooks
@@ -178,3 +179,15 @@ def test_the_dated_audit_writes_findings_and_the_clean_list(spark, small_dir, tm
     assert all((folder / rule).is_dir() for rule in DATED_RULES)
     assert len(csv_rows(folder / "bez_problemu", "utf-8", ",")[1]) == clean > 0
     assert len(sheet_rows(folder / "bez_problemu.xlsx")) == clean + 1
+
+
+def test_a_sheets_xml_is_neither_sorted_nor_buffered(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(named_files, "checkpoint", lambda rows: rows)
+    monkeypatch.setattr(named_files, "_BUFFER_BYTES", 4096)
+    written = write_workbooks(spark.range(12_000), str(tmp_path), "long", sorted_by="id")
+    written.explain()
+    after_formatting, found, _ = capsys.readouterr().out.partition("Generate explode")
+    assert found and "Sort" not in after_formatting and "Window" not in after_formatting
+    assert [file.rows for file in written.collect()] == [12_000]
+    cells = [row[1] for row in sheet_rows(tmp_path / "long.xlsx")]
+    assert cells == ["id", *map(str, range(12_000))]
