@@ -14,7 +14,7 @@ from rosterlens.rules.rule import FINDING_KEY
 from rosterlens.rules.summaries import course_verdicts
 from rosterlens.schema import DEPARTMENT, EVENT_TEACHERS, GUARANTORS
 from rosterlens.session import concurrently
-from rosterlens.sinks.csv_files import write_csv
+from rosterlens.sinks.csv_files import mean_row_bytes, write_csv
 from rosterlens.sinks.named_files import write_workbooks
 from rosterlens.sinks.reports import write_csv_reports, write_department_workbooks
 from rosterlens.sources.csv_files import read_text_csv
@@ -106,8 +106,12 @@ def snapshot_csv(
         raw = {name: rows.select(raw[name].columns) for name, rows in scoped._asdict().items()}
     elif year is not None:
         raw = {name: rows.where(F.col("rok") == str(year)) for name, rows in raw.items()}
+
+    def save(rows: DataFrame, path: str) -> None:
+        write_csv(rows, path, row_bytes=mean_row_bytes(rows))
+
     with VersionedFolder(spark, f"{output_dir}/snapshot").publish() as folder:
-        concurrently(spark, (partial(write_csv, raw[name], f"{folder}/{name}") for name in raw))
+        concurrently(spark, (partial(save, raw[name], f"{folder}/{name}") for name in raw))
 
     def read_back(name: str, code: str, teacher_ids: str, long_text: str) -> DataFrame:
         path = f"{published_path(folder)}/{name}"

@@ -1,6 +1,7 @@
 """CSV folders in which null is a bare field, empty text is ``""`` and no value is altered."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rosterlens.functions.columns import quoted
 from rosterlens.functions.windows1250 import CARRIER_ENCODING, can_hold, to_carrier
@@ -8,11 +9,35 @@ from rosterlens.operators.frames import text_columns
 from rosterlens.sources.csv_files import DIALECT
 
 # A file with line breaks inside its values is read by one task, so files are kept moderate.
-MAX_FILE_ROWS = 1_000_000
+FILE_BYTES = 64 << 20
+TYPICAL_FIELD_BYTES = 16
 
 
-def write_csv(rows: DataFrame, path: str, separator: str = ",", encoding: str = "UTF-8") -> None:
-    """Writes a new folder of CSV files, each with the header. An empty table keeps its header."""
+def mean_row_bytes(rows: DataFrame) -> int | None:
+    """The mean size of a row as text in the partition with the widest rows. Reads all rows."""
+    fields = (f"ifnull(STRING({quoted(name)}), '')" for name in rows.columns)
+    size = f"octet_length(concat_ws(',', {', '.join(fields)})) + 1"
+    return (
+        rows.selectExpr("spark_partition_id() AS part", f"{size} AS size")
+        .groupBy("part")
+        .agg(F.avg("size").alias("size"))
+        .agg(F.ceil(F.max("size")))
+        .first()[0]
+    )
+
+
+def write_csv(
+    rows: DataFrame,
+    path: str,
+    separator: str = ",",
+    encoding: str = "UTF-8",
+    row_bytes: int | None = None,
+) -> None:
+    """Writes a new folder of CSV files, each with the header. An empty table keeps its header.
+
+    A file takes about ``FILE_BYTES``, going by ``row_bytes`` or else by the number of columns.
+    """
+    row_bytes = row_bytes or TYPICAL_FIELD_BYTES * len(rows.columns)
     rows.write.options(
         **DIALECT,
         sep=separator,
@@ -21,7 +46,7 @@ def write_csv(rows: DataFrame, path: str, separator: str = ",", encoding: str =
         ignoreTrailingWhiteSpace=False,
         timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
-        maxRecordsPerFile=MAX_FILE_ROWS,
+        maxRecordsPerFile=max(1, FILE_BYTES // row_bytes),
     ).csv(path)
 
 

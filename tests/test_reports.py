@@ -7,12 +7,17 @@ from xml.etree import ElementTree
 
 import pytest
 
-from rosterlens.plans.exports import dated_audit_with_clean_list, full_audit_csv, full_audit_xlsx
+from rosterlens.plans.exports import (
+    dated_audit_with_clean_list,
+    full_audit_csv,
+    full_audit_xlsx,
+    snapshot_csv,
+)
 from rosterlens.plans.exports_sql import DEPARTMENT_REPORT_SIZES
 from rosterlens.plans.rule_reports_sql import TUTOR_NOT_IN_SYLLABUS
 from rosterlens.rules.audit import RULES
 from rosterlens.rules.dated import DATED_RULES
-from rosterlens.sinks import named_files
+from rosterlens.sinks import csv_files, named_files
 from rosterlens.sinks.csv_files import write_csv, write_windows_csv
 from rosterlens.sinks.lines import record_sql
 from rosterlens.sinks.named_files import write_files, write_workbooks
@@ -26,7 +31,7 @@ from rosterlens.sources.csv_files import (
 )
 from rosterlens.sources.xlsx import first_sheet, row_count
 from rosterlens.storage.versions import VersionedFolder
-from tests.support import assert_matches_sql, bag, local, run_sql
+from tests.support import assert_matches_sql, bag, course, local, run_sql, write_tables
 
 AWKWARD = ["", None, " 007 ", 'a "b"; c,', '"', '""', "\\", '\\"', "x\ny", "x\r\ny\r", "#", "Žluť"]
 FOREIGN = ["λ", "e\u0301", "𝛑"]
@@ -191,3 +196,15 @@ def test_a_sheets_xml_is_neither_sorted_nor_buffered(spark, tmp_path, monkeypatc
     assert [file.rows for file in written.collect()] == [12_000]
     cells = [row[1] for row in sheet_rows(tmp_path / "long.xlsx")]
     assert cells == ["id", *map(str, range(12_000))]
+
+
+def test_a_snapshot_of_wide_rows_is_cut_into_files_by_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "FILE_BYTES", 50_000)
+    outline = "ž\n" * 3000
+    courses = [course("KA", f"{code:02}", prehled_latky=outline) for code in range(40)]
+    data_dir = write_tables(tmp_path / "data", courses=courses)
+    saved = snapshot_csv(spark, data_dir, f"{tmp_path}/out")
+    expected = [(record["zkratka"], outline) for record in courses]
+    assert bag(saved.select("zkratka", "long_text")) == bag(expected)
+    sizes = [file.stat().st_size for file in tmp_path.glob("out/snapshot/*/courses/*.csv")]
+    assert len(sizes) == 8 and max(sizes) <= 50_000
