@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from rosterlens.functions.columns import as_column, labels_where, once, present, quoted
+from rosterlens.functions.columns import as_column, labels_where, literal, once, present, quoted
 from rosterlens.functions.lists import joined
 from rosterlens.functions.numbers import id_list, integer
 from rosterlens.functions.text import blank_to_null
@@ -117,9 +117,23 @@ def union_batches(
 
 
 def distinct_rows(rows: DataFrame, ignore: Iterable[str] = ()) -> DataFrame:
-    """The rows that differ outside the ignored columns, each with its number of ``copies``."""
+    """The rows that differ outside the ignored columns, each with its number of ``copies``.
+
+    A row's texts are compared by one SHA-256, so only the columns that the caller goes on to use
+    are held in memory and shuffled. Copies still combine before the shuffle.
+    """
     compared = rows.drop(*ignore)
-    return compared.groupBy(*map(quoted, compared.columns)).agg(F.count("*").alias("copies"))
+    names = list(map(quoted, compared.columns))
+    texts = [quoted(name) for name, kind in compared.dtypes if kind == "string"]
+    # With its length before it, no text can pass for null or for a part of its neighbour.
+    fields = (f"STRING(ifnull(octet_length({name}), -1)), {name}" for name in texts)
+    all_texts = f"concat_ws({', '.join([literal(':'), *fields])})"
+    return (
+        compared.selectExpr("*", f"unhex(sha2({all_texts}, 256)) AS _texts")
+        .groupBy("_texts", *(name for name in names if name not in texts))
+        .agg(F.count("*").alias("copies"), *(F.expr(f"first({name}) AS {name}") for name in texts))
+        .select(*names, "copies")
+    )
 
 
 def unique_key_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
