@@ -102,7 +102,7 @@ class ScopePull:
     def _ask(self, *calls: DataFrame) -> tuple[Pull, DataFrame]:
         """Pulls the calls, and returns each request's calls with how they were answered."""
         wanted = materialize(union_all(calls).where(present("target")).distinct())
-        pull = Pull(wanted, self._transport, self._max_concurrent)
+        pull = Pull(wanted, self._transport, self._max_concurrent, count_records=False)
         return pull, materialize(pull.answered(wanted))
 
 

@@ -38,15 +38,20 @@ def with_verdicts(responses: DataFrame, required: Column | None = None) -> DataF
         .when(F.size(F.array_except(required, "_names")) > 0, "missing_columns")
         .otherwise("ok")
     )
-    records = F.when(F.col("verdict") == "ok", F.size(csv_text.raw_records("body")) - 1)
     return (
         responses.withColumn("_names", csv_text.header_names("body"))
         .withColumn("verdict", verdict)
-        .withColumn("records", records.cast("bigint"))
+        .withColumn("records", record_count())
         .drop("_names")
     )
 
 
+def record_count() -> Column:
+    """The number of records in a ``body`` whose ``verdict`` is ``ok``; else null."""
+    records = F.size(csv_text.raw_records("body")) - 1
+    return F.when(F.col("verdict") == "ok", records).cast("bigint")
+
+
 def parse_bodies(answers: DataFrame, headers: Sequence[str], rebalance: bool = False) -> DataFrame:
     """Replaces each well-formed ``body`` by its records: ``record_no`` and a column per header.
 

@@ -15,7 +15,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlens.functions.columns import choose, present, text_array
@@ -25,7 +25,13 @@ from rosterlens.operators.ordering import newest
 from rosterlens.schema import column_name
 from rosterlens.session import ship_with_tasks, spread
 from rosterlens.sources.endpoints import DEFAULT_LANG, ENDPOINTS
-from rosterlens.sources.responses import PULL_KEY, PULL_ORDER, parse_bodies, with_verdicts
+from rosterlens.sources.responses import (
+    PULL_KEY,
+    PULL_ORDER,
+    parse_bodies,
+    record_count,
+    with_verdicts,
+)
 from rosterlens.storage.scratch import TEXT_COMPRESSION, materialize
 
 _SUBJECT = ("service", "target", "rok", "lang")
@@ -37,6 +43,8 @@ ONE_TASK_CLAIMED_BYTES = 4 << 20
 
 # Adds response_id, fetched_at, http_status and body to requests, making one request at a time per
 # partition. The ID, the status and the body are null where there is no answer.
+# A transport that has checked its answers adds their verdict and records too. It then needs to give
+# the body with only one of the requests that share a response_id.
 Transport = Callable[[DataFrame], DataFrame]
 
 
@@ -59,7 +67,8 @@ class RecordedAnswers:
     """A transport that replays the newest usable one of the ``service_answers`` to each request.
 
     A request fails if all its answers are unusable. One that has none gets an answer without
-    records, as a subject that the service does not know would.
+    records, as a subject that the service does not know would. An answer is checked once and its
+    body is given once, however many users ask for it.
     """
 
     def __init__(self, answers: DataFrame):
@@ -73,19 +82,28 @@ class RecordedAnswers:
             requests.select(subject), "subject", "left_semi"
         )
         checked = with_verdicts(spread(asked), _required_headers()).selectExpr(
-            "subject", "verdict = 'ok' AS usable", *PULL_ORDER, "http_status", "body"
+            "subject", "verdict = 'ok' AS usable", *PULL_ORDER, "http_status", "body", "verdict"
         )
         best = newest(checked, ["subject"], ["usable", *PULL_ORDER])
-        unknown = F.isnull("response_id")
+        best = best.withColumn("records", record_count())
+        is_first = F.row_number().over(Window.partitionBy("subject").orderBy("subject")) == 1
+        without_records = {
+            "http_status": F.lit(200),
+            "body": F.array_join(_required_headers(), ";"),
+            "verdict": F.lit("ok"),
+            "records": F.lit(0),
+        }
+        filled_in = {
+            name: F.when(F.isnull("response_id"), value).otherwise(F.col(name))
+            for name, value in without_records.items()
+        }
         return (
             requests.select("*", subject)
+            .withColumn("is_first", is_first)
             .join(best.hint("merge"), "subject", "left")
-            .withColumn("http_status", F.when(unknown, 200).otherwise(F.col("http_status")))
-            .withColumn(
-                "body",
-                F.when(unknown, F.array_join(_required_headers(), ";")).otherwise(F.col("body")),
-            )
-            .drop("subject", "usable")
+            .withColumn("body", F.when(F.col("is_first"), F.col("body")))
+            .withColumns(filled_in)
+            .drop("subject", "usable", "is_first")
         )
 
 
@@ -178,7 +196,8 @@ class Pull:
     """The answers to some requests. They are stored, so using them again asks the service nothing.
 
     The requests are dealt into ``max_concurrent`` partitions, which caps how many are in flight.
-    A failed request never stops the others.
+    A failed request never stops the others. Without ``count_records`` the ``outcomes`` lack the
+    number of ``records``, which saves a pass over every body.
     """
 
     def __init__(
@@ -186,10 +205,14 @@ class Pull:
         requests: DataFrame,
         transport: Transport,
         max_concurrent: int = MAX_CONCURRENT_REQUESTS,
+        count_records: bool = True,
     ):
         calls = requests.select(_call(requests)).select("call.*").distinct()
         answers = transport(calls.repartition(max_concurrent))
-        answers = with_verdicts(answers, _required_headers())
+        if "verdict" not in answers.columns:
+            answers = with_verdicts(answers, _required_headers())
+        if not count_records:
+            answers = answers.drop("records")
         self._answers = materialize(
             answers.withColumn("bytes", F.octet_length("body")), compression=TEXT_COMPRESSION
         )
@@ -265,7 +288,8 @@ class Pull:
         return union_all([handed_out, whole, split_join(claims, records, [*key, code])])
 
     def _usable(self, *services: str) -> DataFrame:
-        return self._answers.where(F.col("service").isin(*services)).where("verdict = 'ok'")
+        answers = self._answers.where(F.col("service").isin(*services))
+        return answers.where("verdict = 'ok' AND bytes IS NOT NULL")
 
 
 def _once_each(bodies: DataFrame, service: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -291,3 +292,18 @@ def test_claimed_records_are_shuffled_only_for_heavy_answers(
     assert ("Union" in after_parsing) == (one_task_bytes == 2000)
     whole = [(request_id, 2, no, str(no)) for request_id in (1, 3) for no in (1, 2)]
     assert bag(records) == bag([*whole, (2, 2, 2, "2"), (3, 5, 1, "3")])
+
+
+def test_an_answer_that_users_share_is_checked_and_carried_once(spark, monkeypatch):
+    recorded = pulls.RecordedAnswers(frame(spark, "service_answers", ANSWERS))
+    calls = timetable_calls(spark, ["KA", "KB", "unknown"], ["ann", "bob", "cyd"])
+    assert recorded(calls).where("target = 'KA' AND body IS NOT NULL").count() == 1
+
+    check = Mock(wraps=pulls.with_verdicts)
+    monkeypatch.setattr(pulls, "with_verdicts", check)
+    pull = pulls.Pull(calls, recorded)
+    assert check.call_count == 1
+    assert bag(pull.outcomes().select("target", "verdict", "records")) == bag(
+        [("KA", "ok", 2), ("KB", "http_error", None), ("unknown", "ok", 0)] * 3
+    )
+    assert bag(pull.records("timetable_by_department").select("predmet")) == bag([("1",), ("2",)])
